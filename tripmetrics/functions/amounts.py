@@ -10,7 +10,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Adding exactly one half would also carry the largest double below a half over to the next integer.
 _JUST_UNDER_HALF = math.nextafter(0.5, 0)
@@ -28,12 +27,12 @@ def hundredths(column: str) -> Column:
 
 def from_hundredths(value: Column, precision: int = 15) -> Column:
     """Whole hundredths as a decimal with two places."""
-    return _shift_point(value, 2).cast(DecimalType(precision, 2))
+    return _shift_point(value, 2).cast(f"decimal({precision},2)")
 
 
 def wide(value: Column) -> Column:
     """A 64-bit integer as a decimal, so that a product with it may have up to 38 digits."""
-    return value.cast(DecimalType(19, 0))
+    return value.cast("decimal(19,0)")
 
 
 def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int = 2) -> Column:
@@ -44,7 +43,7 @@ def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale:
     """
     fits = F.abs(numerator) < F.abs(denominator) * 10.0 ** (precision - scale)
     cut_off = F.call_function("div", numerator * 10 ** (scale + 1), denominator)
-    return F.when(fits, _shift_point(cut_off, scale + 1).try_cast(DecimalType(precision, scale)))
+    return F.when(fits, _shift_point(cut_off, scale + 1).try_cast(f"decimal({precision},{scale})"))
 
 
 def percentage(part: Column, whole: Column, precision: int = 5, scale: int = 2) -> Column:
@@ -58,9 +57,13 @@ def round_double(value: Column, scale: int = 2) -> Column:
     The scaled double goes to the nearest integer, halves away from zero. So 1.005, which is stored
     as a little less, gives 1.00, whereas Spark's ``round`` reads its printed form and gives 1.01.
     """
-    scaled = value * 10**scale
-    units = (scaled + F.signum(scaled) * _JUST_UNDER_HALF).cast("bigint")
-    return F.when(F.abs(scaled) < 1e10 - 0.5, _shift_point(units, scale).cast(DecimalType(10, scale)))
+    units = (value * 10**scale + F.signum(value) * _JUST_UNDER_HALF).try_cast("bigint")
+    return _shift_point(units, scale).try_cast(f"decimal(10,{scale})")
+
+
+def round_decimal(value: Column, scale: int = 2) -> Column:
+    """A decimal as decimal(10, scale); null if it does not fit."""
+    return value.try_cast(f"decimal(10,{scale})")
 
 
 def is_finite(value: Column) -> Column:

@@ -25,16 +25,19 @@ _QUARTILE_SPAN = 1.349
 
 @dataclass(frozen=True)
 class _Aspect:
-    """A value, what its peers have in common, and the least difference in it that means anything."""
+    """What a trip's peers have in common with it, and the least difference from them that means anything."""
 
-    value: Column
-    peers: tuple[Column | str, ...]
+    peers: tuple[str, ...]
     least_spread: float
 
-    @property
-    def step(self) -> float:
-        """The width of the histogram's bins."""
-        return self.least_spread / 4
+
+_ASPECTS = {
+    "distance": _Aspect(("pickup_location_id", "lacks_pickup", "dropoff_location_id"), 0.15),
+    "duration": _Aspect(("distance_band", "day_slot"), 0.2),
+    "fare": _Aspect(("distance_band", "duration_band"), 0.1),
+    "tip": _Aspect(("payment_type",), 0.1),
+    "charges": _Aspect(("payment_type",), 0.4),
+}
 
 
 def learn_norms(trips: DataFrame) -> DataFrame:
@@ -42,17 +45,18 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 
     The quartiles come from histograms, so trips are counted where they lie and never sorted.
     """
-    aspects = _aspects()
-    observations = [
-        F.struct(
+
+    def observation(name: str, aspect: _Aspect) -> Column:
+        bin_width = aspect.least_spread / 4
+        return F.struct(
             F.lit(name).alias("aspect"),
             F.xxhash64(*aspect.peers).alias("peers"),
-            (F.rint(aspect.value / aspect.step) * aspect.step).alias("value"),
+            (F.rint(F.col(name) / bin_width) * bin_width).alias("value"),
         )
-        for name, aspect in aspects.items()
-    ]
+
     histograms = (
-        trips.select(F.inline(F.array(*observations)))
+        _with_values(trips)
+        .select(F.inline(F.array(*(observation(name, aspect) for name, aspect in _ASPECTS.items()))))
         .where(F.isnotnull("value"))
         .groupBy("aspect", "peers", "value")
         .count()
@@ -83,42 +87,49 @@ def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = 6.0) -> D
     ``score`` is the largest of them in size, ``reason`` names that aspect, and ``is_unusual`` tells whether
     the score exceeds ``threshold``.
     """
-    aspects = _aspects()
-    overall = {row.aspect: row for row in norms.where(F.isnull("peers")).take(len(aspects))}
-    scored = trips
-    for name, aspect in aspects.items():
-        own = norms.where((F.col("aspect") == name) & F.isnotnull("peers")).select("peers", "centre", "spread")
-        centre, spread = (
-            F.coalesce(column, F.lit(overall[name][column] if name in overall else None))
-            for column in ("centre", "spread")
-        )
+    overall = {row.aspect: row.asDict() for row in norms.where(F.isnull("peers")).take(len(_ASPECTS))}
+    scored = _with_values(trips)
+    for name, aspect in _ASPECTS.items():
+        own = norms.where(F.col("aspect") == name).select("peers", "centre", "spread")
+        centre, spread = (F.coalesce(key, F.lit(overall.get(name, {}).get(key))) for key in ("centre", "spread"))
         scored = (
             join_lookup(scored.withColumn("peers", F.xxhash64(*aspect.peers)), own, ["peers"])
-            .withColumn(f"{name}_z", (aspect.value - centre) / F.greatest(spread, F.lit(aspect.least_spread)))
+            .withColumn(f"{name}_z", (F.col(name) - centre) / F.greatest(spread, F.lit(aspect.least_spread)))
             .drop("peers", "centre", "spread")
         )
 
-    sizes = {name: F.abs(f"{name}_z") for name in aspects}
+    sizes = {name: F.abs(f"{name}_z") for name in _ASPECTS}
     reason = F.coalesce(*(F.when(size == F.col("score"), name) for name, size in sizes.items()))
-    return scored.withColumn("score", F.greatest(*sizes.values(), F.lit(0.0))).withColumns(
-        {"reason": reason, "is_unusual": F.col("score") > threshold}
+    return (
+        scored.select(*trips.columns, *(f"{name}_z" for name in _ASPECTS))
+        .withColumn("score", F.greatest(*sizes.values(), F.lit(0.0)))
+        .withColumns({"reason": reason, "is_unusual": F.col("score") > threshold})
     )
 
 
-def _aspects() -> dict[str, _Aspect]:
+def _with_values(trips: DataFrame) -> DataFrame:
+    """Add each aspect's value under its name, and the columns that define peers.
+
+    The values pass through asinh, a logarithm that also takes zeros and refunds and puts them far away.
+    """
+
     def amount(name: str) -> Column:
         return F.col(name).cast("double")
 
-    # asinh is a logarithm that also takes zeros and refunds, and puts them far from ordinary values.
-    distance = F.asinh(amount("trip_distance") * 4)
-    duration = F.asinh(amount("trip_duration_minutes"))
-    fare = amount("fare_amount")
-    unitemised = amount("total_amount") - sum((F.zeroifnull(amount(name)) for name in ADDED_AMOUNTS), fare)
-    distance_band, duration_band = F.floor(distance * 4), F.floor(duration * 2)
-    return {
-        "distance": _Aspect(distance, ("pickup_location_id", F.isnull("pickup_location_id"), "dropoff_location_id"), 0.15),
-        "duration": _Aspect(duration - distance, (distance_band, day_slot()), 0.2),
-        "fare": _Aspect(F.asinh(fare) - distance, (distance_band, duration_band), 0.1),
-        "tip": _Aspect(F.asinh(F.try_divide(amount("tip_amount"), F.abs(fare))), ("payment_type",), 0.1),
-        "charges": _Aspect(F.asinh(unitemised), ("payment_type",), 0.4),
-    }
+    fare, distance, time = amount("fare_amount"), F.col("distance"), F.col("time")
+    itemised = sum((F.coalesce(amount(name), F.lit(0.0)) for name in ADDED_AMOUNTS), fare)
+    return trips.withColumns(
+        {"distance": F.asinh(amount("trip_distance") * 4), "time": F.asinh("trip_duration_minutes")}
+    ).withColumns(
+        {
+            "duration": time - distance,
+            "fare": F.asinh(fare) - distance,
+            "tip": F.asinh(F.try_divide(amount("tip_amount"), F.abs(fare))),
+            "charges": F.asinh(F.rint((amount("total_amount") - itemised) * 100) / 100),
+            "distance_band": F.floor(distance * 4),
+            "duration_band": F.floor(time * 2),
+            "day_slot": day_slot(),
+            # A hash skips nulls, so it could not tell a missing pickup from a missing dropoff.
+            "lacks_pickup": F.isnull("pickup_location_id"),
+        }
+    )

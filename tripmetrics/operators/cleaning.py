@@ -1,6 +1,6 @@
 """The rules that turn source rows into trips, shared by every kind of load.
 
-The functions take rows under the stored column names, with amounts as doubles or as decimals. The rules
+The functions take rows under the stored column names, with all amounts as doubles or all as decimals. The rules
 judge the values as they were delivered; rounding and capping come afterwards.
 """
 
@@ -10,9 +10,8 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from tripmetrics.functions.amounts import clamp, is_finite, is_positive, round_double
+from tripmetrics.functions.amounts import clamp, is_finite, is_positive, round_decimal, round_double
 from tripmetrics.functions.times import minutes_between, month_label, wall_clock
 from tripmetrics.months import month_bounds
 from tripmetrics.schemas import ADDED_AMOUNTS, CLEAN_COLUMNS, STORED_NAMES
@@ -22,6 +21,8 @@ VALID_MINUTES = (1, 300)
 MAX_FARE = 500
 MAX_TIP = 200
 
+_SURCHARGES = tuple(name for name in ADDED_AMOUNTS if name != "tip_amount")
+
 
 def with_stored_names(raw: DataFrame) -> DataFrame:
     """Give the fields of a source file the names that they are stored under."""
@@ -68,58 +69,42 @@ def clean(rows: DataFrame, in_period: Column, keep: Iterable[str] = ()) -> DataF
     Repeated rows stay, since two real trips can look the same. Missing surcharges and tips become 0.
     Revenue per minute uses the fare as it was delivered. A value too large for its type becomes null.
     """
-    doubles = {name for name, kind in rows.dtypes if kind == "double"}
+    rounded = round_double if dict(rows.dtypes)["fare_amount"] == "double" else round_decimal
 
-    def rounded(source: str, value: Column, scale: int = 2) -> Column:
-        return round_double(value, scale) if source in doubles else value.try_cast(DecimalType(10, scale))
+    def or_zero(amount: Column) -> Column:
+        return F.when(is_finite(amount), amount).otherwise(0)
 
-    amounts = {name: F.when(is_finite(F.col(name)), F.col(name)).otherwise(0) for name in ADDED_AMOUNTS}
-    amounts |= {
-        "tip_amount": clamp(amounts["tip_amount"], 0, MAX_TIP),
-        "fare_amount": F.least("fare_amount", F.lit(MAX_FARE)),
-        "total_amount": F.least("total_amount", F.lit(MAX_FARE)),
-        "trip_distance": F.col("trip_distance"),
-    }
+    # Written out once per surcharge, the rounding makes a generated method too long for the JVM to compile.
+    surcharges = F.transform(F.array(*_SURCHARGES), lambda amount: rounded(or_zero(amount)))
     minutes = duration().cast("int")
-    cleaned = {name: rounded(name, value) for name, value in amounts.items()} | {
+    cleaned = {
+        "surcharges": surcharges,
+        "fare_amount": rounded(F.least("fare_amount", F.lit(MAX_FARE))),
+        "total_amount": rounded(F.least("total_amount", F.lit(MAX_FARE))),
+        "tip_amount": rounded(clamp(or_zero(F.col("tip_amount")), 0, MAX_TIP)),
+        "trip_distance": rounded(F.col("trip_distance")),
         "passenger_count": F.rint("passenger_count").try_cast("int"),
         "trip_duration_minutes": minutes,
-        "revenue_per_minute": rounded("fare_amount", F.try_divide("fare_amount", minutes), scale=4),
+        "revenue_per_minute": rounded(F.try_divide("fare_amount", minutes), scale=4),
     }
-    valid = reduce(and_, rules(in_period).values())
-    return rows.where(valid).withColumns(cleaned).select(*keep, *CLEAN_COLUMNS)
+    return (
+        rows.where(_all_of(rules(in_period)))
+        .withColumns(cleaned)
+        .withColumns({name: F.col("surcharges")[index] for index, name in enumerate(_SURCHARGES)})
+        .select(*keep, *CLEAN_COLUMNS)
+    )
 
 
 def rejected(rows: DataFrame, in_period: Column) -> DataFrame:
     """The rows that :func:`clean` drops, unchanged, with the first rule they break and how many."""
-    faults = [F.when(met, None).otherwise(name) for name, met in rules(in_period).items()]
-    return rows.withColumns(
-        {
-            "duration_minutes": duration(),
-            "reason": F.coalesce(*faults),
-            "rules_broken": sum(fault.isNotNull().cast("int") for fault in faults),
-        }
-    ).where(F.isnotnull("reason"))
-
-
-def stage_counters(in_period: Column) -> list[Column]:
-    """Aggregates that count the rows that each stage of a load passes on, and the amounts it limits.
-
-    Extraction applies the rules on values and times. Loading also needs the required codes.
-    """
-    extraction = rules(in_period)
-    required = extraction.pop("required")
-    extracted = reduce(and_, extraction.values())
-    loaded = extracted & required
-    tip = F.col("tip_amount")
-    return [
-        F.count("*").alias("source_rows"),
-        F.count_if(extracted).alias("extracted_rows"),
-        F.count_if(loaded).alias("loaded_rows"),
-        F.count_if((F.col("fare_amount") > MAX_FARE) & loaded).alias("fares_capped"),
-        F.count_if((F.col("total_amount") > MAX_FARE) & loaded).alias("totals_capped"),
-        F.count_if(~tip.between(0, MAX_TIP) & is_finite(tip) & loaded).alias("tips_clamped"),
-    ]
+    checks = rules(in_period)
+    broken = F.array_compact(F.array(*(F.when(met, None).otherwise(name) for name, met in checks.items())))
+    return (
+        rows.where(~F.coalesce(_all_of(checks), F.lit(False)))
+        .withColumns({"duration_minutes": duration(), "broken": broken})
+        .withColumns({"reason": F.get("broken", 0), "rules_broken": F.size("broken")})
+        .drop("broken")
+    )
 
 
 def clean_raw(raw: DataFrame) -> DataFrame:
@@ -133,5 +118,27 @@ def rejected_raw(raw: DataFrame) -> DataFrame:
 
 
 def stage_counts(raw: DataFrame) -> DataFrame:
-    """Per monthly source file, the rows that each stage of its load passes on."""
-    return with_stored_names(raw).groupBy("file_month").agg(*stage_counters(in_file_month()))
+    """Per monthly source file, the rows that each stage of its load passes on and the amounts it limits.
+
+    Extraction applies the rules on values and times. Loading also needs the required codes.
+    """
+    extraction = rules(in_file_month())
+    loaded = F.col("extracted") & extraction.pop("required")
+    tip = F.col("tip_amount")
+    return (
+        with_stored_names(raw)
+        .withColumn("extracted", _all_of(extraction))
+        .groupBy("file_month")
+        .agg(
+            F.count("*").alias("source_rows"),
+            F.count_if("extracted").alias("extracted_rows"),
+            F.count_if(loaded).alias("loaded_rows"),
+            F.count_if(loaded & (F.col("fare_amount") > MAX_FARE)).alias("fares_capped"),
+            F.count_if(loaded & (F.col("total_amount") > MAX_FARE)).alias("totals_capped"),
+            F.count_if(loaded & is_finite(tip) & ~tip.between(0, MAX_TIP)).alias("tips_clamped"),
+        )
+    )
+
+
+def _all_of(checks: dict[str, Column]) -> Column:
+    return reduce(and_, checks.values())

@@ -31,24 +31,30 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on columns of the same names, where null equals null, and keep the left side's keys."""
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    """Join on columns of the same names, and keep the left side's columns in their order."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    equals = "<=>" if nulls_match else "="
+    same = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str = "trip_id"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread_by: str = "trip_id",
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` that has one row per key. Null keys match each other.
+    """Join many ``rows`` to a ``lookup`` that has one row per key.
 
     A lookup that measures small is broadcast, and ``rows`` stay where they are. Beyond that size both
     sides are shuffled, and the rows of crowded keys are dealt over several tasks by ``spread_by``.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(lookup):
-        return join_matching_nulls(rows, F.broadcast(lookup), keys, how)
+        return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
 
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     crowded = F.broadcast(_crowded_slots(rows, slot))
@@ -58,11 +64,12 @@ def join_lookup(
         with_pieces = side.withColumn("_slot", slot).join(crowded, "_slot", "left")
         return with_pieces.select(*side.columns, salt.alias("_salt"))
 
-    return join_matching_nulls(
+    return join_on(
         salted(rows, F.pmod(F.xxhash64(spread_by), pieces)),
         salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1))),
         [*keys, "_salt"],
         how,
+        nulls_match,
     ).drop("_salt")
 
 

@@ -6,7 +6,7 @@ checkpoints its result, so plans stay short and a lost executor costs one step a
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.operators.joins import broadcast_if_small, fits_broadcast
@@ -59,7 +59,7 @@ def fastest_zone_paths(trips: DataFrame) -> DataFrame:
     )
 
 
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """PageRank of the zone ids: where a cab that keeps taking fares ends up in the long run.
 
     With probability ``damping`` it follows one of its zone's trips. Otherwise, and always from a zone
@@ -71,44 +71,28 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
         .groupBy("location_id")
         .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
     )
-    zone_count = zones.count()
+    zone_count, lowest_id = zones.agg(F.count("*"), F.min("location_id")).first()
     if zone_count == 0:
         return zones.withColumn("score", F.lit(0.0))
 
-    moves = checkpoint(_moves(routes, zones, zone_count, damping))
-    # There is one score per zone and one for the hub, so the zones' size bounds that of every step.
-    hinted = F.broadcast if fits_broadcast(zones) else lambda rows: rows
-    scores = moves.where(F.isnull("origin")).selectExpr("destination AS place", "chance AS score")
-
-    # Each step shrinks the error by ``damping`` at least, and the zones hold over a third of all visits.
-    allowed_error = tolerance * damping / (2 + 2 * damping)
-    shrink = damping**_STEPS_PER_CHECKPOINT
-    for _ in range(math.ceil(math.log(allowed_error / 2, shrink))):
-        before = scores
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                moves.join(hinted(scores), F.col("origin").eqNullSafe(F.col("place")))
-                .groupBy(F.col("destination").alias("place"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
-        scores = checkpoint(scores)
-        if _distance(before, scores) * shrink / (1 - shrink) <= allowed_error:
-            break
-
-    in_zones = scores.where(F.isnotnull("place"))
-    shares = in_zones.select(
-        F.col("place").alias("location_id"),
-        (F.col("score") / in_zones.agg(F.sum("score")).scalar()).alias("score"),
+    # The zones get at least this share of the visits, and the hub the rest.
+    least_share = damping / (1 + damping)
+    visits = _long_run_visits(
+        checkpoint(_moves(routes, zones, F.lit(lowest_id - 1).cast("bigint"), zone_count, damping)),
+        start=zones.select(F.col("location_id").alias("origin"), F.lit(1 / zone_count).alias("visits")),
+        shrink=damping,
+        tolerance=tolerance * least_share / 2,
     )
-    return zones.join(shares, "location_id")
+    visited = zones.join(visits.withColumnRenamed("origin", "location_id"), "location_id")
+    zone_visits = visited.agg(F.sum("visits")).first()[0]
+    return visited.select(*zones.columns, (F.col("visits") / zone_visits).alias("score"))
 
 
-def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, damping: float) -> DataFrame:
-    """The chance of each move. Jumps pass through a hub, the null place, instead of linking all pairs.
+def _moves(routes: DataFrame, zones: DataFrame, hub: Column, zone_count: int, damping: float) -> DataFrame:
+    """The chance of each move. Jumps pass through a ``hub``, an unused id, instead of linking all pairs.
 
-    The hub also returns to itself like any zone, which keeps the walk from swinging back and forth.
+    The hub also jumps to itself like any zone, which keeps the walk from swinging back and forth.
     """
-    hub = F.lit(None).cast("bigint")
     fares = routes.join(zones, F.col("origin") == F.col("location_id")).select(
         "origin", "destination", (damping * F.col("trips") / F.col("pickups")).alias("chance")
     )
@@ -118,7 +102,28 @@ def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, damping: float)
     return fares.union(to_hub).union(from_hub).union(stay)
 
 
+def _long_run_visits(moves: DataFrame, start: DataFrame, shrink: float, tolerance: float) -> DataFrame:
+    """Walk on from ``start`` until the shares of ``visits`` settle. Each step cuts their error to ``shrink``."""
+    # Every step has one row per place, so the size of the first tells whether all can be broadcast.
+    hinted = F.broadcast if fits_broadcast(start) else lambda visits: visits
+    moves = moves.repartition("destination").persist()
+    shrink **= _STEPS_PER_CHECKPOINT
+    visits = start
+    try:
+        for _ in range(math.ceil(math.log(tolerance / 2, shrink))):
+            before = visits
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                arrivals = moves.join(hinted(visits), "origin").groupBy("destination")
+                visits = arrivals.agg(F.expr("sum(visits * chance)")).toDF("origin", "visits")
+            visits = checkpoint(visits)
+            if _distance(before, visits) * shrink / (1 - shrink) <= tolerance:
+                break
+        return visits
+    finally:
+        moves.unpersist()
+
+
 def _distance(before: DataFrame, after: DataFrame) -> float:
-    """The sum of the absolute differences between two sets of scores."""
-    signed = after.union(before.select("place", -F.col("score")))
-    return signed.groupBy("place").agg(F.abs(F.sum("score")).alias("gap")).agg(F.sum("gap")).first()[0]
+    """The sum of the absolute differences between two sets of visits."""
+    signed = after.union(before.select("origin", -F.col("visits")))
+    return signed.groupBy("origin").agg(F.abs(F.sum("visits")).alias("gap")).agg(F.sum("gap")).first()[0]

@@ -1,17 +1,18 @@
 """Data quality checks on stored trips and on source rows."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.amounts import hundredths
-from tripmetrics.functions.times import month_label
+from tripmetrics.functions.amounts import hundredths, percentage
+from tripmetrics.functions.times import hour_number, month_label, start_of_hour_number
 from tripmetrics.operators.cleaning import duration, in_file_month, with_stored_names
 from tripmetrics.operators.joins import join_lookup
 from tripmetrics.operators.lookups import with_merged_zone
-from tripmetrics.operators.totals import with_calendar
+from tripmetrics.operators.totals import tally, with_calendar
 from tripmetrics.schemas import ADDED_AMOUNTS
 
 # What makes a row faulty. A null or NaN amount and a null duration are unknown rather than invalid.
@@ -107,6 +108,35 @@ def dictionary_checks(trips: DataFrame, zones: DataFrame, payment_types: DataFra
     return months.select(month_label("month_start").alias("year_month"), F.inline("findings"))
 
 
+def coverage_gaps(trips: DataFrame) -> DataFrame:
+    """Each unbroken run of hours without a single pickup, between the first trip and the last.
+
+    In a busy city that is an outage of the feed or a load that was missed.
+    """
+    hours = trips.select(hour_number("pickup_datetime").alias("hour")).distinct()
+    # This window sees one row per hour, under nine thousand for each year of history.
+    return (
+        hours.withColumn("first_empty", F.lag("hour").over(Window.orderBy("hour")) + 1)
+        .where(F.col("first_empty") < F.col("hour"))
+        .select(
+            start_of_hour_number("first_empty").alias("gap_start"),
+            start_of_hour_number("hour").alias("gap_end"),
+            (F.col("hour") - F.col("first_empty")).alias("hours"),
+        )
+    )
+
+
+def late_arrivals(trips: DataFrame, within_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Per pickup month, the share of trips that were stored within so many days of their pickup date.
+
+    It tells how long a month's figures keep changing. Trips without a ``created_at`` are left out.
+    """
+    delay = F.datediff("created_at", "trip_date")
+    shares = {f"within_{days}d_pct": percentage(F.count_if(delay <= days), F.count("*")) for days in within_days}
+    months = tally(trips.where(F.isnotnull("created_at")), "month_start", longest_days=F.max(delay), **shares)
+    return months.select(month_label("month_start").alias("year_month"), "trips", *shares, "longest_days")
+
+
 def _check_date() -> Column:
     return F.to_date("pickup_datetime").alias("check_date")
 

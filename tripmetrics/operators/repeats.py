@@ -23,4 +23,5 @@ def surplus_copies(trips: DataFrame) -> DataFrame:
     sets = checkpoint(
         suspects.groupBy(*CONTENT).agg(F.min("trip_id").alias("kept_trip_id"), F.count("*").alias("copies"))
     )
-    return join_lookup(suspects, sets, CONTENT, "inner").where(F.col("trip_id") != F.col("kept_trip_id"))
+    in_sets = join_lookup(suspects, sets, CONTENT, "inner", nulls_match=True)
+    return in_sets.where(F.col("trip_id") != F.col("kept_trip_id"))

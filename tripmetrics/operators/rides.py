@@ -44,7 +44,7 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame, now: datetime)
     changes = F.col("correct") != F.struct(*_CORRECTED)
     new_values = {name: F.col(f"correct.{name}") for name in _CORRECTED} | {"updated_at": wall_clock(now)}
     return (
-        join_lookup(stored, amounts, RIDE)
+        join_lookup(stored, amounts, RIDE, nulls_match=True)
         .withColumns({name: F.when(changes, new).otherwise(F.col(name)) for name, new in new_values.items()})
         .drop("correct")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.amounts import percentage, rounded_ratio
 from tripmetrics.functions.text import is_named
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
@@ -16,3 +17,19 @@ def recent_runs(run_logs: DataFrame, limit: int = 10) -> DataFrame:
 def failed_runs(run_logs: DataFrame) -> DataFrame:
     """Every failed run, newest first, whatever the case, accents or trailing spaces of its status."""
     return run_logs.where(is_named("status", FAILED)).orderBy(F.desc("execution_date"))
+
+
+def run_health(run_logs: DataFrame) -> DataFrame:
+    """Per day on which runs began: how many failed, and how much the successful ones loaded and how fast."""
+    succeeded, failures = is_named("status", SUCCESS), F.count_if(is_named("status", FAILED))
+    records, seconds = F.col("records_loaded"), F.col("execution_time_seconds")
+    is_measured = succeeded & records.isNotNull() & seconds.isNotNull()
+    speed = rounded_ratio(F.sum(F.when(is_measured, records)), F.sum(F.when(is_measured, seconds)), 15)
+    return run_logs.groupBy(F.to_date("execution_date").alias("run_date")).agg(
+        F.count("*").alias("runs"),
+        failures.alias("failed_runs"),
+        percentage(failures, F.count("*")).alias("failed_pct"),
+        F.coalesce(F.sum(F.when(succeeded, records)), F.lit(0)).alias("records_loaded"),
+        speed.alias("records_per_second"),
+        F.max(seconds).alias("longest_seconds"),
+    )

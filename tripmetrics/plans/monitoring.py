@@ -16,6 +16,7 @@ from tripmetrics.plans.sql_parts import (
     ZONED_TRIPS,
     count_where,
     folded,
+    ratio,
 )
 from tripmetrics.schemas import PAYMENT_TYPES, QUALITY_LOGS, RAW_TRIPS, RUN_LOGS, TRIPS, ZONES
 from tripmetrics.sources.dataset import read_table, read_tables
@@ -98,6 +99,35 @@ DICTIONARY_CHECKS_SQL = " UNION ALL ".join(
 )
 
 
+def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which no stored trip began."""
+    return quality.coverage_gaps(read_table(spark, data_dir, TRIPS))
+
+
+COVERAGE_GAPS_SQL = """
+    WITH busy AS (SELECT DISTINCT date_trunc('hour', pickup_datetime) AS hour FROM trips)
+    SELECT last.hour + INTERVAL 1 HOUR AS gap_start, following.hour AS gap_end,
+           date_diff('hour', gap_start, gap_end) AS hours
+    FROM busy last ASOF JOIN busy following ON last.hour < following.hour
+    WHERE hours > 0
+"""
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after their pickup each month's trips reached the store."""
+    return quality.late_arrivals(read_table(spark, data_dir, TRIPS))
+
+
+LATE_ARRIVALS_SQL = f"""
+    SELECT {YEAR_MONTH} AS year_month, count(*) AS trips,
+           {ratio("100 * " + count_where("delay <= 1"), "count(*)", 5)} AS within_1d_pct,
+           {ratio("100 * " + count_where("delay <= 7"), "count(*)", 5)} AS within_7d_pct,
+           {ratio("100 * " + count_where("delay <= 30"), "count(*)", 5)} AS within_30d_pct,
+           max(delay)::INT AS longest_days
+    FROM (SELECT *, created_at::DATE - {DAY} AS delay FROM trips WHERE created_at NOTNULL) GROUP BY ALL
+"""
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, the rows that each stage of a load passes on and the amounts that it limits."""
     return cleaning.stage_counts(read_table(spark, data_dir, RAW_TRIPS))
@@ -175,3 +205,21 @@ def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FAILED_RUNS_SQL = f"{_RUNS} WHERE {folded('status')} = 'failed'"
+
+
+def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure rate, volume and speed of the load runs, day by day."""
+    return runs.run_health(read_table(spark, data_dir, RUN_LOGS))
+
+
+RUN_HEALTH_SQL = f"""
+    SELECT execution_date::DATE AS run_date, count(*) AS runs, {count_where("outcome = 'failed'")} AS failed_runs,
+           {ratio("100 * failed_runs", "runs", 5)} AS failed_pct,
+           coalesce(sum(records) FILTER (outcome = 'success'), 0)::BIGINT AS records_loaded,
+           {ratio("sum(records) FILTER (measured)", "sum(seconds) FILTER (measured)", 15)} AS records_per_second,
+           max(seconds) AS longest_seconds
+    FROM (SELECT execution_date, {folded("status")} AS outcome, records_loaded AS records,
+                 execution_time_seconds AS seconds, outcome = 'success' AND records + seconds NOTNULL AS measured
+          FROM run_logs)
+    GROUP BY run_date
+"""

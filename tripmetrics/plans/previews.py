@@ -1,7 +1,7 @@
 """Previews of the jobs that change a store.
 
-Each runs its job for real in a scratch store, on a copy of the table that it would change, and returns the
-outcome for inspection.
+A job runs for real in a scratch store, on a copy of the table that it would change, and the query returns
+the outcome for inspection.
 """
 
 from datetime import date, datetime
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.functions.times import wall_clock
 from tripmetrics.jobs import loads, repairs, setup
+from tripmetrics.operators.cleaning import clean_raw
 from tripmetrics.plans.sql_parts import CLEAN_TRIPS, DAY, code, count_where, minutes, ratio
 from tripmetrics.schemas import (
     CLEAN_COLUMNS,
@@ -58,6 +59,14 @@ _VALID_DECIMALS = f"""
     AND COLUMNS(['fare_amount', 'total_amount', 'trip_distance', 'passenger_count']) > 0"""
 
 
+def cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that loading all monthly source files would store, without their ids and stamps."""
+    return clean_raw(read_table(spark, data_dir, RAW_TRIPS))
+
+
+CLEANED_TRIPS_SQL = f"SELECT * EXCLUDE (file_month) FROM {CLEAN_TRIPS}"
+
+
 def warehouse_backfill(
     spark: SparkSession, data_dir: str, first_day: date = date(2019, 1, 1), last_day: date = date(2019, 12, 31)
 ) -> DataFrame:

@@ -5,7 +5,7 @@ fields, each optionally in double quotes and either empty or in the strict form
 reader is more forgiving: it would take ``NaN`` or ``1e3`` for a fare.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.operators.joins import join_lookup
@@ -22,7 +22,7 @@ _FIELD_FORMS = {
     AMOUNT: r"-?[0-9]{1,8}(?:\.[0-9]{1,2})?",
     TIME: "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
-_LINE_FORM = ",".join('(?:{0}|"(?:{0})?"|)'.format(_FIELD_FORMS[kind]) for kind in CSV_COLUMNS.values())
+_LINE_FORM = ",".join('(?>{0}|"{0}"|""|)'.format(_FIELD_FORMS[kind]) for kind in CSV_COLUMNS.values())
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,19 +54,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The data lines, with ``well_formed`` and the sixteen typed fields, which count only if it is true."""
     text = F.col("line_text")
-    pieces = F.when(text.rlike(rf"\A{_LINE_FORM}\z"), F.split(F.replace(text, F.lit('"')), ","))
-    fields = [
-        F.get("pieces", index).try_cast(kind).alias(name)
-        for index, (name, kind) in enumerate(CSV_COLUMNS.items())
-    ]
-    well_formed = F.isnotnull("pieces")
-    for index, kind in enumerate(CSV_COLUMNS.values()):
-        if kind == TIME:
-            well_formed &= _is_empty_or_real_time(F.get("pieces", index))
+    pieces = F.transform(F.split(F.replace(text, F.lit('"')), ","), lambda piece: F.when(piece != "", piece))
     # Spark does not push filters through a generator. Without one, every condition on a field would
     # match and split the line again.
-    parsed = F.inline(F.array(F.struct(well_formed.alias("well_formed"), *fields)))
-    return lines.where(F.col("line_no") != 1).withColumn("pieces", pieces).select(*lines.columns, parsed)
+    split_once = F.explode(F.array(F.when(text.rlike(rf"\A{_LINE_FORM}\z"), pieces)))
+
+    fields, well_formed = [], F.isnotnull("pieces")
+    for index, (name, kind) in enumerate(CSV_COLUMNS.items()):
+        piece = F.col("pieces")[index]
+        fields.append(piece.try_cast(kind).alias(name))
+        if kind == TIME:
+            well_formed &= piece.isNull() | piece.try_cast(kind).isNotNull()
+    data_lines = lines.where(F.col("line_no") != 1).withColumn("pieces", split_once)
+    return data_lines.select(*lines.columns, well_formed.alias("well_formed"), *fields)
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -88,7 +88,3 @@ def check_files(lines: DataFrame) -> DataFrame:
             F.sum(F.when(F.isnotnull("text"), F.col("lines") - 1).otherwise(0)).alias("repeated_lines"),
         )
     )
-
-
-def _is_empty_or_real_time(piece: Column) -> Column:
-    return (piece == "") | piece.try_cast(TIME).isNotNull()

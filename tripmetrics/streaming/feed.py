@@ -12,7 +12,7 @@ from tripmetrics.jobs.loads import quarantine_raw
 from tripmetrics.jobs.logs import Counts, logged_run
 from tripmetrics.jobs.refresh import refresh_summaries
 from tripmetrics.operators.cleaning import clean_raw
-from tripmetrics.operators.joins import join_matching_nulls
+from tripmetrics.operators.joins import join_on
 from tripmetrics.operators.outliers import unusual_totals, zone_baselines
 from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.schemas import AMOUNT, MONTH, RAW_TRIPS, RECORD_COLUMNS, TIME, Table
@@ -91,7 +91,7 @@ def drop_repeats(raw: DataFrame, store: Store) -> None:
         earlier = store.read(DISTINCT_RECORDS).where(
             F.col(MONTH).isin(distinct_periods(batch, month)) & (F.col(_BATCH) != str(batch_id))
         )
-        new = join_matching_nulls(records, earlier.select(*fields), fields, "left_anti")
+        new = join_on(records, earlier.select(*fields), fields, "left_anti", nulls_match=True)
         store.replace(DISTINCT_RECORDS, new.withColumns({MONTH: month, _BATCH: F.lit(batch_id)}), nothing_else)
 
     process_available(raw, store, DISTINCT_RECORDS.name, handle)
