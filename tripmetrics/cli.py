@@ -19,7 +19,6 @@ from tripmetrics.jobs.refresh import refresh_summaries
 from tripmetrics.operators.dashboards import Selection
 from tripmetrics.plans.catalog import QUERIES
 from tripmetrics.session import build_session
-from tripmetrics.sources.csv_files import read_lines
 from tripmetrics.sources.database import Database
 from tripmetrics.sources.monthly_files import read_month
 from tripmetrics.sources.store import Store
@@ -161,8 +160,7 @@ def _warehouse(options: Options) -> RunReport:
 
 def _csv(options: Options) -> RunReport:
     """Load CSV files, setting their malformed lines aside."""
-    store = _store(options)
-    return loads.load_csv(store, read_lines(store.spark, options.path), options.load_id)
+    return loads.load_csv(_store(options), options.path, options.load_id)
 
 
 def _jdbc(options: Options) -> RunReport:

@@ -35,14 +35,15 @@ def wide(value: Column) -> Column:
     return value.cast("decimal(19,0)")
 
 
-def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int = 2) -> Column:
+def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int = 2, places: int = 0) -> Column:
     """The exactly rounded quotient of two whole numbers; null on a zero divisor or on overflow.
 
+    The last ``places`` digits of the numerator stand after the point: 2 if it counts hundredths.
     Decimal division would round twice, first to a scale of its own. Integer division cuts the
     quotient off one digit after the last place instead, and that digit decides the rounding.
     """
-    fits = F.abs(numerator) < F.abs(denominator) * 10.0 ** (precision - scale)
-    cut_off = F.call_function("div", numerator * 10 ** (scale + 1), denominator)
+    fits = F.abs(numerator) < F.abs(denominator) * 10.0 ** (precision - scale + places)
+    cut_off = F.call_function("div", numerator * 10 ** (scale + 1 - places), denominator)
     return F.when(fits, _shift_point(cut_off, scale + 1).try_cast(f"decimal({precision},{scale})"))
 
 

@@ -2,17 +2,19 @@
 
 Within each pickup month, a load has a partition of its own. A restart replaces that partition, which
 discards whatever the stopped attempt wrote, and never touches other loads' files. The load journal records
-which loads have finished, so that restarting one of those does nothing.
+which loads have started and finished, so that a stopped one is found again and a finished one is left alone.
 """
 
 import re
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.times import month_label, wall_clock
+from tripmetrics.jobs.logs import Counts, RunReport, logged_run
 from tripmetrics.schemas import LOAD, METER_COLUMNS, MONTH, ORIGIN_COLUMNS, TIME, TRIPS, Table
 from tripmetrics.sources.store import Partition, Scope, Store, nothing_else
 
@@ -20,30 +22,44 @@ STARTED, FINISHED = "STARTED", "FINISHED"
 
 LOAD_JOURNAL = Table(
     "load_journal",
-    {LOAD: "string", "state": "string", "trips": "bigint", "highest_trip_id": "bigint", "created_at": TIME},
+    {LOAD: "string", "source": "string", "state": "string", "highest_trip_id": "bigint", "created_at": TIME},
 )
 
 
 class Load:
-    """One addition to the stored trips. The same ``load_id`` restarts it; without one, it is a new load."""
-
-    def __init__(self, store: Store, load_id: str | None = None):
-        self.store = store
-        self.id = load_id or f"load-{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    """One attempt at adding to the stored trips.
+
+    It restarts the load with this ``load_id``. Without an id it restarts an unfinished load of the same
+    ``source``, a text that says what is loaded, and is a new load if there is none.
+    """
+
+    def __init__(self, store: Store, load_id: str | None = None, source: str | None = None):
+        # The journal has one row per attempt and one per finished load, however many trips there are.
+        journal = store.read(LOAD_JOURNAL).drop("created_at").collect()
+        self._highest_ids = {entry[LOAD]: entry.highest_trip_id for entry in journal if entry.state == FINISHED}
+        self._highest_written = None
+        self.store, self.source = store, source
+        self.id = load_id or self._stopped_load(journal) or new_id("load")
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_.-]*", self.id):
             raise ValueError(f"load id {self.id!r} must be a letter followed by letters, digits or _.-")
-        self.finished = load_id is not None and not self._finished().where(F.col(LOAD) == self.id).isEmpty()
 
-    def owns(self, partition: Partition) -> bool:
-        """Whether this load wrote a partition."""
-        return partition[LOAD] == self.id
+    def run(self, work: Callable[["Load"], Counts]) -> Counts:
+        """Do ``work`` and record that the load has finished, unless it has finished before."""
+        if self.id in self._highest_ids:
+            return {"loaded_rows": 0}
+        if self.source:
+            self._record(STARTED)
+        counts = work(self)
+        self._record(FINISHED, highest_trip_id=self._highest_written)
+        self._highest_ids[self.id] = self._highest_written
+        return counts
 
     def set_aside(self, quarantine: Table, rows: DataFrame, **metrics: Column) -> dict:
         """Keep refused ``rows`` in a table that is divided by load; return their number and ``metrics``."""
-        return self.store.replace(quarantine, rows.withColumn(LOAD, F.lit(self.id)), self.owns, **metrics)
+        return self.store.replace(quarantine, rows.withColumn(LOAD, F.lit(self.id)), self._owns, **metrics)
 
     def add(self, cleaned: DataFrame, replacing: Scope = nothing_else) -> int:
-        """Store cleaned trips under new ids, which finishes the load, and return their number.
+        """Store cleaned trips under new ids as the trips of this load, and return their number.
 
         Each task numbers its own rows within a range of its own, so ids are unique without a shuffle.
         They have gaps. The partitions in ``replacing`` lose their trips once the new ones are in place.
@@ -57,29 +73,41 @@ class Load:
         defaults = dict.fromkeys(METER_COLUMNS | ORIGIN_COLUMNS, F.lit(None))
         defaults[MONTH] = month_label("pickup_datetime")
         absent = {name: value for name, value in defaults.items() if name not in trips.columns}
-        self._record(STARTED)
         written = self.store.replace(
             TRIPS,
             trips.withColumns(absent | {LOAD: F.lit(self.id)}),
-            lambda partition: self.owns(partition) or replacing(partition),
+            lambda partition: self._owns(partition) or replacing(partition),
             highest=F.max("trip_id"),
         )
-        self._record(FINISHED, trips=written["rows"], highest_trip_id=written["highest"])
-        self.finished = True
+        self._highest_written = written["highest"]
         return written["rows"]
 
+    def _owns(self, partition: Partition) -> bool:
+        return partition[LOAD] == self.id
+
+    def _stopped_load(self, journal: list[Row]) -> str | None:
+        of_this_source = {entry[LOAD] for entry in journal if self.source and entry.source == self.source}
+        return max(of_this_source - self._highest_ids.keys(), default=None)
+
     def _highest_trip_id(self) -> int:
         """The highest id ever used. Only the partitions of loads that never finished are read for it."""
-        loads, recorded = self._finished().agg(F.collect_set(LOAD), F.max("highest_trip_id")).first()
-        unfinished = {partition[LOAD] for partition in self.store.partitions(TRIPS)} - set(loads)
-        if not unfinished:
-            return recorded or 0
-        found = self.store.read(TRIPS).where(F.col(LOAD).isin(unfinished)).agg(F.max("trip_id")).first()[0]
-        return max(recorded or 0, found or 0)
-
-    def _finished(self) -> DataFrame:
-        return self.store.read(LOAD_JOURNAL).where(F.col("state") == FINISHED)
+        known = list(self._highest_ids.values())
+        if unfinished := {partition[LOAD] for partition in self.store.partitions(TRIPS)} - self._highest_ids.keys():
+            known += self.store.read(TRIPS).where(F.col(LOAD).isin(unfinished)).agg(F.max("trip_id")).first()
+        return max((trip_id for trip_id in known if trip_id is not None), default=0)
 
     def _record(self, state: str, **outcome: int | None) -> None:
         now = wall_clock(datetime.now())
-        self.store.append_row(LOAD_JOURNAL, load_id=self.id, state=state, created_at=now, **outcome)
+        self.store.append_row(LOAD_JOURNAL, load_id=self.id, source=self.source, state=state, created_at=now, **outcome)
+
+
+def run_load(
+    store: Store, run_mode: str, work: Callable[[Load], Counts], load_id: str | None, source: str | None = None
+) -> RunReport:
+    """Start or restart a :class:`Load` that does ``work``, and leave an entry in the run log."""
+    return logged_run(store, run_mode, lambda: Load(store, load_id, source).run(work))
+
+
+def new_id(kind: str) -> str:
+    """A name for a load or a repair that no other has, and that sorts by time."""
+    return f"{kind}-{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"

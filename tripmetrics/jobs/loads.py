@@ -1,7 +1,8 @@
 """Loading trips from monthly files, the warehouse and CSV files, into the store or a database.
 
 A load is a scan, a filter and a write, with no shuffle. What it refuses goes to a quarantine table.
-Each job returns a report and does not raise. To restart a run, call it again with the same ``load_id``.
+Each job returns a report and does not raise. To restart a run that failed, call it again as it was. Give it
+a ``load_id``, such as the scheduler's run id, to make repeating a run that succeeded harmless too.
 """
 
 from datetime import date
@@ -10,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmetrics.jobs.journal import Load
-from tripmetrics.jobs.logs import Counts, RunReport, logged_run, reported_run
+from tripmetrics.jobs.journal import Load, run_load
+from tripmetrics.jobs.logs import Counts, RunReport, reported_run
 from tripmetrics.jobs.setup import publish_views
 from tripmetrics.months import month_range
 from tripmetrics.operators.cleaning import (
@@ -33,9 +34,9 @@ from tripmetrics.schemas import (
     WAREHOUSE_TRIPS,
     Table,
 )
-from tripmetrics.sources.csv_files import parse_lines
+from tripmetrics.sources.csv_files import parse_lines, read_lines
 from tripmetrics.sources.database import Database, write_trips
-from tripmetrics.sources.monthly_files import read_month
+from tripmetrics.sources.monthly_files import month_file, read_month
 from tripmetrics.sources.store import Scope, Store, everything, in_months, nothing_else
 from tripmetrics.sources.warehouse import CODE_COLUMNS, read_warehouse, with_numeric_codes
 
@@ -58,12 +59,12 @@ def load_month(
     In mode ``incremental`` they are added, even if the same rides are stored already.
     """
 
-    def work() -> Counts:
-        counts = store_month(Load(store, load_id), landing, mode, month)
+    def work(load: Load) -> Counts:
+        counts = store_month(load, landing, mode, month)
         publish_views(store)
         return counts
 
-    return logged_run(store, mode, work)
+    return run_load(store, mode, work, load_id, source=month_file(landing, month))
 
 
 def backfill_months(
@@ -74,13 +75,10 @@ def backfill_months(
     Months that a backfill of this ``name`` has finished are skipped, so calling it again resumes it.
     To load them anew, give another name.
     """
-
-    def work(month: str) -> Counts:
-        return store_month(Load(store, f"{name}-{month}"), landing, REPLACE, month)
-
     reports = {}
     for month in month_range(first_month, last_month):
-        reports[month] = logged_run(store, "backfill", partial(work, month))
+        work = partial(store_month, landing=landing, mode=REPLACE, month=month)
+        reports[month] = run_load(store, "backfill", work, f"{name}-{month}")
         if not reports[month].succeeded:
             break
     publish_views(store)
@@ -92,44 +90,26 @@ def backfill_from_warehouse(
 ) -> RunReport:
     """Add the warehouse table's trips of a date range. By default, the same range is loaded only once."""
 
-    def work() -> Counts:
-        load = Load(store, load_id or f"warehouse-{first_day}-{last_day}")
-        if load.finished:
-            return {"loaded_rows": 0}
+    def work(load: Load) -> Counts:
         rows = with_numeric_codes(on_days(read_warehouse(store.spark, source), first_day, last_day))
         as_written = {name: F.col(f"{name}_text") for name in CODE_COLUMNS}
         refused = rejected(rows, F.lit(True)).withColumns(as_written)
         return _store_and_count(load, clean(rows, F.lit(True)), REJECTED_WAREHOUSE_TRIPS, refused)
 
-    return logged_run(store, "warehouse", work)
+    return run_load(store, "warehouse", work, load_id or f"warehouse-{first_day}-{last_day}")
 
 
-def load_csv(store: Store, lines: DataFrame, load_id: str | None = None) -> RunReport:
-    """Add the trips in numbered CSV lines, of whatever date, each with the file and line it came from.
+def load_csv(store: Store, path: str, load_id: str | None = None) -> RunReport:
+    """Add the trips in the CSV files at ``path``, of whatever date, each with the file and line it came from.
 
     The quarantine keeps the text of malformed lines, and of those that a cleaning rule drops.
     """
+    return run_load(store, "csv", lambda load: _store_lines(load, read_lines(store.spark, path)), load_id, path)
 
-    def work() -> Counts:
-        load = Load(store, load_id)
-        if load.finished:
-            return {"loaded_rows": 0}
-        rows, well_formed = with_stored_names(parse_lines(lines)), F.col("well_formed")
-        reason = F.when(well_formed, F.col("reason")).otherwise("malformed")
-        refused = load.set_aside(
-            REJECTED_CSV_LINES,
-            rejected(rows, well_formed).withColumn("reason", reason),
-            malformed=_count_reason("malformed"),
-        )
-        loaded = load.add(clean(rows, well_formed, keep=ORIGIN_COLUMNS))
-        return {
-            "read_lines": refused["rows"] + loaded,
-            "malformed_lines": refused["malformed"],
-            "dropped_lines": refused["rows"] - refused["malformed"],
-            "loaded_rows": loaded,
-        }
-
-    return logged_run(store, "csv", work)
+
+def load_csv_lines(store: Store, lines: DataFrame, load_id: str) -> RunReport:
+    """As :func:`load_csv`, for a table of lines with their ``file_name`` and ``line_no``."""
+    return run_load(store, "csv", partial(_store_lines, lines=lines), load_id)
 
 
 def load_month_into_database(
@@ -148,8 +128,6 @@ def load_month_into_database(
 def store_month(load: Load, landing: str, mode: str, month: str) -> Counts:
     """The step that the monthly jobs share: one month's file becomes the trips of ``load``."""
     _require_mode(mode, MODES)
-    if load.finished:
-        return {"loaded_rows": 0}
     rows = with_stored_names(read_month(load.store.spark, landing, month))
     trips = clean(rows, in_month(month)).withColumn(MONTH, F.lit(month))
     refused = with_source_names(rejected(rows, in_month(month)))
@@ -162,6 +140,20 @@ def quarantine_raw(load: Load, raw: DataFrame) -> int:
     return load.set_aside(REJECTED_TRIPS, rejected_raw(raw))["rows"]
 
 
+def _store_lines(load: Load, lines: DataFrame) -> Counts:
+    rows, well_formed = with_stored_names(parse_lines(lines)), F.col("well_formed")
+    reason = F.when(well_formed, F.col("reason")).otherwise("malformed")
+    refused = rejected(rows, well_formed).withColumn("reason", reason)
+    set_aside = load.set_aside(REJECTED_CSV_LINES, refused, malformed=_count_reason("malformed"))
+    loaded = load.add(clean(rows, well_formed, keep=ORIGIN_COLUMNS))
+    return {
+        "read_lines": set_aside["rows"] + loaded,
+        "malformed_lines": set_aside["malformed"],
+        "dropped_lines": set_aside["rows"] - set_aside["malformed"],
+        "loaded_rows": loaded,
+    }
+
+
 def _store_and_count(
     load: Load, trips: DataFrame, quarantine: Table, refused: DataFrame, replacing: Scope = nothing_else
 ) -> Counts:

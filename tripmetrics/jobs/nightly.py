@@ -2,13 +2,14 @@
 
 from pyspark.sql import functions as F
 
-from tripmetrics.jobs.journal import Load
+from tripmetrics.jobs.journal import Load, run_load
 from tripmetrics.jobs.loads import INCREMENTAL, store_month
-from tripmetrics.jobs.logs import Counts, RunReport, log_quality, logged_run
+from tripmetrics.jobs.logs import Counts, RunReport, log_quality
 from tripmetrics.jobs.refresh import refresh_summaries
 from tripmetrics.jobs.setup import publish_views
 from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.schemas import LOAD, MONTH, TRIPS
+from tripmetrics.sources.monthly_files import month_file
 from tripmetrics.sources.store import Store
 
 
@@ -17,12 +18,11 @@ def nightly_run(
 ) -> RunReport:
     """Load a month, refresh summaries and views, check the dates that gained trips, and log the run.
 
-    Pass the scheduler's run id as ``load_id``: a retry then completes the run instead of loading the month
-    twice. For a file that grows from night to night, use the mode ``replace``.
+    The load counts as finished only after all of these steps, so a retry completes the run instead of
+    storing the month twice. For a file that grows from night to night, use the mode ``replace``.
     """
 
-    def work() -> Counts:
-        load = Load(store, load_id)
+    def work(load: Load) -> Counts:
         counts = store_month(load, landing, mode, month)
         refreshed = refresh_summaries(store)
         publish_views(store)
@@ -32,4 +32,4 @@ def nightly_run(
         checked = log_quality(store, TRIPS.name, trips.where(day.isin(gained)))
         return counts | {"refreshed_months": len(refreshed), "checked_dates": checked}
 
-    return logged_run(store, mode, work)
+    return run_load(store, mode, work, load_id, source=month_file(landing, month))

@@ -5,10 +5,6 @@ them. It reduces them to two tables of exact totals, and builds every summary fr
 all-time summaries nor a renamed zone make it read the trips of untouched months.
 """
 
-import hashlib
-import re
-from collections import defaultdict
-from collections.abc import Iterable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -42,10 +38,10 @@ ROUTE_TOTALS = Table(
     partitioned_by=(MONTH,),
 )
 
-# Per month, the files that the summaries were last built from, and what their trips added up to.
+# Per month, fingerprints of the files that the summaries were last built from, and what their trips added up to.
 SUMMARISED_MONTHS = Table(
     "summarised_months",
-    {MONTH: "string", "trip_files": "string", "lookup_files": "string", "trips": "bigint", "total_sum": "bigint"},
+    {MONTH: "string", **dict.fromkeys(("trip_files", "lookup_files", "trips", "total_sum"), "bigint")},
 )
 
 ROUTE_SKETCHES = Table("route_sketches", {"trip_date": "date", "trips": "bigint", "sketch": "binary"}, (MONTH,))
@@ -56,8 +52,7 @@ def refresh_summaries(store: Store) -> list[str]:
 
     Progress is recorded only after the tables are verified, so the next refresh repeats a failed one.
     """
-    trip_files = _trip_files_by_month(store)
-    lookup_files = _digest(store.read(ZONES).inputFiles() + store.read(PAYMENT_TYPES).inputFiles())
+    trip_files, lookup_files = _file_fingerprints(store)
     summarised = {row[MONTH]: row for row in store.read(SUMMARISED_MONTHS).collect()}
     untouched = {month for month, row in summarised.items() if row.trip_files == trip_files.get(month)}
     current = {month for month in untouched if summarised[month].lookup_files == lookup_files}
@@ -86,8 +81,8 @@ def refresh_summaries(store: Store) -> list[str]:
     )
     _verify(store, expected)
 
-    digests = F.create_map(*(F.lit(value) for entry in trip_files.items() for value in entry))
-    versions = {"trip_files": digests.cast("map<string,string>")[F.col(MONTH)], "lookup_files": F.lit(lookup_files)}
+    by_month = F.create_map(*(F.lit(value) for entry in trip_files.items() for value in entry))
+    versions = {"trip_files": by_month.cast("map<string,bigint>")[F.col(MONTH)], "lookup_files": F.lit(lookup_files)}
     store.replace(SUMMARISED_MONTHS, expected.withColumns(versions))
     return changed
 
@@ -133,14 +128,13 @@ def _all_but(months: set[str]) -> Scope:
     return lambda partition: partition[MONTH] not in months
 
 
-def _trip_files_by_month(store: Store) -> dict[str, str]:
-    """A digest of each month's file names. Spark never reuses a name, so any write changes it."""
-    files = defaultdict(list)
-    for path in store.read(TRIPS).inputFiles():
-        files[re.findall(f"/{MONTH}=([^/]+)", path)[-1]].append(path)
-    return {month: _digest(paths) for month, paths in files.items()}
+def _file_fingerprints(store: Store) -> tuple[dict[str, int], int]:
+    """A fingerprint of each month's trip files, and one of the lookups' files.
 
-
-def _digest(paths: Iterable[str]) -> str:
-    names = sorted(path.rpartition("/")[2] for path in paths)
-    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+    They are taken of the names alone. Spark never reuses a name, so any write changes them.
+    """
+    month = F.regexp_extract("path", f"/{MONTH}=([^/]+)/[^/]+/[^/]+$", 1)
+    fingerprint = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -2)))
+    by_month = dict(store.files(TRIPS, ZONES, PAYMENT_TYPES).groupBy(month).agg(fingerprint).collect())
+    of_lookups = by_month.pop("", 0)
+    return by_month, of_lookups

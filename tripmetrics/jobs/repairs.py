@@ -1,13 +1,12 @@
 """Jobs that correct stored trips. They rewrite only the partitions concerned, and can simply be rerun."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.times import month_label, wall_clock
-from tripmetrics.jobs.journal import Load
+from tripmetrics.jobs.journal import Load, new_id, run_load
 from tripmetrics.jobs.logs import Counts, RunReport, logged_run
 from tripmetrics.operators.cleaning import clean_raw
 from tripmetrics.operators.joins import join_lookup
@@ -31,24 +30,21 @@ def merge_resent_trips(store: Store, raw: DataFrame, load_id: str | None = None)
     A corrected trip keeps its id and ``created_at``. Merging the same rows again changes nothing.
     """
 
-    def stored_in(months: list[str]) -> DataFrame:
-        return store.read(TRIPS).where(F.col(MONTH).isin(months))
-
-    def work() -> Counts:
-        load = Load(store, load_id)
-        if load.finished:
-            return {"updated_rows": 0, "loaded_rows": 0}
-        changes = checkpoint(ride_changes(clean_raw(raw), stored_in(distinct_periods(raw, "file_month"))))
+    def work(load: Load) -> Counts:
+        # What a stopped attempt inserted is about to be replaced, so it must not count as stored.
+        stored = store.read(TRIPS).where(F.col(LOAD) != load.id)
+        comparable = stored.where(F.col(MONTH).isin(distinct_periods(raw, "file_month")))
+        changes = checkpoint(ride_changes(clean_raw(raw), comparable))
         corrections = changes.where(~F.col("is_new"))
         updated = 0
         if months := distinct_periods(corrections, month_label("pickup_datetime")):
             now = datetime.now()
-            corrected = apply_corrections(stored_in(months), corrections, now)
+            corrected = apply_corrections(stored.where(F.col(MONTH).isin(months)), corrections, now)
             stamped = F.count_if(F.col("updated_at") == wall_clock(now))
             updated = store.replace(TRIPS, corrected, nothing_else, stamped=stamped)["stamped"]
         return {"updated_rows": updated, "loaded_rows": load.add(changes.where(F.col("is_new")))}
 
-    return logged_run(store, "merge", work)
+    return run_load(store, "merge", work, load_id)
 
 
 def remove_repeated_trips(store: Store) -> RunReport:
@@ -58,7 +54,7 @@ def remove_repeated_trips(store: Store) -> RunReport:
     """
 
     def work() -> Counts:
-        repair_id = f"repair-{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+        repair_id = new_id("repair")
         trips = store.read(TRIPS)
         place = F.concat_ws("/", MONTH, LOAD)
         surplus = surplus_copies(trips).withColumn("repair_id", F.lit(repair_id))

@@ -1,6 +1,7 @@
 """Setting a store up: its tables, its lookups, its views and the trips it inherits."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from tripmetrics.jobs.journal import Load
 from tripmetrics.operators.summaries import SUMMARIES
 from tripmetrics.operators.views import VIEWS, publish_view
 from tripmetrics.operators.zone_feed import upsert_zones, with_reason
-from tripmetrics.schemas import PAYMENT_TYPES, QUALITY_LOGS, RUN_LOGS, TRIPS, ZONE_FEED, ZONES, Table
-from tripmetrics.session import checkpoint
+from tripmetrics.schemas import PAYMENT_TYPES, QUALITY_LOGS, RUN_LOGS, TIME, TRIPS, ZONE_FEED, ZONES, Table
+from tripmetrics.session import checkpoint, run_together
 from tripmetrics.sources.store import Store
 
 CORE_TABLES = (TRIPS, ZONES, PAYMENT_TYPES, RUN_LOGS, QUALITY_LOGS, *SUMMARIES)
@@ -28,6 +29,9 @@ STANDARD_PAYMENT_TYPES = {
 
 REJECTED_ZONES = Table("rejected_zone_lines", {**ZONE_FEED.columns, "reason": "string"})
 
+# The whole lookup as each delivery that changed it left it.
+ZONE_VERSIONS = Table("zone_versions", {**ZONES.columns, "action": "string", "loaded_at": TIME})
+
 
 def create_tables(store: Store) -> int:
     """Create the core tables that are absent, add the absent standard payment codes and return how many.
@@ -50,17 +54,22 @@ def load_zones(store: Store, feed: DataFrame) -> DataFrame:
     """Upsert a zone delivery, and return the lookup with the ``action`` taken for each id.
 
     Refused lines are added to ``rejected_zone_lines``. Loading the same delivery again changes nothing.
+    Spark empties the lookup before it rewrites it. The new lookup therefore goes to ``zone_versions`` first,
+    and if the rewrite fails, the next load starts from there.
     """
     refused = with_reason(feed).where(F.isnotnull("reason")).select(*REJECTED_ZONES.columns)
     store.append(REJECTED_ZONES, refused.subtract(store.read(REJECTED_ZONES)))
 
-    zones = checkpoint(upsert_zones(store.read(ZONES), feed, datetime.now()))
+    now, was_empty = datetime.now(), store.read(ZONES).isEmpty()
+    zones = checkpoint(upsert_zones(_latest_zone_version(store) if was_empty else store.read(ZONES), feed, now))
     rows, ids, changes = zones.agg(
         F.count("*"), F.count_distinct("location_id"), F.count_if(F.col("action") != "unchanged")
     ).first()
     if rows != ids:
         raise RuntimeError(f"the zone lookup would have {rows} rows for {ids} ids")
     if changes:
+        store.append(ZONE_VERSIONS, zones.withColumn("loaded_at", wall_clock(now)))
+    if changes or was_empty:
         store.replace(ZONES, zones)
     return zones
 
@@ -70,11 +79,15 @@ def import_trips(store: Store, trips: DataFrame, load_id: str | None = None) ->
 
     They are not cleaned, and keep their stamps and ids. The ids must not be in use in the store.
     """
-    load = Load(store, load_id)
-    return 0 if load.finished else load.write(trips)
+    return Load(store, load_id).run(lambda load: {"loaded_rows": load.write(trips)})["loaded_rows"]
 
 
 def publish_views(store: Store) -> None:
     """Create or replace the five dashboard views in the store's database."""
-    for name in VIEWS:
-        publish_view(store.spark, name, store.create(TRIPS), store.database)
+    publish = partial(publish_view, store.spark, trips_table=store.create(TRIPS), database=store.database)
+    run_together(store.spark, [partial(publish, name) for name in VIEWS])
+
+
+def _latest_zone_version(store: Store) -> DataFrame:
+    versions = store.read(ZONE_VERSIONS)
+    return versions.where(F.col("loaded_at") == versions.agg(F.max("loaded_at")).scalar())

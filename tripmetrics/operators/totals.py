@@ -74,12 +74,14 @@ def revenue() -> Column:
 
 def mean(quantity: str, precision: int = 10) -> Column:
     """The mean ``fare``, ``tip``, ``total``, ``distance``, ``duration`` or ``passengers``, to 2 places."""
-    return rounded_ratio(*_mean_as_fraction(quantity), precision)
+    total, count, places = _parts_of_mean(quantity)
+    return rounded_ratio(total, count, precision, places=places)
 
 
 def unrounded_mean(quantity: str) -> Column:
     """The same mean as a double, for further calculation."""
-    return F.try_divide(*_mean_as_fraction(quantity))
+    total, count, places = _parts_of_mean(quantity)
+    return F.try_divide(total, count * 10**places)
 
 
 def tip_percentage(precision: int = 15) -> Column:
@@ -92,17 +94,16 @@ def fare_per_minute(scale: int = 2) -> Column:
     return _ratio_of_means("fare", "duration", precision=10, scale=scale)
 
 
-def _mean_as_fraction(quantity: str) -> tuple[Column, Column]:
-    count = F.col(f"{quantity}_count")
-    return F.col(f"{quantity}_sum"), count * 100 if quantity in _IN_HUNDREDTHS else count
+def _parts_of_mean(quantity: str) -> tuple[Column, Column, int]:
+    """A quantity's sum, its count and the decimal places that the sum stands for."""
+    return F.col(f"{quantity}_sum"), F.col(f"{quantity}_count"), 2 if quantity in _IN_HUNDREDTHS else 0
 
 
 def _ratio_of_means(upper: str, lower: str, precision: int, scale: int, factor: int = 1) -> Column:
-    upper_sum, upper_divisor = _mean_as_fraction(upper)
-    lower_sum, lower_divisor = _mean_as_fraction(lower)
-    return rounded_ratio(
-        wide(upper_sum) * lower_divisor * factor, wide(lower_sum) * upper_divisor, precision, scale
-    )
+    upper_sum, upper_count, upper_places = _parts_of_mean(upper)
+    lower_sum, lower_count, lower_places = _parts_of_mean(lower)
+    numerator, denominator = wide(upper_sum) * lower_count * factor, wide(lower_sum) * upper_count
+    return rounded_ratio(numerator, denominator, precision, scale, places=upper_places - lower_places)
 
 
 def _aggregates(as_sql: dict[str, str], as_columns: dict[str, Column]) -> list[Column]:

@@ -92,7 +92,7 @@ WAREHOUSE_BACKFILL_SQL = f"""
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that a load of the CSV lines stores, with their origin."""
     store = Store.scratch(spark, "csv")
-    loads.load_csv(store, read_table(spark, data_dir, CSV_LINES)).raise_on_failure()
+    loads.load_csv_lines(store, read_table(spark, data_dir, CSV_LINES), "lines").raise_on_failure()
     return store.read(TRIPS).select(*ORIGIN_COLUMNS, *_MAIN_COLUMNS)
 
 

@@ -80,6 +80,14 @@ class Store:
         paths = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
         return [dict(map(unquote, level.split("=")) for level in path.split("/")) for (path,) in paths]
 
+    def files(self, *tables: Table) -> DataFrame:
+        """The ``path`` of every data file of these tables. No file is opened."""
+        for table in tables:
+            self.create(table)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([table_path(self.root, table) for table in tables])
+        return listing.select("path").coalesce(self.spark.sparkContext.defaultParallelism)
+
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to ``table`` and return their number."""
         return self._insert(table, rows, overwrite=False, metrics={})["rows"]
@@ -103,9 +111,8 @@ class Store:
             metrics["partitions"] = F.collect_set(F.struct(*table.partitioned_by))
         observed = self._insert(table, rows, overwrite=True, metrics=metrics)
         written = {tuple(value or _BLANK for value in values) for values in observed.pop("partitions", ())}
-        for partition in superseded:
-            if tuple(partition.values()) not in written:
-                self._empty(table, partition)
+        if left_over := [partition for partition in superseded if tuple(partition.values()) not in written]:
+            self._empty(table, left_over)
         return observed
 
     def _register(self, table: Table, name: str) -> None:
@@ -134,12 +141,18 @@ class Store:
             self.spark.catalog.refreshTable(name)
         return observation.get
 
-    def _empty(self, table: Table, partition: Partition) -> None:
-        name = self.create(table)
-        spec = ", ".join(f"{column} = {_quoted(value)}" for column, value in partition.items())
+    def _empty(self, table: Table, partitions: list[Partition]) -> None:
+        """Overwrite partitions with no rows. Dropping them alone would leave their rows for a later session."""
+        name, specs = self.create(table), [_partition_spec(partition) for partition in partitions]
         no_rows = f"SELECT {', '.join('NULL' for _ in table.columns)} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) {no_rows}")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+        for spec in specs:
+            self.spark.sql(f"INSERT OVERWRITE {name} {spec} {no_rows}")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
+
+
+def _partition_spec(partition: Partition) -> str:
+    values = ", ".join(f"{column} = {_quoted(value)}" for column, value in partition.items())
+    return f"PARTITION ({values})"
 
 
 def _quoted(text: str) -> str:

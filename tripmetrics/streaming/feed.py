@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.times import month_label
-from tripmetrics.jobs.journal import Load
+from tripmetrics.jobs.journal import Load, run_load
 from tripmetrics.jobs.loads import quarantine_raw
-from tripmetrics.jobs.logs import Counts, logged_run
+from tripmetrics.jobs.logs import Counts
 from tripmetrics.jobs.refresh import refresh_summaries
 from tripmetrics.operators.cleaning import clean_raw
 from tripmetrics.operators.joins import join_on
@@ -45,14 +45,12 @@ def load_landed_files(store: Store, landing: str) -> None:
     """
 
     def handle(raw: DataFrame, batch_id: int) -> None:
-        def work() -> Counts:
-            load, loaded = Load(store, f"stream-{batch_id}"), 0
-            if not load.finished:
-                quarantine_raw(load, raw)
-                loaded = load.add(clean_raw(raw))
+        def work(load: Load) -> Counts:
+            quarantine_raw(load, raw)
+            loaded = load.add(clean_raw(raw))
             return {"loaded_rows": loaded, "refreshed_months": len(refresh_summaries(store))}
 
-        logged_run(store, "stream", work).raise_on_failure()
+        run_load(store, "stream", work, f"stream-{batch_id}").raise_on_failure()
 
     process_available(watch_months(store.spark, landing), store, "landed_files", handle)
 
