@@ -6,13 +6,13 @@ of adding to it, and the prediction is the typical duration rather than a mean t
 
 import math
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.amounts import clamp
-from tripmetrics.models.features import MAX_MILES, code_slot, day_slot, linear_pipeline, training_cells
+from tripmetrics.models.features import MAX_MILES, code_slot, day_slot
+from tripmetrics.models.linear import fit_and_save, saved_score, training_cells
 from tripmetrics.operators.cleaning import VALID_MINUTES
 
 _CATEGORIES = ("distance_band", "day_slot", "pickup_slot", "dropoff_slot")
@@ -32,18 +32,15 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 def train_duration_model(trips: DataFrame, path: str) -> None:
     """Learn from the timed ones among ``trips``, and save the model at ``path``, which must be new."""
     examples = _with_features(timed_trips(trips)).withColumn("label", F.log("trip_duration_minutes"))
-    prior = [{"label": math.log(_PRIOR_MINUTES)}]
-    cells, weight = training_cells(examples, _CATEGORIES, ["log_miles", "label"], prior)
-    learner = LinearRegression(
-        weightCol="weight", regParam=_SHRINKAGE_TRIPS / weight, standardization=False, solver="normal"
-    )
-    linear_pipeline(_CATEGORIES, ["log_miles"], learner).fit(cells).save(path)
+    cells, weight = training_cells(examples, _CATEGORIES, ["log_miles"], prior_label=math.log(_PRIOR_MINUTES))
+    learner = LinearRegression(weightCol="weight", regParam=_SHRINKAGE_TRIPS / weight, standardization=False)
+    fit_and_save(learner, cells, _CATEGORIES, ["log_miles"], path)
 
 
 def predict_durations(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_minutes`` from the model at ``path``. It is never null and always a valid duration."""
-    scored = PipelineModel.load(path).transform(_with_features(trips))
-    return scored.select(*trips.columns, clamp(F.exp("prediction"), *VALID_MINUTES).alias("predicted_minutes"))
+    minutes = clamp(F.exp(saved_score(trips.sparkSession, path)), *VALID_MINUTES)
+    return _with_features(trips).select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:

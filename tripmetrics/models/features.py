@@ -1,14 +1,8 @@
-"""Features and pipeline parts that the trip models share."""
+"""Features that the trip models share."""
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmetrics.session import checkpoint
-
 # A metered distance beyond this is a fault of the meter rather than a trip.
 MAX_MILES = 100
 
@@ -21,35 +15,3 @@ def day_slot() -> Column:
 def code_slot(code: str, slots: int = 512) -> Column:
     """A category number for any id, 0 for null. Ids within a run of ``slots`` never share one."""
     return F.coalesce(F.pmod(code, F.lit(slots)) + 1, F.lit(0))
-
-
-def training_cells(
-    examples: DataFrame, keys: Sequence[str], means: Sequence[str], prior: Sequence[dict[str, float]]
-) -> tuple[DataFrame, int]:
-    """Merge the examples that agree in ``keys`` into one row with a ``weight``; also give the total weight.
-
-    A learner passes over its input many times. The cells are bounded by the categories, so that work stops
-    growing with the trips. Each entry of ``prior`` adds one example, with 0 for the values it omits, which
-    keeps the fit defined when there are no trips or all have one label.
-    """
-    columns = [*keys, *means]
-    examples = examples.select(*columns)
-    for values in prior:
-        row = [F.lit(values.get(name, 0)) for name in columns]
-        examples = examples.union(examples.sparkSession.range(1, numPartitions=1).select(*row))
-    cells = checkpoint(
-        examples.groupBy(*keys).agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in means))
-    )
-    return cells, cells.agg(F.sum("weight")).first()[0]
-
-
-def linear_pipeline(categories: Sequence[str], numbers: Sequence[str], learner: Estimator) -> Pipeline:
-    """Give ``learner`` one effect per category value and one slope per number. Unseen values have no effect."""
-    encoded = [f"{name}_encoded" for name in categories]
-    return Pipeline(
-        stages=[
-            OneHotEncoder(inputCols=list(categories), outputCols=encoded, handleInvalid="keep"),
-            VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features"),
-            learner,
-        ]
-    )

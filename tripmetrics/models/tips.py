@@ -1,20 +1,19 @@
 """Which card trips will reach the tip target: a logistic regression on vendor, hour, pickup zone and fare."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.amounts import clamp, hundredths
-from tripmetrics.models.features import code_slot, linear_pipeline, training_cells
+from tripmetrics.models.features import code_slot
+from tripmetrics.models.linear import fit_and_save, saved_score, training_cells
 from tripmetrics.operators.dashboards import TIP_TARGET_PERCENT
 from tripmetrics.operators.totals import CARD
 
 _CATEGORIES = ("vendor_slot", "pickup_hour", "pickup_slot", "fare_band")
 
-# The penalty on every effect, which keeps rare zones near the average.
-_SHRINKAGE = 3
+# An effect needs about this many trips to count by half, which keeps rare zones near the average.
+_SHRINKAGE_TRIPS = 15
 
 
 def tippable_trips(trips: DataFrame) -> DataFrame:
@@ -27,16 +26,18 @@ def tippable_trips(trips: DataFrame) -> DataFrame:
 def train_tip_model(trips: DataFrame, path: str) -> None:
     """Learn from the tippable ones among ``trips``, and save the model at ``path``, which must be new."""
     examples = _with_features(tippable_trips(trips)).withColumn("label", F.col("reached").cast("double"))
-    prior = [{"label": 0.0}, {"label": 1.0}]
-    cells, weight = training_cells(examples, [*_CATEGORIES, "label"], ["fare_tens"], prior)
-    learner = LogisticRegression(weightCol="weight", regParam=_SHRINKAGE / weight, standardization=False, tol=1e-5)
-    linear_pipeline(_CATEGORIES, ["fare_tens"], learner).fit(cells).save(path)
+    cells, weight = training_cells(examples, _CATEGORIES, ["fare_tens"], prior_label=0.5)
+    # This learner takes Newton steps, and so needs a handful of passes where LogisticRegression needs dozens.
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=_SHRINKAGE_TRIPS / weight, tol=1e-3
+    )
+    fit_and_save(learner, cells, _CATEGORIES, ["fare_tens"], path)
 
 
 def predict_tips(trips: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` of reaching the target, from the model at ``path``. It is never null."""
-    scored = PipelineModel.load(path).transform(_with_features(trips))
-    return scored.select(*trips.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    probability = 1 / (1 + F.exp(-saved_score(trips.sparkSession, path)))
+    return _with_features(trips).select(*trips.columns, probability.alias("probability"))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
