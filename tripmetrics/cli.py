@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.jobs import loads, repairs, setup
+from tripmetrics.jobs.export import export_dashboards
 from tripmetrics.jobs.logs import RunReport
 from tripmetrics.jobs.nightly import nightly_run
 from tripmetrics.jobs.refresh import refresh_summaries
@@ -52,6 +53,7 @@ _OPTIONS = {
     "--payment-types": {"type": int, "nargs": "+", "help": "dashboard filter"},
     "--borough": {"help": "dashboard filter"},
     "--zone": {"help": "dashboard filter"},
+    "--from-totals": {"action": "store_true", "help": "read the last refresh's hourly totals instead of the trips"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
 _FILTERS = ("--first-day", "--last-day", "--payment-types", "--borough", "--zone")
@@ -96,7 +98,8 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge, "store", "landing", "months")
     add("dedupe", _dedupe, "store")
     add("refresh", _refresh, "store")
-    add("query", _query, "store", "name", "--as-of", *_FILTERS, "--output")
+    add("export", _export, "store", "--batch-size", "--connections")
+    add("query", _query, "store", "name", "--as-of", *_FILTERS, "--from-totals", "--output")
     add("sql", _sql, "store", "statement", "--output")
     return parser
 
@@ -188,6 +191,12 @@ def _refresh(options: Options) -> RunReport:
     return RunReport({"refreshed_months": len(refresh_summaries(_store(options)))})
 
 
+def _export(options: Options) -> RunReport:
+    """Copy the summaries, lookups and views into the database given by the TRIPS_DB_* variables."""
+    database = Database.from_environment(batch_size=options.batch_size, connections=options.connections)
+    return export_dashboards(_store(options), database)
+
+
 def _query(options: Options) -> DataFrame:
     """Run a named query on a store, or on any folder of <table>.parquet files."""
     query = QUERIES[options.name]
@@ -197,7 +206,10 @@ def _query(options: Options) -> DataFrame:
         raise SystemExit(f"{options.name} is not a dashboard dataset and takes no filters")
     if options.as_of and "as_of" not in accepted:
         raise SystemExit(f"{options.name} does not depend on --as-of")
-    given = {"as_of": options.as_of or datetime.now(), "selection": selection}
+    if options.from_totals and "from_totals" not in accepted:
+        raise SystemExit(f"{options.name} needs more of the trips than their hourly totals")
+    now = datetime.now().replace(minute=0, second=0, microsecond=0) if options.from_totals else datetime.now()
+    given = {"as_of": options.as_of or now, "selection": selection, "from_totals": options.from_totals}
     return query(build_session(), options.store, **{name: given[name] for name in given.keys() & accepted})
 
 

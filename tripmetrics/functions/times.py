@@ -38,6 +38,11 @@ def start_of_hour_number(number: Column | str) -> Column:
     return F.timestamp_add("HOUR", number, wall_clock(date(1970, 1, 1)))
 
 
+def start_of_hour(day: str, hour: str) -> Column:
+    """The time at which an hour of a date begins."""
+    return F.timestamp_add("HOUR", hour, F.col(day).cast("timestamp_ntz"))
+
+
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed: 10:00:50 to 10:01:10 is one, 10:00:05 to 10:00:55 is none."""
     return minute_number(end) - minute_number(start)

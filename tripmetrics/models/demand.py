@@ -7,7 +7,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.times import wall_clock
+from tripmetrics.functions.times import start_of_hour, wall_clock
 from tripmetrics.operators.periods import picked_up
 from tripmetrics.operators.totals import tally
 from tripmetrics.session import checkpoint, run_together
@@ -75,7 +75,7 @@ def backtest_demand(trips: DataFrame, first_day: date, days: int = 7) -> DataFra
     """The forecast from ``first_day`` on, beside the ``actual_trips`` of those hours."""
     actual = _hourly_pickups(picked_up(trips, first_day, first_day + timedelta(days=days))).select(
         "location_id",
-        F.timestamp_add("HOUR", "trip_hour", F.col("trip_date").cast("timestamp_ntz")).alias("hour_start"),
+        start_of_hour("trip_date", "trip_hour").alias("hour_start"),
         "trips",
     )
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.functions.times import wall_clock
 from tripmetrics.months import month_of
+from tripmetrics.operators.totals import are_totals
 from tripmetrics.schemas import MONTH
 
 
@@ -15,6 +16,8 @@ def picked_up(trips: DataFrame, start: date | None = None, end: date | None = No
 
     Spark cannot tell partitions from a time range, so a table divided by month gets both conditions.
     """
+    if are_totals(trips) and (_splits_an_hour(start) or _splits_an_hour(end)):
+        raise ValueError("hourly totals can only be selected by full hours")
     by_month = MONTH in trips.columns
     if start is not None:
         trips = trips.where(F.col("pickup_datetime") >= wall_clock(start))
@@ -45,3 +48,7 @@ def recent_whole_days(trips: DataFrame, as_of: datetime, days: int) -> DataFrame
 def distinct_periods(rows: DataFrame, period: Column | str) -> list:
     """The dates or months that ``rows`` touch, for pruning another table. The calendar bounds them."""
     return sorted(value for (value,) in rows.select(period).dropna().distinct().collect())
+
+
+def _splits_an_hour(limit: date | None) -> bool:
+    return isinstance(limit, datetime) and limit.time() != time(limit.hour)

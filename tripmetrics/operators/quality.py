@@ -7,13 +7,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.amounts import hundredths, percentage
+from tripmetrics.functions.amounts import hundredths, is_finite, percentage
 from tripmetrics.functions.times import hour_number, month_label, start_of_hour_number
 from tripmetrics.operators.cleaning import duration, in_file_month, with_stored_names
 from tripmetrics.operators.joins import join_lookup
 from tripmetrics.operators.lookups import with_merged_zone
 from tripmetrics.operators.totals import tally, with_calendar
-from tripmetrics.schemas import ADDED_AMOUNTS
+from tripmetrics.schemas import ADDED_AMOUNTS, SOURCE_COLUMNS
 
 # What makes a row faulty. A null or NaN amount and a null duration are unknown rather than invalid.
 FAULTS = {
@@ -73,6 +73,29 @@ def feed_quality(raw: DataFrame) -> DataFrame:
     return _count_faults(as_checkable(raw), _check_date(), wrong_month=F.count_if(~in_file_month()))
 
 
+def source_profile(raw: DataFrame) -> DataFrame:
+    """Per monthly file and measured field: its null, non-finite and negative values, and its finite range.
+
+    Side by side, the months show when a source stops sending a field or changes its unit.
+    """
+
+    def profile(field: str) -> Column:
+        value = F.col(field)
+        finite = F.when(is_finite(value), value)
+        return F.struct(
+            F.lit(field).alias("field"),
+            F.count("*").alias("source_rows"),
+            F.count_if(value.isNull()).alias("missing"),
+            F.count_if(~is_finite(value)).alias("not_finite"),
+            F.count_if(finite < 0).alias("negative"),
+            F.min(finite).alias("lowest"),
+            F.max(finite).alias("highest"),
+        )
+
+    profiles = F.array(*(profile(field) for field, kind in SOURCE_COLUMNS.items() if kind == "double"))
+    return raw.groupBy("file_month").agg(profiles.alias("profiles")).select("file_month", F.inline("profiles"))
+
+
 def dictionary_checks(trips: DataFrame, zones: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Per pickup month and rule of the data dictionary: the trips that violate it, and the first of them."""
     known_ids = {
@@ -126,6 +149,31 @@ def coverage_gaps(trips: DataFrame) -> DataFrame:
     )
 
 
+def volume_alerts(trips: DataFrame, weeks: int = 4, percent: int = 25) -> DataFrame:
+    """The dates whose trips lie more than ``percent`` above or below what is usual for their weekday.
+
+    Usual is the median of the ``weeks`` before, so one odd day raises no alerts for those that follow it.
+    Too few trips point to a partial load and too many to a repeated one. A date without trips counts as 0.
+    """
+    day = F.col("trip_date")
+    # This window sees one row per date.
+    next_busy_day = F.coalesce(F.lead(day).over(Window.orderBy(day)), day + 1)
+    days = (
+        tally(trips, "trip_date")
+        .select(day.alias("busy_day"), "trips", F.sequence(day, next_busy_day - 1).alias("until_next"))
+        .withColumn("trip_date", F.explode("until_next"))
+        .select("trip_date", F.when(day == F.col("busy_day"), F.col("trips")).otherwise(0).alias("trips"))
+    )
+    weeks_before = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-weeks, -1)
+    usual = F.when(F.count("*").over(weeks_before) == weeks, F.percentile("trips", 0.5).over(weeks_before))
+    twice_usual = (F.col("usual_trips") * 2).cast("bigint")
+    return (
+        days.withColumn("usual_trips", usual)
+        .withColumn("change_pct", percentage(F.col("trips") * 2 - twice_usual, twice_usual, 15))
+        .where(F.abs("change_pct") > percent)
+    )
+
+
 def late_arrivals(trips: DataFrame, within_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per pickup month, the share of trips that were stored within so many days of their pickup date.
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.amounts import from_hundredths, hundredths_sql, rounded_ratio, wide
+from tripmetrics.functions.times import start_of_hour
 
 CARD, CASH = 1, 2
 
@@ -54,8 +55,23 @@ def with_calendar(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: F.expr(sql) for name, sql in _CALENDAR.items()})
 
 
+def in_place_of_trips(hourly_totals: DataFrame) -> DataFrame:
+    """Let totals by date, hour, pickup id and payment code stand in for the trips that they were taken of.
+
+    An operator that selects and tallies trips by nothing finer then gives the same result from far fewer rows.
+    """
+    return hourly_totals.withColumn("pickup_datetime", start_of_hour("trip_date", "trip_hour"))
+
+
+def are_totals(rows: DataFrame) -> bool:
+    """Whether ``rows`` are totals rather than single trips."""
+    return "total_sum" in rows.columns
+
+
 def tally(trips: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
     """The totals of ``trips`` per key, and ``more`` aggregates. Keys may be calendar columns."""
+    if are_totals(trips):
+        return combine(with_calendar(trips), *keys, **more)
     totals = _SUMS | {name: f"{pick}({column})" for name, (pick, column) in _EXTREMES.items()}
     return with_calendar(trips).groupBy(*keys).agg(*_aggregates(totals, more))
 

@@ -3,6 +3,8 @@
 They bind the operators, models and jobs to the folder's tables and to default parameters. None changes the
 folder; those that write do so in a new store under the cluster's shared folder. Beside a query whose result
 can be stated exactly stands ``<NAME>_SQL``, the same result in DuckDB's SQL, to which the tests hold it.
+
+A query that takes ``from_totals`` can answer from a store's hourly totals instead of scanning its trips.
 """
 
 from datetime import datetime

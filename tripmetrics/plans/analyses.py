@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.jobs.refresh import ROUTE_SKETCHES, store_route_sketches
 from tripmetrics.operators import estimates, fleet, network, outliers, routes, zone_trends
+from tripmetrics.plans.inputs import trips_or_totals
 from tripmetrics.plans.sql_parts import DAY, DAY_NAME, HOUR, REVENUE, code, count_where, ratio
 from tripmetrics.schemas import TRIPS, WAREHOUSE_TRIPS, ZONES
 from tripmetrics.sources.dataset import read_table, read_tables
@@ -50,9 +51,9 @@ TRIPS_IN_PROGRESS_SQL = """
 """
 
 
-def zone_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_rolling_revenue(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """Each zone's trailing week of revenue, the week before and its rank, as they stood on every day."""
-    return zone_trends.zone_rolling_revenue(read_table(spark, data_dir, TRIPS))
+    return zone_trends.zone_rolling_revenue(trips_or_totals(spark, data_dir, from_totals))
 
 
 ZONE_ROLLING_REVENUE_SQL = f"""
@@ -68,9 +69,10 @@ ZONE_ROLLING_REVENUE_SQL = f"""
 """
 
 
-def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_peak_hours(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """The three busiest hours of the week in each pickup zone."""
-    return zone_trends.zone_peak_hours(*read_tables(spark, data_dir, TRIPS, ZONES))
+    trips = trips_or_totals(spark, data_dir, from_totals)
+    return zone_trends.zone_peak_hours(trips, read_table(spark, data_dir, ZONES))
 
 
 ZONE_PEAK_HOURS_SQL = f"""

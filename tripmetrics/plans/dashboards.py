@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmetrics.operators import dashboards
 from tripmetrics.operators.dashboards import Selection, Targets
 from tripmetrics.plans import AS_OF
+from tripmetrics.plans.inputs import trips_or_totals
 from tripmetrics.plans.sql_parts import (
     DAY,
     HOUR,
@@ -19,8 +20,8 @@ from tripmetrics.plans.sql_parts import (
     ratio,
     tip_percentage,
 )
-from tripmetrics.schemas import PAYMENT_TYPES, TRIPS, ZONES
-from tripmetrics.sources.dataset import read_table, read_tables
+from tripmetrics.schemas import PAYMENT_TYPES, ZONES
+from tripmetrics.sources.dataset import read_table
 
 ALL_TRIPS = Selection()
 
@@ -31,10 +32,14 @@ TREND_SELECTION = Selection(date(2023, 9, 1), date(2024, 1, 31))
 
 
 def kpi_cards(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, selection: Selection = ALL_TRIPS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    selection: Selection = ALL_TRIPS,
+    from_totals: bool = False,
 ) -> DataFrame:
     """The six headline figures for the last 24 hours."""
-    return dashboards.kpi_cards(_selected(spark, data_dir, selection), as_of)
+    return dashboards.kpi_cards(_selected(spark, data_dir, selection, from_totals), as_of)
 
 
 KPI_CARDS_SQL = f"""
@@ -46,11 +51,15 @@ KPI_CARDS_SQL = f"""
 
 
 def daily_volume_by_payment(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, selection: Selection = ALL_TRIPS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    selection: Selection = ALL_TRIPS,
+    from_totals: bool = False,
 ) -> DataFrame:
     """Daily trips of the last 30 days by payment name."""
     payment_types = read_table(spark, data_dir, PAYMENT_TYPES)
-    return dashboards.daily_volume_by_payment(_selected(spark, data_dir, selection), payment_types, as_of)
+    return dashboards.daily_volume_by_payment(_selected(spark, data_dir, selection, from_totals), payment_types, as_of)
 
 
 DAILY_VOLUME_BY_PAYMENT_SQL = f"""
@@ -61,11 +70,15 @@ DAILY_VOLUME_BY_PAYMENT_SQL = f"""
 
 
 def top_zones(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, selection: Selection = ALL_TRIPS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    selection: Selection = ALL_TRIPS,
+    from_totals: bool = False,
 ) -> DataFrame:
     """The ten pickup zones with most revenue, today and over all history."""
     zones = read_table(spark, data_dir, ZONES)
-    return dashboards.top_zones(_selected(spark, data_dir, selection), zones, as_of.date())
+    return dashboards.top_zones(_selected(spark, data_dir, selection, from_totals), zones, as_of.date())
 
 
 TOP_ZONES_SQL = f"""
@@ -127,9 +140,12 @@ TRIP_DRILLDOWN_SQL = f"""
 """
 
 
-def zone_trip_counts(spark: SparkSession, data_dir: str, selection: Selection = MAP_SELECTION) -> DataFrame:
+def zone_trip_counts(
+    spark: SparkSession, data_dir: str, selection: Selection = MAP_SELECTION, from_totals: bool = False
+) -> DataFrame:
     """The selected pickups in every zone of the map."""
-    return dashboards.zone_trip_counts(_selected(spark, data_dir, selection), read_table(spark, data_dir, ZONES))
+    trips = _selected(spark, data_dir, selection, from_totals)
+    return dashboards.zone_trip_counts(trips, read_table(spark, data_dir, ZONES))
 
 
 ZONE_TRIP_COUNTS_SQL = f"""
@@ -140,9 +156,11 @@ ZONE_TRIP_COUNTS_SQL = f"""
 """
 
 
-def hour_weekday_matrix(spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS) -> DataFrame:
+def hour_weekday_matrix(
+    spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS, from_totals: bool = False
+) -> DataFrame:
     """Trip counts by hour and weekday, for the heatmap."""
-    return dashboards.hour_weekday_matrix(_selected(spark, data_dir, selection))
+    return dashboards.hour_weekday_matrix(_selected(spark, data_dir, selection, from_totals))
 
 
 HOUR_WEEKDAY_MATRIX_SQL = f"""
@@ -156,11 +174,13 @@ HOUR_WEEKDAY_MATRIX_SQL = f"""
 """
 
 
-def hourly_revenue(spark: SparkSession, data_dir: str, selection: Selection = TREND_SELECTION) -> DataFrame:
+def hourly_revenue(
+    spark: SparkSession, data_dir: str, selection: Selection = TREND_SELECTION, from_totals: bool = False
+) -> DataFrame:
     """Revenue in every hour of the selected days, which must have both ends set."""
     if selection.first_day is None or selection.last_day is None:
         raise ValueError("an unbroken series needs a first and a last day")
-    trips = _selected(spark, data_dir, selection)
+    trips = _selected(spark, data_dir, selection, from_totals)
     return dashboards.hourly_revenue(trips, selection.first_day, selection.last_day)
 
 
@@ -173,10 +193,12 @@ HOURLY_REVENUE_SQL = f"""
 """
 
 
-def payment_share(spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS) -> DataFrame:
+def payment_share(
+    spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS, from_totals: bool = False
+) -> DataFrame:
     """Each payment name's share of the trips and its tip percentage."""
     payment_types = read_table(spark, data_dir, PAYMENT_TYPES)
-    return dashboards.payment_share(_selected(spark, data_dir, selection), payment_types)
+    return dashboards.payment_share(_selected(spark, data_dir, selection, from_totals), payment_types)
 
 
 PAYMENT_SHARE_SQL = f"""
@@ -187,10 +209,12 @@ PAYMENT_SHARE_SQL = f"""
 """
 
 
-def monthly_payment_shift(spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS) -> DataFrame:
+def monthly_payment_shift(
+    spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS, from_totals: bool = False
+) -> DataFrame:
     """How each payment name's share moves from month to month."""
     payment_types = read_table(spark, data_dir, PAYMENT_TYPES)
-    return dashboards.monthly_payment_shift(_selected(spark, data_dir, selection), payment_types)
+    return dashboards.monthly_payment_shift(_selected(spark, data_dir, selection, from_totals), payment_types)
 
 
 MONTHLY_PAYMENT_SHIFT_SQL = f"""
@@ -212,9 +236,11 @@ MONTHLY_PAYMENT_SHIFT_SQL = f"""
 """
 
 
-def month_over_month(spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS) -> DataFrame:
+def month_over_month(
+    spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS, from_totals: bool = False
+) -> DataFrame:
     """The change in trips and revenue between consecutive months."""
-    return dashboards.month_over_month(_selected(spark, data_dir, selection))
+    return dashboards.month_over_month(_selected(spark, data_dir, selection, from_totals))
 
 
 MONTH_OVER_MONTH_SQL = f"""
@@ -231,10 +257,12 @@ MONTH_OVER_MONTH_SQL = f"""
 """
 
 
-def dashboard_filter_totals(spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS) -> DataFrame:
+def dashboard_filter_totals(
+    spark: SparkSession, data_dir: str, selection: Selection = ALL_TRIPS, from_totals: bool = False
+) -> DataFrame:
     """Headline figures for every combination of date, borough and payment code, with subtotals."""
     zones = read_table(spark, data_dir, ZONES)
-    return dashboards.dashboard_filter_totals(_selected(spark, data_dir, selection), zones)
+    return dashboards.dashboard_filter_totals(_selected(spark, data_dir, selection, from_totals), zones)
 
 
 DASHBOARD_FILTER_TOTALS_SQL = f"""
@@ -245,5 +273,6 @@ DASHBOARD_FILTER_TOTALS_SQL = f"""
 """
 
 
-def _selected(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
-    return dashboards.select_trips(*read_tables(spark, data_dir, TRIPS, ZONES), selection)
+def _selected(spark: SparkSession, data_dir: str, selection: Selection, from_totals: bool = False) -> DataFrame:
+    trips = trips_or_totals(spark, data_dir, from_totals)
+    return dashboards.select_trips(trips, read_table(spark, data_dir, ZONES), selection)

@@ -7,6 +7,7 @@ from tripmetrics.jobs.journal import Load
 from tripmetrics.jobs.loads import REJECTED_TRIPS, quarantine_raw
 from tripmetrics.jobs.logs import log_quality
 from tripmetrics.operators import cleaning, quality, rides, runs
+from tripmetrics.plans.inputs import trips_or_totals
 from tripmetrics.plans.sql_parts import (
     CLEAN_TRIPS,
     DAY,
@@ -18,7 +19,7 @@ from tripmetrics.plans.sql_parts import (
     folded,
     ratio,
 )
-from tripmetrics.schemas import PAYMENT_TYPES, QUALITY_LOGS, RAW_TRIPS, RUN_LOGS, TRIPS, ZONES
+from tripmetrics.schemas import MONEY_COLUMNS, PAYMENT_TYPES, QUALITY_LOGS, RAW_TRIPS, RUN_LOGS, TRIPS, ZONES
 from tripmetrics.sources.dataset import read_table, read_tables
 from tripmetrics.sources.store import Store
 
@@ -99,9 +100,9 @@ DICTIONARY_CHECKS_SQL = " UNION ALL ".join(
 )
 
 
-def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_gaps(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """The stretches of hours in which no stored trip began."""
-    return quality.coverage_gaps(read_table(spark, data_dir, TRIPS))
+    return quality.coverage_gaps(trips_or_totals(spark, data_dir, from_totals))
 
 
 COVERAGE_GAPS_SQL = """
@@ -113,6 +114,27 @@ COVERAGE_GAPS_SQL = """
 """
 
 
+def volume_alerts(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
+    """The days with far fewer or more trips than the same weekday had in the four weeks before."""
+    return quality.volume_alerts(trips_or_totals(spark, data_dir, from_totals))
+
+
+VOLUME_ALERTS_SQL = f"""
+    WITH days AS (
+        SELECT trip_date, count(trip_id) AS trips
+        FROM (SELECT unnest(generate_series(min({DAY}), max({DAY}), INTERVAL 1 DAY))::DATE AS trip_date FROM trips)
+             LEFT JOIN trips ON {DAY} = trip_date
+        GROUP BY ALL
+    )
+    SELECT *, {ratio("100 * (2 * trips - 2 * usual_trips)", "2 * usual_trips", 15)} AS change_pct
+    FROM (SELECT now.trip_date, now.trips, median(past.trips) AS usual_trips
+          FROM (SELECT *, trip_date - unnest([7, 14, 21, 28]) AS earlier FROM days) now
+               JOIN days past ON past.trip_date = earlier
+          GROUP BY ALL HAVING count(*) = 4)
+    WHERE abs(change_pct) > 25
+"""
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after their pickup each month's trips reached the store."""
     return quality.late_arrivals(read_table(spark, data_dir, TRIPS))
@@ -146,6 +168,22 @@ STAGE_COUNTS_SQL = f"""
 """
 
 
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing and odd values and the range of each measured field, per source file."""
+    return quality.source_profile(read_table(spark, data_dir, RAW_TRIPS))
+
+
+SOURCE_PROFILE_SQL = f"""
+    SELECT file_month, field, count(*) AS source_rows, count(*) - count(value) AS missing,
+           {count_where("NOT isfinite(value)")} AS not_finite,
+           {count_where("isfinite(value) AND value < 0")} AS negative,
+           min(value) FILTER (isfinite(value)) AS lowest, max(value) FILTER (isfinite(value)) AS highest
+    FROM raw_trips
+    UNPIVOT INCLUDE NULLS (value FOR field IN (passenger_count, trip_distance, {", ".join(MONEY_COLUMNS)}))
+    GROUP BY ALL
+"""
+
+
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source row that cleaning drops, from a new quarantine, with the first rule that it breaks."""
     store = Store.scratch(spark, "quarantine")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.models import demand, duration, tariff, tips, unusual
 from tripmetrics.operators.periods import picked_up
+from tripmetrics.plans.inputs import trips_or_totals
 from tripmetrics.schemas import TRIPS
 from tripmetrics.session import new_folder
 from tripmetrics.sources.dataset import read_table
@@ -39,14 +40,16 @@ def tip_model(spark: SparkSession, data_dir: str, first_day: date = HELD_OUT_FRO
     return tips.predict_tips(later, path).select("trip_id", "reached", "probability")
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM) -> DataFrame:
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM, from_totals: bool = False
+) -> DataFrame:
     """The actual and the forecast pickups in every zone and hour of the week from ``first_day``."""
-    return demand.backtest_demand(read_table(spark, data_dir, TRIPS), first_day)
+    return demand.backtest_demand(trips_or_totals(spark, data_dir, from_totals), first_day)
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_clusters(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """The pickup zones in four kinds, by their daily rhythm of demand."""
-    return demand.cluster_zones(read_table(spark, data_dir, TRIPS))
+    return demand.cluster_zones(trips_or_totals(spark, data_dir, from_totals))
 
 
 def unusual_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:

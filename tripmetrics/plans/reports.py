@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmetrics.operators import reports
+from tripmetrics.operators import accounts, reports
 from tripmetrics.plans import AS_OF
+from tripmetrics.plans.inputs import trips_or_totals
 from tripmetrics.plans.sql_parts import (
     DAY,
     DAY_NAME,
@@ -15,17 +16,22 @@ from tripmetrics.plans.sql_parts import (
     ROUTED_TRIPS,
     YEAR_MONTH,
     ZONED_TRIPS,
+    count_where,
     mean,
+    ratio,
     ratio_of_means,
     tip_percentage,
 )
-from tripmetrics.schemas import PAYMENT_TYPES, TRIPS, ZONES
+from tripmetrics.schemas import ADDED_AMOUNTS, PAYMENT_TYPES, RIDE, TRIPS, ZONES
 from tripmetrics.sources.dataset import read_table, read_tables
 
 
-def revenue_by_zone_time(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def revenue_by_zone_time(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, from_totals: bool = False
+) -> DataFrame:
     """Revenue of the last seven days by pickup zone name, date and hour."""
-    return reports.revenue_by_zone_time(*read_tables(spark, data_dir, TRIPS, ZONES), as_of)
+    trips = trips_or_totals(spark, data_dir, from_totals)
+    return reports.revenue_by_zone_time(trips, read_table(spark, data_dir, ZONES), as_of)
 
 
 REVENUE_BY_ZONE_TIME_SQL = f"""
@@ -35,9 +41,12 @@ REVENUE_BY_ZONE_TIME_SQL = f"""
 """
 
 
-def revenue_by_zone_time_exact(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def revenue_by_zone_time_exact(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, from_totals: bool = False
+) -> DataFrame:
     """Revenue of the last seven days by zone name, date and hour, with the mean fare unrounded."""
-    report = reports.revenue_by_zone_time(*read_tables(spark, data_dir, TRIPS, ZONES), as_of, rounded=False)
+    trips = trips_or_totals(spark, data_dir, from_totals)
+    report = reports.revenue_by_zone_time(trips, read_table(spark, data_dir, ZONES), as_of, rounded=False)
     return report.withColumnsRenamed({"trip_date": "date", "trip_hour": "hour"})
 
 
@@ -48,9 +57,10 @@ REVENUE_BY_ZONE_TIME_EXACT_SQL = f"""
 """
 
 
-def tips_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def tips_by_payment(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """Tipping by payment name."""
-    return reports.tips_by_payment(*read_tables(spark, data_dir, TRIPS, PAYMENT_TYPES))
+    trips = trips_or_totals(spark, data_dir, from_totals)
+    return reports.tips_by_payment(trips, read_table(spark, data_dir, PAYMENT_TYPES))
 
 
 TIPS_BY_PAYMENT_SQL = f"""
@@ -60,9 +70,9 @@ TIPS_BY_PAYMENT_SQL = f"""
 """
 
 
-def tips_by_payment_code(spark: SparkSession, data_dir: str) -> DataFrame:
+def tips_by_payment_code(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """Tipping by payment code."""
-    return reports.tips_by_payment_code(read_table(spark, data_dir, TRIPS))
+    return reports.tips_by_payment_code(trips_or_totals(spark, data_dir, from_totals))
 
 
 TIPS_BY_PAYMENT_CODE_SQL = f"""
@@ -72,9 +82,9 @@ TIPS_BY_PAYMENT_CODE_SQL = f"""
 """
 
 
-def peak_hours(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def peak_hours(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, from_totals: bool = False) -> DataFrame:
     """The busiest hours of the week over the last 30 days."""
-    return reports.peak_hours(read_table(spark, data_dir, TRIPS), as_of)
+    return reports.peak_hours(trips_or_totals(spark, data_dir, from_totals), as_of)
 
 
 PEAK_HOURS_SQL = f"""
@@ -85,9 +95,9 @@ PEAK_HOURS_SQL = f"""
 """
 
 
-def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_profile(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """Volume and mean duration, fare and tip by hour of day."""
-    return reports.hourly_profile(read_table(spark, data_dir, TRIPS))
+    return reports.hourly_profile(trips_or_totals(spark, data_dir, from_totals))
 
 
 HOURLY_PROFILE_SQL = f"""
@@ -133,9 +143,12 @@ TOP_ROUTES_FREQUENT_SQL = f"""
 """
 
 
-def borough_comparison(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def borough_comparison(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, from_totals: bool = False
+) -> DataFrame:
     """The pickup boroughs day by day over the last 30 days."""
-    return reports.borough_comparison(*read_tables(spark, data_dir, TRIPS, ZONES), as_of)
+    trips = trips_or_totals(spark, data_dir, from_totals)
+    return reports.borough_comparison(trips, read_table(spark, data_dir, ZONES), as_of)
 
 
 BOROUGH_COMPARISON_SQL = f"""
@@ -160,9 +173,9 @@ DISTANCE_REVENUE_SQL = f"""
 """
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """Volume, revenue and the typical trip per month."""
-    return reports.monthly_trend(read_table(spark, data_dir, TRIPS))
+    return reports.monthly_trend(trips_or_totals(spark, data_dir, from_totals))
 
 
 MONTHLY_TREND_SQL = f"""
@@ -171,3 +184,35 @@ MONTHLY_TREND_SQL = f"""
            {mean("passenger_count", 15)} AS avg_passengers, {mean("trip_distance")} AS avg_distance
     FROM trips GROUP BY ALL
 """
+
+
+def revenue_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue, split into fares, surcharges, tax, tips, tolls and what no item explains."""
+    return accounts.revenue_components(read_table(spark, data_dir, TRIPS))
+
+
+_ITEMS = ", ".join(("fare_amount", *ADDED_AMOUNTS))
+REVENUE_COMPONENTS_SQL = f"""
+    SELECT year_month, component, coalesce(sum(part), 0)::DECIMAL(15,2) AS amount,
+           {ratio("10000 * coalesce(sum(part), 0)", "100 * sum(total_amount)", 15)} AS share_pct
+    FROM (SELECT {YEAR_MONTH} AS year_month, total_amount, {_ITEMS},
+                 total_amount - list_sum([{_ITEMS}]) AS unitemised
+          FROM trips)
+    UNPIVOT INCLUDE NULLS (part FOR component IN ({_ITEMS}, unitemised))
+    GROUP BY ALL
+"""
+
+
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every refund with the charge that it reverses, and whether more was paid back than taken."""
+    return accounts.match_refunds(read_table(spark, data_dir, TRIPS))
+
+
+REFUND_MATCHES_SQL = f"""
+    SELECT trip_id, pickup_datetime, total_amount, min(trip_id) FILTER (total_amount > 0) OVER alike AS charge_trip_id,
+           {count_where("total_amount > 0")} OVER alike AS charges,
+           {count_where("total_amount < 0")} OVER alike AS refunds,
+           if(charges >= refunds, 'matched', if(charges > 0, 'over_refunded', 'no_charge')) AS status
+    FROM trips WINDOW alike AS (PARTITION BY {", ".join(RIDE)}, abs(total_amount))
+    QUALIFY total_amount < 0
+"""
