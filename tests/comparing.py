@@ -1,7 +1,9 @@
 """Comparing a DataFrame with DuckDB's answer over the same data folder."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_order)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order. Only doubles may differ, and only by rounding error."""
     assert len(actual) == len(expected), _differences(actual, expected)

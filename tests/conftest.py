@@ -11,6 +11,9 @@ from tripmetrics.operators.joins import BROADCAST_LIMIT, ROWS_PER_KEY
 from tripmetrics.session import build_session
 from tripmetrics.sources.store import Store
 
+# Queries on a few rows are over before the optimising compiler could pay off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,7 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=Asia/Kolkata -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Duser.timezone=Asia/Kolkata -Dderby.system.home={scratch}",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -1,5 +1,6 @@
 """Building small inputs. A row is a dict, and columns that it leaves out are null."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmetrics.schemas import RAW_TRIPS, RECORD_COLUMNS, TRIPS, Table, ddl
+from tripmetrics.schemas import MONTH, RAW_TRIPS, RECORD_COLUMNS, TRIPS, Table, ddl
 from tripmetrics.sources.monthly_files import month_file
 from tripmetrics.sources.store import Store
 
@@ -114,3 +115,13 @@ def land(landing: str, month: str, rows: Iterable[dict]) -> None:
 def files_of(store: Store, table: Table, month: str) -> set[str]:
     """The files that hold one pickup month of a table."""
     return {path for path in store.read(table).inputFiles() if f"pickup_month={month}" in path}
+
+
+def trips_per_month(store: Store) -> dict[str, int]:
+    """How many trips each pickup month of a store has."""
+    return dict(store.read(TRIPS).groupBy(MONTH).count().collect())
+
+
+def reopened(store: Store) -> Store:
+    """The store as a new session would find it, by its files alone."""
+    return Store(store.spark, store.root, f"reopened_{uuid.uuid4().hex}")

@@ -44,6 +44,7 @@ _OPTIONS = {
     "--month": {"default": loads.DEFAULT_MONTH, "help": "default: %(default)s"},
     "--load-id": {"help": "names the load; giving the same name again restarts it"},
     "--backfill-name": {"default": "backfill", "help": "giving the same name again resumes the backfill"},
+    "--rebuild": {"action": "store_true", "help": "also rewrite the months that have not changed"},
     "--table": {"default": Database.table},
     "--batch-size": {"type": int, "default": Database.batch_size},
     "--connections": {"type": int, "default": Database.connections},
@@ -97,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     add("jdbc", _jdbc, "landing", "--mode", "--month", "--table", "--batch-size", "--connections")
     add("merge", _merge, "store", "landing", "months")
     add("dedupe", _dedupe, "store")
-    add("refresh", _refresh, "store")
+    add("refresh", _refresh, "store", "--rebuild")
     add("export", _export, "store", "--batch-size", "--connections")
     add("query", _query, "store", "name", "--as-of", *_FILTERS, "--from-totals", "--output")
     add("sql", _sql, "store", "statement", "--output")
@@ -188,7 +189,7 @@ def _dedupe(options: Options) -> RunReport:
 
 def _refresh(options: Options) -> RunReport:
     """Bring the summary tables up to date."""
-    return RunReport({"refreshed_months": len(refresh_summaries(_store(options)))})
+    return RunReport({"refreshed_months": len(refresh_summaries(_store(options), options.rebuild))})
 
 
 def _export(options: Options) -> RunReport:

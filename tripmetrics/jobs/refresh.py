@@ -47,14 +47,17 @@ SUMMARISED_MONTHS = Table(
 ROUTE_SKETCHES = Table("route_sketches", {"trip_date": "date", "trips": "bigint", "sketch": "binary"}, (MONTH,))
 
 
-def refresh_summaries(store: Store) -> list[str]:
+def refresh_summaries(store: Store, rebuild: bool = False) -> list[str]:
     """Bring all six summaries up to date, and return the pickup months whose trips had changed.
 
     Progress is recorded only after the tables are verified, so the next refresh repeats a failed one.
+    With ``rebuild`` every month counts as changed, which mends summaries that something else has altered.
     """
     trip_files, lookup_files = _file_fingerprints(store)
     summarised = {row[MONTH]: row for row in store.read(SUMMARISED_MONTHS).collect()}
     untouched = {month for month, row in summarised.items() if row.trip_files == trip_files.get(month)}
+    if rebuild:
+        untouched.clear()
     current = {month for month in untouched if summarised[month].lookup_files == lookup_files}
     changed = sorted((trip_files.keys() | summarised.keys()) - untouched)
     if not changed and current == untouched:
