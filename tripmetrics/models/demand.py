@@ -110,7 +110,7 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, more_than: int = 50, rest
         .sortWithinPartitions("location_id")
     )
 
-    centres = [] if profiles.isEmpty() else _best_centres(profiles, clusters, restarts)
+    centres = _best_centres(profiles, clusters, restarts)
     distances = F.transform(
         F.lit(centres).cast("array<array<double>>"),
         lambda centre: F.aggregate(
@@ -130,6 +130,12 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, more_than: int = 50, rest
 
 
 def _best_centres(profiles: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
+    distinct = [row.features for row in profiles.select("features").distinct().take(clusters + 1)]
+    centres = distinct if len(distinct) <= clusters else _fitted_centres(profiles, clusters, restarts)
+    return sorted(centres, key=lambda shares: (shares.index(max(shares)), shares))
+
+
+def _fitted_centres(profiles: DataFrame, clusters: int, restarts: int) -> list[list[float]]:
     learners = [KMeans(k=clusters, seed=seed, initSteps=4, tol=0.0, maxIter=500) for seed in range(restarts)]
     models = run_together(profiles.sparkSession, [partial(learner.fit, profiles) for learner in learners])
     # Costs are rounded so that the order of additions cannot choose between equal results.
@@ -137,7 +143,7 @@ def _best_centres(profiles: DataFrame, clusters: int, restarts: int) -> list[lis
         models,
         key=lambda model: (-sum(map(bool, model.summary.clusterSizes)), round(model.summary.trainingCost, 12)),
     )
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: (c.index(max(c)), c))
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _hourly_pickups(trips: DataFrame) -> DataFrame:

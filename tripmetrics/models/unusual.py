@@ -108,10 +108,7 @@ def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = 6.0) -> D
 
 
 def _with_values(trips: DataFrame) -> DataFrame:
-    """Add each aspect's value under its name, and the columns that define peers.
-
-    The values pass through asinh, a logarithm that also takes zeros and refunds and puts them far away.
-    """
+    """Add each aspect's value under its name, and the columns that define peers."""
 
     def amount(name: str) -> Column:
         return F.col(name).cast("double")
@@ -119,13 +116,13 @@ def _with_values(trips: DataFrame) -> DataFrame:
     fare, distance, time = amount("fare_amount"), F.col("distance"), F.col("time")
     itemised = sum((F.coalesce(amount(name), F.lit(0.0)) for name in ADDED_AMOUNTS), fare)
     return trips.withColumns(
-        {"distance": F.asinh(amount("trip_distance") * 4), "time": F.asinh("trip_duration_minutes")}
+        {"distance": _log_scale(amount("trip_distance") * 4), "time": _log_scale(amount("trip_duration_minutes"))}
     ).withColumns(
         {
             "duration": time - distance,
-            "fare": F.asinh(fare) - distance,
-            "tip": F.asinh(F.try_divide(amount("tip_amount"), F.abs(fare))),
-            "charges": F.asinh(F.rint((amount("total_amount") - itemised) * 100) / 100),
+            "fare": _log_scale(fare) - distance,
+            "tip": _log_scale(F.try_divide(amount("tip_amount"), F.abs(fare))),
+            "charges": _log_scale(F.rint((amount("total_amount") - itemised) * 100) / 100),
             "distance_band": F.floor(distance * 4),
             "duration_band": F.floor(time * 2),
             "day_slot": day_slot(),
@@ -133,3 +130,8 @@ def _with_values(trips: DataFrame) -> DataFrame:
             "lacks_pickup": F.isnull("pickup_location_id"),
         }
     )
+
+
+def _log_scale(value: Column) -> Column:
+    """A logarithm that also takes zeros and refunds. Spark's asinh is infinite for large negative values."""
+    return F.signum(value) * F.asinh(F.abs(value))

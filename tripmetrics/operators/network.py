@@ -6,10 +6,10 @@ checkpoints its result, so plans stay short and a lost executor costs one step a
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.operators.joins import broadcast_if_small, fits_broadcast
+from tripmetrics.operators.joins import broadcast_if_small, fits_broadcast, join_on
 from tripmetrics.operators.routes import ROUTE, duration_histogram, duration_percentile, with_both_ends
 from tripmetrics.session import checkpoint
 
@@ -71,14 +71,14 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
         .groupBy("location_id")
         .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
     )
-    zone_count, lowest_id = zones.agg(F.count("*"), F.min("location_id")).first()
+    zone_count = zones.count()
     if zone_count == 0:
         return zones.withColumn("score", F.lit(0.0))
 
     # The zones get at least this share of the visits, and the hub the rest.
     least_share = damping / (1 + damping)
     visits = _long_run_visits(
-        checkpoint(_moves(routes, zones, F.lit(lowest_id - 1).cast("bigint"), zone_count, damping)),
+        checkpoint(_moves(routes, zones, zone_count, damping)),
         start=zones.select(F.col("location_id").alias("origin"), F.lit(1 / zone_count).alias("visits")),
         shrink=damping,
         tolerance=tolerance * least_share / 2,
@@ -88,11 +88,12 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
     return visited.select(*zones.columns, (F.col("visits") / zone_visits).alias("score"))
 
 
-def _moves(routes: DataFrame, zones: DataFrame, hub: Column, zone_count: int, damping: float) -> DataFrame:
-    """The chance of each move. Jumps pass through a ``hub``, an unused id, instead of linking all pairs.
+def _moves(routes: DataFrame, zones: DataFrame, zone_count: int, damping: float) -> DataFrame:
+    """The chance of each move. Jumps pass through a hub, whose id is null, instead of linking all pairs.
 
     The hub also jumps to itself like any zone, which keeps the walk from swinging back and forth.
     """
+    hub = F.lit(None).cast("bigint")
     fares = routes.join(zones, F.col("origin") == F.col("location_id")).select(
         "origin", "destination", (damping * F.col("trips") / F.col("pickups")).alias("chance")
     )
@@ -113,7 +114,7 @@ def _long_run_visits(moves: DataFrame, start: DataFrame, shrink: float, toleranc
         for _ in range(math.ceil(math.log(tolerance / 2, shrink))):
             before = visits
             for _ in range(_STEPS_PER_CHECKPOINT):
-                arrivals = moves.join(hinted(visits), "origin").groupBy("destination")
+                arrivals = join_on(moves, hinted(visits), ["origin"], "inner", nulls_match=True).groupBy("destination")
                 visits = arrivals.agg(F.expr("sum(visits * chance)")).toDF("origin", "visits")
             visits = checkpoint(visits)
             if _distance(before, visits) * shrink / (1 - shrink) <= tolerance:
