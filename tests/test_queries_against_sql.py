@@ -18,7 +18,7 @@ def test_query_matches_its_sql(spark, request, name, folder):
 
 
 @pytest.mark.parametrize(
-    "name", ["trip_drilldown", "dictionary_checks", "merge_resent_trips", "remove_repeated_trips"]
+    "name", ["trip_drilldown", "dictionary_checks", "refund_matches", "merge_resent_trips", "remove_repeated_trips"]
 )
 def test_query_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcasts, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
