@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import rows_of
 from tests.rows import land, raw, trip, write_rows
 from tripmetrics.cli import main
+from tripmetrics.plans.catalog import QUERIES
 from tripmetrics.schemas import TRIPS, WAREHOUSE_TRIPS, ZONE_FEED
 
 
@@ -54,7 +55,7 @@ def test_every_other_source_has_a_command(job, landing, tmp_path, monkeypatch):
     write_rows(history, TRIPS.columns, [trip("2023-06-01")])
     codes = dict.fromkeys(("vendor_id", "payment_type", "pickup_location_id", "dropoff_location_id"), "1")
     write_rows(archive, WAREHOUSE_TRIPS.columns, [trip("2019-06-01", **codes)])
-    Path(lines).write_text("header\n1,2024-04-01 08:00:00,2024-04-01 08:10:00,1,2.5,7,8,1,10,,,2,,,,12\n")
+    lines.write_text("header\n1,2024-04-01 08:00:00,2024-04-01 08:10:00,1,2.5,7,8,1,10,,,2,,,,12\n")
     land(landing, "2024-01", [raw()])
 
     assert job("import", root, history)["loaded_rows"] == 1
@@ -76,3 +77,11 @@ def test_every_other_source_has_a_command(job, landing, tmp_path, monkeypatch):
 def test_an_option_that_a_query_would_ignore_is_refused(spark, awkward_dir, option):
     with pytest.raises(SystemExit, match="top_routes"):
         main(["query", awkward_dir, "top_routes", *option])
+
+
+def test_every_query_is_listed_with_a_description_and_named_in_the_readme(capsys):
+    assert main(["list"]) == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed == {name: query.__doc__ for name, query in QUERIES.items()}
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []

@@ -26,13 +26,14 @@ from tripmetrics.sources.store import Store
 from tripmetrics.streaming.feed import load_landed_files
 
 Options = argparse.Namespace
+Command = Callable[[Options], RunReport | DataFrame | str]
 
 _OPTIONS = {
     "store": {"help": "the store's root folder"},
     "landing": {"help": "the folder of the monthly files"},
     "path": {"help": "the file, folder or pattern to read"},
     "source": {"help": "a catalog table or a Parquet path"},
-    "name": {"choices": QUERIES, "metavar": "name", "help": ", ".join(QUERIES)},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the names that the command list shows"},
     "statement": {"help": "Spark SQL over the store's core tables and views"},
     "month": {"help": "yyyy-MM"},
     "months": {"nargs": "+", "help": "yyyy-MM"},
@@ -68,7 +69,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if isinstance(result, RunReport):
         print(json.dumps({"succeeded": result.succeeded, **result.counts, "error": result.error}))
         return 0 if result.succeeded else 1
-    if options.output:
+    if isinstance(result, str):
+        print(result)
+    elif options.output:
         result.write.parquet(options.output)
     else:
         result.show(50, truncate=False)
@@ -80,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", help="the store's name in the catalog; default: one made from its root")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[Options], RunReport | DataFrame], *options: str, **defaults) -> None:
+    def add(name: str, command: Command, *options: str, **defaults) -> None:
         command_parser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in options:
             command_parser.add_argument(option, **_OPTIONS[option])
@@ -100,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dedupe", _dedupe, "store")
     add("refresh", _refresh, "store", "--rebuild")
     add("export", _export, "store", "--batch-size", "--connections")
+    add("list", _list)
     add("query", _query, "store", "name", "--as-of", *_FILTERS, "--from-totals", "--output")
     add("sql", _sql, "store", "statement", "--output")
     return parser
@@ -198,6 +202,11 @@ def _export(options: Options) -> RunReport:
     return export_dashboards(_store(options), database)
 
 
+def _list(_: Options) -> str:
+    """Show the named queries and what each returns."""
+    return "\n".join(f"{name:32}{query.__doc__}" for name, query in QUERIES.items())
+
+
 def _query(options: Options) -> DataFrame:
     """Run a named query on a store, or on any folder of <table>.parquet files."""
     query = QUERIES[options.name]
