@@ -7,10 +7,14 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import rows_of
-from tests.rows import land, raw, trip, write_rows
+from tests.rows import land, raw, trip, trips_frame, write_rows
 from tripmetrics.cli import main
+from tripmetrics.jobs.setup import import_trips
 from tripmetrics.plans.catalog import QUERIES
 from tripmetrics.schemas import TRIPS, WAREHOUSE_TRIPS, ZONE_FEED
+from tripmetrics.streaming.catalog import STREAMS
+from tripmetrics.streaming.feed import FARE_ALERTS
+from tripmetrics.streaming.live_tables import LIVE_DAILY_ZONE_METRICS
 
 
 @pytest.fixture
@@ -73,10 +77,28 @@ def test_every_other_source_has_a_command(job, landing, tmp_path, monkeypatch):
     assert job("export", root)["monthly_metrics"] == 4
 
 
-@pytest.mark.parametrize("option", [["--borough", "Corvane"], ["--as-of", "2024-01-10"], ["--from-totals"]])
-def test_an_option_that_a_query_would_ignore_is_refused(spark, awkward_dir, option):
-    with pytest.raises(SystemExit, match="top_routes"):
-        main(["query", awkward_dir, "top_routes", *option])
+@pytest.mark.parametrize("table", [LIVE_DAILY_ZONE_METRICS, FARE_ALERTS], ids=lambda table: table.name)
+def test_a_live_table_follows_a_folder_with_the_help_of_the_store(spark, job, store, landing, table):
+    import_trips(store, trips_frame(spark, [trip(total_amount=10), trip(total_amount=20)]))
+    delivered, _ = STREAMS[table.name]
+    write_rows(Path(landing, "new.parquet"), delivered.columns, [raw() | trip(total_amount=99)])
+    assert job("follow", store.root, landing, table.name)["succeeded"]
+    assert store.read(table).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["top_routes", "--borough", "Corvane"], "top_routes is not a dashboard dataset"),
+        (["top_routes", "--as-of", "2024-01-10"], "top_routes does not depend on"),
+        (["top_routes", "--from-totals"], "top_routes needs more of the trips"),
+        (["hourly_revenue"], "needs a first and a last day"),
+    ],
+)
+def test_options_that_do_not_suit_a_query_are_refused(spark, awkward_dir, capsys, arguments, message):
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", awkward_dir, *arguments])
+    assert message in capsys.readouterr().err
 
 
 def test_every_query_is_listed_with_a_description_and_named_in_the_readme(capsys):

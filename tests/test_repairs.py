@@ -51,6 +51,7 @@ def test_the_lowest_id_of_identical_trips_stays(spark, store):
     import_trips(store, trips_frame(spark, [originals[1] | {"trip_id": 7, "created_at": None}]))
     december = files_of(store, TRIPS, "2023-12")
 
+    assert remove_repeated_trips(store, ["2023-12"]).counts == {"removed_rows": 0}
     assert [remove_repeated_trips(store).counts for _ in range(2)] == [{"removed_rows": 2}, {"removed_rows": 0}]
     assert rows_of(store.read(REMOVED_TRIPS), "trip_id", "kept_trip_id", "copies") == [(6, 2, 3), (7, 2, 3)]
     assert files_of(store, TRIPS, "2023-12") == december

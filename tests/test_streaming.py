@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +22,7 @@ from tripmetrics.operators.summaries import summarise
 from tripmetrics.schemas import MONTH, RAW_TRIPS, RUN_LOGS, TRIPS, ZONES, Table
 from tripmetrics.sources.store import Store
 from tripmetrics.streaming import feed, live_tables
-from tripmetrics.streaming.batches import watch_folder
+from tripmetrics.streaming.batches import STATE_PARTITIONS, watch_folder
 
 _file_numbers = count()
 
@@ -94,6 +95,14 @@ def test_a_late_trip_stamps_its_own_row_and_rewrites_its_own_month(store, landin
     assert files_of(store, table, "2024-01") == january
 
 
+def test_running_totals_take_few_partitions_and_leave_the_session_as_it_was(spark, store, landing, configure):
+    configure(STATE_PARTITIONS, 2)
+    Arrivals(store, landing, TRIPS, live_tables.update_hourly_trends).deliver([trip()])
+    state = Path(urlparse(store.root).path, "_checkpoints", "live_hourly_trends", "state", "0")
+    assert {partition.name for partition in state.glob("[0-9]*")} == {"0", "1"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_each_trip_counts_in_the_24_periods_that_end_after_it(store, landing, trips):
     arrivals = Arrivals(store, landing, TRIPS, live_tables.update_rolling_kpis)
     arrivals.deliver_unevenly(trips, live_tables.LIVE_HOUR_TOTALS)

@@ -23,6 +23,7 @@ from tripmetrics.session import build_session
 from tripmetrics.sources.database import Database
 from tripmetrics.sources.monthly_files import read_month
 from tripmetrics.sources.store import Store
+from tripmetrics.streaming.catalog import STREAMS, follow_folder
 from tripmetrics.streaming.feed import load_landed_files
 
 Options = argparse.Namespace
@@ -34,6 +35,7 @@ _OPTIONS = {
     "path": {"help": "the file, folder or pattern to read"},
     "source": {"help": "a catalog table or a Parquet path"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the names that the command list shows"},
+    "live_table": {"choices": STREAMS},
     "statement": {"help": "Spark SQL over the store's core tables and views"},
     "month": {"help": "yyyy-MM"},
     "months": {"nargs": "+", "help": "yyyy-MM"},
@@ -45,6 +47,8 @@ _OPTIONS = {
     "--month": {"default": loads.DEFAULT_MONTH, "help": "default: %(default)s"},
     "--load-id": {"help": "names the load; giving the same name again restarts it"},
     "--backfill-name": {"default": "backfill", "help": "giving the same name again resumes the backfill"},
+    "--files-per-batch": {"type": int, "help": "default: all that are new"},
+    "--months": {"nargs": "+", "help": "yyyy-MM; default: all"},
     "--rebuild": {"action": "store_true", "help": "also rewrite the months that have not changed"},
     "--table": {"default": Database.table},
     "--batch-size": {"type": int, "default": Database.batch_size},
@@ -63,9 +67,14 @@ _FILTERS = ("--first-day", "--last-day", "--payment-types", "--borough", "--zone
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A job prints its report as JSON; a query shows or writes its rows."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = options.command(options)
+    logging.getLogger("tripmetrics").setLevel(options.log_level)
+    try:
+        result = options.command(options)
+    except ValueError as error:
+        parser.error(str(error))
     if isinstance(result, RunReport):
         print(json.dumps({"succeeded": result.succeeded, **result.counts, "error": result.error}))
         return 0 if result.succeeded else 1
@@ -81,6 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmetrics", description=__doc__)
     parser.add_argument("--database", help="the store's name in the catalog; default: one made from its root")
+    parser.add_argument("--log-level", choices=("INFO", "WARNING", "ERROR"), default="INFO")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *options: str, **defaults) -> None:
@@ -95,12 +105,13 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "store", "landing", "--mode", "--month", "--load-id")
     add("nightly", _nightly, "store", "landing", "month", "--mode", "--load-id", mode=loads.INCREMENTAL)
     add("watch", _watch, "store", "landing")
+    add("follow", _follow, "store", "path", "live_table", "--files-per-batch")
     add("backfill", _backfill, "store", "landing", "first_month", "last_month", "--backfill-name")
     add("warehouse", _warehouse, "store", "source", "first_day", "last_day", "--load-id")
     add("csv", _csv, "store", "path", "--load-id")
     add("jdbc", _jdbc, "landing", "--mode", "--month", "--table", "--batch-size", "--connections")
     add("merge", _merge, "store", "landing", "months")
-    add("dedupe", _dedupe, "store")
+    add("dedupe", _dedupe, "store", "--months")
     add("refresh", _refresh, "store", "--rebuild")
     add("export", _export, "store", "--batch-size", "--connections")
     add("list", _list)
@@ -132,7 +143,7 @@ def _import(options: Options) -> RunReport:
     """Take over Parquet trips from another system, with their ids."""
     store = _store(options)
     trips = store.spark.read.parquet(options.path)
-    return RunReport({"loaded_rows": setup.import_trips(store, trips, options.load_id)})
+    return RunReport({"loaded_rows": setup.import_trips(store, trips, options.load_id, options.path)})
 
 
 def _load(options: Options) -> RunReport:
@@ -151,6 +162,12 @@ def _watch(options: Options) -> RunReport:
     return RunReport()
 
 
+def _follow(options: Options) -> RunReport:
+    """Update a live table from the Parquet files that are new in a folder."""
+    follow_folder(_store(options), options.path, options.live_table, options.files_per_batch)
+    return RunReport()
+
+
 def _backfill(options: Options) -> RunReport:
     """Load every month of a range."""
     reports = loads.backfill_months(
@@ -188,7 +205,7 @@ def _merge(options: Options) -> RunReport:
 
 def _dedupe(options: Options) -> RunReport:
     """Remove trips that were stored again under new ids."""
-    return repairs.remove_repeated_trips(_store(options))
+    return repairs.remove_repeated_trips(_store(options), options.months)
 
 
 def _refresh(options: Options) -> RunReport:
@@ -213,11 +230,11 @@ def _query(options: Options) -> DataFrame:
     accepted = inspect.signature(query).parameters
     selection = Selection(**{field.name: getattr(options, field.name) for field in fields(Selection)})
     if selection != Selection() and "selection" not in accepted:
-        raise SystemExit(f"{options.name} is not a dashboard dataset and takes no filters")
+        raise ValueError(f"{options.name} is not a dashboard dataset and takes no filters")
     if options.as_of and "as_of" not in accepted:
-        raise SystemExit(f"{options.name} does not depend on --as-of")
+        raise ValueError(f"{options.name} does not depend on --as-of")
     if options.from_totals and "from_totals" not in accepted:
-        raise SystemExit(f"{options.name} needs more of the trips than their hourly totals")
+        raise ValueError(f"{options.name} needs more of the trips than their hourly totals")
     now = datetime.now().replace(minute=0, second=0, microsecond=0) if options.from_totals else datetime.now()
     given = {"as_of": options.as_of or now, "selection": selection, "from_totals": options.from_totals}
     return query(build_session(), options.store, **{name: given[name] for name in given.keys() & accepted})

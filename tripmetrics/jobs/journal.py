@@ -5,6 +5,7 @@ discards whatever the stopped attempt wrote, and never touches other loads' file
 which loads have started and finished, so that a stopped one is found again and a finished one is left alone.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -18,6 +19,8 @@ from tripmetrics.jobs.logs import Counts, RunReport, logged_run
 from tripmetrics.schemas import LOAD, METER_COLUMNS, MONTH, ORIGIN_COLUMNS, TIME, TRIPS, Table
 from tripmetrics.sources.store import Partition, Scope, Store, nothing_else
 
+log = logging.getLogger(__name__)
+
 STARTED, FINISHED = "STARTED", "FINISHED"
 
 LOAD_JOURNAL = Table(
@@ -46,6 +49,7 @@ class Load:
     def run(self, work: Callable[["Load"], Counts]) -> Counts:
         """Do ``work`` and record that the load has finished, unless it has finished before."""
         if self.id in self._highest_ids:
+            log.warning("The load %s has finished before, so there is nothing to do", self.id)
             return {"loaded_rows": 0}
         if self.source:
             self._record(STARTED)

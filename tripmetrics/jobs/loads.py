@@ -73,7 +73,7 @@ def backfill_months(
     """Replace each month of a range with its file, stopping at the first that fails.
 
     Months that a backfill of this ``name`` has finished are skipped, so calling it again resumes it.
-    To load them anew, give another name.
+    To load them anew, give another name. A range that cannot exist raises ``ValueError``.
     """
     reports = {}
     for month in month_range(first_month, last_month):

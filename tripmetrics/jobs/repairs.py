@@ -1,5 +1,6 @@
 """Jobs that correct stored trips. They rewrite only the partitions concerned, and can simply be rerun."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from tripmetrics.functions.times import month_label, wall_clock
 from tripmetrics.jobs.journal import Load, new_id, run_load
 from tripmetrics.jobs.logs import Counts, RunReport, logged_run
 from tripmetrics.operators.cleaning import clean_raw
-from tripmetrics.operators.joins import join_lookup
+from tripmetrics.operators.joins import broadcast_if_small
 from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.operators.repeats import surplus_copies
 from tripmetrics.operators.rides import apply_corrections, ride_changes
@@ -47,22 +48,23 @@ def merge_resent_trips(store: Store, raw: DataFrame, load_id: str | None = None)
     return run_load(store, "merge", work, load_id)
 
 
-def remove_repeated_trips(store: Store) -> RunReport:
+def remove_repeated_trips(store: Store, months: Collection[str] | None = None) -> RunReport:
     """Keep the lowest id of each set of identical trips, and move the others to ``removed_trips``.
 
     The trips are rewritten only once the removed rows are safe, and kept and removed rows add up.
+    Copies share their pickup month, so a repair may be confined to the ``months`` that were loaded again.
     """
 
     def work() -> Counts:
         repair_id = new_id("repair")
-        trips = store.read(TRIPS)
+        trips = store.read(TRIPS) if months is None else store.read(TRIPS).where(F.col(MONTH).isin(*months))
         place = F.concat_ws("/", MONTH, LOAD)
         surplus = surplus_copies(trips).withColumn("repair_id", F.lit(repair_id))
         removed = store.replace(REMOVED_TRIPS, surplus, nothing_else, places=F.collect_set(place))
         if places := set(removed["places"]):
             affected = trips.where(place.isin(places))
             removed_ids = store.read(REMOVED_TRIPS).where(F.col("repair_id") == repair_id).select("trip_id")
-            kept = join_lookup(affected, removed_ids, ["trip_id"], "left_anti")
+            kept = affected.join(broadcast_if_small(removed_ids), "trip_id", "left_anti")
             before, after = affected.count(), kept.count()
             if after + removed["rows"] != before:
                 raise RuntimeError(f"{after} kept and {removed['rows']} removed trips are not {before}")

@@ -74,12 +74,13 @@ def load_zones(store: Store, feed: DataFrame) -> DataFrame:
     return zones
 
 
-def import_trips(store: Store, trips: DataFrame, load_id: str | None = None) -> int:
+def import_trips(store: Store, trips: DataFrame, load_id: str | None = None, source: str | None = None) -> int:
     """Take over trips from another system as they are, and return how many were added.
 
     They are not cleaned, and keep their stamps and ids. The ids must not be in use in the store.
+    A stopped import is restarted by the same ``load_id`` or the same ``source``, such as the trips' path.
     """
-    return Load(store, load_id).run(lambda load: {"loaded_rows": load.write(trips)})["loaded_rows"]
+    return Load(store, load_id, source).run(lambda load: {"loaded_rows": load.write(trips)})["loaded_rows"]
 
 
 def publish_views(store: Store) -> None:

@@ -1,6 +1,6 @@
 """Reports on the run log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.amounts import percentage, rounded_ratio
@@ -10,13 +10,13 @@ SUCCESS, FAILED = "SUCCESS", "FAILED"
 
 
 def recent_runs(run_logs: DataFrame, limit: int = 10) -> DataFrame:
-    """The latest runs of any status, newest first. Of runs that began together, the later entry leads."""
-    return run_logs.orderBy(F.desc("execution_date"), F.desc("log_id")).limit(limit)
+    """The latest runs of any status, newest first."""
+    return run_logs.orderBy(*_newest_first()).limit(limit)
 
 
 def failed_runs(run_logs: DataFrame) -> DataFrame:
     """Every failed run, newest first, whatever the case, accents or trailing spaces of its status."""
-    return run_logs.where(is_named("status", FAILED)).orderBy(F.desc("execution_date"))
+    return run_logs.where(is_named("status", FAILED)).orderBy(*_newest_first())
 
 
 def run_health(run_logs: DataFrame) -> DataFrame:
@@ -33,3 +33,8 @@ def run_health(run_logs: DataFrame) -> DataFrame:
         speed.alias("records_per_second"),
         F.max(seconds).alias("longest_seconds"),
     )
+
+
+def _newest_first() -> list[Column]:
+    """Of runs that began together the later entry leads, which also lets a sort split them over tasks."""
+    return [F.desc("execution_date"), F.desc("log_id")]

@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics.functions.times import wall_clock
 from tripmetrics.operators.periods import distinct_periods
@@ -18,6 +19,12 @@ from tripmetrics.sources.store import Store, nothing_else
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# The session setting for the most partitions that hold a stream's running totals, and its default.
+STATE_PARTITIONS = "spark.tripmetrics.statePartitions"
+_DEFAULT_STATE_PARTITIONS = 16
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that arrive in ``folder``, with the declared schema of ``table``."""
@@ -28,18 +35,24 @@ def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch
 
 
 def process_available(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> None:
-    """Pass each new batch of ``stream`` to ``handle``, with its number, until none is left.
+    """Pass each new batch of ``stream`` to ``handle``, with its number, until none is left."""
+    _start(stream, store, name, handle).awaitTermination()
+
 
-    If ``stream`` is an aggregation, a batch holds the current figures of the keys that changed.
+def process_changes(totals: DataFrame, store: Store, name: str, handle: Callable[[DataFrame], object]) -> None:
+    """Pass ``handle`` the rows of a streaming aggregation that each new batch changes, until none is left.
+
+    Spark keeps the totals in as many partitions as the session shuffles to when the stream first starts, and
+    writes a file for each in every batch. On a cluster that is thousands, far more than totals need.
     """
-    (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-        .trigger(availableNow=True)
-        .foreachBatch(handle)
-        .start()
-        .awaitTermination()
-    )
+    settings = totals.sparkSession.conf
+    usual = int(settings.get(_SHUFFLE_PARTITIONS))
+    settings.set(_SHUFFLE_PARTITIONS, min(usual, int(settings.get(STATE_PARTITIONS, str(_DEFAULT_STATE_PARTITIONS)))))
+    try:
+        query = _start(totals, store, name, lambda changed, _: handle(changed))
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
+    query.awaitTermination()
 
 
 def upsert(store: Store, table: Table, changes: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -68,3 +81,13 @@ def upsert(store: Store, table: Table, changes: DataFrame, keys: Sequence[str])
         return periods
     finally:
         changes.unpersist()
+
+
+def _start(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> StreamingQuery:
+    return (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+        .trigger(availableNow=True)
+        .foreachBatch(handle)
+        .start()
+    )

@@ -12,7 +12,7 @@ from tripmetrics.jobs.loads import quarantine_raw
 from tripmetrics.jobs.logs import Counts
 from tripmetrics.jobs.refresh import refresh_summaries
 from tripmetrics.operators.cleaning import clean_raw
-from tripmetrics.operators.joins import join_on
+from tripmetrics.operators.joins import fits_broadcast, join_on
 from tripmetrics.operators.outliers import unusual_totals, zone_baselines
 from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.schemas import AMOUNT, MONTH, RAW_TRIPS, RECORD_COLUMNS, TIME, Table
@@ -79,16 +79,20 @@ def drop_repeats(raw: DataFrame, store: Store) -> None:
 
     Records are the same if they agree in everything but their file. ``dropDuplicates`` would have to keep
     every record ever seen in its state. Here the table itself is the memory: copies share their pickup
-    month, so a batch is compared only with the months that it touches.
+    time, so a batch reads only the months that it touches. If its pickup times are few enough to broadcast,
+    only the stored records of those times are shuffled.
     """
-    fields = list(RECORD_COLUMNS)
-    month = F.coalesce(month_label("tpep_pickup_datetime"), F.lit("undated"))
+    fields, pickup = list(RECORD_COLUMNS), "tpep_pickup_datetime"
+    month = F.coalesce(month_label(pickup), F.lit("undated"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = batch.groupBy(*fields).agg(F.min("file_month").alias("file_month"))
+        pickups = checkpoint(batch.select(pickup).distinct())
         earlier = store.read(DISTINCT_RECORDS).where(
-            F.col(MONTH).isin(distinct_periods(batch, month)) & (F.col(_BATCH) != str(batch_id))
+            F.col(MONTH).isin(distinct_periods(pickups, month)) & (F.col(_BATCH) != str(batch_id))
         )
+        if fits_broadcast(pickups):
+            earlier = join_on(earlier, F.broadcast(pickups), [pickup], "left_semi", nulls_match=True)
         new = join_on(records, earlier.select(*fields), fields, "left_anti", nulls_match=True)
         store.replace(DISTINCT_RECORDS, new.withColumns({MONTH: month, _BATCH: F.lit(batch_id)}), nothing_else)
 

@@ -16,7 +16,7 @@ from tripmetrics.operators.summaries import daily_zone_metrics, hourly_trend_row
 from tripmetrics.operators.totals import TOTAL_COLUMNS, combine, mean, revenue, tally
 from tripmetrics.schemas import AMOUNT, DAILY_ZONE_METRICS, HOURLY_TRENDS, MONTH, REVENUE, TIME, Table
 from tripmetrics.sources.store import Store, nothing_else
-from tripmetrics.streaming.batches import process_available, upsert
+from tripmetrics.streaming.batches import process_changes, upsert
 
 LIVE_HOURLY_TRENDS = replace(HOURLY_TRENDS, name="live_hourly_trends")
 LIVE_DAILY_ZONE_METRICS = replace(DAILY_ZONE_METRICS, name="live_daily_zone_metrics")
@@ -48,20 +48,20 @@ def update_hourly_trends(trips: DataFrame, store: Store) -> None:
     keys = ("trip_date", "trip_hour")
     hours = tally(trips, *keys, unique_zones=F.size(F.collect_set("pickup_location_id")))
 
-    def handle(changed: DataFrame, _: int) -> None:
+    def handle(changed: DataFrame) -> None:
         upsert(store, LIVE_HOURLY_TRENDS, changed, keys)
 
-    process_available(hourly_trend_rows(hours), store, LIVE_HOURLY_TRENDS.name, handle)
+    process_changes(hourly_trend_rows(hours), store, LIVE_HOURLY_TRENDS.name, handle)
 
 
 def update_daily_zone_metrics(trips: DataFrame, zones: DataFrame, store: Store) -> None:
     """Keep ``live_daily_zone_metrics`` current, with names from the static ``zones``."""
     keys = ("trip_date", "pickup_location_id")
 
-    def handle(changed: DataFrame, _: int) -> None:
+    def handle(changed: DataFrame) -> None:
         upsert(store, LIVE_DAILY_ZONE_METRICS, daily_zone_metrics(changed, zones), keys)
 
-    process_available(tally(trips, *keys), store, LIVE_DAILY_ZONE_METRICS.name, handle)
+    process_changes(tally(trips, *keys), store, LIVE_DAILY_ZONE_METRICS.name, handle)
 
 
 def update_rolling_kpis(trips: DataFrame, store: Store) -> None:
@@ -71,7 +71,7 @@ def update_rolling_kpis(trips: DataFrame, store: Store) -> None:
     hours are spread over their periods.
     """
 
-    def handle(changed: DataFrame, _: int) -> None:
+    def handle(changed: DataFrame) -> None:
         touched = upsert(store, LIVE_HOUR_TOTALS, changed, ["hour"])
         # Periods reach across the turn of a month.
         stale = {*touched, *map(next_month, touched)}
@@ -80,7 +80,7 @@ def update_rolling_kpis(trips: DataFrame, store: Store) -> None:
 
     hours = tally(trips, hour_number("pickup_datetime").alias("hour"))
     by_month = hours.withColumn(MONTH, month_label(start_of_hour_number("hour")))
-    process_available(by_month, store, LIVE_ROLLING_KPIS.name, handle)
+    process_changes(by_month, store, LIVE_ROLLING_KPIS.name, handle)
 
 
 def update_feed_quality(raw: DataFrame, store: Store) -> None:
@@ -90,10 +90,10 @@ def update_feed_quality(raw: DataFrame, store: Store) -> None:
     """
     decade = F.coalesce((F.floor(F.year("check_date") / 10) * 10).cast("string"), F.lit("undated"))
 
-    def handle(changed: DataFrame, _: int) -> None:
+    def handle(changed: DataFrame) -> None:
         upsert(store, LIVE_FEED_QUALITY, changed.withColumn("pickup_decade", decade), ["check_date"])
 
-    process_available(feed_quality(raw), store, LIVE_FEED_QUALITY.name, handle)
+    process_changes(feed_quality(raw), store, LIVE_FEED_QUALITY.name, handle)
 
 
 def _trailing_days(hours: DataFrame) -> DataFrame:
