@@ -135,6 +135,15 @@ def test_the_forecast_continues_a_steady_week_and_ignores_later_trips(spark):
     assert_same_rows(rows_of(forecast), [(1, hour, 3.0 if hour.hour == 8 else 0.0) for hour in hours])
 
 
+def test_one_crowded_hour_does_not_carry_over_into_the_forecast(trips):
+    spike = trip("2024-01-04 18:00", pickup_location_id=trips.agg(F.mode("pickup_location_id")).first()[0])
+    plain, crowded = (
+        np.array([row[-1] for row in rows_of(demand.forecast_demand(history, FORECAST_FROM))])
+        for history in (trips, with_copies(trips, spike))
+    )
+    assert np.abs(crowded - plain).max() < 2
+
+
 def test_zone_clusters_are_tight_settled_and_repeatable(spark, sample_dir, trips):
     zones = sql_rows(
         sample_dir,
@@ -187,3 +196,8 @@ def test_planted_faults_are_unusual_for_the_right_reason_and_most_trips_are_not(
     rows, finite, flagged = scored.selectExpr("count(*)", "count_if(score < 1e9)", "count_if(is_unusual)").first()
     assert rows == finite == trips.count() + len(UNHEARD_OF)
     assert flagged < 0.05 * rows
+
+
+def test_trips_without_a_distance_stand_out_although_they_are_common(spark, sample_dir):
+    unmeasured = predictions.unusual_trip_scores(spark, sample_dir).where("trip_distance = 0")
+    assert unmeasured.selectExpr("avg(int(is_unusual))").first()[0] >= 0.9

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.times import start_of_hour, wall_clock
@@ -21,17 +21,20 @@ _RECENT_DAYS = 21
 # A zone's own record for an hour of the week outweighs the city's pattern beyond this many trips.
 _PRIOR_TRIPS = 4
 
+# An hour with this many times a zone's usual trips is an event or a repeated load, and will not recur.
+_SPIKE_FACTOR = 6
+
 
 def forecast_demand(trips: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """The ``forecast_trips`` for each hour from ``first_day`` on and each pickup id seen before it.
 
     Only earlier trips are used. A zone's rate in an hour of the week is its average there, with recent weeks
-    weighing more and days without any trips left out as outages. Thin averages are drawn towards the
-    zone's share of the whole city's rate. All is then scaled by the city's recent level, a median over
-    days, which holidays and events do not sway.
+    weighing more, spikes levelled and days without any trips left out as outages. Thin averages are drawn
+    towards the zone's share of the whole city's rate. All is then scaled by the city's recent level, a median
+    over days, which holidays and events do not sway.
     """
     age = F.datediff(F.lit(first_day), "trip_date")
-    counts = checkpoint(_hourly_pickups(picked_up(trips, end=first_day))).withColumns(
+    counts = checkpoint(_without_spikes(_hourly_pickups(picked_up(trips, end=first_day)))).withColumns(
         {
             "weekday": F.weekday("trip_date"),
             "weight": F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(1e-9)),
@@ -150,3 +153,10 @@ def _hourly_pickups(trips: DataFrame) -> DataFrame:
     keys = (F.col("pickup_location_id").alias("location_id"), "trip_date", "trip_hour")
     counts = tally(trips.where(F.isnotnull("pickup_location_id")), *keys)
     return counts.select("location_id", "trip_date", "trip_hour", "trips")
+
+
+def _without_spikes(counts: DataFrame) -> DataFrame:
+    """Level each count that far exceeds the mean of the same zone and hour on the other days with trips."""
+    same_hour, own = Window.partitionBy("location_id", "trip_hour"), F.col("trips")
+    usual = F.try_divide(F.sum(own).over(same_hour) - own, F.count("*").over(same_hour) - 1)
+    return counts.withColumn("trips", F.least(own, usual * _SPIKE_FACTOR))

@@ -19,6 +19,9 @@ from tripmetrics.session import checkpoint
 # With fewer peers than this, a trip is compared with all trips.
 _ENOUGH_PEERS = 20
 
+# Trips up to this distance are all peers of each other.
+_SHORT_MILES = 0.6
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -123,7 +126,8 @@ def _with_values(trips: DataFrame) -> DataFrame:
             "fare": _log_scale(fare) - distance,
             "tip": _log_scale(F.try_divide(amount("tip_amount"), F.abs(fare))),
             "charges": _log_scale(F.rint((amount("total_amount") - itemised) * 100) / 100),
-            "distance_band": F.floor(distance * 4),
+            # In a band of their own, the trips whose meter missed the distance would vouch for each other.
+            "distance_band": F.floor(F.greatest(distance, _log_scale(F.lit(_SHORT_MILES * 4))) * 4),
             "duration_band": F.floor(time * 2),
             "day_slot": day_slot(),
             # A hash skips nulls, so it could not tell a missing pickup from a missing dropoff.

@@ -14,6 +14,8 @@ _DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression slows the building of plans down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than Spark keeps by default, so every batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
