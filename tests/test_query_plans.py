@@ -56,6 +56,14 @@ def test_row_by_row_work_needs_no_shuffle(spark, awkward_dir, configure, name):
     assert not re.search(r"\bExchange\b", plan_of(QUERIES[name](spark, awkward_dir)))
 
 
+def test_anomalies_reduce_the_trips_once_and_put_no_zone_into_a_window(spark, sample_dir):
+    anomalies = views.anomalies(spark, sample_dir)
+    anomalies.collect()
+    final_plan = plan_of(anomalies).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 2
+    assert "Window" not in final_plan
+
+
 def test_a_date_range_reads_only_the_partitions_of_its_months(spark, store):
     import_trips(store, trips_frame(spark, [trip("2023-12-31"), trip("2024-01-31"), trip("2024-02-01")]))
     january = on_days(store.read(TRIPS), date(2024, 1, 1), date(2024, 1, 31))

@@ -40,6 +40,7 @@ def trips_in_progress(trips: DataFrame) -> DataFrame:
     A trip is under way from its pickup, inclusive, to its dropoff, exclusive. Their number is a running
     sum over all time, which one window would compute in one task. Here each minute finds its own peak
     relative to its start, each hour merges its minutes, and only the hours are added up in sequence.
+    Trips are first counted per instant, so the clock's resolution bounds a minute's rows, however busy it is.
     """
 
     def event(time: str, change: int) -> Column:

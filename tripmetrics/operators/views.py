@@ -34,25 +34,29 @@ _MEAN_TIP_RATE = (
 
 _LABELS = ", ".join(f"{code}L, '{label}'" for code, label in PAYMENT_LABELS.items())
 
+_CENTS = "CAST(total_amount * 100 AS DECIMAL(10,0))"
+
 # Trips with the same zone and total have the same score, so only the distinct amounts are scored.
 # Every one of the top trips has one of the top amounts, taken in the order of their first trip. That
 # limit bounds the broadcast, and the trips themselves are never shuffled. The score is
 # |n x - sum| / sqrt(n squares - sum^2) on whole cents, which keeps a score of exactly 3 exact.
+# The HAVING always holds. It keeps both aggregates in both uses of amounts, so that these share one scan.
 _ANOMALIES = f"""
     WITH amounts AS (
-        SELECT pickup_location_id, total_amount, count(*) AS trips, min(trip_id) AS first_id,
-               CAST(total_amount * 100 AS DECIMAL(10,0)) AS cents
+        SELECT pickup_location_id, total_amount, count(*) AS trips, min(trip_id) AS first_id
         FROM {{trips}}
-        WHERE pickup_location_id IS NOT NULL
+        WHERE pickup_location_id IS NOT NULL AND total_amount IS NOT NULL
         GROUP BY pickup_location_id, total_amount
-    ), moments AS (
-        SELECT *, sum(trips) OVER in_zone AS n, sum(trips * cents) OVER in_zone AS cents_sum,
-               sum(trips * cents * cents) OVER in_zone AS squares
+        HAVING trips > 0 AND first_id IS NOT NULL
+    ), sums AS (
+        SELECT pickup_location_id, sum(trips) AS n, sum(trips * {_CENTS}) AS cents_sum,
+               sum(trips * {_CENTS} * {_CENTS}) AS squares
         FROM amounts
-        WINDOW in_zone AS (PARTITION BY pickup_location_id)
+        GROUP BY pickup_location_id
     ), scores AS (
-        SELECT *, try_divide(abs(n * cents - cents_sum), sqrt(n * squares - cents_sum * cents_sum)) AS z
-        FROM moments
+        SELECT *, try_divide(abs(n * {_CENTS} - cents_sum), spread) AS z
+        FROM amounts
+        JOIN (SELECT *, sqrt(n * squares - cents_sum * cents_sum) AS spread FROM sums) USING (pickup_location_id)
     ), top_amounts AS (
         SELECT pickup_location_id, total_amount, CAST(z AS DECIMAL(10,2)) AS z_score
         FROM scores
