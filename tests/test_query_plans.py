@@ -9,10 +9,14 @@ import pytest
 from tests.comparing import plan_of
 from tests.rows import trip, trips_frame
 from tripmetrics.jobs.setup import import_trips
+from tripmetrics.operators.cleaning import clean, in_month, with_stored_names
 from tripmetrics.operators.periods import on_days
 from tripmetrics.plans import dashboards, reports, views
 from tripmetrics.plans.catalog import QUERIES
-from tripmetrics.schemas import TRIPS
+from tripmetrics.schemas import CSV_LINES, RAW_TRIPS, TRIPS, WAREHOUSE_TRIPS
+from tripmetrics.sources.csv_files import parse_lines
+from tripmetrics.sources.dataset import read_table
+from tripmetrics.sources.warehouse import with_numeric_codes
 
 INTERACTIVE = [name for name, query in QUERIES.items() if inspect.getmodule(query) in (views, reports, dashboards)]
 
@@ -56,6 +60,21 @@ def test_row_by_row_work_needs_no_shuffle(spark, awkward_dir, configure, name):
     assert not re.search(r"\bExchange\b", plan_of(QUERIES[name](spark, awkward_dir)))
 
 
+@pytest.mark.parametrize(
+    ("table", "prepare"),
+    [
+        (RAW_TRIPS, with_stored_names),
+        (WAREHOUSE_TRIPS, with_numeric_codes),
+        (CSV_LINES, lambda lines: with_stored_names(parse_lines(lines))),
+    ],
+    ids=["monthly", "warehouse", "csv"],
+)
+def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(spark, awkward_dir, table, prepare):
+    """The JVM only interprets a method of over 8,000 bytes, which makes cleaning ten times slower."""
+    cleaned = clean(prepare(read_table(spark, awkward_dir, table)), in_month("2024-01"))
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(cleaned, "codegen")))) < 7500
+
+
 def test_anomalies_reduce_the_trips_once_and_put_no_zone_into_a_window(spark, sample_dir):
     anomalies = views.anomalies(spark, sample_dir)
     anomalies.collect()

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a stored table."""
+"""Transformations from DataFrames to DataFrames. None of them changes a stored table.
+
+Most only build a plan. Those that measure a lookup, iterate or use a result twice run Spark jobs when called.
+"""

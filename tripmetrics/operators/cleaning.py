@@ -11,18 +11,16 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.amounts import clamp, is_finite, is_positive, round_decimal, round_double
+from tripmetrics.functions.amounts import is_finite, is_positive, round_decimal, round_double
 from tripmetrics.functions.times import minutes_between, month_label, wall_clock
 from tripmetrics.months import month_bounds
-from tripmetrics.schemas import ADDED_AMOUNTS, CLEAN_COLUMNS, STORED_NAMES
+from tripmetrics.schemas import ADDED_AMOUNTS, CLEAN_COLUMNS, MONEY_COLUMNS, STORED_NAMES
 
 # The limits of a believable trip. Other durations are refused; other amounts are moved to the limit.
 VALID_MINUTES = (1, 300)
 MAX_FARE = 500
 MAX_TIP = 200
 
-_SURCHARGES = tuple(name for name in ADDED_AMOUNTS if name != "tip_amount")
-
 
 def with_stored_names(raw: DataFrame) -> DataFrame:
     """Give the fields of a source file the names that they are stored under."""
@@ -70,27 +68,21 @@ def clean(rows: DataFrame, in_period: Column, keep: Iterable[str] = ()) -> DataF
     Revenue per minute uses the fare as it was delivered. A value too large for its type becomes null.
     """
     rounded = round_double if dict(rows.dtypes)["fare_amount"] == "double" else round_decimal
-
-    def or_zero(amount: Column) -> Column:
-        return F.when(is_finite(amount), amount).otherwise(0)
-
-    # Written out once per surcharge, the rounding makes a generated method too long for the JVM to compile.
-    surcharges = F.transform(F.array(*_SURCHARGES), lambda amount: rounded(or_zero(amount)))
     minutes = duration().cast("int")
-    cleaned = {
-        "surcharges": surcharges,
-        "fare_amount": rounded(F.least("fare_amount", F.lit(MAX_FARE))),
-        "total_amount": rounded(F.least("total_amount", F.lit(MAX_FARE))),
-        "tip_amount": rounded(clamp(or_zero(F.col("tip_amount")), 0, MAX_TIP)),
-        "trip_distance": rounded(F.col("trip_distance")),
+    added = {name: F.when(is_finite(F.col(name)), F.col(name)).otherwise(0) for name in ADDED_AMOUNTS}
+    limited = added | {
+        "fare_amount": F.least("fare_amount", F.lit(MAX_FARE)),
+        "total_amount": F.least("total_amount", F.lit(MAX_FARE)),
+        "tip_amount": F.least(F.greatest(added["tip_amount"], F.lit(0)), F.lit(MAX_TIP)),
         "passenger_count": F.rint("passenger_count").try_cast("int"),
         "trip_duration_minutes": minutes,
-        "revenue_per_minute": rounded(F.try_divide("fare_amount", minutes), scale=4),
+        "revenue_per_minute": F.try_divide("fare_amount", minutes),
     }
+    places = dict.fromkeys((*MONEY_COLUMNS, "trip_distance"), 2) | {"revenue_per_minute": 4}
     return (
         rows.where(_all_of(rules(in_period)))
-        .withColumns(cleaned)
-        .withColumns({name: F.col("surcharges")[index] for index, name in enumerate(_SURCHARGES)})
+        .withColumns(limited)
+        .withColumns({name: rounded(F.col(name), scale) for name, scale in places.items()})
         .select(*keep, *CLEAN_COLUMNS)
     )
 

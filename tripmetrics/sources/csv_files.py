@@ -5,7 +5,7 @@ fields, each optionally in double quotes and either empty or in the strict form
 reader is more forgiving: it would take ``NaN`` or ``1e3`` for a fare.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.operators.joins import join_lookup
@@ -54,19 +54,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The data lines, with ``well_formed`` and the sixteen typed fields, which count only if it is true."""
     text = F.col("line_text")
-    pieces = F.transform(F.split(F.replace(text, F.lit('"')), ","), lambda piece: F.when(piece != "", piece))
+    pieces = F.when(text.rlike(rf"\A{_LINE_FORM}\z"), F.split(F.replace(text, F.lit('"')), ","))
     # Spark does not push filters through a generator. Without one, every condition on a field would
     # match and split the line again.
-    split_once = F.explode(F.array(F.when(text.rlike(rf"\A{_LINE_FORM}\z"), pieces)))
-
-    fields, well_formed = [], F.isnotnull("pieces")
-    for index, (name, kind) in enumerate(CSV_COLUMNS.items()):
-        piece = F.col("pieces")[index]
-        fields.append(piece.try_cast(kind).alias(name))
-        if kind == TIME:
-            well_formed &= piece.isNull() | piece.try_cast(kind).isNotNull()
-    data_lines = lines.where(F.col("line_no") != 1).withColumn("pieces", split_once)
-    return data_lines.select(*lines.columns, well_formed.alias("well_formed"), *fields)
+    parsed_once = F.inline(F.transform(F.array(pieces), _typed_fields))
+    return lines.where(F.col("line_no") != 1).select(*lines.columns, parsed_once)
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -88,3 +80,15 @@ def check_files(lines: DataFrame) -> DataFrame:
             F.sum(F.when(F.isnotnull("text"), F.col("lines") - 1).otherwise(0)).alias("repeated_lines"),
         )
     )
+
+
+def _typed_fields(pieces: Column) -> Column:
+    """A line's fields from its pieces of text. A time can have the right form and still not exist."""
+    fields, well_formed = [], pieces.isNotNull()
+    for index, (name, kind) in enumerate(CSV_COLUMNS.items()):
+        is_empty = pieces[index] == ""
+        value = F.when(~is_empty, pieces[index].try_cast(kind))
+        fields.append(value.alias(name))
+        if kind == TIME:
+            well_formed &= is_empty | value.isNotNull()
+    return F.struct(well_formed.alias("well_formed"), *fields)
