@@ -69,6 +69,13 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, summarised, land
     assert stamps["2023-12"] > stamps["2024-01"]
 
 
+def test_many_tasks_write_one_summary_file_per_month(spark, store, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    trips = [trip(day, pickup_location_id=zone_id) for day in ("2023-12-05", "2024-01-05") for zone_id in range(40)]
+    assert rebuild_summary(store, schemas.DAILY_ZONE_METRICS, trips_frame(spark, trips), store.read(ZONES)) == 80
+    assert store.files(schemas.DAILY_ZONE_METRICS).count() == 2
+
+
 def test_a_new_zone_name_reaches_every_month(spark, summarised):
     load_zones(summarised, frame(spark, ZONE_FEED, [{"line_no": 1, "location_id": 1, "zone": "Old Quay"}]))
     assert refresh_summaries(summarised) == []

@@ -38,6 +38,14 @@ def test_a_failed_write_changes_nothing(spark, store):
     assert rows_of(reopened(store).read(NUMBERS)) == [(1, "jan"), (2, "feb")]
 
 
+@pytest.mark.parametrize("table", [NUMBERS, Table("undivided", NUMBERS.stored_columns)], ids=lambda table: table.name)
+def test_opening_a_store_anew_shows_what_another_session_has_written(spark, store, table):
+    store.append(table, numbers(spark, jan=1, feb=2))
+    assert store.read(table).count() == 2
+    reopened(store).replace(table, numbers(spark, feb=20, mar=30))
+    assert rows_of(Store(spark, store.root).read(table)) == [(20, "feb"), (30, "mar")]
+
+
 def test_odd_characters_survive_in_roots_and_partitions(spark, tmp_path):
     store = Store(spark, str(tmp_path / "the fleet's store"))
     odd = spark.sql("VALUES (1, 'a/b=c'), (2, \"it's\"), (3, NULL)").toDF("number", MONTH)

@@ -93,7 +93,7 @@ def refresh_summaries(store: Store, rebuild: bool = False) -> list[str]:
 def rebuild_summary(store: Store, table: Table, trips: DataFrame, *lookups: DataFrame) -> int:
     """Replace all rows of one summary table with those for ``trips``, and return their number."""
     rows = summarise(table, trips, *lookups).withColumn("last_updated", wall_clock(datetime.now()))
-    return store.replace(table, rows)["rows"]
+    return store.replace(table, _in_few_files(rows))["rows"]
 
 
 def store_route_sketches(store: Store, trips: DataFrame) -> int:
@@ -103,7 +103,7 @@ def store_route_sketches(store: Store, trips: DataFrame) -> int:
 
 def _write_totals(store: Store, table: Table, grain: tuple[str, ...], trips: DataFrame, kept: set[str]) -> None:
     totals = summary_totals(trips, grain).withColumn(MONTH, month_label(grain[0]))
-    store.replace(table, totals, _all_but(kept))
+    store.replace(table, _in_few_files(totals), _all_but(kept))
 
 
 def _write_summary(store: Store, summary: Summary, kept: set[str], now: datetime) -> None:
@@ -111,8 +111,13 @@ def _write_summary(store: Store, summary: Summary, kept: set[str], now: datetime
         totals = store.read(HOURLY_TOTALS).where(~F.col(MONTH).isin(kept))
     else:
         totals = store.read(ROUTE_TOTALS)
-    rows = summary.build(totals, *map(store.read, summary.lookups))
-    store.replace(summary.table, rows.withColumn("last_updated", wall_clock(now)), _all_but(kept))
+    rows = summary.build(totals, *map(store.read, summary.lookups)).withColumn("last_updated", wall_clock(now))
+    store.replace(summary.table, _in_few_files(rows), _all_but(kept))
+
+
+def _in_few_files(aggregated: DataFrame) -> DataFrame:
+    """Gather each month's rows. Otherwise every task of the aggregation would write a tiny file for every month."""
+    return aggregated.hint("rebalance", MONTH) if MONTH in aggregated.columns else aggregated
 
 
 def _verify(store: Store, expected: DataFrame) -> None:

@@ -79,6 +79,7 @@ def import_trips(store: Store, trips: DataFrame, load_id: str | None = None, sou
 
     They are not cleaned, and keep their stamps and ids. The ids must not be in use in the store.
     A stopped import is restarted by the same ``load_id`` or the same ``source``, such as the trips' path.
+    Each task writes one file per month that it holds, so range-partition a long, unordered history by pickup first.
     """
     return Load(store, load_id, source).run(lambda load: {"loaded_rows": load.write(trips)})["loaded_rows"]
 

@@ -40,8 +40,8 @@ def in_months(months: Collection[str]) -> Scope:
 class Store:
     """Reads and writes the tables under ``root``, creating each on first use.
 
-    Opening a root again, also in a session with an empty catalog, finds its tables as they were left.
-    Parquet tables have no locks, so only one job at a time may write to a table.
+    The files are what counts. Opening a root finds its tables as they were left, by whichever session, so open
+    it anew to see what others have written since. Parquet tables have no locks: only one job at a time may write.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -66,9 +66,9 @@ class Store:
         """Create ``table`` if it is absent, adopt any rows that its folder holds, and return its SQL name."""
         name = f"`{self.database}`.`{table.name}`"
         with self._creating:
-            if table.name not in self._created and not self.spark.catalog.tableExists(name):
+            if table.name not in self._created:
                 self._register(table, name)
-            self._created.add(table.name)
+                self._created.add(table.name)
         return name
 
     def read(self, table: Table) -> DataFrame:
@@ -120,11 +120,11 @@ class Store:
         is_new = folders.make_folder(self.spark, location)
         layout = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""
         self.spark.sql(
-            f"CREATE TABLE {name} ({ddl(table.stored_columns)}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_columns)}) USING parquet"
             f" OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {_quoted(location)}"
         )
-        if table.partitioned_by and not is_new:
-            self.spark.catalog.recoverPartitions(name)
+        if not is_new:
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partitioned_by else f"REFRESH TABLE {name}")
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool, metrics: dict[str, Column]) -> dict:
         name = self.create(table)

@@ -5,7 +5,9 @@ so the next call goes on where this one ended. After a failure Spark delivers th
 each job's writes are such that this changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ STATE_PARTITIONS = "spark.tripmetrics.statePartitions"
 _DEFAULT_STATE_PARTITIONS = 16
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_settings = threading.Lock()
 
 
 def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -45,13 +48,9 @@ def process_changes(totals: DataFrame, store: Store, name: str, handle: Callable
     Spark keeps the totals in as many partitions as the session shuffles to when the stream first starts, and
     writes a file for each in every batch. On a cluster that is thousands, far more than totals need.
     """
-    settings = totals.sparkSession.conf
-    usual = int(settings.get(_SHUFFLE_PARTITIONS))
-    settings.set(_SHUFFLE_PARTITIONS, min(usual, int(settings.get(STATE_PARTITIONS, str(_DEFAULT_STATE_PARTITIONS)))))
-    try:
+    spark = totals.sparkSession
+    with _shuffling_to_at_most(spark, int(spark.conf.get(STATE_PARTITIONS, str(_DEFAULT_STATE_PARTITIONS)))):
         query = _start(totals, store, name, lambda changed, _: handle(changed))
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
     query.awaitTermination()
 
 
@@ -91,3 +90,15 @@ def _start(stream: DataFrame, store: Store, name: str, handle: BatchHandler) ->
         .foreachBatch(handle)
         .start()
     )
+
+
+@contextmanager
+def _shuffling_to_at_most(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A stream that starts within this block takes a copy of the setting, and the session gets its own back."""
+    with _changing_settings:
+        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, partitions))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
