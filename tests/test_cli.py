@@ -38,6 +38,7 @@ def test_monthly_files_are_loaded_repaired_and_queried(spark, job, landing, tmp_
 
     assert job("setup", root)["succeeded"]
     assert job("zones", root, feed)["inserted"] == 1
+    assert "PATH_NOT_FOUND" in job("zones", root, output)["error"]
     assert job("load", root, landing)["loaded_rows"] == 2
     assert "2024-13" in job("load", root, landing, "--month", "2024-13")["error"]
     assert job("nightly", root, landing, "2024-01")["checked_dates"] == 1

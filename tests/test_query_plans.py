@@ -11,6 +11,7 @@ from tests.rows import trip, trips_frame
 from tripmetrics.jobs.setup import import_trips
 from tripmetrics.operators.cleaning import clean, in_month, with_stored_names
 from tripmetrics.operators.periods import on_days
+from tripmetrics.operators.quality import daily_quality
 from tripmetrics.plans import dashboards, reports, views
 from tripmetrics.plans.catalog import QUERIES
 from tripmetrics.schemas import CSV_LINES, RAW_TRIPS, TRIPS, WAREHOUSE_TRIPS
@@ -89,3 +90,12 @@ def test_a_date_range_reads_only_the_partitions_of_its_months(spark, store):
     (pruning,) = re.findall("PartitionFilters: .*", plan_of(january, "formatted"))
     assert re.findall(r"[<>]= [\d-]+", pruning) == [">= 2024-01", "<= 2024-01"]
     assert january.count() == 1
+
+
+@pytest.mark.parametrize(("days", "pruning"), [(2, [">= 2023-08"]), (3, [">= 2023-06"]), (9, [])])
+def test_the_latest_days_are_checked_without_reading_older_months(spark, store, days, pruning):
+    trips = trips_frame(spark, [trip(f"2023-0{month}-15") for month in range(1, 10)])
+    import_trips(store, trips)
+    checked = daily_quality(store.read(TRIPS), days)
+    assert re.findall(r">= [\d-]+", plan_of(checked, "formatted")) == pruning
+    assert checked.collect() == daily_quality(trips, days).collect()

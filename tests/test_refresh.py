@@ -1,7 +1,9 @@
 """Keeping summaries in step with the trips, answering from their totals, and the nightly run."""
 
 import inspect
+import shutil
 from datetime import date, datetime
+from urllib.parse import urlparse
 
 import pytest
 
@@ -69,6 +71,22 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, summarised, land
     assert stamps["2023-12"] > stamps["2024-01"]
 
 
+def test_what_a_failed_refresh_wrote_goes_when_its_trips_have_gone(spark, summarised, landing):
+    import_trips(summarised, trips_frame(spark, [trip("2024-02-01")]))
+    with crash_after_writing(schemas.MONTHLY_METRICS), pytest.raises(InterruptedError):
+        refresh_summaries(summarised)
+    land(landing, "2024-02", [])
+    loads.load_month(summarised, landing, loads.REPLACE, "2024-02").raise_on_failure()
+    assert refresh_summaries(summarised) == ["2024-02"]
+    assert summarised.read(schemas.MONTHLY_METRICS).count() == 3
+
+
+def test_a_copy_of_the_root_is_a_store_that_needs_no_refresh(spark, summarised, tmp_path):
+    copy = Store(spark, str(shutil.copytree(urlparse(summarised.root).path, tmp_path / "backup")))
+    assert trips_per_month(copy) == trips_per_month(summarised)
+    assert refresh_summaries(copy) == []
+
+
 def test_many_tasks_write_one_summary_file_per_month(spark, store, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     trips = [trip(day, pickup_location_id=zone_id) for day in ("2023-12-05", "2024-01-05") for zone_id in range(40)]

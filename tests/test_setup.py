@@ -56,6 +56,12 @@ def test_zones_survive_a_rewrite_that_fails_after_emptying_the_lookup(spark, sto
     assert rows_of(store.read(ZONES), "location_id") == [(1,), (2,), (263,)]
 
 
+def test_one_trip_without_a_required_column_fails_the_whole_import(spark, store):
+    with pytest.raises(Exception, match="a trip lacks one of"):
+        setup.import_trips(store, trips_frame(spark, [trip(), trip(total_amount=None)]).repartition(2))
+    assert store.read(TRIPS).isEmpty()
+
+
 def test_views_follow_later_loads_without_being_published_again(spark, store):
     for _ in range(2):
         setup.publish_views(store)

@@ -26,6 +26,8 @@ from tripmetrics.sources.store import Store
 from tripmetrics.streaming.catalog import STREAMS, follow_folder
 from tripmetrics.streaming.feed import load_landed_files
 
+log = logging.getLogger(__name__)
+
 Options = argparse.Namespace
 Command = Callable[[Options], RunReport | DataFrame | str]
 
@@ -75,6 +77,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = options.command(options)
     except ValueError as error:
         parser.error(str(error))
+    except Exception as error:
+        log.exception("The command failed")
+        result = RunReport.of_error(error)
     if isinstance(result, RunReport):
         print(json.dumps({"succeeded": result.succeeded, **result.counts, "error": result.error}))
         return 0 if result.succeeded else 1

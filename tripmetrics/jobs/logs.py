@@ -27,6 +27,11 @@ class RunReport:
     counts: Counts = field(default_factory=dict)
     error: str | None = None
 
+    @classmethod
+    def of_error(cls, error: Exception) -> "RunReport":
+        """The report of a run that ``error`` ended."""
+        return cls(error=f"{type(error).__name__}: {error}")
+
     @property
     def succeeded(self) -> bool:
         """Whether the run did all of its work."""
@@ -45,7 +50,7 @@ def reported_run(run_mode: str, work: Callable[[], Counts]) -> RunReport:
         counts = work()
     except Exception as error:
         log.exception("The %s run failed", run_mode)
-        return RunReport(error=f"{type(error).__name__}: {error}")
+        return RunReport.of_error(error)
     log.info("The %s run succeeded: %s", run_mode, counts)
     return RunReport(counts)
 

@@ -59,7 +59,9 @@ def refresh_summaries(store: Store, rebuild: bool = False) -> list[str]:
     if rebuild:
         untouched.clear()
     current = {month for month in untouched if summarised[month].lookup_files == lookup_files}
-    changed = sorted((trip_files.keys() | summarised.keys()) - untouched)
+    # A failed refresh may have left the totals of a month that has no trips any more.
+    totalled = {partition[MONTH] for partition in store.partitions(HOURLY_TOTALS)}
+    changed = sorted((trip_files.keys() | summarised.keys() | totalled) - untouched)
     if not changed and current == untouched:
         return []
 

@@ -11,7 +11,17 @@ from tripmetrics.jobs.journal import Load
 from tripmetrics.operators.summaries import SUMMARIES
 from tripmetrics.operators.views import VIEWS, publish_view
 from tripmetrics.operators.zone_feed import upsert_zones, with_reason
-from tripmetrics.schemas import PAYMENT_TYPES, QUALITY_LOGS, RUN_LOGS, TIME, TRIPS, ZONE_FEED, ZONES, Table
+from tripmetrics.schemas import (
+    PAYMENT_TYPES,
+    QUALITY_LOGS,
+    REQUIRED_COLUMNS,
+    RUN_LOGS,
+    TIME,
+    TRIPS,
+    ZONE_FEED,
+    ZONES,
+    Table,
+)
 from tripmetrics.session import checkpoint, run_together
 from tripmetrics.sources.store import Store
 
@@ -77,11 +87,13 @@ def load_zones(store: Store, feed: DataFrame) -> DataFrame:
 def import_trips(store: Store, trips: DataFrame, load_id: str | None = None, source: str | None = None) -> int:
     """Take over trips from another system as they are, and return how many were added.
 
-    They are not cleaned, and keep their stamps and ids. The ids must not be in use in the store.
-    A stopped import is restarted by the same ``load_id`` or the same ``source``, such as the trips' path.
+    They are not cleaned, and keep their stamps and ids. The ids must not be in use in the store, and a trip that
+    lacks a required column fails the import. The same ``load_id`` or ``source``, such as a path, restarts it.
     Each task writes one file per month that it holds, so range-partition a long, unordered history by pickup first.
     """
-    return Load(store, load_id, source).run(lambda load: {"loaded_rows": load.write(trips)})["loaded_rows"]
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
+    checked = trips.where(F.assert_true(is_complete, f"a trip lacks one of {', '.join(REQUIRED_COLUMNS)}").isNull())
+    return Load(store, load_id, source).run(lambda load: {"loaded_rows": load.write(checked)})["loaded_rows"]
 
 
 def publish_views(store: Store) -> None:

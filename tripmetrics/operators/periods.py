@@ -45,6 +45,21 @@ def recent_whole_days(trips: DataFrame, as_of: datetime, days: int) -> DataFrame
     return picked_up(trips, first_day)
 
 
+def newest_months_with(trips: DataFrame, dates: int) -> DataFrame:
+    """Enough of the newest months to hold the latest ``dates`` dates with trips; all trips if they are undivided.
+
+    It begins with the months that so many dates span, and doubles them while days without trips leave too few.
+    """
+    months = distinct_periods(trips, MONTH) if MONTH in trips.columns else []
+    taken = dates // 28 + 2
+    while taken < len(months):
+        newest = trips.where(F.col(MONTH) >= months[-taken])
+        if len(distinct_periods(newest, F.to_date("pickup_datetime"))) >= dates:
+            return newest
+        taken *= 2
+    return trips
+
+
 def distinct_periods(rows: DataFrame, period: Column | str) -> list:
     """The dates or months that ``rows`` touch, for pruning another table. The calendar bounds them."""
     return sorted(value for (value,) in rows.select(period).dropna().distinct().collect())

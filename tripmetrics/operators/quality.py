@@ -12,6 +12,7 @@ from tripmetrics.functions.times import hour_number, month_label, start_of_hour_
 from tripmetrics.operators.cleaning import duration, in_file_month, with_stored_names
 from tripmetrics.operators.joins import join_lookup
 from tripmetrics.operators.lookups import with_merged_zone
+from tripmetrics.operators.periods import newest_months_with
 from tripmetrics.operators.totals import tally, with_calendar
 from tripmetrics.schemas import ADDED_AMOUNTS, SOURCE_COLUMNS
 
@@ -35,8 +36,9 @@ def as_checkable(raw: DataFrame) -> DataFrame:
 
 def daily_quality(trips: DataFrame, days: int = 90) -> DataFrame:
     """Fault counts and pickup ids served on the latest ``days`` dates that have trips, newest first."""
+    recent = newest_months_with(trips, days)
     return (
-        _count_faults(trips, _check_date(), unique_zones=F.count_distinct("pickup_location_id"))
+        _count_faults(recent, _check_date(), unique_zones=F.count_distinct("pickup_location_id"))
         .select("check_date", "total_records", "unique_zones", *FAULTS)
         .withColumnRenamed("null_zones", "null_pickup_zones")
         .orderBy(F.desc("check_date"))

@@ -78,6 +78,17 @@ CLEAN_COLUMNS = {
     "revenue_per_minute": "decimal(10,4)",
 }
 
+# What no stored trip may lack.
+REQUIRED_COLUMNS = (
+    "trip_id",
+    "vendor_id",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "payment_type",
+    "fare_amount",
+    "total_amount",
+)
+
 # Known for imported history only.
 METER_COLUMNS = {"rate_code_id": "bigint", "store_and_fwd_flag": "string"}
 
