@@ -17,6 +17,7 @@ from tripmetrics.jobs.setup import import_trips
 from tripmetrics.operators.cleaning import clean_raw
 from tripmetrics.schemas import RUN_LOGS, SOURCE_COLUMNS, TRIPS, WAREHOUSE_TRIPS
 from tripmetrics.sources.csv_files import read_lines
+from tripmetrics.sources.dataset import read_table
 from tripmetrics.sources.monthly_files import month_file
 from tripmetrics.sources.store import Store
 
@@ -47,6 +48,7 @@ def test_by_default_january_replaces_all_trips(spark, filled, landing):
     assert rows_of(filled.read(RUN_LOGS), "run_mode", "status", "records_loaded") == [("full", "SUCCESS", 3)]
     assert filled.read(TRIPS).where("created_at = updated_at").count() == 3
     assert trips_per_month(reopened(filled)) == {"2024-01": 3}
+    assert read_table(spark, filled.root, TRIPS).count() == 3
 
 
 def test_an_incremental_load_appends_under_higher_ids_every_time(filled, landing):

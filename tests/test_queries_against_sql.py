@@ -24,6 +24,17 @@ def test_query_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, no_
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("revenue_by_zone_time", "peak_hours", "borough_comparison", "daily_quality", "anomalies"),
+        *("kpi_cards", "daily_volume_by_payment", "trip_drilldown", "zone_trip_counts", "hourly_revenue"),
+    ],
+)
+def test_query_is_the_same_when_it_can_skip_the_months_of_a_store(spark, awkward_dir, awkward_store, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_store.root), awkward_dir, SQL[name])
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not SQL[name]])
 def test_query_without_sql_has_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

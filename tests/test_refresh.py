@@ -19,8 +19,7 @@ from tripmetrics.jobs.setup import import_trips, load_zones
 from tripmetrics.operators.dashboards import Selection
 from tripmetrics.operators.summaries import SUMMARIES, summarise
 from tripmetrics.plans.catalog import QUERIES
-from tripmetrics.schemas import PAYMENT_TYPES, QUALITY_LOGS, RUN_LOGS, TRIPS, ZONE_FEED, ZONES
-from tripmetrics.sources.dataset import read_table
+from tripmetrics.schemas import QUALITY_LOGS, RUN_LOGS, TRIPS, ZONE_FEED, ZONES
 from tripmetrics.sources.store import Store
 
 DATED = [table for table in SUMMARIES if table.partitioned_by]
@@ -35,17 +34,6 @@ def summarised(spark, store) -> Store:
     return store
 
 
-@pytest.fixture(scope="module")
-def awkward_store(spark, awkward_dir) -> Store:
-    """A store with the tables of edge cases, and its summaries."""
-    store = Store.scratch(spark, "awkward")
-    import_trips(store, read_table(spark, awkward_dir, TRIPS))
-    for lookup in (ZONES, PAYMENT_TYPES):
-        store.append(lookup, read_table(spark, awkward_dir, lookup))
-    refresh_summaries(store)
-    return store
-
-
 def assert_summaries_equal_a_rebuild(store: Store) -> None:
     for table, summary in SUMMARIES.items():
         rebuilt = summarise(table, store.read(TRIPS), *map(store.read, summary.lookups))
