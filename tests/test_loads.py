@@ -101,7 +101,7 @@ def test_a_stopped_load_is_completed_by_running_it_again(filled, landing, load_i
     with crash_after_writing(TRIPS, written=lambda rows: rows.limit(2)):
         assert not load_month(filled, landing, INCREMENTAL, load_id=load_id).succeeded
     store = reopened(filled)
-    load_month(store, landing, INCREMENTAL, load_id=load_id).raise_on_failure()
+    load_month(store, f"file://{landing}", INCREMENTAL, load_id=load_id).raise_on_failure()
     assert trips_per_month(store) == {"2023-12": 1, "2024-01": 4}
     assert len(set(trip_ids(store))) == 5
     assert store.read(loads.REJECTED_TRIPS).count() == 2
@@ -113,6 +113,12 @@ def test_restarting_a_finished_load_adds_nothing(filled, landing):
     assert len(trip_ids(filled)) == 5
 
 
+def test_the_id_of_one_load_is_refused_for_another_month(filled, landing):
+    land(landing, "2024-02", [raw("2024-02-29")])
+    load_month(filled, landing, INCREMENTAL, "2024-01", "run-17").raise_on_failure()
+    assert "taken by the load of 2024-01" in load_month(filled, landing, INCREMENTAL, "2024-02", "run-17").error
+
+
 def test_another_load_neither_takes_over_a_stopped_one_nor_reuses_its_ids(filled, landing):
     with crash_after_writing(TRIPS):
         load_month(filled, landing, INCREMENTAL)

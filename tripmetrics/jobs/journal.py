@@ -33,7 +33,7 @@ class Load:
     """One attempt at adding to the stored trips.
 
     It restarts the load with this ``load_id``. Without an id it restarts an unfinished load of the same
-    ``source``, a text that says what is loaded, and is a new load if there is none.
+    ``source``, such as a month or a path, and is a new load if there is none.
     """
 
     def __init__(self, store: Store, load_id: str | None = None, source: str | None = None):
@@ -45,6 +45,8 @@ class Load:
         self.id = load_id or self._stopped_load(journal) or new_id("load")
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_.-]*", self.id):
             raise ValueError(f"load id {self.id!r} must be a letter followed by letters, digits or _.-")
+        if others := {entry.source for entry in journal if entry[LOAD] == self.id} - {source}:
+            raise ValueError(f"load id {self.id!r} is taken by the load of {others.pop() or 'something else'}")
 
     def run(self, work: Callable[["Load"], Counts]) -> Counts:
         """Do ``work`` and record that the load has finished, unless it has finished before."""

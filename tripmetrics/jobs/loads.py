@@ -36,7 +36,7 @@ from tripmetrics.schemas import (
 )
 from tripmetrics.sources.csv_files import parse_lines, read_lines
 from tripmetrics.sources.database import Database, write_trips
-from tripmetrics.sources.monthly_files import month_file, read_month
+from tripmetrics.sources.monthly_files import read_month
 from tripmetrics.sources.store import Scope, Store, everything, in_months, nothing_else
 from tripmetrics.sources.warehouse import CODE_COLUMNS, read_warehouse, with_numeric_codes
 
@@ -64,7 +64,7 @@ def load_month(
         publish_views(store)
         return counts
 
-    return run_load(store, mode, work, load_id, source=month_file(landing, month))
+    return run_load(store, mode, work, load_id, source=month)
 
 
 def backfill_months(

@@ -9,7 +9,6 @@ from tripmetrics.jobs.refresh import refresh_summaries
 from tripmetrics.jobs.setup import publish_views
 from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.schemas import LOAD, MONTH, TRIPS
-from tripmetrics.sources.monthly_files import month_file
 from tripmetrics.sources.store import Store
 
 
@@ -32,4 +31,4 @@ def nightly_run(
         checked = log_quality(store, TRIPS.name, trips.where(day.isin(gained)))
         return counts | {"refreshed_months": len(refreshed), "checked_dates": checked}
 
-    return run_load(store, mode, work, load_id, source=month_file(landing, month))
+    return run_load(store, mode, work, load_id, source=month)
