@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def array_literal(numbers: Iterable[float], kind: str) -> Column:
+    """A constant array of at least one number. As one string it reaches the JVM in one call, however long it is."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would repeat it for each element inside a lambda."""
     return F.transform(F.array(value), body)[0]

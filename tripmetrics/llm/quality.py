@@ -12,14 +12,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.frames import carried, let, with_results, written
+from tripmetrics.llm.frames import array_literal, let, written
 from tripmetrics.llm.text import COMMON_WORDS, text_or_empty
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -32,7 +28,7 @@ MOST_LABELLERS = 12
 
 _SYMBOL = r"""[^\p{L}\p{M}\p{N}\s.,;:'"()?¿«»„“”‘’–—-]"""
 _SENTENCE_END = r"[.?!](?=\s++\p{Lu}\p{Ll}|\s*+$)"
-_ROWS_PER_TRAINING_TASK = 2_000
+_DESCENT_STEPS = 400
 
 
 def _vote(good: Column | bool = False, bad: Column | bool = False) -> Column:
@@ -66,10 +62,11 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The label model and the hashed linear scorer that it trained, which is absent if there was no text."""
+    """The label model and the scorer that it trained: a bias, plus the mean weight of a text's hashed features."""
 
     labels: LabelModel
-    scorer: PipelineModel | None
+    bias: float
+    weights: list[float]
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add or replace ``quality_score``, from 0 to 1, and ``keep``: whether that reaches ``threshold``.
@@ -77,48 +74,55 @@ class QualityModel:
         Texts are scored whole, and shortness alone is no fault. One that is null or has no words scores 0. Equal
         texts score alike, all rows and other columns are kept, and an empty table stays empty.
         """
-        scored = self._scored(documents).withColumn("keep", F.col("quality_score") >= threshold)
-        return with_results(scored, "quality_score", "keep")
+        scored = documents.withColumn("quality_score", self.probability(text_or_empty("text")))
+        return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
     def filter(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that ``score`` would keep, with their own columns only."""
-        return with_results(self._scored(documents).where(F.col("quality_score") >= threshold))
+        return documents.where(self.probability(text_or_empty("text")) >= threshold)
 
-    def _scored(self, documents: DataFrame) -> DataFrame:
-        text = text_or_empty("text")
-        rows = documents.select(carried(documents), _has_words(text).alias("has_words"), _terms(text).alias("terms"))
-        if self.scorer is None:
-            return rows.select("row", F.lit(0.0).alias("quality_score"))
-        score = F.when(F.col("has_words"), vector_to_array(F.col("probability"))[1]).otherwise(0.0)
-        return self.scorer.transform(rows).select("row", score.alias("quality_score"))
+    def probability(self, text: Column) -> Column:
+        """The probability that a text is good."""
+        weights = array_literal(self.weights, "double")
+
+        def mean_weight(features: Column) -> Column:
+            return F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature]) / F.size(features)
+
+        evidence = let(_features(text, len(self.weights)), mean_weight)
+        return F.when(_has_words(text), 1 / (1 + F.exp(-evidence - self.bias))).otherwise(0.0)
 
 
 def fit_quality_model(
     documents: DataFrame,
     labellers: Mapping[str, Labeller] = LABELLERS,
-    max_training_texts: int = 10_000,
-    n_features: int = 1 << 13,
+    max_training_texts: int = 4000,
+    n_features: int = 4096,
 ) -> QualityModel:
     """Fit the label model to the votes on all documents with words, and the scorer to a bounded sample.
 
     The sample is the ``max_training_texts`` different texts with the lowest hashes, so it does not depend on the
-    partitioning, and a large group of copies cannot take it over.
+    partitioning, and a large group of copies cannot take it over. It is collected as ``n_features`` numbers a text.
     """
     if not 1 <= len(labellers) <= MOST_LABELLERS:
         raise ValueError(f"there must be 1 to {MOST_LABELLERS} labellers")
     text = F.col("text")
     texts = documents.select(text_or_empty("text").alias("text")).where(_has_words(text))
+    texts = texts.withColumn("digest", F.xxhash64(text))
     votes = let(text_signals(text), lambda signals: F.array(*(labeller(signals) for labeller in labellers.values())))
-    voted = written(texts.select(F.xxhash64(text).alias("digest"), votes.alias("votes")), "votes")
+    voted = written(texts.select("digest", votes.alias("votes")), "votes")
     labels = fit_label_model(voted, list(labellers))
 
-    lowest = voted.select("digest").distinct().orderBy("digest").limit(max_training_texts)
-    last_digest, size = lowest.agg(F.max("digest"), F.count("*")).first()
-    if not size:
-        return QualityModel(labels, None)
-    sample = texts.where(F.xxhash64(text) <= last_digest).distinct().repartition(size // _ROWS_PER_TRAINING_TASK + 1)
-    examples = sample.select(_terms(text).alias("terms"), let(votes, labels.posterior).alias("posterior"))
-    return QualityModel(labels, _fit_scorer(written(examples, "examples"), n_features))
+    lowest = voted.distinct().orderBy("digest").limit(max_training_texts)
+    posteriors = dict(lowest.select("digest", labels.posterior(F.col("votes"))).collect())
+    sample = texts.where(F.col("digest") <= F.lit(max(posteriors, default=None))).distinct()
+    counted = sample.select("digest", F.explode(_features(text, n_features)).alias("feature"))
+    digests, features, counts = (column.to_numpy() for column in counted.groupBy("digest", "feature").count().toArrow())
+
+    order = sorted(posteriors)
+    shares = np.zeros((len(order), n_features), np.float32)
+    shares[np.searchsorted(order, digests), features] = counts
+    shares /= shares.sum(axis=1, keepdims=True)
+    return QualityModel(labels, *_fit_scorer(shares, np.array([posteriors[digest] for digest in order], np.float32)))
 
 
 def fit_label_model(voted: DataFrame, names: list[str], iterations: int = 200) -> LabelModel:
@@ -157,25 +161,29 @@ def text_signals(text: Column) -> Column:
     return let(_words(text), counts)
 
 
-def _fit_scorer(examples: DataFrame, n_features: int) -> PipelineModel:
-    """Logistic regression on soft labels: each example counts as good and as bad, weighted by its posterior."""
-    both = examples.select("terms", F.posexplode(F.array(1 - F.col("posterior"), "posterior")).alias("label", "weight"))
-    stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features),
-        Normalizer(inputCol="counts", outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=40),
-    ]
-    return Pipeline(stages=stages).fit(both)
+def _fit_scorer(shares: np.ndarray, posteriors: np.ndarray) -> tuple[float, list[float]]:
+    """Logistic regression on soft labels, by Nesterov's gradient descent. Stopping early keeps rare features small."""
+    settled = ahead = np.zeros(shares.shape[1] + 1, np.float32)
+    for step in range(_DESCENT_STEPS):
+        errors = (1 + np.tanh((ahead[0] + shares @ ahead[1:]) / 2)) / 2 - posteriors
+        # Shares add up to one and no single feature has more than half, which bounds the loss's curvature.
+        moved = ahead - np.append(2 * errors.sum(), 4 * errors @ shares) / max(len(errors), 1)
+        settled, ahead = moved, moved + (moved - settled) * (step / (step + 3))
+    return float(settled[0]), settled[1:].astype(float).round(4).tolist()
 
 
-def _terms(text: Column) -> Column:
-    """The scorer's features: every word, every word's shape such as ``Aa,`` and a mark for every echo."""
+def _features(text: Column, n_features: int) -> Column:
+    """The hashes of every word, of every word's shape such as ``Aa,`` and of a mark for every echo."""
     shapes = F.regexp_replace(F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}\p{N}]+", "a"), r"\p{Lu}+", "A")
 
-    def terms(words: Column) -> Column:
-        return F.concat(words, _words(shapes), F.array_repeat(F.lit("same again"), F.size(_echoes(words))))
+    def hashed(kind: str, terms: Column) -> Column:
+        return F.transform(terms, lambda term: F.pmod(F.hash(F.lit(kind), term), F.lit(n_features)))
+
+    def features(words: Column) -> Column:
+        marks = F.array_repeat(F.lit(""), F.size(_echoes(words)))
+        return F.concat(hashed("word", words), hashed("shape", _words(shapes)), hashed("echo", marks))
 
-    return let(_words(text), terms)
+    return let(_words(text), features)
 
 
 def _has_words(text: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.frames import carried, with_results
+from tripmetrics.llm.frames import array_literal, carried, with_results
 
 # This bounds the broadcast, whatever the data.
 MOST_SLOTS = 1 << 20
@@ -42,7 +42,7 @@ def assign_shards(rows: DataFrame, shards: Iterable[int], key: str = "doc_id", s
     do those with a null key; choose a key that is nearly unique. All other columns are kept and never read, so
     null, empty and long texts make no difference. An empty table stays empty.
     """
-    owners = F.split(F.lit(",".join(map(str, fill_table(shards, slots)))), ",").cast("array<int>")
+    owners = array_literal(fill_table(shards, slots), "int")
     table = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias("slot", "shard"))
     slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(slots)).cast("int")
     placed = rows.select(carried(rows), slot.alias("slot")).join(F.broadcast(table), "slot")
