@@ -37,4 +37,4 @@ def array_literal(numbers: Iterable[float], kind: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would repeat it for each element inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,6 +10,7 @@ what a text means, so fluent abuse passes.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -83,12 +84,12 @@ class QualityModel:
 
     def probability(self, text: Column) -> Column:
         """The probability that a text is good."""
-        weights = array_literal(self.weights, "double")
 
-        def mean_weight(features: Column) -> Column:
+        def mean(weights: Column, features: Column) -> Column:
             return F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature]) / F.size(features)
 
-        evidence = let(_features(text, len(self.weights)), mean_weight)
+        hashed = _features(text, len(self.weights))
+        evidence = let(array_literal(self.weights, "double"), lambda weights: let(hashed, partial(mean, weights)))
         return F.when(_has_words(text), 1 / (1 + F.exp(-evidence - self.bias))).otherwise(0.0)
 
 
