@@ -127,19 +127,18 @@ def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     has_evidence = is_fixed & (F.col("labelled") > 0)
     best = F.max(F.struct("labelled", "segment", "unwanted"))
     of_best = [best[name].alias(f"main_{name}") for name in ("labelled", "segment", "unwanted")]
-    mains = branches.where(has_evidence).groupBy(*node).agg(*of_best, F.count("*").alias("n")).where("n > 1")
-    compared = join_lookup(branches, checkpoint(mains), node, spread_by="segment")
+    mains = checkpoint(branches.where(has_evidence).groupBy(*node).agg(*of_best))
+    compared = join_lookup(branches, mains, node, spread_by="segment")
 
     own, main = F.col("labelled"), F.col("main_labelled")
     pooled = (F.col("unwanted") + F.col("main_unwanted")) / (own + main)
     error = F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / main))
     is_alike = F.abs(F.col("unwanted") / own - F.col("main_unwanted") / main) <= settings.max_z * error
-    name = (
-        F.when(~is_fixed, "*")
-        .when(has_evidence & is_alike, F.concat(F.lit("{"), "main_segment", F.lit("|...}")))
-        .otherwise(F.col("segment"))
-    )
-    return compared.select(*node, "segment", name.alias("name"))
+    merges = F.when(has_evidence, is_alike)
+    label = F.concat(F.lit("{"), "main_segment", F.lit("|...}")).alias("merged")
+    merged = compared.where(merges & (F.col("segment") != F.col("main_segment"))).select(*node, label).distinct()
+    name = F.coalesce(F.when(~is_fixed, "*").when(merges, F.col("merged")), "segment").alias("name")
+    return join_lookup(compared, checkpoint(merged), node, spread_by="segment").select(*node, "segment", name)
 
 
 def _with_purity(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
