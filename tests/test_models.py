@@ -96,6 +96,28 @@ def test_copies_of_one_trip_do_not_take_the_tip_model_over(trips, tmp_path):
     assert_tips_are_predicted_well(tips.predict_tips(tips.tippable_trips(picked_up(trips, HELD_OUT_FROM)), path))
 
 
+def test_a_zone_and_hour_with_a_third_of_the_trips_weighs_as_much(trips, tmp_path):
+    path = str(tmp_path / "model")
+    earlier, later = (
+        with_copies(tips.tippable_trips(rows).drop("reached"), trip(pickup, vendor_id=2, tip_amount=9))
+        for rows, pickup in (
+            (picked_up(trips, end=HELD_OUT_FROM), "2023-10-10 03:00"),
+            (picked_up(trips, HELD_OUT_FROM), "2024-01-10 03:00"),
+        )
+    )
+    tips.train_tip_model(earlier, path)
+    assert_tips_are_predicted_well(tips.predict_tips(tips.tippable_trips(later), path))
+
+
+@pytest.mark.parametrize("zones", [1, 2500])
+def test_every_vendor_has_an_effect_of_its_own_however_many_ids_there_are(spark, tmp_path, zones):
+    habits = [{"vendor_id": 1, "tip_amount": 0}, {"vendor_id": 17, "tip_amount": 5}]
+    rows = [trip(pickup_location_id=n % zones, **habit) for n in range(2500) for habit in habits]
+    tips.train_tip_model(trips_frame(spark, rows), str(tmp_path / "model"))
+    scored = tips.predict_tips(trips_frame(spark, rows[:2]), str(tmp_path / "model"))
+    assert dict(rows_of(scored, "vendor_id", "probability")) == pytest.approx({1: 0, 17: 1}, abs=0.03)
+
+
 @pytest.mark.parametrize(
     ("train", "predict", "limits"),
     [
@@ -135,6 +157,13 @@ def test_the_forecast_continues_a_steady_week_and_ignores_later_trips(spark):
     assert_same_rows(rows_of(forecast), [(1, hour, 3.0 if hour.hour == 8 else 0.0) for hour in hours])
 
 
+def test_a_weekly_peak_is_forecast_at_its_height(spark):
+    nights = [at("2024-01-01 23:00") + timedelta(days=n) for n in range(28)]
+    history = [trip(night) for night in nights for _ in range(400 if night.weekday() == 5 else 2)]
+    forecast = demand.forecast_demand(trips_frame(spark, history), date(2024, 1, 29)).where("forecast_trips > 0")
+    assert [expected for *_, expected in rows_of(forecast)] == pytest.approx([2, 2, 2, 2, 2, 400, 2])
+
+
 def test_one_crowded_hour_does_not_carry_over_into_the_forecast(trips):
     spike = trip("2024-01-04 18:00", pickup_location_id=trips.agg(F.mode("pickup_location_id")).first()[0])
     plain, crowded = (
@@ -198,6 +227,14 @@ def test_planted_faults_are_unusual_for_the_right_reason_and_most_trips_are_not(
     assert flagged < 0.05 * rows
 
 
+def test_one_more_peer_changes_a_score_only_a_little(spark):
+    rare_routes = [trip(pickup_location_id=peers, trip_distance=30) for peers in (19, 20) for _ in range(peers)]
+    history = trips_frame(spark, [trip() for _ in range(500)] + rare_routes)
+    scored = unusual.score_trips(history, unusual.learn_norms(history))
+    deviations = dict(rows_of(scored, "pickup_location_id", "distance_z"))
+    assert deviations[19] > deviations[20] > 0.9 * deviations[19]
+
+
 def test_trips_without_a_distance_stand_out_although_they_are_common(spark, sample_dir):
     unmeasured = predictions.unusual_trip_scores(spark, sample_dir).where("trip_distance = 0")
     assert unmeasured.selectExpr("avg(int(is_unusual))").first()[0] >= 0.9

@@ -18,59 +18,52 @@ _HALF_LIFE_DAYS = 56
 # The latest days, which tell how far demand now stands from its weighted average.
 _RECENT_DAYS = 21
 
-# A zone's own record for an hour of the week outweighs the city's pattern beyond this many trips.
+# The median of small counts is coarse. It counts by half at this many trips an hour, and the city's pattern by half.
 _PRIOR_TRIPS = 4
 
-# An hour with this many times a zone's usual trips is an event or a repeated load, and will not recur.
-_SPIKE_FACTOR = 6
-
 
 def forecast_demand(trips: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """The ``forecast_trips`` for each hour from ``first_day`` on and each pickup id seen before it.
 
-    Only earlier trips are used. A zone's rate in an hour of the week is its average there, with recent weeks
-    weighing more, spikes levelled and days without any trips left out as outages. Thin averages are drawn
-    towards the zone's share of the whole city's rate. All is then scaled by the city's recent level, a median
-    over days, which holidays and events do not sway.
+    Only earlier trips are used. A zone's rate in an hour of the week is its median there, with recent weeks
+    weighing more and days without any trips left out as outages. A weekly peak therefore keeps its height, and a
+    single event leaves no trace. Thin rates are drawn towards the zone's share of the whole city's rate. All is
+    then scaled by the city's recent level.
     """
     age = F.datediff(F.lit(first_day), "trip_date")
-    counts = checkpoint(_without_spikes(_hourly_pickups(picked_up(trips, end=first_day)))).withColumns(
-        {
-            "weekday": F.weekday("trip_date"),
-            "weight": F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(1e-9)),
-        }
+    week = F.floor((age - 1) / 7)
+    weight = F.greatest(F.pow(0.5, week * 7 / _HALF_LIFE_DAYS), F.lit(1e-9))
+    counts = checkpoint(_hourly_pickups(picked_up(trips, end=first_day))).withColumns(
+        {"weekday": F.weekday("trip_date"), "week": week, "weight": weight}
     )
-    weight, weighted_trips = F.col("weight"), F.sum(F.col("weight") * F.col("trips"))
 
-    daily = checkpoint(counts.groupBy("trip_date", "weekday", "weight").agg(F.sum("trips").alias("trips")))
-    weekdays = daily.groupBy("weekday").agg(
-        F.sum(weight).alias("exposure"),
-        (F.sum(weight) ** 2 / F.sum(weight**2)).alias("weeks"),
-        (weighted_trips / F.sum(weight)).alias("usual_trips"),
-    )
-    recent = daily.where(age <= _RECENT_DAYS).join(weekdays, "weekday")
+    def summed(*keys: str) -> DataFrame:
+        return counts.groupBy(*keys, "week", "weight").agg(F.sum("trips").alias("trips"))
+
+    daily = checkpoint(summed("trip_date", "weekday"))
+    exposures = daily.groupBy("weekday").agg(F.sum("weight").alias("exposure"))
+    usual = _weighted_median(daily.join(exposures, "weekday"), ["weekday"], "usual_trips")
+    recent = daily.where(age <= _RECENT_DAYS).join(usual, "weekday")
     level = recent.agg(F.median(F.col("trips") / F.col("usual_trips"))).first()[0] or 1.0
-    city_total = weekdays.agg(F.sum("usual_trips")).first()[0]
 
     slot = ["weekday", "trip_hour"]
-    rates = checkpoint(
-        counts.groupBy("location_id", *slot)
-        .agg(weighted_trips.alias("weighted"))
-        .join(weekdays, "weekday")
-        .select("location_id", *slot, "weeks", (F.col("weighted") / F.col("exposure")).alias("rate"))
-    )
-    zones = rates.groupBy("location_id").agg((F.sum("rate") / city_total).alias("share"))
-    city = rates.groupBy(*slot, "weeks").agg(F.sum("rate").alias("city_rate"))
+    rates = _weighted_median(counts.join(exposures, "weekday"), ["location_id", *slot], "rate")
+    city = _weighted_median(summed(*slot).join(exposures, "weekday"), slot, "city_rate")
+    weeks = daily.groupBy("week", "weight").agg(F.sum("trips").alias("city_trips"))
+    exposure = F.lit(weeks.agg(F.sum("weight")).first()[0])
+    shares = summed("location_id").join(weeks.drop("weight"), "week")
+    shares = shares.withColumns({"trips": F.col("trips") / F.col("city_trips"), "exposure": exposure})
 
     hour_start = F.timestamp_add("HOUR", F.col("hour"), wall_clock(first_day))
-    weeks, prior = F.col("weeks"), F.col("share") * F.col("city_rate")
-    rate = prior * (weeks * F.zeroifnull("rate") + _PRIOR_TRIPS) / (weeks * prior + _PRIOR_TRIPS)
+    own, prior = F.zeroifnull("rate"), F.col("share") * F.zeroifnull("city_rate")
+    rate = own + (prior - own) * _PRIOR_TRIPS / (F.greatest(own, prior) + _PRIOR_TRIPS)
     return (
-        zones.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(days * 24 - 1))))
+        _weighted_median(shares, ["location_id"], "share")
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(days * 24 - 1))))
         .withColumns({"hour_start": hour_start, "weekday": F.weekday(hour_start), "trip_hour": F.hour(hour_start)})
         .join(city, slot, "left")
-        .join(rates.drop("weeks"), ["location_id", *slot], "left")
-        .select("location_id", "hour_start", F.zeroifnull(rate * level).alias("forecast_trips"))
+        .join(rates, ["location_id", *slot], "left")
+        .select("location_id", "hour_start", (rate * level).alias("forecast_trips"))
     )
 
 
@@ -155,8 +148,8 @@ def _hourly_pickups(trips: DataFrame) -> DataFrame:
     return counts.select("location_id", "trip_date", "trip_hour", "trips")
 
 
-def _without_spikes(counts: DataFrame) -> DataFrame:
-    """Level each count that far exceeds the mean of the same zone and hour on the other days with trips."""
-    same_hour, own = Window.partitionBy("location_id", "trip_hour"), F.col("trips")
-    usual = F.try_divide(F.sum(own).over(same_hour) - own, F.count("*").over(same_hour) - 1)
-    return counts.withColumn("trips", F.least(own, usual * _SPIKE_FACTOR))
+def _weighted_median(weeks: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The median ``trips`` per key, from a row per week. Weeks without a row count as 0, and fill up ``exposure``."""
+    at_least = F.sum("weight").over(Window.partitionBy(*keys).orderBy(F.desc("trips")))
+    reached = weeks.withColumn("trips", F.when(at_least > F.col("exposure") / 2, F.col("trips")).otherwise(0))
+    return reached.groupBy(*keys).agg(F.max("trips").alias(name))

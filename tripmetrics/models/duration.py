@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.amounts import clamp
-from tripmetrics.models.features import MAX_MILES, code_slot, day_slot
-from tripmetrics.models.linear import fit_and_save, saved_score, training_cells
+from tripmetrics.models.features import MAX_MILES, day_slot
+from tripmetrics.models.linear import fit_and_save, with_score
 from tripmetrics.operators.cleaning import VALID_MINUTES
 
-_CATEGORIES = ("distance_band", "day_slot", "pickup_slot", "dropoff_slot")
+_CATEGORIES = ("distance_band", "day_slot", "pickup_location_id", "dropoff_location_id")
+_NUMBERS = ("log_miles", "log_excess")
 
 # An effect needs about this many trips to count by half.
 _SHRINKAGE_TRIPS = 2
@@ -32,27 +33,30 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 def train_duration_model(trips: DataFrame, path: str) -> None:
     """Learn from the timed ones among ``trips``, and save the model at ``path``, which must be new."""
     examples = _with_features(timed_trips(trips)).withColumn("label", F.log("trip_duration_minutes"))
-    cells, weight = training_cells(examples, _CATEGORIES, ["log_miles"], prior_label=math.log(_PRIOR_MINUTES))
-    learner = LinearRegression(weightCol="weight", regParam=_SHRINKAGE_TRIPS / weight, standardization=False)
-    fit_and_save(learner, cells, _CATEGORIES, ["log_miles"], path)
+    fit_and_save(examples, _CATEGORIES, _NUMBERS, math.log(_PRIOR_MINUTES), _learner, path)
 
 
 def predict_durations(trips: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_minutes`` from the model at ``path``. It is never null and always a valid duration."""
-    minutes = clamp(F.exp(saved_score(trips.sparkSession, path)), *VALID_MINUTES)
-    return _with_features(trips).select(*trips.columns, minutes.alias("predicted_minutes"))
+    scored = with_score(_with_features(trips), _CATEGORIES, _NUMBERS, path)
+    return scored.select(*trips.columns, clamp(F.exp("score"), *VALID_MINUTES).alias("predicted_minutes"))
+
+
+def _learner(examples: float, _: int) -> LinearRegression:
+    return LinearRegression(weightCol="weight", regParam=_SHRINKAGE_TRIPS / examples, standardization=False)
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
-    """Band 0 holds the distances that tell nothing. The others let the curve bend as distance doubles."""
-    miles = F.col("trip_distance").cast("double")
-    is_measured = (miles > 0) & (miles <= MAX_MILES)
+    """Band 0 holds the missing distances. The others let the curve bend as distance doubles, without end.
+
+    Beyond ``MAX_MILES`` most distances are faults of the meter, so that stretch has a slope of its own.
+    """
+    miles = F.when(F.col("trip_distance") > 0, F.col("trip_distance").cast("double"))
     return trips.withColumns(
         {
-            "log_miles": F.when(is_measured, F.log(miles)).otherwise(0),
-            "distance_band": F.when(is_measured, F.ceil(F.log2(1 + miles * 10))).otherwise(0),
+            "log_miles": F.zeroifnull(F.log(miles)),
+            "log_excess": F.greatest(F.log(miles / MAX_MILES), F.lit(0.0)),
+            "distance_band": F.zeroifnull(F.ceil(F.log2(1 + miles * 10))),
             "day_slot": day_slot(),
-            "pickup_slot": code_slot("pickup_location_id"),
-            "dropoff_slot": code_slot("dropoff_location_id"),
         }
     )

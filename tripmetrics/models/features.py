@@ -10,8 +10,3 @@ MAX_MILES = 100
 def day_slot() -> Column:
     """The pickup hour: 0 to 23 on working days and 24 to 47 at weekends."""
     return F.hour("pickup_datetime") + F.when(F.weekday("pickup_datetime") >= 5, 24).otherwise(0)
-
-
-def code_slot(code: str, slots: int = 512) -> Column:
-    """A category number for any id, 0 for null. Ids within a run of ``slots`` never share one."""
-    return F.coalesce(F.pmod(code, F.lit(slots)) + 1, F.lit(0))

@@ -1,68 +1,74 @@
 """Training, saving and applying models that add up one effect per category and one slope per number.
 
-Spark ML fits them. A saved model is a one-row Parquet table of its terms, and scoring turns that row into a
-column expression, so no trip has to be encoded as a vector.
+Spark ML fits them. A saved model is a Parquet table with the ``effect`` of each ``term``, such as ``vendor_id=2``,
+so every id that occurs has an effect of its own. Scoring joins the trips to that table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.operators.joins import join_lookup
 from tripmetrics.session import checkpoint
 
-# The examples of a cell share whatever the model misses about it, so beyond some hundreds they add little.
-_FULL_WEIGHT = 200
+# A cell with more than this share of all examples gets a term of its own.
+_CROWDED_SHARE = 0.005
+_CELL = "cell"
 
 
-def training_cells(
-    examples: DataFrame, categories: Sequence[str], numbers: Sequence[str], prior_label: float
-) -> tuple[DataFrame, float]:
-    """Merge the examples that agree in all categories into one cell each; also give the cells' total weight.
+def fit_and_save(
+    examples: DataFrame,
+    categories: Sequence[str],
+    numbers: Sequence[str],
+    prior_label: float,
+    learner: Callable[[float, int], Estimator],
+    path: str,
+) -> None:
+    """Fit ``learner(number of examples, number of terms)`` to ``label``, and write the terms to the new ``path``.
 
-    A learner passes over its input many times, and the categories bound the cells, so that work stops growing
-    with the trips. A cell has the mean ``label`` and numbers of its examples. Its ``weight`` starts as their
-    count and levels off, so a trip that was stored a million times cannot take the fit over.
-    One more example, of zeros and ``prior_label``, keeps the fit defined without trips or variety.
+    A learner passes over its input many times, so examples that agree in all categories are first merged into a
+    cell, which weighs as much as all of them. What is peculiar to a crowded cell, such as a trip that was stored a
+    million times, goes into that cell's own term and leaves the shared effects alone. One more example, of zeros
+    and ``prior_label``, keeps the fit defined without trips or variety.
     """
-    features = [*categories, *numbers]
-    prior = examples.sparkSession.range(1, numPartitions=1).select(*(F.lit(0) for _ in features), F.lit(prior_label))
+    spark, features = examples.sparkSession, [*categories, *numbers]
+    prior = spark.range(1, numPartitions=1).select(*(F.lit(0) for _ in features), F.lit(prior_label))
     means = [F.avg(name).alias(name) for name in (*numbers, "label")]
     grouped = examples.select(*features, "label").union(prior).groupBy(*categories)
-    weight = F.count("*") / (1 + F.count("*") / _FULL_WEIGHT)
-    cells = checkpoint(grouped.agg(weight.alias("weight"), *means))
-    return cells, cells.agg(F.sum("weight")).first()[0]
-
+    cells = checkpoint(grouped.agg(F.count("*").alias("weight"), *means))
+    total = cells.agg(F.sum("weight")).first()[0]
 
-def fit_and_save(
-    learner: Estimator, cells: DataFrame, categories: Sequence[str], numbers: Sequence[str], path: str
-) -> None:
-    """Fit a linear ``learner`` and write its terms to ``path``, which must be new. Categories count from 0."""
-    encoded = [f"{name}_encoded" for name in categories]
-    encoder = OneHotEncoder(inputCols=list(categories), outputCols=encoded, dropLast=False).fit(cells)
-    assembler = VectorAssembler(inputCols=[*encoded, *numbers], outputCol="features")
+    terms = _terms(categories)
+    terms[_CELL] = F.when(F.col("weight") > _CROWDED_SHARE * total, terms[_CELL])
+    cells = cells.withColumn("terms", F.array_compact(F.array(*terms.values())))
+    names = sorted(name for (name,) in cells.select(F.explode("terms")).distinct().collect())
+    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="encoded")
+    assembler = VectorAssembler(inputCols=["encoded", *numbers], outputCol="features")
     vectors = assembler.transform(encoder.transform(cells)).select("features", "label", "weight").persist()
     try:
-        model = learner.fit(vectors)
+        model = learner(total, len(names) + len(numbers)).fit(vectors)
     finally:
         vectors.unpersist()
+    effects = {"term": [*names, *numbers, "intercept"], "effect": [*model.coefficients.toArray(), model.intercept]}
+    spark.createDataFrame(pa.table(effects)).coalesce(1).write.parquet(path)
+
 
-    *effects, slopes = np.split(model.coefficients.toArray(), np.cumsum(encoder.categorySizes))
-    terms = dict(zip(("intercept", *categories, *numbers), (model.intercept, *effects, *slopes), strict=True))
-    cells.sparkSession.createDataFrame(pa.Table.from_pylist([terms])).write.parquet(path)
+def with_score(trips: DataFrame, categories: Sequence[str], numbers: Sequence[str], path: str) -> DataFrame:
+    """Add ``score``, the sum of the terms of the model at ``path``. A value that it never saw has no effect."""
+    effects = trips.sparkSession.read.parquet(path)
+    slopes = dict(effects.where(F.col("term").isin("intercept", *numbers)).collect())
+    scored = trips.withColumn("score", F.lit(slopes["intercept"]) + sum(F.col(name) * slopes[name] for name in numbers))
+    for name, term in _terms(categories).items():
+        joined = join_lookup(scored.withColumn("term", term), effects.where(effects.term.startswith(name)), ["term"])
+        scored = joined.withColumn("score", F.col("score") + F.zeroifnull("effect")).drop("term", "effect")
+    return scored
 
 
-def saved_score(spark: SparkSession, path: str) -> Column:
-    """The sum of the terms of the model at ``path``. A category value that it never saw has no effect."""
-    terms = spark.read.parquet(path).first().asDict()
-    score = F.lit(terms.pop("intercept"))
-    for feature, term in terms.items():
-        if isinstance(term, list):
-            score += F.zeroifnull(F.get(F.lit(np.array(term)), F.col(feature).cast("int")))
-        else:
-            score += F.col(feature) * term
-    return score
+def _terms(categories: Sequence[str]) -> dict[str, Column]:
+    values = {name: F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in categories}
+    values[_CELL] = F.concat_ws("/", *values.values())
+    return {name: F.concat(F.lit(f"{name}="), value) for name, value in values.items()}

@@ -1,16 +1,19 @@
 """Which card trips will reach the tip target: a logistic regression on vendor, hour, pickup zone and fare."""
 
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.amounts import clamp, hundredths
-from tripmetrics.models.features import code_slot
-from tripmetrics.models.linear import fit_and_save, saved_score, training_cells
+from tripmetrics.functions.amounts import hundredths
+from tripmetrics.models.linear import fit_and_save, with_score
 from tripmetrics.operators.dashboards import TIP_TARGET_PERCENT
 from tripmetrics.operators.totals import CARD
 
-_CATEGORIES = ("vendor_slot", "pickup_hour", "pickup_slot", "fare_band")
+_CATEGORIES = ("vendor_id", "pickup_hour", "pickup_location_id", "fare_band")
+_NUMBERS = ("log_fare",)
+_MOST_NEWTON_TERMS = 2000
 
 # An effect needs about this many trips to count by half, which keeps rare zones near the average.
 _SHRINKAGE_TRIPS = 15
@@ -26,28 +29,34 @@ def tippable_trips(trips: DataFrame) -> DataFrame:
 def train_tip_model(trips: DataFrame, path: str) -> None:
     """Learn from the tippable ones among ``trips``, and save the model at ``path``, which must be new."""
     examples = _with_features(tippable_trips(trips)).withColumn("label", F.col("reached").cast("double"))
-    cells, weight = training_cells(examples, _CATEGORIES, ["fare_tens"], prior_label=0.5)
-    # This learner takes Newton steps, and so needs a handful of passes where LogisticRegression needs dozens.
-    learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=_SHRINKAGE_TRIPS / weight, tol=1e-3
-    )
-    fit_and_save(learner, cells, _CATEGORIES, ["fare_tens"], path)
+    fit_and_save(examples, _CATEGORIES, _NUMBERS, 0.5, _learner, path)
 
 
 def predict_tips(trips: DataFrame, path: str) -> DataFrame:
     """Add the ``probability`` of reaching the target, from the model at ``path``. It is never null."""
-    probability = 1 / (1 + F.exp(-saved_score(trips.sparkSession, path)))
-    return _with_features(trips).select(*trips.columns, probability.alias("probability"))
+    scored = with_score(_with_features(trips), _CATEGORIES, _NUMBERS, path)
+    return scored.select(*trips.columns, (1 / (1 + F.exp(-F.col("score")))).alias("probability"))
+
+
+def _learner(examples: float, terms: int) -> Estimator:
+    """Both learners solve the same problem. Newton steps need a handful of passes instead of dozens, but few terms."""
+    settings = {"weightCol": "weight", "regParam": _SHRINKAGE_TRIPS / examples}
+    if terms <= _MOST_NEWTON_TERMS:
+        return GeneralizedLinearRegression(family="binomial", tol=1e-3, **settings)
+    return _SharesAsCases(standardization=False, **settings)
+
+
+class _SharesAsCases(LogisticRegression):
+    """Logistic regression on cells whose label is a share: each is split into its hits and its misses."""
+
+    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
+        weights = F.array(F.col("weight") * (1 - F.col("label")), F.col("weight") * F.col("label"))
+        return super()._fit(dataset.select("features", F.posexplode(weights).alias("label", "weight")))
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
-    fare_tens = clamp(F.col("fare_amount").cast("double") / 10, 0, 10)
+    """Fare bands widen with the fare, so there are few however high it gets."""
+    log_fare = F.log2(1 + F.abs("fare_amount").cast("double") / 10)
     return trips.withColumns(
-        {
-            "vendor_slot": code_slot("vendor_id", slots=16),
-            "pickup_hour": F.hour("pickup_datetime"),
-            "pickup_slot": code_slot("pickup_location_id"),
-            "fare_band": F.floor(fare_tens),
-            "fare_tens": fare_tens,
-        }
+        {"pickup_hour": F.hour("pickup_datetime"), "fare_band": F.floor(2 * log_fare), "log_fare": log_fare}
     )

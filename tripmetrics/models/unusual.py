@@ -16,8 +16,8 @@ from tripmetrics.operators.joins import join_lookup
 from tripmetrics.schemas import ADDED_AMOUNTS
 from tripmetrics.session import checkpoint
 
-# With fewer peers than this, a trip is compared with all trips.
-_ENOUGH_PEERS = 20
+# With this many peers, their norm and that of all trips count equally. With twice as many, theirs counts four times.
+_EQUAL_PEERS = 15
 
 # Trips up to this distance are all peers of each other.
 _SHORT_MILES = 0.6
@@ -80,7 +80,6 @@ def learn_norms(trips: DataFrame) -> DataFrame:
             quantile(0.5).alias("centre"),
             ((quantile(0.75) - quantile(0.25)) / _QUARTILE_SPAN).alias("spread"),
         )
-        .where(F.isnull("peers") | (F.col("trips") >= _ENOUGH_PEERS))
     )
 
 
@@ -91,14 +90,15 @@ def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = 6.0) -> D
     the score exceeds ``threshold``.
     """
     overall = {row.aspect: row.asDict() for row in norms.where(F.isnull("peers")).take(len(_ASPECTS))}
+    trust = 1 / (1 + (_EQUAL_PEERS / F.col("trips")) ** 2)
     scored = _with_values(trips)
     for name, aspect in _ASPECTS.items():
-        own = norms.where(F.col("aspect") == name).select("peers", "centre", "spread")
-        centre, spread = (F.coalesce(key, F.lit(overall.get(name, {}).get(key))) for key in ("centre", "spread"))
+        own = norms.where(F.col("aspect") == name).select("peers", "centre", "spread", trust.alias("trust"))
+        centre, spread = (_blended(key, overall.get(name, {}).get(key)) for key in ("centre", "spread"))
         scored = (
             join_lookup(scored.withColumn("peers", F.xxhash64(*aspect.peers)), own, ["peers"])
             .withColumn(f"{name}_z", (F.col(name) - centre) / F.greatest(spread, F.lit(aspect.least_spread)))
-            .drop("peers", "centre", "spread")
+            .drop("peers", "centre", "spread", "trust")
         )
 
     sizes = {name: F.abs(f"{name}_z") for name in _ASPECTS}
@@ -110,6 +110,12 @@ def score_trips(trips: DataFrame, norms: DataFrame, threshold: float = 6.0) -> D
     )
 
 
+def _blended(figure: str, of_all_trips: float | None) -> Column:
+    """The peers' figure as far as their number can be trusted, and otherwise that of all trips."""
+    overall = F.lit(of_all_trips).cast("double")
+    return overall + F.zeroifnull((F.col(figure) - overall) * F.col("trust"))
+
+
 def _with_values(trips: DataFrame) -> DataFrame:
     """Add each aspect's value under its name, and the columns that define peers."""
 
