@@ -38,23 +38,25 @@ def trips_in_progress(trips: DataFrame) -> DataFrame:
     """Per hour with pickups: the most trips under way at a pickup instant, and when that was first so.
 
     A trip is under way from its pickup, inclusive, to its dropoff, exclusive. Their number is a running
-    sum over all time, which one window would compute in one task. Here each minute finds its own peak
-    relative to its start, each hour merges its minutes, and only the hours are added up in sequence.
-    Trips are first counted per instant, so the clock's resolution bounds a minute's rows, however busy it is.
+    sum over all time, which one window would compute in one task. Here each millisecond finds its own peak
+    relative to its start, seconds and hours merge those, and only the hours are added up in sequence.
+    Trips are first counted per instant, so no period has more than 3,600 rows, however busy it is.
     """
 
     def event(time: str, change: int) -> Column:
         return F.struct(F.col(time).alias("instant"), F.lit(change).alias("change"))
 
+    within_minute = (F.extract(F.lit("SECOND"), "instant") * 1000).cast("bigint")
     instants = (
         trips.where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
         .select(F.inline(F.array(event("pickup_datetime", 1), event("dropoff_datetime", -1))))
         .groupBy("instant")
         .agg(F.count_if(F.col("change") > 0).alias("pickups"), F.sum("change").alias("change"))
-        .withColumns({"minute": minute_number("instant"), "peak": F.col("change")})
+        .withColumns({"millisecond": minute_number("instant") * 60_000 + within_minute, "peak": F.col("change")})
     )
-    minutes = _peak_per_period(instants, period="minute", order="instant")
-    hours = _peak_per_period(minutes.withColumn("hour", F.floor(F.col("minute") / 60)), "hour", "minute")
+    steps = _peak_per_period(instants, period="millisecond", order="instant")
+    steps = _peak_per_period(steps.withColumn("second", F.floor(F.col("millisecond") / 1000)), "second", "millisecond")
+    hours = _peak_per_period(steps.withColumn("hour", F.floor(F.col("second") / 3600)), "hour", "second")
     # This window sees one row per hour, under nine thousand for each year of history.
     return (
         hours.withColumn("peak_trips", F.col("peak") + _change_before(Window.orderBy("hour")))
