@@ -16,7 +16,7 @@ from tripmetrics.functions.times import WEEKDAYS, month_label
 from tripmetrics.operators.joins import join_lookup
 from tripmetrics.operators.lookups import with_merged_zone, with_payment_name, with_zone
 from tripmetrics.operators.periods import on_days, picked_up, recent_whole_days
-from tripmetrics.operators.totals import combine, mean, revenue, tally, tip_percentage
+from tripmetrics.operators.totals import are_totals, combine, mean, revenue, tally, tip_percentage
 
 TIP_TARGET_PERCENT = 15
 
@@ -58,7 +58,8 @@ def select_trips(trips: DataFrame, zones: DataFrame, selection: Selection) -> Da
     if selection.zone is not None:
         zones = zones.where(is_named("zone", selection.zone))
     ids = zones.select(F.col("location_id").alias("pickup_location_id"))
-    return join_lookup(trips, ids, ["pickup_location_id"], "left_semi")
+    spread_by = "pickup_datetime" if are_totals(trips) else "trip_id"
+    return join_lookup(trips, ids, ["pickup_location_id"], "left_semi", spread_by)
 
 
 def trip_drilldown(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def kpi_cards(trips: DataFrame, as_of: datetime, hours: int = 24) -> DataFrame:
     """The six headline figures for the hours up to ``as_of``: one row, also without trips."""
     recent = picked_up(trips, as_of - timedelta(hours=hours), as_of)
     return tally(recent, active_zones=F.count_distinct("pickup_location_id")).select(
-        F.col("trips").alias("total_trips"),
+        F.zeroifnull("trips").alias("total_trips"),
         revenue().alias("total_revenue"),
         mean("fare").alias("avg_fare"),
         tip_percentage().alias("tip_percentage"),
