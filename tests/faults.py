@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tripmetrics.jobs.journal import FINISHED, Journal
 from tripmetrics.schemas import Table
 from tripmetrics.sources.store import Store
 
@@ -35,3 +37,36 @@ def lost_on_first_attempt(rows: DataFrame) -> DataFrame:
             raise OSError("lost by the test")
 
     return rows.mapInArrow(pass_on, rows.schema)
+
+
+@contextmanager
+def crash_at_step(number: int) -> Iterator[None]:
+    """Stop any job just before its change to the store with this number, counted from 0."""
+    steps = count()
+
+    def counted(name: str):
+        change = getattr(Store, name)
+
+        def change_or_crash(*arguments, **options):
+            if next(steps) == number:
+                raise InterruptedError("stopped by the test")
+            return change(*arguments, **options)
+
+        return patch.object(Store, name, change_or_crash)
+
+    with counted("_insert"), counted("_empty"):
+        yield
+
+
+@contextmanager
+def crash_before_finishing() -> Iterator[None]:
+    """Stop any load when all that is left is to record that it has finished."""
+    record = Journal.record
+
+    def record_or_crash(journal: Journal, load_id: str, state: str, **details) -> None:
+        if state == FINISHED:
+            raise InterruptedError("stopped by the test")
+        record(journal, load_id, state, **details)
+
+    with patch.object(Journal, "record", record_or_crash):
+        yield

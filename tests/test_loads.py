@@ -2,13 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import rows_of
-from tests.faults import crash_after_writing, lost_on_first_attempt
+from tests.faults import crash_after_writing, crash_at_step, lost_on_first_attempt
 from tests.rows import files_of, frame, land, raw, raw_frame, reopened, trip, trips_frame, trips_per_month, write_rows
 from tripmetrics.jobs import loads
 from tripmetrics.jobs.journal import Load
@@ -66,6 +67,7 @@ def test_replacing_a_month_leaves_the_files_of_others(filled, landing):
     for _ in range(2):
         load_month(filled, landing, REPLACE).raise_on_failure()
         assert trips_per_month(filled) == {"2023-12": 1, "2024-01": 3}
+        assert filled.read(loads.REJECTED_TRIPS).count() == 2
     assert files_of(filled, TRIPS, "2023-12") == december
 
 
@@ -107,6 +109,43 @@ def test_a_stopped_load_is_completed_by_running_it_again(filled, landing, load_i
     assert store.read(loads.REJECTED_TRIPS).count() == 2
 
 
+def test_a_full_load_keeps_the_old_trips_whichever_step_fails_before_their_removal(filled, landing):
+    with patch.object(loads, "publish_views", side_effect=OSError):
+        assert not load_month(filled, landing).succeeded
+    assert trip_ids(filled) == [7, 500]
+    # The steps write the journal, the quarantine, the trips and the journal again, and remove the old trips.
+    for step in range(5):
+        with crash_at_step(step):
+            assert not load_month(filled, landing).succeeded
+        assert trip_ids(filled)[:2] == [7, 500]
+    load_month(filled, landing).raise_on_failure()
+    assert trips_per_month(reopened(filled)) == {"2024-01": 3}
+    assert filled.read(loads.REJECTED_TRIPS).count() == 2
+
+
+def test_a_growing_file_adds_only_its_new_rows_and_further_copies(filled, landing):
+    added = []
+    for rows in (JANUARY[:2], JANUARY[::-1] + [raw("2024-01-10")], JANUARY + [raw("2024-01-10")]):
+        land(landing, "2024-01", rows + REFUSED)
+        added.append(load_month(filled, landing, loads.GROWING).counts["loaded_rows"])
+    assert added == [2, 2, 0]
+    assert len(set(trip_ids(filled))) == 6
+    assert filled.read(loads.REJECTED_TRIPS).count() == 2
+
+
+def test_a_backfill_is_skipped_only_while_its_trips_are_in_place(filled, landing):
+    def backfill() -> dict:
+        return loads.backfill_months(filled, landing, "2023-12", "2023-12")["2023-12"].counts
+
+    land(landing, "2023-12", [raw("2023-12-24")])
+    assert backfill()["loaded_rows"] == 1
+    load_month(filled, landing, REPLACE).raise_on_failure()
+    assert backfill() == {"loaded_rows": 0, "skipped_loads": 1}
+    load_month(filled, landing, FULL).raise_on_failure()
+    assert backfill()["loaded_rows"] == 1
+    assert trips_per_month(filled) == {"2023-12": 1, "2024-01": 3}
+
+
 def test_restarting_a_finished_load_adds_nothing(filled, landing):
     loaded = [load_month(filled, landing, INCREMENTAL, load_id="run-17").counts["loaded_rows"] for _ in range(2)]
     assert loaded == [3, 0]

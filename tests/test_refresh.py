@@ -3,18 +3,21 @@
 import inspect
 import shutil
 from datetime import date, datetime
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.faults import crash_after_writing
-from tests.rows import files_of, frame, land, raw, trip, trips_frame, trips_per_month
+from tests.faults import crash_after_writing, crash_before_finishing
+from tests.rows import files_of, frame, land, raw, raw_frame, reopened, trip, trips_frame, trips_per_month
 from tripmetrics import schemas
 from tripmetrics.jobs import loads
 from tripmetrics.jobs.logs import log_quality
 from tripmetrics.jobs.nightly import nightly_run
 from tripmetrics.jobs.refresh import rebuild_summary, refresh_summaries
+from tripmetrics.jobs.repairs import merge_resent_trips
 from tripmetrics.jobs.setup import import_trips, load_zones
 from tripmetrics.operators.dashboards import Selection
 from tripmetrics.operators.summaries import SUMMARIES, summarise
@@ -22,7 +25,7 @@ from tripmetrics.plans.catalog import QUERIES
 from tripmetrics.schemas import QUALITY_LOGS, RUN_LOGS, TRIPS, ZONE_FEED, ZONES
 from tripmetrics.sources.store import Store
 
-DATED = [table for table in SUMMARIES if table.partitioned_by]
+DATED = [table for table in SUMMARIES if schemas.MONTH in table.partitioned_by]
 FROM_TOTALS = [name for name, query in QUERIES.items() if "from_totals" in inspect.signature(query).parameters]
 
 
@@ -59,6 +62,31 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, summarised, land
     assert stamps["2023-12"] > stamps["2024-01"]
 
 
+def test_a_late_trip_is_summarised_without_opening_any_other_trips(spark, summarised):
+    older_files = summarised.read(TRIPS).inputFiles()
+    import_trips(summarised, trips_frame(spark, [trip("2023-12-01")]))
+    # The damage is made up for the test: reading any of these files would now fail the refresh.
+    for path in older_files:
+        Path(urlparse(path).path).write_text("not Parquet")
+    assert refresh_summaries(summarised) == ["2023-12"]
+    assert rows_of(summarised.read(schemas.MONTHLY_METRICS), "month", "trip_volume") == [(1, 1), (11, 1), (12, 2)]
+
+
+def test_a_repair_reaches_the_summaries_of_its_month_only(spark, summarised):
+    merge_resent_trips(summarised, raw_frame(spark, [raw("2023-12-31", total_amount=20)])).raise_on_failure()
+    assert refresh_summaries(summarised) == ["2023-12"]
+    assert rows_of(summarised.read(schemas.ZONE_HEATMAP), "total_revenue") == [(44,)]
+
+
+@pytest.mark.parametrize("table", [schemas.ROUTE_EFFICIENCY, schemas.ZONE_HEATMAP], ids=lambda table: table.name)
+def test_a_failed_write_keeps_the_old_all_time_summary(spark, store, table):
+    rebuild_summary(store, table, trips_frame(spark, [trip()]), store.read(ZONES))
+    doomed = store.read(table).withColumn("days_active", F.expr("1 div (days_active - 1)"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        store.replace(table, doomed)
+    assert rows_of(reopened(store).read(table), "days_active") == [(1,)]
+
+
 def test_what_a_failed_refresh_wrote_goes_when_its_trips_have_gone(spark, summarised, landing):
     import_trips(summarised, trips_frame(spark, [trip("2024-02-01")]))
     with crash_after_writing(schemas.MONTHLY_METRICS), pytest.raises(InterruptedError):
@@ -79,14 +107,16 @@ def test_many_tasks_write_one_summary_file_per_month(spark, store, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     trips = [trip(day, pickup_location_id=zone_id) for day in ("2023-12-05", "2024-01-05") for zone_id in range(40)]
     assert rebuild_summary(store, schemas.DAILY_ZONE_METRICS, trips_frame(spark, trips), store.read(ZONES)) == 80
-    assert store.files(schemas.DAILY_ZONE_METRICS).count() == 2
+    assert len(store.read(schemas.DAILY_ZONE_METRICS).inputFiles()) == 2
 
 
 def test_a_new_zone_name_reaches_every_month(spark, summarised):
+    payments = summarised.read(schemas.PAYMENT_ANALYSIS).inputFiles()
     load_zones(summarised, frame(spark, ZONE_FEED, [{"line_no": 1, "location_id": 1, "zone": "Old Quay"}]))
     assert refresh_summaries(summarised) == []
     assert rows_of(summarised.read(schemas.DAILY_ZONE_METRICS), "zone_name") == [("Old Quay",)] * 3
     assert rows_of(summarised.read(schemas.ZONE_HEATMAP), "zone", "days_active") == [("Old Quay", 3)]
+    assert summarised.read(schemas.PAYMENT_ANALYSIS).inputFiles() == payments
 
 
 def test_a_summary_that_does_not_add_up_fails_the_refresh_until_it_is_rebuilt(spark, summarised):
@@ -105,7 +135,12 @@ def test_hourly_totals_give_the_same_answer_without_the_trips(spark, awkward_sto
     assert_same_rows(rows_of(from_totals), rows_of(QUERIES[name](spark, awkward_store.root)))
 
 
-def test_hourly_totals_take_the_dashboard_filters_but_no_part_of_an_hour(spark, awkward_store):
+def test_cards_from_hourly_totals_show_zero_for_a_day_without_trips(spark, awkward_store):
+    cards = QUERIES["kpi_cards"](spark, awkward_store.root, datetime(2031, 1, 1), from_totals=True)
+    assert rows_of(cards) == [(0, 0, None, None, 0, None)]
+
+
+def test_hourly_totals_take_the_dashboard_filters_but_no_part_of_an_hour(spark, awkward_store, no_broadcasts):
     selection = Selection(date(2023, 12, 31), date(2024, 1, 30), payment_types=(2, 3), borough="corvane")
     shares = [QUERIES["payment_share"](spark, awkward_store.root, selection, source) for source in (False, True)]
     assert rows_of(shares[0]) == rows_of(shares[1]) != []
@@ -118,6 +153,8 @@ def test_a_nightly_run_that_fails_after_the_load_is_completed_by_its_retry(spark
     land(landing, "2024-01", [raw("2024-01-10"), raw("2024-01-12")])
     with crash_after_writing(schemas.MONTHLY_METRICS):
         assert not nightly_run(store, landing, "2024-01").succeeded
+    with crash_before_finishing():
+        assert not nightly_run(store, landing, "2024-01").succeeded
     nightly_run(store, landing, "2024-01").raise_on_failure()
 
     assert trips_per_month(store) == {"2024-01": 4}

@@ -56,3 +56,22 @@ def test_the_lowest_id_of_identical_trips_stays(spark, store):
     assert rows_of(store.read(REMOVED_TRIPS), "trip_id", "kept_trip_id", "copies") == [(6, 2, 3), (7, 2, 3)]
     assert files_of(store, TRIPS, "2023-12") == december
     assert rows_of(reopened(store).read(TRIPS), "trip_id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_repairs_without_broadcasts_keep_few_files_and_leave_other_loads_alone(spark, store, no_broadcasts, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    days = [f"2023-{month}-{day}" for month in ("09", "10", "11", "12") for day in range(10, 28)]
+    import_trips(store, trips_frame(spark, [trip("2023-12-01")]))
+    untouched = set(store.read(TRIPS).inputFiles())
+    import_trips(store, trips_frame(spark, [trip(day) for day in [*days, *days, *days[:1] * 30]]))
+
+    def assert_few_files() -> None:
+        files = set(store.read(TRIPS).inputFiles())
+        assert untouched < files
+        assert len(files - untouched) < int(spark.conf.get("spark.sql.shuffle.partitions")) + 4
+
+    assert remove_repeated_trips(store).counts == {"removed_rows": len(days) + 30}
+    assert_few_files()
+    resent = raw_frame(spark, [raw(day, total_amount=20) for day in days])
+    assert merge_resent_trips(store, resent).counts == {"updated_rows": len(days), "loaded_rows": 0}
+    assert_few_files()

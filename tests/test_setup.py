@@ -7,6 +7,7 @@ from tests.faults import crash_after_writing
 from tests.rows import at, frame, trip, trips_frame
 from tripmetrics.jobs import setup
 from tripmetrics.operators.views import VIEWS, view_of
+from tripmetrics.plans.views import daily_revenue
 from tripmetrics.schemas import PAYMENT_TYPES, TRIPS, ZONE_FEED, ZONES
 
 STORED_ZONES = [
@@ -56,10 +57,24 @@ def test_zones_survive_a_rewrite_that_fails_after_emptying_the_lookup(spark, sto
     assert rows_of(store.read(ZONES), "location_id") == [(1,), (2,), (263,)]
 
 
-def test_one_trip_without_a_required_column_fails_the_whole_import(spark, store):
-    with pytest.raises(Exception, match="a trip lacks one of"):
-        setup.import_trips(store, trips_frame(spark, [trip(), trip(total_amount=None)]).repartition(2))
-    assert store.read(TRIPS).isEmpty()
+def test_an_import_sets_aside_what_breaks_the_key_or_lacks_a_required_column(spark, store):
+    newer = trip(trip_id=1, fare_amount=-5, updated_at=at("2024-03-01"))
+    incomplete = [trip(trip_id=2, total_amount=None), trip(trip_id=3, passenger_count=None), trip(trip_id=None)]
+    delivery = trips_frame(spark, [trip(trip_id=1), newer, newer, trip(trip_id=2), *incomplete])
+
+    assert setup.import_trips(store, delivery) == {"loaded_rows": 2, "refused_rows": 5}
+    refused = [(None, "required"), (1, "id_repeated"), (1, "id_repeated"), (2, "required"), (3, "required")]
+    assert rows_of(store.read(setup.REJECTED_IMPORTS), "trip_id", "reason") == refused
+    assert setup.import_trips(store, delivery) == {"loaded_rows": 0, "refused_rows": 7}
+    assert store.read(setup.REJECTED_IMPORTS).where("reason = 'id_in_use'").count() == 4
+    assert rows_of(store.read(TRIPS), "trip_id", "fare_amount") == [(1, -5), (2, 10)]
+
+
+def test_the_view_that_a_query_publishes_shows_a_later_load(spark, store):
+    setup.import_trips(store, trips_frame(spark, [trip()]))
+    assert daily_revenue(spark, store.root).first().trips == 1
+    setup.import_trips(store, trips_frame(spark, [trip()]))
+    assert spark.table("daily_revenue").first().trips == 2
 
 
 def test_views_follow_later_loads_without_being_published_again(spark, store):

@@ -10,7 +10,7 @@ from tests.comparing import rows_of
 from tests.rows import reopened
 from tripmetrics.schemas import MONTH, Table
 from tripmetrics.session import new_folder, shared_folder
-from tripmetrics.sources.store import Store, everything, in_months, nothing_else
+from tripmetrics.sources.store import Store, everything, nothing_else, outside_months
 
 NUMBERS = Table("numbers", {"number": "bigint"}, partitioned_by=(MONTH,))
 
@@ -21,7 +21,8 @@ def numbers(spark: SparkSession, **by_month: int) -> DataFrame:
 
 
 @pytest.mark.parametrize(
-    ("scope", "left"), [(everything, [10]), (in_months(["feb"]), [3, 10]), (nothing_else, [2, 3, 10])]
+    ("scope", "left"),
+    [(everything, [10]), ({MONTH: "feb"}, [3, 10]), (outside_months(["feb"]), [2, 10]), (nothing_else, [2, 3, 10])],
 )
 def test_a_write_replaces_its_own_partitions_and_those_in_its_scope(spark, store, scope, left):
     store.append(NUMBERS, numbers(spark, jan=1, feb=2, mar=3))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -20,9 +21,11 @@ from tripmetrics import schemas
 from tripmetrics.operators.quality import feed_quality
 from tripmetrics.operators.summaries import summarise
 from tripmetrics.schemas import MONTH, RAW_TRIPS, RUN_LOGS, TRIPS, ZONES, Table
+from tripmetrics.sources.monthly_files import month_file
 from tripmetrics.sources.store import Store
 from tripmetrics.streaming import feed, live_tables
 from tripmetrics.streaming.batches import STATE_PARTITIONS, watch_folder
+from tripmetrics.streaming.landing import LANDED_FILES, load_landed_files
 
 _file_numbers = count()
 
@@ -152,19 +155,53 @@ def test_a_record_is_stored_once_however_late_it_is_repeated(store, landing):
 
 
 def test_each_landed_file_is_loaded_once_for_the_month_in_its_name(store, landing):
-    feed.load_landed_files(store, landing)
+    load_landed_files(store, landing)
     land(landing, "2023-12", [raw("2023-12-31"), raw("2023-12-31"), raw("2024-01-01")])
     write_rows(Path(landing, "unrelated.parquet"), RAW_TRIPS.columns, [raw()])
-    feed.load_landed_files(store, landing)
+    load_landed_files(store, landing)
     december = files_of(store, TRIPS, "2023-12")
 
     land(landing, "2024-01", [raw("2024-01-02"), raw("2023-12-30")])
     with crash_after_writing(TRIPS), pytest.raises(StreamingQueryException):
-        feed.load_landed_files(store, landing)
+        load_landed_files(store, landing)
     for _ in range(2):
-        feed.load_landed_files(store, landing)
+        load_landed_files(store, landing)
 
     assert trips_per_month(store) == {"2023-12": 2, "2024-01": 1}
     assert files_of(store, TRIPS, "2023-12") == december
     assert rows_of(store.read(schemas.MONTHLY_METRICS), MONTH, "trip_volume") == [("2023-12", 2), ("2024-01", 1)]
     assert rows_of(store.read(RUN_LOGS), "log_id", "status") == [(1, "SUCCESS"), (2, "FAILED"), (3, "SUCCESS")]
+
+
+def without_checkpoints(store: Store, folder: Path) -> Store:
+    copy = shutil.copytree(urlparse(store.root).path, folder / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    return Store(store.spark, str(copy))
+
+
+def test_drifting_and_unusable_files_and_a_lost_checkpoint_neither_block_nor_repeat_a_load(store, landing, tmp_path):
+    retyped = schemas.RECORD_COLUMNS | {"passenger_count": "bigint", "payment_type": "double"}
+    write_rows(month_file(landing, "2024-02"), retyped, [raw("2024-02-02")])
+    # The damaged file is made up for the test.
+    Path(month_file(landing, "2024-01")).write_text("not Parquet")
+    for _ in range(2):
+        load_landed_files(store, landing)
+    assert trips_per_month(store) == {"2024-02": 1}
+
+    land(landing, "2024-01", [raw("2024-01-02")])
+    load_landed_files(store, landing)
+    assert trips_per_month(store) == {"2024-01": 1, "2024-02": 1}
+
+    restored = without_checkpoints(store, tmp_path)
+    land(landing, "2024-03", [raw("2024-03-02")])
+    load_landed_files(restored, landing)
+    assert trips_per_month(restored) == {"2024-01": 1, "2024-02": 1, "2024-03": 1}
+    outcomes = [("2024-01", "FAILED"), ("2024-01", "SUCCESS"), ("2024-02", "SUCCESS"), ("2024-03", "SUCCESS")]
+    assert rows_of(restored.read(LANDED_FILES), "file_month", "status") == outcomes
+
+
+def test_a_stream_from_a_new_checkpoint_does_not_overwrite_the_batches_of_the_old_one(store, landing, tmp_path):
+    Arrivals(store, landing, RAW_TRIPS, feed.drop_repeats).deliver([raw(extra=1.0)])
+    restored, later = without_checkpoints(store, tmp_path), tmp_path / "later"
+    later.mkdir()
+    Arrivals(restored, str(later), RAW_TRIPS, feed.drop_repeats).deliver([raw(extra=2.0)])
+    assert rows_of(restored.read(feed.DISTINCT_RECORDS), "extra") == [(1,), (2,)]

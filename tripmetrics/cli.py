@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.jobs import loads, repairs, setup
+from tripmetrics.jobs import backup, loads, repairs, setup
+from tripmetrics.jobs.compaction import ROWS_PER_FILE, compact_trips
 from tripmetrics.jobs.export import export_dashboards
 from tripmetrics.jobs.logs import RunReport
 from tripmetrics.jobs.nightly import nightly_run
@@ -24,7 +25,7 @@ from tripmetrics.sources.database import Database
 from tripmetrics.sources.monthly_files import read_month
 from tripmetrics.sources.store import Store
 from tripmetrics.streaming.catalog import STREAMS, follow_folder
-from tripmetrics.streaming.feed import load_landed_files
+from tripmetrics.streaming.landing import load_landed_files
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ _OPTIONS = {
     "store": {"help": "the store's root folder"},
     "landing": {"help": "the folder of the monthly files"},
     "path": {"help": "the file, folder or pattern to read"},
+    "destination": {"help": "the folder under which backups are kept"},
     "source": {"help": "a catalog table or a Parquet path"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the names that the command list shows"},
     "live_table": {"choices": STREAMS},
@@ -51,6 +53,7 @@ _OPTIONS = {
     "--backfill-name": {"default": "backfill", "help": "giving the same name again resumes the backfill"},
     "--files-per-batch": {"type": int, "help": "default: all that are new"},
     "--months": {"nargs": "+", "help": "yyyy-MM; default: all"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "default: %(default)s"},
     "--rebuild": {"action": "store_true", "help": "also rewrite the months that have not changed"},
     "--table": {"default": Database.table},
     "--batch-size": {"type": int, "default": Database.batch_size},
@@ -118,6 +121,9 @@ def _parser() -> argparse.ArgumentParser:
     add("merge", _merge, "store", "landing", "months")
     add("dedupe", _dedupe, "store", "--months")
     add("refresh", _refresh, "store", "--rebuild")
+    add("compact", _compact, "store", "--rows-per-file", "--months")
+    add("backup", _backup, "store", "destination")
+    add("restore", _restore, "store", "path")
     add("export", _export, "store", "--batch-size", "--connections")
     add("list", _list)
     add("query", _query, "store", "name", "--as-of", *_FILTERS, "--from-totals", "--output")
@@ -138,9 +144,9 @@ def _setup(options: Options) -> RunReport:
 
 
 def _zones(options: Options) -> RunReport:
-    """Upsert a Parquet delivery of zones into the lookup."""
+    """Upsert a Parquet delivery of zones into the lookup, and carry its names into the summaries."""
     store = _store(options)
-    zones = setup.load_zones(store, store.spark.read.parquet(options.path))
+    zones = setup.apply_zone_changes(store, store.spark.read.parquet(options.path))
     return RunReport(dict(zones.groupBy("action").agg(F.count("*")).collect()))
 
 
@@ -148,7 +154,7 @@ def _import(options: Options) -> RunReport:
     """Take over Parquet trips from another system, with their ids."""
     store = _store(options)
     trips = store.spark.read.parquet(options.path)
-    return RunReport({"loaded_rows": setup.import_trips(store, trips, options.load_id, options.path)})
+    return RunReport(setup.import_trips(store, trips, options.load_id, options.path))
 
 
 def _load(options: Options) -> RunReport:
@@ -179,7 +185,8 @@ def _backfill(options: Options) -> RunReport:
         _store(options), options.landing, options.first_month, options.last_month, options.backfill_name
     )
     loaded = {month: report.counts["loaded_rows"] for month, report in reports.items() if report.succeeded}
-    return RunReport(loaded, reports[max(reports)].error)
+    skipped = sum(report.counts.get("skipped_loads", 0) for report in reports.values())
+    return RunReport(loaded | {"skipped_months": skipped}, reports[max(reports)].error)
 
 
 def _warehouse(options: Options) -> RunReport:
@@ -218,6 +225,21 @@ def _refresh(options: Options) -> RunReport:
     return RunReport({"refreshed_months": len(refresh_summaries(_store(options), options.rebuild))})
 
 
+def _compact(options: Options) -> str:
+    """Merge each month's small files, and show how many it had before and has now."""
+    return json.dumps(compact_trips(_store(options), options.rows_per_file, options.months))
+
+
+def _backup(options: Options) -> str:
+    """Copy the whole store into a new, dated folder, and show its path."""
+    return backup.back_up(_store(options), options.destination)
+
+
+def _restore(options: Options) -> RunReport:
+    """Give every table of the store the rows that it has in a backup."""
+    return RunReport(backup.restore(Store(build_session(), options.store, options.database), options.path))
+
+
 def _export(options: Options) -> RunReport:
     """Copy the summaries, lookups and views into the database given by the TRIPS_DB_* variables."""
     database = Database.from_environment(batch_size=options.batch_size, connections=options.connections)

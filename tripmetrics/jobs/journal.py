@@ -3,12 +3,13 @@
 Within each pickup month, a load has a partition of its own. A restart replaces that partition, which
 discards whatever the stopped attempt wrote, and never touches other loads' files. The load journal records
 which loads have started and finished, so that a stopped one is found again and a finished one is left alone.
+Every job notes there which partitions it is about to write, so a refresh need not look at any others.
 """
 
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,18 +18,103 @@ from pyspark.sql import functions as F
 from tripmetrics.functions.times import month_label, wall_clock
 from tripmetrics.jobs.logs import Counts, RunReport, logged_run
 from tripmetrics.schemas import LOAD, METER_COLUMNS, MONTH, ORIGIN_COLUMNS, TIME, TRIPS, Table
-from tripmetrics.sources.store import Partition, Scope, Store, nothing_else
+from tripmetrics.sources.store import Partition, Store
 
 log = logging.getLogger(__name__)
 
-STARTED, FINISHED = "STARTED", "FINISHED"
+# WRITTEN: the new trips are complete, and those that they supersede may go. REPAIRED: a repair rewrites a partition.
+STARTED, WRITTEN, FINISHED, REPAIRED = "STARTED", "WRITTEN", "FINISHED", "REPAIRED"
 
+# The source of a load that only rewrites one month's trips into fewer files.
+COMPACTION = "compaction"
+
+_ALL_MONTHS = {"first_month": "0000-00", "last_month": "9999-99"}
+
+# The months of an entry are those that the load supersedes, has written or has repaired, according to its state.
 LOAD_JOURNAL = Table(
     "load_journal",
-    {LOAD: "string", "source": "string", "state": "string", "highest_trip_id": "bigint", "created_at": TIME},
+    {
+        "entry_no": "bigint",
+        **dict.fromkeys((LOAD, "source", "state", *_ALL_MONTHS), "string"),
+        "highest_trip_id": "bigint",
+        "created_at": TIME,
+    },
 )
 
 
+def place() -> Column:
+    """The partition of a stored trip, as ``<month>/<load id>``."""
+    return F.concat_ws("/", MONTH, LOAD)
+
+
+def place_of(partition: Partition) -> str:
+    """The :func:`place` of a partition's trips."""
+    return f"{partition[MONTH]}/{partition[LOAD]}"
+
+
+class Journal:
+    """The journal as a job finds it. Opening it settles a stopped compaction, so no job sees a trip twice.
+
+    ``latest`` holds the last entry of ``load_id`` and of each unfinished load; finished loads are only aggregated.
+    """
+
+    def __init__(self, store: Store, load_id: str | None = None):
+        self.store = store
+        number = F.zeroifnull("entry_no")
+        loads = store.read(LOAD_JOURNAL).groupBy(LOAD).agg(
+            F.max(number).alias("entry_no"),
+            F.max("highest_trip_id").alias("highest_trip_id"),
+            F.max_by(F.struct("*"), F.when(F.col("state") != REPAIRED, F.struct(number, "created_at"))).alias("last"),
+        )
+        wanted = (F.col("last.state") != FINISHED) | (F.col(LOAD) == F.lit(load_id))
+        self.last_entry, self.highest_trip_id, entries = loads.agg(
+            F.zeroifnull(F.max("entry_no")), F.max("highest_trip_id"), F.collect_list(F.when(wanted, F.col("last")))
+        ).first()
+        self.latest: dict[str, Row] = {entry[LOAD]: entry for entry in entries}
+        for entry in entries:
+            if entry.source == COMPACTION and entry.state != FINISHED:
+                self.settle_compaction(entry[LOAD], entry.first_month, is_complete=entry.state == WRITTEN)
+                del self.latest[entry[LOAD]]
+
+    @property
+    def unfinished(self) -> set[str]:
+        """The loads that were stopped."""
+        return {load_id for load_id, entry in self.latest.items() if entry.state != FINISHED}
+
+    def record(self, load_id: str, state: str, **details: object) -> None:
+        """Add an entry."""
+        self.last_entry += 1
+        stamps = {"entry_no": self.last_entry, "created_at": wall_clock(datetime.now())}
+        self.store.append_row(LOAD_JOURNAL, load_id=load_id, state=state, **stamps, **details)
+
+    def record_repairs(self, places: Collection[str]) -> None:
+        """Note that these partitions are about to be rewritten."""
+        self.last_entry += 1
+        month, load_id = (F.substring_index("col", "/", side) for side in (1, -1))
+        values = dict.fromkeys(LOAD_JOURNAL.columns, F.lit(None)) | dict.fromkeys(_ALL_MONTHS, month)
+        values |= {"entry_no": F.lit(self.last_entry), LOAD: load_id, "state": F.lit(REPAIRED)}
+        entries = self.store.spark.tvf.explode(F.lit(sorted(places))).withColumns(values)
+        self.store.append(LOAD_JOURNAL, entries.withColumn("created_at", wall_clock(datetime.now())))
+
+    def written_since(self, entry_no: int) -> Callable[[Partition], bool]:
+        """Tells of a partition of the trips whether a job has begun to write it after that entry."""
+        later = self.store.read(LOAD_JOURNAL).where(F.col("entry_no") > entry_no)
+        month = F.when(F.col("state") == REPAIRED, F.col("first_month"))
+        marks = set(later.where(F.col("state").isin(STARTED, REPAIRED)).select(month, LOAD).collect())
+        return lambda partition: not marks.isdisjoint({(None, partition[LOAD]), (partition[MONTH], partition[LOAD])})
+
+    def is_superseded(self, finished: Row) -> bool:
+        """Whether a later load has taken the place of trips that this finished load stored."""
+        later = self.store.read(LOAD_JOURNAL).where(F.col("entry_no") > F.lit(finished.entry_no))
+        overlaps = (F.col("first_month") <= finished.last_month) & (F.col("last_month") >= finished.first_month)
+        return not later.where(overlaps & (F.col("state") == WRITTEN) & ~later.source.eqNullSafe(COMPACTION)).isEmpty()
+
+    def settle_compaction(self, load_id: str, month: str, is_complete: bool) -> None:
+        """Leave the month with either its compacted trips or its old ones."""
+        self.store.clear(TRIPS, lambda part: part[MONTH] == month and (part[LOAD] == load_id) != is_complete)
+        self.record(load_id, FINISHED, source=COMPACTION)
+
+
 class Load:
     """One attempt at adding to the stored trips.
 
@@ -37,75 +123,76 @@ class Load:
     """
 
     def __init__(self, store: Store, load_id: str | None = None, source: str | None = None):
-        # The journal has one row per attempt and one per finished load, however many trips there are.
-        journal = store.read(LOAD_JOURNAL).drop("created_at").collect()
-        self._highest_ids = {entry[LOAD]: entry.highest_trip_id for entry in journal if entry.state == FINISHED}
-        self._highest_written = None
         self.store, self.source = store, source
-        self.id = load_id or self._stopped_load(journal) or new_id("load")
+        self.journal = Journal(store, load_id)
+        self._outcome: dict[str, object] = {}
+        self.id = load_id or self._stopped_load() or new_id("load")
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_.-]*", self.id):
             raise ValueError(f"load id {self.id!r} must be a letter followed by letters, digits or _.-")
-        if others := {entry.source for entry in journal if entry[LOAD] == self.id} - {source}:
-            raise ValueError(f"load id {self.id!r} is taken by the load of {others.pop() or 'something else'}")
+        self._earlier = self.journal.latest.get(self.id)
+        if self._earlier and self._earlier.source != source:
+            raise ValueError(f"load id {self.id!r} is taken by the load of {self._earlier.source or 'something else'}")
 
     def run(self, work: Callable[["Load"], Counts]) -> Counts:
-        """Do ``work`` and record that the load has finished, unless it has finished before."""
-        if self.id in self._highest_ids:
+        """Do ``work`` and record that the load has finished, unless it has and its trips are still in place."""
+        if self._earlier and self._earlier.state == FINISHED and not self.journal.is_superseded(self._earlier):
             log.warning("The load %s has finished before, so there is nothing to do", self.id)
-            return {"loaded_rows": 0}
-        if self.source:
-            self._record(STARTED)
+            return {"loaded_rows": 0, "skipped_loads": 1}
+        self.journal.record(self.id, STARTED, source=self.source)
         counts = work(self)
-        self._record(FINISHED, highest_trip_id=self._highest_written)
-        self._highest_ids[self.id] = self._highest_written
+        self.journal.record(self.id, FINISHED, source=self.source, **self._outcome)
         return counts
 
-    def set_aside(self, quarantine: Table, rows: DataFrame, **metrics: Column) -> dict:
-        """Keep refused ``rows`` in a table that is divided by load; return their number and ``metrics``."""
-        return self.store.replace(quarantine, rows.withColumn(LOAD, F.lit(self.id)), self._owns, **metrics)
+    def set_aside(self, table: Table, rows: DataFrame, **metrics: Column) -> dict:
+        """Make ``rows`` this load's part of a table that is divided by load; return their number and ``metrics``."""
+        return self.store.replace(table, rows.withColumn(LOAD, F.lit(self.id)), {LOAD: self.id}, **metrics)
 
-    def add(self, cleaned: DataFrame, replacing: Scope = nothing_else) -> int:
+    def other_trips(self) -> DataFrame:
+        """The stored trips, without what a stopped attempt at this load has left and this one will replace."""
+        return self.store.read(TRIPS).where(F.col(LOAD) != self.id)
+
+    def add(self, cleaned: DataFrame) -> int:
         """Store cleaned trips under new ids as the trips of this load, and return their number.
 
-        Each task numbers its own rows within a range of its own, so ids are unique without a shuffle.
-        They have gaps. The partitions in ``replacing`` lose their trips once the new ones are in place.
+        Each task numbers its own rows within a range of its own, so ids are unique without a shuffle. They have gaps.
         """
         now = wall_clock(datetime.now())
         trip_id = F.monotonically_increasing_id() + (self._highest_trip_id() + 1)
-        return self.write(cleaned.withColumns({"trip_id": trip_id, "created_at": now, "updated_at": now}), replacing)
+        return self.write(cleaned.withColumns({"trip_id": trip_id, "created_at": now, "updated_at": now}))
 
-    def write(self, trips: DataFrame, replacing: Scope = nothing_else) -> int:
+    def write(self, trips: DataFrame) -> int:
         """As :meth:`add`, for trips that have their ids and stamps already."""
         defaults = dict.fromkeys(METER_COLUMNS | ORIGIN_COLUMNS, F.lit(None))
         defaults[MONTH] = month_label("pickup_datetime")
         absent = {name: value for name, value in defaults.items() if name not in trips.columns}
-        written = self.store.replace(
-            TRIPS,
-            trips.withColumns(absent | {LOAD: F.lit(self.id)}),
-            lambda partition: self._owns(partition) or replacing(partition),
-            highest=F.max("trip_id"),
-        )
-        self._highest_written = written["highest"]
+        metrics = {
+            "highest_trip_id": F.max("trip_id"),
+            "first_month": month_label(F.min("pickup_datetime")),
+            "last_month": month_label(F.max("pickup_datetime")),
+        }
+        written = self.set_aside(TRIPS, trips.withColumns(absent), **metrics)
+        self._outcome = {name: written[name] for name in metrics}
         return written["rows"]
 
-    def _owns(self, partition: Partition) -> bool:
-        return partition[LOAD] == self.id
+    def supersede(self, month: str | None) -> None:
+        """Note that this load's trips are complete, and only then remove all others: of one month, or of all."""
+        months = dict.fromkeys(_ALL_MONTHS, month) if month else _ALL_MONTHS
+        self.journal.record(self.id, WRITTEN, source=self.source, **months)
+        self.store.clear(TRIPS, lambda partition: partition[LOAD] != self.id and month in (None, partition[MONTH]))
 
-    def _stopped_load(self, journal: list[Row]) -> str | None:
-        of_this_source = {entry[LOAD] for entry in journal if self.source and entry.source == self.source}
-        return max(of_this_source - self._highest_ids.keys(), default=None)
+    def _stopped_load(self) -> str | None:
+        stopped = (self.journal.latest[load_id] for load_id in self.journal.unfinished)
+        return max((entry[LOAD] for entry in stopped if self.source and entry.source == self.source), default=None)
 
     def _highest_trip_id(self) -> int:
         """The highest id ever used. Only the partitions of loads that never finished are read for it."""
-        known = list(self._highest_ids.values())
-        if unfinished := {partition[LOAD] for partition in self.store.partitions(TRIPS)} - self._highest_ids.keys():
-            known += self.store.read(TRIPS).where(F.col(LOAD).isin(unfinished)).agg(F.max("trip_id")).first()
+        known, trips = [self.journal.highest_trip_id], self.store.read(TRIPS)
+        if self.journal.highest_trip_id is None:
+            known += trips.agg(F.max("trip_id")).first()
+        elif self.journal.unfinished:
+            known += trips.where(F.col(LOAD).isin(self.journal.unfinished)).agg(F.max("trip_id")).first()
         return max((trip_id for trip_id in known if trip_id is not None), default=0)
 
-    def _record(self, state: str, **outcome: int | None) -> None:
-        now = wall_clock(datetime.now())
-        self.store.append_row(LOAD_JOURNAL, load_id=self.id, source=self.source, state=state, created_at=now, **outcome)
-
 
 def run_load(
     store: Store, run_mode: str, work: Callable[[Load], Counts], load_id: str | None, source: str | None = None

@@ -25,22 +25,25 @@ from tripmetrics.operators.cleaning import (
 )
 from tripmetrics.operators.periods import on_days
 from tripmetrics.schemas import (
+    CLEAN_COLUMNS,
     CSV_LINES,
     LOAD,
     MONTH,
     ORIGIN_COLUMNS,
     RECORD_COLUMNS,
     REJECTION_COLUMNS,
+    REMOVED_TRIPS,
     WAREHOUSE_TRIPS,
     Table,
 )
+from tripmetrics.session import checkpoint
 from tripmetrics.sources.csv_files import parse_lines, read_lines
-from tripmetrics.sources.database import Database, write_trips
-from tripmetrics.sources.monthly_files import read_month
-from tripmetrics.sources.store import Scope, Store, everything, in_months, nothing_else
+from tripmetrics.sources.database import Database, publish_database_views, write_trips
+from tripmetrics.sources.monthly_files import FILE_NAME, read_month
+from tripmetrics.sources.store import Store
 from tripmetrics.sources.warehouse import CODE_COLUMNS, read_warehouse, with_numeric_codes
 
-FULL, INCREMENTAL, REPLACE = MODES = ("full", "incremental", "replace")
+FULL, INCREMENTAL, REPLACE, GROWING = MODES = ("full", "incremental", "replace", "growing")
 DEFAULT_MONTH = "2024-01"
 
 REJECTED_TRIPS = Table("rejected_trips", RECORD_COLUMNS | REJECTION_COLUMNS, ("file_month", LOAD))
@@ -53,16 +56,17 @@ REJECTED_CSV_LINES = Table("rejected_csv_lines", {**CSV_LINES.columns, "reason":
 def load_month(
     store: Store, landing: str, mode: str = FULL, month: str = DEFAULT_MONTH, load_id: str | None = None
 ) -> RunReport:
-    """The main job: clean one month's file, store its trips, publish the views and log the run.
+    """The main job: publish the views, clean one month's file, store its trips and log the run.
 
     In mode ``full`` they take the place of all stored trips, and in mode ``replace`` of that month's.
-    In mode ``incremental`` they are added, even if the same rides are stored already.
+    In mode ``incremental`` they are added, even if the same rides are stored already. Mode ``growing`` adds only
+    the rows that earlier loads of this file have not, so each is stored as often as the file has it.
+    Old trips go in the very last step, once the journal says that the new ones are complete.
     """
 
     def work(load: Load) -> Counts:
-        counts = store_month(load, landing, mode, month)
         publish_views(store)
-        return counts
+        return store_month(load, landing, mode, month)
 
     return run_load(store, mode, work, load_id, source=month)
 
@@ -72,8 +76,9 @@ def backfill_months(
 ) -> dict[str, RunReport]:
     """Replace each month of a range with its file, stopping at the first that fails.
 
-    Months that a backfill of this ``name`` has finished are skipped, so calling it again resumes it.
-    To load them anew, give another name. A range that cannot exist raises ``ValueError``.
+    Months that a backfill of this ``name`` has finished are skipped and reported as such, so calling it again
+    resumes it. They are loaded anew under another name, or once a later load has superseded their trips.
+    A range that cannot exist raises ``ValueError``.
     """
     reports = {}
     for month in month_range(first_month, last_month):
@@ -115,12 +120,15 @@ def load_csv_lines(store: Store, lines: DataFrame, load_id: str) -> RunReport:
 def load_month_into_database(
     spark: SparkSession, database: Database, landing: str, mode: str = FULL, month: str = DEFAULT_MONTH
 ) -> RunReport:
-    """Clean one month's file and insert it into a relational table, which mode ``full`` empties first."""
+    """The main job with a relational database as its store: a keyed, stamped table and five views over it."""
 
     def work() -> Counts:
         _require_mode(mode, (FULL, INCREMENTAL))
-        trips = clean(with_stored_names(read_month(spark, landing, month)), in_month(month))
-        return {"loaded_rows": write_trips(trips, database, replace=mode == FULL)}
+        rows = with_stored_names(read_month(spark, landing, month))
+        source_rows = rows.count()
+        publish_database_views(spark, database)
+        loaded = write_trips(clean(rows, in_month(month)), database, replace=mode == FULL)
+        return {"loaded_rows": loaded, "refused_rows": source_rows - loaded}
 
     return reported_run(mode, work)
 
@@ -128,11 +136,22 @@ def load_month_into_database(
 def store_month(load: Load, landing: str, mode: str, month: str) -> Counts:
     """The step that the monthly jobs share: one month's file becomes the trips of ``load``."""
     _require_mode(mode, MODES)
-    rows = with_stored_names(read_month(load.store.spark, landing, month))
-    trips = clean(rows, in_month(month)).withColumn(MONTH, F.lit(month))
-    refused = with_source_names(rejected(rows, in_month(month)))
-    replacing = {FULL: everything, INCREMENTAL: nothing_else, REPLACE: in_months([month])}[mode]
-    return _store_and_count(load, trips, REJECTED_TRIPS, refused, replacing)
+    return store_rows(load, read_month(load.store.spark, landing, month), mode, month)
+
+
+def store_rows(load: Load, raw: DataFrame, mode: str, month: str) -> Counts:
+    """As :func:`store_month`, for rows that are read already. A file that is loaded anew has one quarantine."""
+    rows, file_name = with_stored_names(raw), FILE_NAME.format(month=month)
+    trips = clean(rows, in_month(month))
+    if mode == GROWING:
+        trips = _not_yet_loaded(load, trips, (F.col(MONTH) == month) & (F.col("file_name") == file_name))
+    trips = trips.withColumns({MONTH: F.lit(month), "file_name": F.lit(file_name)})
+    counts = _store_and_count(load, trips, REJECTED_TRIPS, with_source_names(rejected(rows, in_month(month))))
+    if mode != INCREMENTAL:
+        load.store.clear(REJECTED_TRIPS, lambda part: part["file_month"] == month and part[LOAD] != load.id)
+    if mode in (FULL, REPLACE):
+        load.supersede(month if mode == REPLACE else None)
+    return counts
 
 
 def quarantine_raw(load: Load, raw: DataFrame) -> int:
@@ -140,6 +159,13 @@ def quarantine_raw(load: Load, raw: DataFrame) -> int:
     return load.set_aside(REJECTED_TRIPS, rejected_raw(raw))["rows"]
 
 
+def _not_yet_loaded(load: Load, trips: DataFrame, is_from_file: Column) -> DataFrame:
+    """Copies that a repair has removed count as loaded. The checkpoint fixes the layout that ids are given by."""
+    stored, removed = load.other_trips().where(is_from_file), load.store.read(REMOVED_TRIPS).where(is_from_file)
+    loaded = stored.select(*CLEAN_COLUMNS).union(removed.select(*CLEAN_COLUMNS))
+    return checkpoint(trips.exceptAll(loaded))
+
+
 def _store_lines(load: Load, lines: DataFrame) -> Counts:
     rows, well_formed = with_stored_names(parse_lines(lines)), F.col("well_formed")
     reason = F.when(well_formed, F.col("reason")).otherwise("malformed")
@@ -154,11 +180,9 @@ def _store_lines(load: Load, lines: DataFrame) -> Counts:
     }
 
 
-def _store_and_count(
-    load: Load, trips: DataFrame, quarantine: Table, refused: DataFrame, replacing: Scope = nothing_else
-) -> Counts:
+def _store_and_count(load: Load, trips: DataFrame, quarantine: Table, refused: DataFrame) -> Counts:
     set_aside = load.set_aside(quarantine, refused, incomplete=_count_reason("required"))
-    loaded = load.add(trips, replacing)
+    loaded = load.add(trips)
     return {
         "source_rows": loaded + set_aside["rows"],
         "extracted_rows": loaded + set_aside["incomplete"],

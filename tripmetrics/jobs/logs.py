@@ -2,6 +2,7 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -59,7 +60,12 @@ def logged_run(store: Store, run_mode: str, work: Callable[[], Counts]) -> RunRe
     """A :func:`reported_run` that also leaves one entry in the store's run log, however it ends."""
     started, clock = datetime.now(), time.monotonic()
     report = reported_run(run_mode, work)
-    seconds = round(time.monotonic() - clock)
+    log_run(store, run_mode, report, started, round(time.monotonic() - clock))
+    return report
+
+
+def log_run(store: Store, run_mode: str, report: RunReport, started: datetime, seconds: int = 0) -> None:
+    """Append an entry to the run log."""
     store.append_row(
         RUN_LOGS,
         log_id=_next_log_id(store, RUN_LOGS),
@@ -71,19 +77,23 @@ def logged_run(store: Store, run_mode: str, work: Callable[[], Counts]) -> RunRe
         error_message=report.error,
         created_at=wall_clock(datetime.now()),
     )
-    return report
 
 
-def log_quality(store: Store, table_name: str, trips: DataFrame) -> int:
-    """Append a verdict on each pickup date of ``trips`` to the quality log, and return how many."""
+def log_quality(store: Store, table_name: str, trips: DataFrame, run_id: str | None = None) -> int:
+    """Add a verdict on each pickup date of ``trips`` to the quality log, and return how many.
+
+    They replace the verdicts that an earlier attempt gave under the same ``run_id``.
+    """
+    run_id = run_id or f"check-{uuid.uuid4().hex}"
     entries = daily_verdicts(trips).withColumns(
         {
             "log_id": F.monotonically_increasing_id() + _next_log_id(store, QUALITY_LOGS),
             "table_name": F.lit(table_name),
+            "run_id": F.lit(run_id),
             "created_at": wall_clock(datetime.now()),
         }
     )
-    return store.append(QUALITY_LOGS, entries)
+    return store.replace(QUALITY_LOGS, entries, {"run_id": run_id})["rows"]
 
 
 def _next_log_id(store: Store, table: Table) -> int:

@@ -15,20 +15,20 @@ from tripmetrics.sources.store import Store
 def nightly_run(
     store: Store, landing: str, month: str, mode: str = INCREMENTAL, load_id: str | None = None
 ) -> RunReport:
-    """Load a month, refresh summaries and views, check the dates that gained trips, and log the run.
+    """Publish the views, load a month, refresh the summaries, check the dates that gained trips, and log the run.
 
-    The load counts as finished only after all of these steps, so a retry completes the run instead of
-    storing the month twice. For a file that grows from night to night, use the mode ``replace``.
+    The load counts as finished only after all of these steps, so a retry completes the run instead of storing
+    trips or quality entries twice. For a file that grows from night to night, use the mode ``growing``.
     """
 
     def work(load: Load) -> Counts:
+        publish_views(store)
         counts = store_month(load, landing, mode, month)
         refreshed = refresh_summaries(store)
-        publish_views(store)
 
         trips, day = store.read(TRIPS).where(F.col(MONTH) == month), F.to_date("pickup_datetime")
         gained = distinct_periods(trips.where(F.col(LOAD) == load.id), day)
-        checked = log_quality(store, TRIPS.name, trips.where(day.isin(gained)))
+        checked = log_quality(store, TRIPS.name, trips.where(day.isin(gained)), load.id)
         return counts | {"refreshed_months": len(refreshed), "checked_dates": checked}
 
     return run_load(store, mode, work, load_id, source=month)

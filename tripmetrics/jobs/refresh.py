@@ -1,10 +1,13 @@
 """Keeping the six summary tables in step with the trips.
 
-A refresh reads only the pickup months whose files have changed since the last one, whichever job changed
-them. It reduces them to two tables of exact totals, and builds every summary from those. So neither the
-all-time summaries nor a renamed zone make it read the trips of untouched months.
+Two tables of exact totals are divided like the trips, by month and load. A refresh scans only the partitions that
+are new or that the journal shows as written since the last one, so a late trip costs one small partition and not
+its month. Every summary is then built from the totals, so neither the all-time summaries nor a renamed zone make
+it read any other trips.
 """
 
+import hashlib
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial, reduce
 
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.functions.amounts import from_hundredths
 from tripmetrics.functions.times import month_label, wall_clock
+from tripmetrics.jobs.journal import Journal, place, place_of
 from tripmetrics.operators.estimates import daily_route_sketches
 from tripmetrics.operators.summaries import (
     HOURLY_GRAIN,
@@ -22,26 +26,28 @@ from tripmetrics.operators.summaries import (
     summarise,
     summary_totals,
 )
-from tripmetrics.operators.totals import TOTAL_COLUMNS, tally
-from tripmetrics.schemas import MONTH, PAYMENT_TYPES, TRIPS, ZONES, Table
-from tripmetrics.session import checkpoint, run_together
-from tripmetrics.sources.store import Scope, Store, nothing_else
+from tripmetrics.operators.totals import TOTAL_COLUMNS
+from tripmetrics.schemas import ALL_TIME, LOAD, MONTH, PAYMENT_TYPES, PERIOD, TRIPS, ZONES, Table
+from tripmetrics.session import run_together
+from tripmetrics.sources.store import Store, everything, nothing_else, outside_months
 
 HOURLY_TOTALS = Table(
     "hourly_totals",
     dict(zip(HOURLY_GRAIN, ("date", "int", "bigint", "bigint"), strict=True)) | TOTAL_COLUMNS,
-    partitioned_by=(MONTH,),
+    partitioned_by=(MONTH, LOAD),
 )
 ROUTE_TOTALS = Table(
     "route_totals",
     dict(zip(ROUTE_GRAIN, ("date", "bigint", "bigint"), strict=True)) | TOTAL_COLUMNS | {"day_bits": "bigint"},
-    partitioned_by=(MONTH,),
+    partitioned_by=(MONTH, LOAD),
 )
+_GRAINS = {HOURLY_TOTALS: HOURLY_GRAIN, ROUTE_TOTALS: ROUTE_GRAIN}
 
-# Per month, fingerprints of the files that the summaries were last built from, and what their trips added up to.
-SUMMARISED_MONTHS = Table(
-    "summarised_months",
-    {MONTH: "string", **dict.fromkeys(("trip_files", "lookup_files", "trips", "total_sum"), "bigint")},
+# One row: the journal entry, the partitions and the versions of the lookups that the summaries were last built from.
+LAST_REFRESH = Table(
+    "last_refresh",
+    {"entry_no": "bigint", "places": "string", ZONES.name: "string", PAYMENT_TYPES.name: "string"},
+    partitioned_by=(PERIOD,),
 )
 
 ROUTE_SKETCHES = Table("route_sketches", {"trip_date": "date", "trips": "bigint", "sketch": "binary"}, (MONTH,))
@@ -51,51 +57,51 @@ def refresh_summaries(store: Store, rebuild: bool = False) -> list[str]:
     """Bring all six summaries up to date, and return the pickup months whose trips had changed.
 
     Progress is recorded only after the tables are verified, so the next refresh repeats a failed one.
-    With ``rebuild`` every month counts as changed, which mends summaries that something else has altered.
+    With ``rebuild`` every month counts as changed, which mends what something other than a job has altered.
     """
-    trip_files, lookup_files = _file_fingerprints(store)
-    summarised = {row[MONTH]: row for row in store.read(SUMMARISED_MONTHS).collect()}
-    untouched = {month for month, row in summarised.items() if row.trip_files == trip_files.get(month)}
-    if rebuild:
-        untouched.clear()
-    current = {month for month in untouched if summarised[month].lookup_files == lookup_files}
-    # A failed refresh may have left the totals of a month that has no trips any more.
-    totalled = {partition[MONTH] for partition in store.partitions(HOURLY_TOTALS)}
-    changed = sorted((trip_files.keys() | summarised.keys() | totalled) - untouched)
-    if not changed and current == untouched:
+    journal, last = run_together(store.spark, [partial(Journal, store), store.read(LAST_REFRESH).first])
+    partitions = store.partitions(TRIPS)
+    stored, summarised = set(map(place_of, partitions)), set(last.places.split() if last else ())
+    current = set()
+    if last and not rebuild:
+        was_written = journal.written_since(last.entry_no)
+        current = summarised & {place_of(partition) for partition in partitions if not was_written(partition)}
+    # A failed refresh may have left the totals of a partition that has gone since.
+    totalled = {place_of(partition) for table in _GRAINS for partition in store.partitions(table)}
+    changed = _months((stored | summarised | totalled) - current)
+    versions = {lookup.name: _version(store, lookup) for lookup in (ZONES, PAYMENT_TYPES)}
+    renamed = {name for name, version in versions.items() if current and last[name] != version}
+    if not changed and not renamed:
         return []
 
-    trips = store.read(TRIPS).where(F.col(MONTH).isin(changed))
-    expected = store.read(SUMMARISED_MONTHS).where(F.col(MONTH).isin(untouched))
-    figures = (MONTH, "trips", "total_sum")
-    expected, *_ = run_together(
-        store.spark,
-        [
-            partial(checkpoint, expected.select(*figures).union(tally(trips, MONTH).select(*figures))),
-            partial(_write_totals, store, HOURLY_TOTALS, HOURLY_GRAIN, trips, untouched),
-            partial(_write_totals, store, ROUTE_TOTALS, ROUTE_GRAIN, trips, untouched),
-        ],
-    )
-    now = datetime.now()
-    run_together(
-        store.spark,
-        [
-            partial(_write_summary, store, summary, current if summary.lookups else untouched, now)
-            for summary in SUMMARIES.values()
-        ],
-    )
-    _verify(store, expected)
-
-    by_month = F.create_map(*(F.lit(value) for entry in trip_files.items() for value in entry))
-    versions = {"trip_files": by_month.cast("map<string,bigint>")[F.col(MONTH)], "lookup_files": F.lit(lookup_files)}
-    store.replace(SUMMARISED_MONTHS, expected.withColumns(versions))
-    return changed
+    trips = store.read(TRIPS).where(place().isin(stored - current))
+    if changed:
+        run_together(store.spark, [partial(write_totals, store, table, trips, current) for table in _GRAINS])
+    now, writes = datetime.now(), []
+    for summary in SUMMARIES.values():
+        has_new_names = any(lookup.name in renamed for lookup in summary.lookups)
+        if months := changed | (_months(stored) if has_new_names else set()):
+            writes.append(partial(_write_summary, store, summary, months, _months(stored), now))
+    run_together(store.spark, writes)
+    _verify(store)
+
+    state = {"entry_no": journal.last_entry, "places": " ".join(sorted(stored)), PERIOD: ALL_TIME, **versions}
+    store.replace(LAST_REFRESH, store.one_row(LAST_REFRESH, **state), nothing_else)
+    return sorted(changed)
 
 
 def rebuild_summary(store: Store, table: Table, trips: DataFrame, *lookups: DataFrame) -> int:
     """Replace all rows of one summary table with those for ``trips``, and return their number."""
     rows = summarise(table, trips, *lookups).withColumn("last_updated", wall_clock(datetime.now()))
-    return store.replace(table, _in_few_files(rows))["rows"]
+    return store.replace(table, _in_few_files(table, rows))["rows"]
+
+
+def write_totals(store: Store, table: Table, trips: DataFrame, kept: Collection[str] = ()) -> None:
+    """Replace the hourly or route totals by those of ``trips``, except in the partitions to be ``kept``."""
+    grain = _GRAINS[table]
+    by_load = trips if LOAD in trips.columns else trips.withColumn(LOAD, F.lit("unloaded"))
+    totals = summary_totals(by_load, (*grain, LOAD)).withColumn(MONTH, month_label(grain[0]))
+    store.replace(table, _in_few_files(table, totals), lambda partition: place_of(partition) not in kept)
 
 
 def store_route_sketches(store: Store, trips: DataFrame) -> int:
@@ -103,48 +109,41 @@ def store_route_sketches(store: Store, trips: DataFrame) -> int:
     return store.replace(ROUTE_SKETCHES, daily_route_sketches(trips), nothing_else)["rows"]
 
 
-def _write_totals(store: Store, table: Table, grain: tuple[str, ...], trips: DataFrame, kept: set[str]) -> None:
-    totals = summary_totals(trips, grain).withColumn(MONTH, month_label(grain[0]))
-    store.replace(table, _in_few_files(totals), _all_but(kept))
-
-
-def _write_summary(store: Store, summary: Summary, kept: set[str], now: datetime) -> None:
-    if summary.table.partitioned_by:
-        totals = store.read(HOURLY_TOTALS).where(~F.col(MONTH).isin(kept))
+def _write_summary(store: Store, summary: Summary, months: set[str], all_months: set[str], now: datetime) -> None:
+    if MONTH in summary.table.partitioned_by:
+        totals, scope = store.read(HOURLY_TOTALS).where(F.col(MONTH).isin(months)), outside_months(all_months - months)
     else:
-        totals = store.read(ROUTE_TOTALS)
+        totals, scope = store.read(ROUTE_TOTALS), everything
     rows = summary.build(totals, *map(store.read, summary.lookups)).withColumn("last_updated", wall_clock(now))
-    store.replace(summary.table, _in_few_files(rows), _all_but(kept))
+    store.replace(summary.table, _in_few_files(summary.table, rows), scope)
 
 
-def _in_few_files(aggregated: DataFrame) -> DataFrame:
+def _in_few_files(table: Table, aggregated: DataFrame) -> DataFrame:
     """Gather each month's rows. Otherwise every task of the aggregation would write a tiny file for every month."""
-    return aggregated.hint("rebalance", MONTH) if MONTH in aggregated.columns else aggregated
+    return aggregated.hint("rebalance", *table.partitioned_by) if MONTH in table.partitioned_by else aggregated
 
 
-def _verify(store: Store, expected: DataFrame) -> None:
-    """Check that every summary accounts for the same trips and revenue as the stored trips do."""
-    sides = [expected.select(F.lit(TRIPS.name), "trips", from_hundredths(F.col("total_sum"), 21))] + [
+def _verify(store: Store) -> None:
+    """Check every summary's trips and revenue against both totals, which come from separate scans of the trips."""
+    sides = [
+        store.read(table).select(F.lit(table.name), "trips", from_hundredths(F.col("total_sum"), 21))
+        for table in _GRAINS
+    ] + [
         store.read(table).select(F.lit(table.name), summary.trips_column, summary.revenue_column)
         for table, summary in SUMMARIES.items()
     ]
     sums = reduce(DataFrame.union, sides).toDF("name", "trips", "revenue").groupBy("name").sum()
     found = {name: (trips, revenue) for name, trips, revenue in sums.collect()}
-    if wrong := [table.name for table in SUMMARIES if found.get(table.name) != found.get(TRIPS.name)]:
+    expected = {found.get(table.name) for table in _GRAINS}
+    if wrong := [table.name for table in SUMMARIES if {found.get(table.name)} != expected]:
         raise RuntimeError(f"the trips and revenue of {', '.join(wrong)} are not those stored: {found}")
 
 
-def _all_but(months: set[str]) -> Scope:
-    return lambda partition: partition[MONTH] not in months
-
+def _months(places: set[str]) -> set[str]:
+    return {name.partition("/")[0] for name in places}
 
-def _file_fingerprints(store: Store) -> tuple[dict[str, int], int]:
-    """A fingerprint of each month's trip files, and one of the lookups' files.
 
-    They are taken of the names alone. Spark never reuses a name, so any write changes them.
-    """
-    month = F.regexp_extract("path", f"/{MONTH}=([^/]+)/[^/]+/[^/]+$", 1)
-    fingerprint = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -2)))
-    by_month = dict(store.files(TRIPS, ZONES, PAYMENT_TYPES).groupBy(month).agg(fingerprint).collect())
-    of_lookups = by_month.pop("", 0)
-    return by_month, of_lookups
+def _version(store: Store, lookup: Table) -> str:
+    """A digest of the names of a lookup's files. Spark never reuses a name, so any write changes it."""
+    names = sorted(path.rpartition("/")[2] for path in store.read(lookup).inputFiles())
+    return hashlib.sha256(" ".join(names).encode()).hexdigest()

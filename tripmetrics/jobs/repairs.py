@@ -6,24 +6,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.times import month_label, wall_clock
-from tripmetrics.jobs.journal import Load, new_id, run_load
+from tripmetrics.functions.times import month_label
+from tripmetrics.jobs.journal import Journal, Load, new_id, place, place_of, run_load
 from tripmetrics.jobs.logs import Counts, RunReport, logged_run
 from tripmetrics.operators.cleaning import clean_raw
-from tripmetrics.operators.joins import broadcast_if_small
 from tripmetrics.operators.periods import distinct_periods
-from tripmetrics.operators.repeats import surplus_copies
-from tripmetrics.operators.rides import apply_corrections, ride_changes
-from tripmetrics.schemas import LOAD, MONTH, TRIPS, Table
+from tripmetrics.operators.repeats import repeated_fingerprints, with_copies
+from tripmetrics.operators.rides import apply_corrections, known_trips, unknown_rides, winning_versions
+from tripmetrics.schemas import MONTH, REMOVED_TRIPS, TRIPS
 from tripmetrics.session import checkpoint
 from tripmetrics.sources.store import Store, nothing_else
 
-REMOVED_TRIPS = Table(
-    "removed_trips",
-    {**TRIPS.stored_columns, "kept_trip_id": "bigint", "copies": "bigint"},
-    partitioned_by=("repair_id",),
-)
-
 
 def merge_resent_trips(store: Store, raw: DataFrame, load_id: str | None = None) -> RunReport:
     """Merge the rows of monthly files into the trips: correct known rides and insert unknown ones once.
@@ -32,18 +25,16 @@ def merge_resent_trips(store: Store, raw: DataFrame, load_id: str | None = None)
     """
 
     def work(load: Load) -> Counts:
-        # What a stopped attempt inserted is about to be replaced, so it must not count as stored.
-        stored = store.read(TRIPS).where(F.col(LOAD) != load.id)
-        comparable = stored.where(F.col(MONTH).isin(distinct_periods(raw, "file_month")))
-        changes = checkpoint(ride_changes(clean_raw(raw), comparable))
-        corrections = changes.where(~F.col("is_new"))
-        updated = 0
-        if months := distinct_periods(corrections, month_label("pickup_datetime")):
-            now = datetime.now()
-            corrected = apply_corrections(stored.where(F.col(MONTH).isin(months)), corrections, now)
-            stamped = F.count_if(F.col("updated_at") == wall_clock(now))
-            updated = store.replace(TRIPS, corrected, nothing_else, stamped=stamped)["stamped"]
-        return {"updated_rows": updated, "loaded_rows": load.add(changes.where(F.col("is_new")))}
+        offers = checkpoint(winning_versions(clean_raw(raw)))
+        stored = load.other_trips().where(F.col(MONTH).isin(distinct_periods(offers, month_label("pickup_datetime"))))
+        known = checkpoint(known_trips(stored, offers))
+        corrections = known.where("differs")
+        updated, places = corrections.agg(F.count("*"), F.collect_set(place())).first()
+        if places:
+            load.journal.record_repairs(places)
+            corrected = apply_corrections(stored.where(place().isin(places)), corrections, datetime.now())
+            store.replace(TRIPS, corrected, nothing_else)
+        return {"updated_rows": updated, "loaded_rows": load.add(unknown_rides(offers, known))}
 
     return run_load(store, "merge", work, load_id)
 
@@ -56,19 +47,22 @@ def remove_repeated_trips(store: Store, months: Collection[str] | None = None) -
     """
 
     def work() -> Counts:
-        repair_id = new_id("repair")
+        journal = Journal(store)
         trips = store.read(TRIPS) if months is None else store.read(TRIPS).where(F.col(MONTH).isin(*months))
-        place = F.concat_ws("/", MONTH, LOAD)
-        surplus = surplus_copies(trips).withColumn("repair_id", F.lit(repair_id))
-        removed = store.replace(REMOVED_TRIPS, surplus, nothing_else, places=F.collect_set(place))
+        repeated = repeated_fingerprints(trips)
+        if not (suspect_months := distinct_periods(repeated, MONTH)):
+            return {"removed_rows": 0}
+        marked = checkpoint(with_copies(trips.where(F.col(MONTH).isin(suspect_months)), repeated))
+        is_surplus = F.col("trip_id") != F.col("kept_trip_id")
+        surplus = marked.where(is_surplus).withColumn("repair_id", F.lit(new_id("repair")))
+        removed = store.replace(REMOVED_TRIPS, surplus, nothing_else, places=F.collect_set(place()))
         if places := set(removed["places"]):
-            affected = trips.where(place.isin(places))
-            removed_ids = store.read(REMOVED_TRIPS).where(F.col("repair_id") == repair_id).select("trip_id")
-            kept = affected.join(broadcast_if_small(removed_ids), "trip_id", "left_anti")
-            before, after = affected.count(), kept.count()
+            kept = marked.where(place().isin(places) & ~is_surplus)
+            before, after = trips.where(place().isin(places)).count(), kept.count()
             if after + removed["rows"] != before:
                 raise RuntimeError(f"{after} kept and {removed['rows']} removed trips are not {before}")
-            store.replace(TRIPS, kept, lambda partition: "/".join(partition.values()) in places)
+            journal.record_repairs(places)
+            store.replace(TRIPS, kept, lambda partition: place_of(partition) in places)
         return {"removed_rows": removed["rows"]}
 
     return logged_run(store, "repair", work)

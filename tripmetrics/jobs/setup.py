@@ -1,5 +1,6 @@
 """Setting a store up: its tables, its lookups, its views and the trips it inherits."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tripmetrics.functions.times import wall_clock
 from tripmetrics.jobs.journal import Load
+from tripmetrics.jobs.logs import Counts
+from tripmetrics.jobs.refresh import refresh_summaries
+from tripmetrics.operators.imports import screen_import
 from tripmetrics.operators.summaries import SUMMARIES
 from tripmetrics.operators.views import VIEWS, publish_view
 from tripmetrics.operators.zone_feed import upsert_zones, with_reason
 from tripmetrics.schemas import (
+    LOAD,
     PAYMENT_TYPES,
     QUALITY_LOGS,
-    REQUIRED_COLUMNS,
     RUN_LOGS,
     TIME,
     TRIPS,
@@ -38,6 +42,7 @@ STANDARD_PAYMENT_TYPES = {
 }
 
 REJECTED_ZONES = Table("rejected_zone_lines", {**ZONE_FEED.columns, "reason": "string"})
+REJECTED_IMPORTS = Table("rejected_imports", {**TRIPS.columns, "reason": "string"}, (LOAD,))
 
 # The whole lookup as each delivery that changed it left it.
 ZONE_VERSIONS = Table("zone_versions", {**ZONES.columns, "action": "string", "loaded_at": TIME})
@@ -84,22 +89,36 @@ def load_zones(store: Store, feed: DataFrame) -> DataFrame:
     return zones
 
 
-def import_trips(store: Store, trips: DataFrame, load_id: str | None = None, source: str | None = None) -> int:
-    """Take over trips from another system as they are, and return how many were added.
+def apply_zone_changes(store: Store, feed: DataFrame) -> DataFrame:
+    """As :func:`load_zones`, and carry the new names into all months of the summaries that show them."""
+    zones = load_zones(store, feed)
+    refresh_summaries(store)
+    return zones
+
+
+def import_trips(store: Store, trips: DataFrame, load_id: str | None = None, source: str | None = None) -> Counts:
+    """Take over trips from another system as they are, and count the rows that were loaded and refused.
 
-    They are not cleaned, and keep their stamps and ids. The ids must not be in use in the store, and a trip that
-    lacks a required column fails the import. The same ``load_id`` or ``source``, such as a path, restarts it.
-    Each task writes one file per month that it holds, so range-partition a long, unordered history by pickup first.
+    They are not cleaned, and keep their stamps and ids. A trip that lacks a required column, or whose id is taken
+    by a stored or another delivered trip, goes to ``rejected_imports``; so repeating an import adds no trip.
+    The same ``load_id`` or ``source``, such as a path, restarts it. Each task writes one file per month that it
+    holds, so range-partition a long, unordered history by pickup first.
     """
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_COLUMNS))
-    checked = trips.where(F.assert_true(is_complete, f"a trip lacks one of {', '.join(REQUIRED_COLUMNS)}").isNull())
-    return Load(store, load_id, source).run(lambda load: {"loaded_rows": load.write(checked)})["loaded_rows"]
+
+    def work(load: Load) -> Counts:
+        delivered = {name.lower() for name in trips.columns}
+        absent = {name: F.lit(None).cast(kind) for name, kind in TRIPS.columns.items() if name not in delivered}
+        accepted, refused = screen_import(trips.withColumns(absent).select(*TRIPS.columns), load.other_trips())
+        refused_rows = 0 if refused is None else load.set_aside(REJECTED_IMPORTS, refused)["rows"]
+        return {"loaded_rows": load.write(accepted), "refused_rows": refused_rows}
+
+    return Load(store, load_id, source).run(work)
 
 
-def publish_views(store: Store) -> None:
+def publish_views(store: Store, views: Mapping[str, str] = VIEWS) -> None:
     """Create or replace the five dashboard views in the store's database."""
     publish = partial(publish_view, store.spark, trips_table=store.create(TRIPS), database=store.database)
-    run_together(store.spark, [partial(publish, name) for name in VIEWS])
+    run_together(store.spark, [partial(publish, name, definition) for name, definition in views.items()])
 
 
 def _latest_zone_version(store: Store) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.session import checkpoint
@@ -20,6 +20,8 @@ _SLOTS = 1 << 16
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit. This runs them, so they should be cheap to read."""
+    if nested := [name for name, kind in rows.dtypes if "<" in kind]:
+        raise TypeError(f"the nested columns {', '.join(nested)} cannot be measured")
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     width = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 + 8 * len(rows.columns)))
     size = rows.agg(F.sum(width)).first()[0] or 0
@@ -31,6 +33,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def rows_per_key(spark: SparkSession) -> int:
+    """How many rows with one key a task may get."""
+    return int(spark.conf.get(ROWS_PER_KEY, str(_DEFAULT_ROWS_PER_KEY)))
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     """Join on columns of the same names, and keep the left side's columns in their order."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -81,7 +88,6 @@ def _crowded_slots(rows: DataFrame, slot: Column) -> DataFrame:
     """
     counts = checkpoint(rows.groupBy(slot.alias("_slot")).count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    rows_per_key = int(rows.sparkSession.conf.get(ROWS_PER_KEY, str(_DEFAULT_ROWS_PER_KEY)))
-    piece = max(rows_per_key, 2 * total // _SLOTS)
+    piece = max(rows_per_key(rows.sparkSession), 2 * total // _SLOTS)
     crowded = counts.where(F.col("count") > piece)
     return crowded.select("_slot", F.ceil(F.col("count") / piece).alias("_pieces"))

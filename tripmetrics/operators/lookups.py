@@ -21,12 +21,12 @@ def with_zone(rows: DataFrame, zones: DataFrame, id_column: str = "pickup_locati
 
 def with_merged_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the merged ``zone`` and ``borough`` of the pickup."""
-    return with_zone(rows, zones.withColumns({"zone": _merged("zone"), "borough": _merged("borough")}))
+    return with_zone(rows, zones.withColumns({"zone": merged_name("zone"), "borough": merged_name("borough")}))
 
 
 def with_route_names(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the merged ``pickup_zone`` and ``dropoff_zone``, and both boroughs as the lookup spells them."""
-    names = zones.select("location_id", _merged("zone"), "borough")
+    names = zones.select("location_id", merged_name("zone"), "borough")
     for end in ("pickup", "dropoff"):
         at_end = names.toDF(f"{end}_location_id", f"{end}_zone", f"{end}_borough")
         rows = rows.join(at_end, f"{end}_location_id", "left")
@@ -35,9 +35,10 @@ def with_route_names(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def with_payment_name(rows: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Add the merged ``payment_type_name``."""
-    names = payment_types.select("payment_type_id", _merged("payment_type_name"))
+    names = payment_types.select("payment_type_id", merged_name("payment_type_name"))
     return rows.join(names.toDF("payment_type", "payment_type_name"), "payment_type", "left")
 
 
-def _merged(name: str) -> Column:
+def merged_name(name: str) -> Column:
+    """A lookup's name in its merged spelling."""
     return F.min(name).over(Window.partitionBy(name_key(name)))

@@ -1,27 +1,40 @@
 """Finding trips that were stored more than once under different ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.operators.joins import join_lookup
-from tripmetrics.schemas import CLEAN_COLUMNS, METER_COLUMNS
+from tripmetrics.operators.joins import join_lookup, rows_per_key
+from tripmetrics.schemas import CLEAN_COLUMNS, METER_COLUMNS, MONTH
 from tripmetrics.session import checkpoint
 
 # All that describes the trip itself, as opposed to how and when it was stored.
 CONTENT = (*CLEAN_COLUMNS, *METER_COLUMNS)
 
 
-def surplus_copies(trips: DataFrame) -> DataFrame:
-    """The trips that repeat one with a lower id, with that ``kept_trip_id`` and the number of ``copies``.
+def repeated_fingerprints(trips: DataFrame) -> DataFrame:
+    """Each month's eight-byte ``fingerprint`` of any content that several stored trips share, with their ``count``."""
+    return checkpoint(trips.groupBy(MONTH, F.xxhash64(*CONTENT).alias("fingerprint")).count().where("count > 1"))
 
-    Copies agree in all of their content; null equals null. An eight-byte fingerprint first narrows the
-    table down to the suspects, and only those are compared in full, so a collision merges nothing.
+
+def with_copies(trips: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add the lowest id among each trip's copies as ``kept_trip_id``, and the number of those ``copies``.
+
+    Copies agree in all of their content; null equals null. They share their pickup time, so one shuffle by ranges
+    of it brings them together and leaves the trips in the order in which they are stored. A set that ``repeated``
+    shows to be too large for one task is aggregated beforehand instead, and dealt out by id.
     """
-    trips = trips.withColumn("fingerprint", F.xxhash64(*CONTENT))
-    shared = checkpoint(trips.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-    suspects = checkpoint(join_lookup(trips, shared, ["fingerprint"], "left_semi").drop("fingerprint"))
-    sets = checkpoint(
-        suspects.groupBy(*CONTENT).agg(F.min("trip_id").alias("kept_trip_id"), F.count("*").alias("copies"))
+    figures = {"kept_trip_id": F.min("trip_id"), "copies": F.count("*")}
+    rows = trips.withColumn("fingerprint", F.xxhash64(*CONTENT))
+    crowded = repeated.where(F.col("count") > rows_per_key(trips.sparkSession)).select("fingerprint")
+    if crowded.isEmpty():
+        rows = rows.withColumns(dict.fromkeys(figures, F.lit(None).cast("bigint")))
+    else:
+        sets = join_lookup(rows, crowded, ["fingerprint"], "left_semi").groupBy(*CONTENT)
+        known = checkpoint(sets.agg(*(figure.alias(name) for name, figure in figures.items())))
+        rows = join_lookup(rows, known, CONTENT, nulls_match=True)
+
+    dealt = rows.withColumn("piece", F.nvl2("copies", "trip_id", "fingerprint"))
+    alike = Window.partitionBy("piece", *CONTENT)
+    return dealt.repartitionByRange("pickup_datetime", "piece").select(
+        *trips.columns, *(F.coalesce(name, figure.over(alike)).alias(name) for name, figure in figures.items())
     )
-    in_sets = join_lookup(suspects, sets, CONTENT, "inner", nulls_match=True)
-    return in_sets.where(F.col("trip_id") != F.col("kept_trip_id"))

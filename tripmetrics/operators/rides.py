@@ -1,53 +1,70 @@
 """Matching source rows with stored trips by their ride: vendor, both times and both zones. Nulls match.
 
-Both comparisons group the union of the two sides instead of joining them. That takes one shuffle, and
-copies of a ride are merged before it, so a ride that was sent a million times does no harm.
+Copies of a ride are merged before any shuffle, so a ride that was sent a million times does no harm.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.amounts import hundredths
 from tripmetrics.functions.times import wall_clock
-from tripmetrics.operators.cleaning import clean_raw
-from tripmetrics.operators.joins import join_lookup
-from tripmetrics.schemas import CLEAN_COLUMNS, RIDE
+from tripmetrics.operators.cleaning import MAX_TIP, clean_raw
+from tripmetrics.operators.joins import fits_broadcast, join_lookup, join_on
+from tripmetrics.schemas import CLEAN_COLUMNS, LOAD, MONTH, RIDE
+from tripmetrics.session import checkpoint
 
-# What a resent ride may correct. Among several versions, the highest values in this order win.
-_CORRECTED = ("total_amount", "tip_amount")
+# What a resent ride may correct, and the names of the resent amounts beside the stored ones.
+_CORRECTED = {"total_amount": "resent_total", "tip_amount": "resent_tip"}
 
 
-def ride_changes(resent: DataFrame, stored: DataFrame) -> DataFrame:
-    """The winning version of each cleaned ``resent`` ride that would change ``stored``.
+def winning_versions(resent: DataFrame) -> DataFrame:
+    """Of each cleaned ride's versions, the one with the highest total and then the highest tip.
 
-    ``is_new`` is true if no stored trip has the ride, and false if one has it with other amounts.
+    Cleaning bounds both amounts, so they fit one number together with a hash that settles ties. The aggregation
+    then holds only values of fixed width, and needs no sort.
     """
-    details = [name for name in CLEAN_COLUMNS if name not in RIDE + _CORRECTED]
-    offered = resent.select(*RIDE, F.struct(*_CORRECTED, *details).alias("offer"))
-    held = stored.select(*RIDE, F.struct(*_CORRECTED).alias("held"))
-    rides = (
-        offered.unionByName(held, allowMissingColumns=True)
-        .groupBy(*RIDE)
-        .agg(F.max("offer").alias("offer"), F.min("held").alias("lowest"), F.max("held").alias("highest"))
-    )
-    amounts = F.struct(*(f"offer.{name}" for name in _CORRECTED))
-    settled = amounts.eqNullSafe(F.col("lowest")) & amounts.eqNullSafe(F.col("highest"))
-    return rides.where(F.isnotnull("offer") & ~settled).select(
-        *RIDE, "offer.*", F.isnull("lowest").alias("is_new")
-    )
+    others = [name for name in CLEAN_COLUMNS if name not in RIDE]
+    amounts = hundredths("total_amount") * (100 * MAX_TIP + 1) + hundredths("tip_amount")
+    ranked = resent.withColumn("rank", F.shiftleft(amounts, 32) + F.hash(*others))
+    return ranked.groupBy(*RIDE).agg(*(F.max_by(name, "rank").alias(name) for name in others))
+
+
+def known_trips(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """The id, ride and partition of each stored trip that was resent, the new amounts, and if either ``differs``."""
+    held = stored.select("trip_id", *RIDE, *_CORRECTED, MONTH, LOAD)
+    amounts = offers.select(*RIDE, *_CORRECTED).withColumnsRenamed(_CORRECTED)
+    differs = F.expr(" OR ".join(f"NOT {name} <=> {resent}" for name, resent in _CORRECTED.items()))
+    return join_lookup(held, amounts, RIDE, "inner", nulls_match=True).withColumn("differs", differs).drop(*_CORRECTED)
+
+
+def unknown_rides(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The offers that no stored trip has, laid out by pickup time so that each task holds few months."""
+    unknown = join_on(offers, known.select(*RIDE).distinct(), RIDE, "left_anti", nulls_match=True)
+    return checkpoint(unknown.repartitionByRange(*RIDE))
 
 
 def apply_corrections(stored: DataFrame, corrections: DataFrame, now: datetime) -> DataFrame:
-    """Give every stored trip of a corrected ride its amounts, and stamp those that this changes."""
-    amounts = corrections.select(*RIDE, F.struct(*_CORRECTED).alias("correct"))
-    changes = F.col("correct") != F.struct(*_CORRECTED)
-    new_values = {name: F.col(f"correct.{name}") for name in _CORRECTED} | {"updated_at": wall_clock(now)}
-    return (
-        join_lookup(stored, amounts, RIDE, nulls_match=True)
-        .withColumns({name: F.when(changes, new).otherwise(F.col(name)) for name, new in new_values.items()})
-        .drop("correct")
-    )
+    """Give the trips among ``corrections`` their resent amounts, and stamp them.
+
+    Too many corrections for a broadcast meet their trips in ranges of pickup time. A join would deal the trips by
+    id, and every task would then write a file into every partition.
+    """
+    key = ["pickup_datetime", "trip_id"]
+    amounts = corrections.select(*key, *_CORRECTED.values())
+    if fits_broadcast(amounts):
+        together = stored.join(F.broadcast(amounts), key, "left")
+    else:
+        together = (
+            stored.unionByName(amounts, allowMissingColumns=True)
+            .repartitionByRange(*key)
+            .withColumns({name: F.max(name).over(Window.partitionBy(*key)) for name in _CORRECTED.values()})
+            .where(F.isnotnull(LOAD))
+        )
+    stamp = F.nvl2("resent_total", wall_clock(now), "updated_at")
+    values = {name: F.coalesce(resent, name) for name, resent in _CORRECTED.items()} | {"updated_at": stamp}
+    return together.withColumns(values).select(*stored.columns)
 
 
 def reconcile(raw: DataFrame, stored: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tripmetrics.functions.amounts import percentage
 from tripmetrics.functions.times import month_label, weekday_name
 from tripmetrics.operators.lookups import with_payment_name, with_route_names, with_zone
 from tripmetrics.operators.totals import combine, fare_per_minute, mean, revenue, tally, tip_percentage
-from tripmetrics.schemas import MONTH, Table
+from tripmetrics.schemas import ALL_TIME, MONTH, PERIOD, Table
 
 # The finest grain of the four dated summaries, and that of the two all-time summaries.
 HOURLY_GRAIN = ("trip_date", "trip_hour", "pickup_location_id", "payment_type")
@@ -153,6 +153,7 @@ def route_efficiency(totals: DataFrame, zones: DataFrame) -> DataFrame:
         fare_per_minute(scale=4).alias("revenue_per_minute"),
         revenue().alias("total_route_revenue"),
         "days_active",
+        F.lit(ALL_TIME).alias(PERIOD),
     )
 
 
@@ -169,6 +170,7 @@ def zone_heatmap(totals: DataFrame, zones: DataFrame) -> DataFrame:
         "days_active",
         "max_fare",
         "min_fare",
+        F.lit(ALL_TIME).alias(PERIOD),
     )
 
 

@@ -83,9 +83,9 @@ def combine(totals: DataFrame, *keys: Column | str, **more: Column) -> DataFrame
     return totals.groupBy(*keys).agg(*_aggregates(merged, more))
 
 
-def revenue() -> Column:
+def revenue(precision: int = 15) -> Column:
     """The sum of the trips' total amounts; 0 without trips."""
-    return from_hundredths(F.zeroifnull("total_sum"))
+    return from_hundredths(F.zeroifnull("total_sum"), precision)
 
 
 def mean(quantity: str, precision: int = 10) -> Column:

@@ -11,6 +11,7 @@ rate. The reports and summaries use the metered fare and a ratio of means instea
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.functions.amounts import hundredths_sql
+from tripmetrics.schemas import REVENUE, WIDE_REVENUE
 
 ANOMALY_DEVIATIONS = 3
 ANOMALY_LIMIT = 1000
@@ -24,7 +25,8 @@ def _mean(column: str) -> str:
     return f"CAST(try_divide(0.01 * sum({hundredths_sql(column)}), count({column})) AS DECIMAL(10,2))"
 
 
-_REVENUE = f"CAST(0.01 * sum({hundredths_sql('total_amount')}) AS DECIMAL(15,2))"
+_TOTAL = f"0.01 * sum({hundredths_sql('total_amount')})"
+_REVENUE = f"CAST({_TOTAL} AS {REVENUE})"
 
 # The rates are doubles. Rounding to nine places first removes their error, so a true half rounds as one.
 _MEAN_TIP_RATE = (
@@ -96,7 +98,7 @@ VIEWS = {
     "payment_split": f"""
         SELECT coalesce(try_element_at(map({_LABELS}), payment_type), '{OTHER_PAYMENT_LABEL}')
                    AS payment_label,
-               count(*) AS trips, {_REVENUE} AS revenue, {_mean("tip_amount")} AS avg_tip
+               count(*) AS trips, CAST({_TOTAL} AS {WIDE_REVENUE}) AS revenue, {_mean("tip_amount")} AS avg_tip
         FROM {{trips}} GROUP BY payment_type
     """,
     "anomalies": _ANOMALIES,
@@ -108,7 +110,9 @@ def view_of(trips: DataFrame, name: str) -> DataFrame:
     return trips.sparkSession.sql(VIEWS[name], trips=trips)
 
 
-def publish_view(spark: SparkSession, name: str, trips_table: str, database: str | None = None) -> None:
+def publish_view(
+    spark: SparkSession, name: str, definition: str, trips_table: str, database: str | None = None
+) -> None:
     """Create or replace a view over ``trips_table``: in ``database``, or else for this session only."""
     target = f"VIEW `{database}`.{name}" if database else f"TEMPORARY VIEW {name}"
-    spark.sql(f"CREATE OR REPLACE {target} AS {VIEWS[name].format(trips=trips_table)}")
+    spark.sql(f"CREATE OR REPLACE {target} AS {definition.format(trips=trips_table)}")

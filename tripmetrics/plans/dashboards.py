@@ -1,11 +1,16 @@
 """The dashboard datasets. Each takes a ``selection``, the state of the dashboard's filters."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripmetrics.jobs.refresh import HOURLY_TOTALS, write_totals
 from tripmetrics.operators import dashboards
 from tripmetrics.operators.dashboards import Selection, Targets
+from tripmetrics.operators.totals import in_place_of_trips
 from tripmetrics.plans import AS_OF
 from tripmetrics.plans.inputs import trips_or_totals
 from tripmetrics.plans.sql_parts import (
@@ -20,8 +25,9 @@ from tripmetrics.plans.sql_parts import (
     ratio,
     tip_percentage,
 )
-from tripmetrics.schemas import PAYMENT_TYPES, ZONES
-from tripmetrics.sources.dataset import read_table
+from tripmetrics.schemas import PAYMENT_TYPES, TRIPS, WIDE_REVENUE, ZONES
+from tripmetrics.sources.dataset import read_table, read_tables
+from tripmetrics.sources.store import Store
 
 ALL_TRIPS = Selection()
 
@@ -273,6 +279,72 @@ DASHBOARD_FILTER_TOTALS_SQL = f"""
 """
 
 
+def dashboards_from_totals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """One figure per item of six datasets, unfiltered and filtered, all from one stored table of hourly totals."""
+    store = Store.scratch(spark, "totals")
+    trips, zones, payment_types = read_tables(spark, data_dir, TRIPS, ZONES, PAYMENT_TYPES)
+    write_totals(store, HOURLY_TOTALS, trips)
+    totals = in_place_of_trips(store.read(HOURLY_TOTALS))
+    span = [day or as_of.date() for day in totals.agg(F.min("trip_date"), F.max("trip_date")).first()]
+    full_hour = as_of.replace(minute=0, second=0, microsecond=0)
+
+    def with_hour(label: Column | str, hour: str) -> Column:
+        return F.concat_ws(" ", label, F.lpad(hour, 2, "0"))
+
+    def items(name: str, selection: Selection) -> Iterator[DataFrame]:
+        rows = dashboards.select_trips(totals, zones, selection)
+        cells = dashboards.hour_weekday_matrix(rows).unpivot("hour", None, "day", "trips").where("trips > 0")
+        hours = dashboards.hourly_revenue(rows, *span).where("trips > 0")
+        leaders = dashboards.top_zones(rows, zones, as_of.date()).where("period = 'all'")
+        cards = dashboards.kpi_cards(rows, full_hour).withColumnRenamed("total_trips", "trips")
+        datasets = {
+            "hourly_revenue": (hours, with_hour("trip_date", "trip_hour"), F.col("avg_fare")),
+            "month_over_month": (dashboards.month_over_month(rows), F.col("year_month"), F.col("revenue")),
+            "top_zones": (leaders, F.col("location_id"), F.col("revenue")),
+            "hour_weekday_matrix": (cells, with_hour(F.initcap("day"), "hour"), F.lit(None)),
+            "payment_share": (dashboards.payment_share(rows, payment_types), F.col("payment"), F.col("tip_pct")),
+            "kpi_cards": (cards, F.lit(None), F.col("avg_duration")),
+        }
+        for dataset, (shown, item, figure) in datasets.items():
+            yield shown.select(F.lit(name), F.lit(dataset), item.cast("string"), "trips", figure.cast(WIDE_REVENUE))
+
+    parts = [*items("all", ALL_TRIPS), *items("filtered", DRILLDOWN_SELECTION)]
+    return reduce(DataFrame.union, parts).toDF("selection", "dataset", "item", "trips", "figure")
+
+
+_SELECTED_TRIPS = {
+    "all": f"(FROM {PAID_TRIPS})",
+    "filtered": f"""(
+        FROM {PAID_TRIPS} WHERE {DAY} BETWEEN '2023-12-15' AND '2024-01-15' AND payment_type IN (1, 2)
+        AND pickup_location_id IN (SELECT location_id FROM zones WHERE {folded("borough")} = 'corvane'))""",
+}
+
+# Each dataset's item, its figure and the rest of its statement.
+_DATASET_ITEMS = {
+    "hourly_revenue": ("strftime(pickup_datetime, '%Y-%m-%d %H')", mean("fare_amount"), "GROUP BY item"),
+    "month_over_month": ("strftime(pickup_datetime, '%Y-%m')", REVENUE, "GROUP BY item"),
+    "top_zones": (
+        "pickup_location_id",
+        REVENUE,
+        "WHERE item NOTNULL GROUP BY pickup_location_id ORDER BY figure DESC, pickup_location_id LIMIT 10",
+    ),
+    "hour_weekday_matrix": ("strftime(pickup_datetime, '%A %H')", "NULL", "GROUP BY item"),
+    "payment_share": ("payment_type_name", tip_percentage(), "GROUP BY item"),
+    "kpi_cards": (
+        "NULL",
+        mean("trip_duration_minutes", 15),
+        "WHERE pickup_datetime >= '2024-01-29 12:00' AND pickup_datetime < '2024-01-30 12:00'",
+    ),
+}
+
+DASHBOARDS_FROM_TOTALS_SQL = " UNION ALL ".join(
+    f"""(SELECT '{selection}' AS selection, '{dataset}' AS dataset, ({item})::TEXT AS item, count(*) AS trips,
+                ({figure})::DECIMAL(32,2) AS figure FROM {selected} {rest})"""
+    for selection, selected in _SELECTED_TRIPS.items()
+    for dataset, (item, figure, rest) in _DATASET_ITEMS.items()
+)
+
+
 def _selected(spark: SparkSession, data_dir: str, selection: Selection, from_totals: bool = False) -> DataFrame:
     trips = trips_or_totals(spark, data_dir, from_totals)
     return dashboards.select_trips(trips, read_table(spark, data_dir, ZONES), selection)

@@ -57,7 +57,7 @@ def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, raw = read_tables(spark, data_dir, TRIPS, RAW_TRIPS)
     log_quality(store, TRIPS.name, trips)
     log_quality(store, RAW_TRIPS.name, quality.as_checkable(raw))
-    return store.read(QUALITY_LOGS).drop("log_id", "created_at")
+    return store.read(QUALITY_LOGS).drop("log_id", "created_at", "run_id")
 
 
 QUALITY_LOG_SQL = f"""

@@ -5,14 +5,19 @@ the outcome for inspection.
 """
 
 from datetime import date, datetime
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmetrics import schemas
 from tripmetrics.functions.times import wall_clock
-from tripmetrics.jobs import loads, repairs, setup
+from tripmetrics.jobs import loads, refresh, repairs, setup
 from tripmetrics.operators.cleaning import clean_raw
-from tripmetrics.plans.sql_parts import CLEAN_TRIPS, DAY, code, count_where, minutes, ratio
+from tripmetrics.operators.lookups import merged_name
+from tripmetrics.operators.summaries import SUMMARIES
+from tripmetrics.plans.sql_parts import CLEAN_TRIPS, DAY, ROUTED_TRIPS, WIDE_REVENUE, code, count_where, minutes, ratio
 from tripmetrics.schemas import (
     CLEAN_COLUMNS,
     CSV_LINES,
@@ -26,6 +31,7 @@ from tripmetrics.schemas import (
     WAREHOUSE_TRIPS,
     ZONE_FEED,
     ZONES,
+    Table,
 )
 from tripmetrics.sources import csv_files
 from tripmetrics.sources.dataset import read_table, read_tables, table_path
@@ -47,6 +53,13 @@ _MAIN_COLUMNS = (
 )
 _MERGED_COLUMNS = tuple(name for name in _MAIN_COLUMNS if name in (*RIDE, "tip_amount", "total_amount"))
 
+# Where the summaries show the pickup zone's name.
+_ZONE_COLUMNS = {
+    schemas.DAILY_ZONE_METRICS: "zone_name",
+    schemas.ZONE_HEATMAP: "zone",
+    schemas.ROUTE_EFFICIENCY: "pickup_zone",
+}
+
 # The main columns and the rules of cleaning, for source rows whose amounts are decimals.
 _CLEAN_DECIMALS = f"""
     vendor_id, pickup_datetime, dropoff_datetime, passenger_count,
@@ -235,3 +248,37 @@ LOAD_ZONES_SQL = """
     UNION ALL
     SELECT location_id, borough, zone, service_zone, 'unchanged' FROM zones ANTI JOIN latest USING (location_id)
 """
+
+
+def apply_zone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three summaries that show zone names, by pickup zone, after the zone delivery has reached them."""
+    store = Store.scratch(spark, "renaming")
+    trips, zones, feed = read_tables(spark, data_dir, TRIPS, ZONES, ZONE_FEED)
+    store.append(ZONES, zones)
+    setup.import_trips(store, trips)
+    refresh.refresh_summaries(store)
+    setup.apply_zone_changes(store, feed)
+
+    def shown(table: Table, zone: str) -> DataFrame:
+        summary = SUMMARIES[table]
+        return store.read(table).select(F.lit(table.name), zone, summary.trips_column, summary.revenue_column)
+
+    rows = reduce(DataFrame.union, starmap(shown, _ZONE_COLUMNS.items())).toDF("table_name", "spelling", "n", "total")
+    spellings = store.read(ZONES).select(F.col("zone").alias("spelling"), merged_name("zone").alias("zone")).distinct()
+    return (
+        rows.join(spellings, "spelling", "left")
+        .groupBy("table_name", "zone")
+        .agg(F.count("*"), F.sum("n"), F.sum("total").cast(schemas.WIDE_REVENUE))
+        .toDF("table_name", "zone", "row_count", "trips", "revenue")
+    )
+
+
+APPLY_ZONE_CHANGES_SQL = f"""
+    WITH updated AS ({LOAD_ZONES_SQL})
+    SELECT table_name, pickup_zone AS zone, count(DISTINCT [detail]) AS row_count, count(*) AS trips,
+           {WIDE_REVENUE} AS revenue
+    FROM (SELECT *, unnest(['daily_zone_metrics', 'zone_heatmap', 'route_efficiency']) AS table_name,
+                 unnest([concat({DAY}, '/', pickup_location_id), pickup_location_id::TEXT, dropoff_zone]) AS detail
+          FROM {ROUTED_TRIPS.replace("FROM zones", "FROM updated")})
+    GROUP BY ALL
+"""

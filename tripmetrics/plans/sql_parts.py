@@ -10,6 +10,7 @@ HOUR = "hour(pickup_datetime)::INT"
 DAY_NAME = "strftime(pickup_datetime, '%A')"
 YEAR_MONTH = "strftime(pickup_datetime, '%Y-%m')"
 REVENUE = "coalesce(sum(total_amount), 0)::DECIMAL(15,2)"
+WIDE_REVENUE = "coalesce(sum(total_amount), 0)::DECIMAL(32,2)"
 
 
 def count_where(condition: str) -> str:

@@ -118,4 +118,4 @@ MONTHLY_METRICS_SQL = f"""
 def _built(spark: SparkSession, data_dir: str, table: schemas.Table) -> DataFrame:
     store = Store.scratch(spark, table.name)
     rebuild_summary(store, table, *read_tables(spark, data_dir, schemas.TRIPS, *SUMMARIES[table].lookups))
-    return store.read(table).drop("last_updated", schemas.MONTH)
+    return store.read(table).drop("last_updated", *table.partitioned_by)

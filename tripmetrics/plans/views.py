@@ -1,11 +1,12 @@
 """The five dashboard views. Each query publishes its view by name for the session, and reads it."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmetrics.operators.views import publish_view
-from tripmetrics.plans.sql_parts import DAY, DAY_NAME, HOUR, REVENUE, mean, ratio
+from tripmetrics.operators.views import VIEWS, publish_view, view_of
+from tripmetrics.plans.sql_parts import DAY, DAY_NAME, HOUR, REVENUE, WIDE_REVENUE, mean, ratio
 from tripmetrics.schemas import TRIPS
-from tripmetrics.sources.dataset import read_table
+from tripmetrics.sources.dataset import read_table, table_path
 
 # Each rate is cut off after 24 places and their sum rounded to 12, which restores an exact half.
 _TIP_RATE = "(tip_amount * 100)::HUGEINT * '1e26'::HUGEINT // nullif(fare_amount * 100, 0)::HUGEINT"
@@ -60,7 +61,7 @@ def payment_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAYMENT_SPLIT_SQL = f"""
-    SELECT coalesce(any_value(label), 'Other') AS payment_label, count(*) AS trips, {REVENUE} AS revenue,
+    SELECT coalesce(any_value(label), 'Other') AS payment_label, count(*) AS trips, {WIDE_REVENUE} AS revenue,
            {mean("tip_amount")} AS avg_tip
     FROM trips LEFT JOIN (
         VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'), (5, 'App or digital')
@@ -90,6 +91,14 @@ ANOMALIES_SQL = """
 
 
 def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    read_table(spark, data_dir, TRIPS).createOrReplaceTempView("stored_trips")
-    publish_view(spark, name, "stored_trips")
+    """The view names the trips by their path, so every read lists the files anew. That takes at least one file."""
+    path = table_path(data_dir, TRIPS).replace("`", "``")
+    try:
+        publish_view(spark, name, VIEWS[name], f"parquet.`{path}`")
+    except AnalysisException:
+        trips = read_table(spark, data_dir, TRIPS)
+        if trips.inputFiles():
+            raise
+        spark.catalog.dropTempView(name)
+        return view_of(trips, name)
     return spark.table(name)

@@ -5,11 +5,15 @@ from dataclasses import dataclass
 
 AMOUNT = "decimal(10,2)"
 REVENUE = "decimal(15,2)"
+WIDE_REVENUE = "decimal(32,2)"
 TIME = "timestamp_ntz"
 
 MONTH = "pickup_month"
 LOAD = "load_id"
 
+# A table that is only ever replaced whole has this one partition, which Spark swaps once the new rows are complete.
+PERIOD, ALL_TIME = "period", "all"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types in the form that Spark accepts as a schema."""
@@ -92,7 +96,7 @@ REQUIRED_COLUMNS = (
 # Known for imported history only.
 METER_COLUMNS = {"rate_code_id": "bigint", "store_and_fwd_flag": "string"}
 
-# Known for trips from CSV files only.
+# The file is known for trips from monthly and CSV files, the line for the latter only.
 ORIGIN_COLUMNS = {"file_name": "string", "line_no": "bigint"}
 
 # What cleaning records about a row that it refuses.
@@ -141,6 +145,12 @@ TRIPS = Table(
     sorted_by=("pickup_datetime",),
 )
 
+REMOVED_TRIPS = Table(
+    "removed_trips",
+    {**TRIPS.stored_columns, "kept_trip_id": "bigint", "copies": "bigint"},
+    partitioned_by=("repair_id",),
+)
+
 ZONES = Table("zones", {"location_id": "bigint", **ZONE_TEXTS, "created_at": TIME})
 
 PAYMENT_TYPES = Table(
@@ -178,6 +188,7 @@ QUALITY_LOGS = Table(
         "status": "string",
         "created_at": TIME,
     },
+    partitioned_by=("run_id",),
 )
 
 
@@ -264,6 +275,7 @@ ROUTE_EFFICIENCY = Table(
         "days_active": "int",
         "last_updated": TIME,
     },
+    partitioned_by=(PERIOD,),
 )
 
 ZONE_HEATMAP = Table(
@@ -281,6 +293,7 @@ ZONE_HEATMAP = Table(
         "min_fare": AMOUNT,
         "last_updated": TIME,
     },
+    partitioned_by=(PERIOD,),
 )
 
 MONTHLY_METRICS = Table(

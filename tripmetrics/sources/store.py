@@ -18,8 +18,8 @@ _BLANK = "__HIVE_DEFAULT_PARTITION__"
 
 Partition = Mapping[str, str]
 
-# Says of a partition whether a write supersedes it.
-Scope = Callable[[Partition], bool]
+# Some partitions of a table: those that pass a test, or those with given values, which the catalog looks up itself.
+Scope = Callable[[Partition], bool] | Partition
 
 
 def everything(_: Partition) -> bool:
@@ -32,9 +32,9 @@ def nothing_else(_: Partition) -> bool:
     return False
 
 
-def in_months(months: Collection[str]) -> Scope:
-    """The scope of a write that replaces these pickup months."""
-    return lambda partition: partition[MONTH] in months
+def outside_months(months: Collection[str]) -> Scope:
+    """The scope of a write that replaces all pickup months but these."""
+    return lambda partition: partition[MONTH] not in months
 
 
 class Store:
@@ -75,27 +75,31 @@ class Store:
         """The rows that ``table`` has now."""
         return self.spark.table(self.create(table))
 
-    def partitions(self, table: Table) -> list[Partition]:
-        """The partitions of ``table``, from the catalog."""
-        paths = self.spark.sql(f"SHOW PARTITIONS {self.create(table)}").collect()
-        return [dict(map(unquote, level.split("=")) for level in path.split("/")) for (path,) in paths]
+    def has(self, table: Table) -> bool:
+        """Whether any session has created ``table``."""
+        return folders.exists(self.spark, table_path(self.root, table))
 
-    def files(self, *tables: Table) -> DataFrame:
-        """The ``path`` of every data file of these tables. No file is opened."""
-        for table in tables:
-            self.create(table)
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = reader.load([table_path(self.root, table) for table in tables])
-        return listing.select("path").coalesce(self.spark.sparkContext.defaultParallelism)
+    def partitions(self, table: Table, scope: Scope = everything) -> list[Partition]:
+        """The partitions of ``table`` in ``scope``, from the catalog."""
+        if scope is nothing_else:
+            return []
+        spec, is_wanted = ("", scope) if callable(scope) else (_partition_spec(scope), everything)
+        paths = self.spark.sql(f"SHOW PARTITIONS {self.create(table)} {spec}").collect()
+        found = (dict(map(unquote, level.split("=")) for level in path.split("/")) for (path,) in paths)
+        return list(filter(is_wanted, found))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add ``rows`` to ``table`` and return their number."""
         return self._insert(table, rows, overwrite=False, metrics={})["rows"]
 
     def append_row(self, table: Table, **values: object) -> None:
-        """Add one row, such as a log entry. Columns without a value are null."""
+        """Add one row, such as a log entry."""
+        self.append(table, self.one_row(table, **values))
+
+    def one_row(self, table: Table, **values: object) -> DataFrame:
+        """A row for ``table``. Columns without a value are null."""
         row = [F.lit(values.get(name)).alias(name) for name in table.stored_columns]
-        self.append(table, self.spark.range(1, numPartitions=1).select(*row))
+        return self.spark.range(1, numPartitions=1).select(*row)
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope = everything, **metrics: Column) -> dict:
         """Put ``rows`` in place of the partitions that they belong to and of all others in ``scope``.
@@ -106,7 +110,7 @@ class Store:
         """
         if not table.partitioned_by:
             return self._insert(table, rows, overwrite=True, metrics=metrics)
-        superseded = [partition for partition in self.partitions(table) if scope(partition)]
+        superseded = self.partitions(table, scope)
         if superseded:
             metrics["partitions"] = F.collect_set(F.struct(*table.partitioned_by))
         observed = self._insert(table, rows, overwrite=True, metrics=metrics)
@@ -115,6 +119,11 @@ class Store:
             self._empty(table, left_over)
         return observed
 
+    def clear(self, table: Table, scope: Scope) -> None:
+        """Leave the partitions in ``scope`` without rows."""
+        if partitions := self.partitions(table, scope):
+            self._empty(table, partitions)
+
     def _register(self, table: Table, name: str) -> None:
         location = table_path(self.root, table)
         is_new = folders.make_folder(self.spark, location)

@@ -19,7 +19,7 @@ from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.schemas import Table, ddl
 from tripmetrics.sources.store import Store, nothing_else
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, str], None]
 
 # The session setting for the most partitions that hold a stream's running totals, and its default.
 STATE_PARTITIONS = "spark.tripmetrics.statePartitions"
@@ -38,7 +38,10 @@ def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch
 
 
 def process_available(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> None:
-    """Pass each new batch of ``stream`` to ``handle``, with its number, until none is left."""
+    """Pass each new batch of ``stream`` to ``handle``, with its name, until none is left.
+
+    The name holds the stream's id, as a stream that starts from a new checkpoint counts its batches from 0 again.
+    """
     _start(stream, store, name, handle).awaitTermination()
 
 
@@ -83,11 +86,14 @@ def upsert(store: Store, table: Table, changes: DataFrame, keys: Sequence[str])
 
 
 def _start(stream: DataFrame, store: Store, name: str, handle: BatchHandler) -> StreamingQuery:
+    def handle_named(batch: DataFrame, number: int) -> None:
+        handle(batch, f"{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(handle)
+        .foreachBatch(handle_named)
         .start()
     )
 

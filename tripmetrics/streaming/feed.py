@@ -1,4 +1,4 @@
-"""Streaming jobs that pass source rows on: into the trips, as alerts, or without their repeats.
+"""Streaming jobs that pass source rows on: as alerts, or without their repeats.
 
 Each batch writes partitions named after it, so a batch that is delivered again replaces its own rows.
 """
@@ -6,18 +6,12 @@ Each batch writes partitions named after it, so a batch that is delivered again
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.times import month_label
-from tripmetrics.jobs.journal import Load, run_load
-from tripmetrics.jobs.loads import quarantine_raw
-from tripmetrics.jobs.logs import Counts
-from tripmetrics.jobs.refresh import refresh_summaries
 from tripmetrics.operators.cleaning import clean_raw
-from tripmetrics.operators.joins import fits_broadcast, join_on
+from tripmetrics.operators.joins import join_lookup, join_on
 from tripmetrics.operators.outliers import unusual_totals, zone_baselines
 from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.schemas import AMOUNT, MONTH, RAW_TRIPS, RECORD_COLUMNS, TIME, Table
 from tripmetrics.session import checkpoint
-from tripmetrics.sources.monthly_files import watch_months
 from tripmetrics.sources.store import Store, nothing_else
 from tripmetrics.streaming.batches import process_available
 
@@ -35,24 +29,12 @@ FARE_ALERTS = Table(
     partitioned_by=(_BATCH,),
 )
 
-DISTINCT_RECORDS = Table("distinct_records", RAW_TRIPS.columns, partitioned_by=(MONTH, _BATCH))
-
-
-def load_landed_files(store: Store, landing: str) -> None:
-    """Clean and store the monthly files that have landed since the last call, and refresh the summaries.
-
-    A file counts as new by its path. One that is reissued needs a load in mode ``replace``.
-    """
-
-    def handle(raw: DataFrame, batch_id: int) -> None:
-        def work(load: Load) -> Counts:
-            quarantine_raw(load, raw)
-            loaded = load.add(clean_raw(raw))
-            return {"loaded_rows": loaded, "refreshed_months": len(refresh_summaries(store))}
-
-        run_load(store, "stream", work, f"stream-{batch_id}").raise_on_failure()
-
-    process_available(watch_months(store.spark, landing), store, "landed_files", handle)
+DISTINCT_RECORDS = Table(
+    "distinct_records",
+    {**RAW_TRIPS.columns, "pickup_day": "string", "fingerprint": "bigint"},
+    partitioned_by=(MONTH, _BATCH),
+    sorted_by=("pickup_day",),
+)
 
 
 def raise_fare_alerts(raw: DataFrame, baselines: DataFrame, store: Store) -> None:
@@ -61,9 +43,9 @@ def raise_fare_alerts(raw: DataFrame, baselines: DataFrame, store: Store) -> Non
     ``baselines`` come from :func:`baselines_of`, and can serve many calls.
     """
 
-    def handle(trips: DataFrame, batch_id: int) -> None:
+    def handle(trips: DataFrame, name: str) -> None:
         alerts = unusual_totals(trips, baselines).withColumnRenamed("pickup_location_id", "zone_id")
-        store.replace(FARE_ALERTS, alerts.withColumn(_BATCH, F.lit(batch_id)), nothing_else)
+        store.replace(FARE_ALERTS, alerts.withColumn(_BATCH, F.lit(name)), nothing_else)
 
     trips = clean_raw(raw).select("vendor_id", "pickup_datetime", "pickup_location_id", "total_amount")
     process_available(trips, store, FARE_ALERTS.name, handle)
@@ -78,22 +60,24 @@ def drop_repeats(raw: DataFrame, store: Store) -> None:
     """Add each source record to ``distinct_records`` once, however often and late it is repeated.
 
     Records are the same if they agree in everything but their file. ``dropDuplicates`` would have to keep
-    every record ever seen in its state. Here the table itself is the memory: copies share their pickup
-    time, so a batch reads only the months that it touches. If its pickup times are few enough to broadcast,
-    only the stored records of those times are shuffled.
+    every record ever seen in its state. Here the table itself is the memory. Copies share their pickup day, so a
+    batch reads only the eight-byte fingerprints of the days that it touches, and whole records only where one fits.
     """
-    fields, pickup = list(RECORD_COLUMNS), "tpep_pickup_datetime"
-    month = F.coalesce(month_label(pickup), F.lit("undated"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        records = batch.groupBy(*fields).agg(F.min("file_month").alias("file_month"))
-        pickups = checkpoint(batch.select(pickup).distinct())
-        earlier = store.read(DISTINCT_RECORDS).where(
-            F.col(MONTH).isin(distinct_periods(pickups, month)) & (F.col(_BATCH) != str(batch_id))
-        )
-        if fits_broadcast(pickups):
-            earlier = join_on(earlier, F.broadcast(pickups), [pickup], "left_semi", nulls_match=True)
-        new = join_on(records, earlier.select(*fields), fields, "left_anti", nulls_match=True)
-        store.replace(DISTINCT_RECORDS, new.withColumns({MONTH: month, _BATCH: F.lit(batch_id)}), nothing_else)
+    fields = list(RECORD_COLUMNS)
+    day = F.coalesce(F.to_date("tpep_pickup_datetime").cast("string"), F.lit("undated"))
+    keys = {"pickup_day": day, MONTH: F.substring(day, 1, 7), "fingerprint": F.xxhash64(*fields)}
+
+    def alike(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        days = distinct_periods(wanted, "pickup_day")
+        near = stored.where(F.col(MONTH).isin({name[:7] for name in days}) & F.col("pickup_day").isin(days))
+        return join_lookup(near, wanted.select("fingerprint"), ["fingerprint"], "left_semi", spread_by="fingerprint")
+
+    def handle(batch: DataFrame, name: str) -> None:
+        distinct = batch.groupBy(*fields).agg(F.min("file_month").alias("file_month")).withColumns(keys)
+        records = checkpoint(distinct.repartitionByRange("pickup_day", "fingerprint"))
+        earlier = store.read(DISTINCT_RECORDS).where(F.col(_BATCH) != name)
+        hits = checkpoint(alike(earlier.select(*keys), records))
+        new = join_on(records, alike(earlier, hits).select(*fields), fields, "left_anti", nulls_match=True)
+        store.replace(DISTINCT_RECORDS, new.withColumn(_BATCH, F.lit(name)), nothing_else)
 
     process_available(raw, store, DISTINCT_RECORDS.name, handle)
