@@ -8,6 +8,7 @@ from xxhash import xxh64_digest
 from tests.comparing import plan_of, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, with_clashing
 from tripmetrics.llm import queries
+from tripmetrics.llm.__main__ import main
 from tripmetrics.llm.sharding import assign_shards, fill_table, write_shards
 
 
@@ -55,3 +56,8 @@ def test_the_query_needs_no_shuffle_or_python_and_its_shards_can_be_written(spar
     write_shards(assigned, str(tmp_path / "shards"))
     assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == 64
     assert rows_of(spark.read.parquet(str(tmp_path / "shards"))) == rows_of(assigned)
+
+
+def test_the_command_line_writes_the_result(spark, sample_dir, tmp_path):
+    main(["document_shards", sample_dir, str(tmp_path / "result")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(queries.document_shards(spark, sample_dir))

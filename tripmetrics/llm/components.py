@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.llm.frames import written
 from tripmetrics.operators.joins import join_lookup
 from tripmetrics.session import checkpoint
 
@@ -16,9 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = map(F.col, links.columns)
     ordered = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = checkpoint(ordered.where("high > low").distinct().withColumn("moved", F.lit(True)))
+    edges = written(ordered.where("high > low").distinct().withColumn("moved", F.lit(True)), "links")
     while edges.agg(F.max("moved")).first()[0]:
-        edges = checkpoint(_contract(edges))
+        edges = written(_contract(edges), "links")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

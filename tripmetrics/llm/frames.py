@@ -22,7 +22,9 @@ def with_results(rows: DataFrame, *results: str) -> DataFrame:
 def written(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
-    For wide rows this is smaller than a checkpoint, and each reader scans only the columns that it needs.
+    For wide rows this is smaller than a checkpoint, and each reader scans only the columns that it needs. Loops
+    need it too: a checkpoint inherits Spark's size estimate, which every join multiplies, so that after some rounds
+    the planner spends its time on numbers with millions of digits.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)

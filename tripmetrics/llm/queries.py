@@ -115,3 +115,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_hex(value: Column) -> Column:
     """A 64-bit integer as 16 lower-case hexadecimal digits."""
     return F.lpad(F.lower(F.hex(value)), 16, "0")
+
+
+QUERIES = (
+    *(packed_sequences, document_shards, simhash_groups, personal_data_spans, token_counts, url_verdicts),
+    *(bpe_round_trip, quality_scores, nearest_neighbours, similar_documents),
+)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.components import connected_components, with_component
-from tripmetrics.llm.frames import carried, with_results
+from tripmetrics.llm.frames import carried, with_results, written
 from tripmetrics.llm.tasks import map_batches
 from tripmetrics.llm.text import lower_ascii, text_or_empty
 from tripmetrics.operators.joins import join_lookup
@@ -105,7 +105,7 @@ def _buckets(distinct: DataFrame, max_distance: int, limit: int) -> DataFrame:
         if (large.agg(F.max("size")).first()[0] or 0) <= limit:
             return reduce(DataFrame.union, settled)
         masks = _deal_bits(F.col("varying"), parts)
-        crowded = checkpoint(sized.where(F.col("size") > limit).withColumn("masks", masks))
+        crowded = written(sized.where(F.col("size") > limit).withColumn("masks", masks), "crowded-buckets")
 
 
 def _deal_bits(bits: Column, parts: int) -> Column:

@@ -16,7 +16,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.frames import carried, with_results
+from tripmetrics.llm.frames import carried, with_results, written
 from tripmetrics.llm.text import lower_ascii, text_or_empty
 from tripmetrics.operators.joins import join_lookup
 from tripmetrics.session import checkpoint
@@ -115,7 +115,7 @@ def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
         deeper = level.where(F.size("rest") > 0).withColumn("segment", F.get("rest", 0))
         named = join_lookup(deeper, _branch_names(deeper, settings), ["host", "template", "segment"], spread_by="shape")
         extended = {"template": F.concat_ws("/", "template", "name"), "rest": F.slice("rest", 2, settings.max_depth)}
-        level = checkpoint(named.withColumns(extended).drop("segment", "name"))
+        level = written(named.withColumns(extended).drop("segment", "name"), "templates")
     return reduce(DataFrame.union, finished, level).drop("rest")
 
 
