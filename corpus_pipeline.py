@@ -4,12 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 as Parquet to the shared folder and read back, so losing an executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.llm import packing, pii, quality, simhash
 from tripmetrics.llm.frames import written
 from tripmetrics.llm.queries import checksummed_pieces, read_corpus_table
+from tripmetrics.session import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), options.data_dir)).write.parquet(options.output)
