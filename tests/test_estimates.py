@@ -4,9 +4,11 @@ from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, sql_rows
-from tripmetrics.operators.estimates import scatter_sample
+from tests.rows import trip, trips_frame
+from tripmetrics.operators.estimates import fare_percentiles, scatter_sample
 from tripmetrics.plans import analyses
 from tripmetrics.schemas import TRIPS
 from tripmetrics.sources.dataset import read_table
@@ -30,6 +32,13 @@ def test_each_percentile_is_a_total_of_nearly_the_right_rank(spark, data_dir):
             assert first - slack <= share * trips <= last + slack
 
 
+def test_percentiles_keep_their_rank_in_a_group_far_larger_than_the_sketch(spark):
+    cents = F.explode(F.shuffle(F.sequence(F.lit(1), F.lit(200_000)), seed=1))
+    trips = trips_frame(spark, [trip()]).withColumn("cents", cents).repartition(5)
+    ((*_, median, p95, p99),) = rows_of(fare_percentiles(trips.withColumn("total_amount", F.col("cents") / 100)))
+    assert list(map(float, (median, p95, p99))) == pytest.approx([1000, 1900, 1980], abs=1)
+
+
 def test_sketches_count_the_routes_of_any_period_within_five_percent(spark, data_dir):
     periods = sql_rows(
         data_dir,
