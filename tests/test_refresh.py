@@ -162,7 +162,8 @@ def test_a_nightly_run_that_fails_after_the_load_is_completed_by_its_retry(spark
     assert spark.table(f"{store.database}.daily_revenue").count() == 3
     verdicts = rows_of(store.read(QUALITY_LOGS), "check_date", "total_records", "status")
     assert verdicts == [(date(2024, 1, 10), 2, "FAIL"), (date(2024, 1, 12), 1, "PASS")]
-    assert rows_of(store.read(RUN_LOGS), "log_id", "status", "records_loaded") == [(1, "FAILED", 0), (2, "SUCCESS", 2)]
+    logged = rows_of(store.read(RUN_LOGS), "log_id", "status", "records_loaded")
+    assert logged == [(1, "FAILED", 0), (2, "FAILED", 0), (3, "SUCCESS", 2)]
 
 
 def test_the_quality_log_keeps_earlier_entries_under_ids_of_their_own(spark, store):
