@@ -76,6 +76,16 @@ def test_every_other_source_has_a_command(job, landing, tmp_path, monkeypatch):
         monkeypatch.setenv(f"TRIPS_DB_{name}", value)
     assert job("jdbc", landing)["loaded_rows"] == 1
     assert job("export", root)["monthly_metrics"] == 4
+    assert job("jdbc", landing, "--mode", "incremental")["loaded_rows"] == 1
+
+
+def test_a_store_is_compacted_backed_up_and_restored_elsewhere(spark, job, store, tmp_path, capsys):
+    for _ in range(3):
+        import_trips(store, trips_frame(spark, [trip()]))
+    assert main(["compact", store.root]) == 0
+    assert json.loads(capsys.readouterr().out) == {"2024-01": [3, 1]}
+    assert main(["backup", store.root, str(tmp_path / "backups")]) == 0
+    assert job("restore", tmp_path / "elsewhere", capsys.readouterr().out.strip())["trips"] == 3
 
 
 @pytest.mark.parametrize("table", [LIVE_DAILY_ZONE_METRICS, FARE_ALERTS], ids=lambda table: table.name)
