@@ -1,7 +1,7 @@
 """Keeping the six summary tables in step with the trips.
 
-Two tables of exact totals are divided like the trips, by month and load. A refresh scans only the partitions that
-are new or that the journal shows as written since the last one, so a late trip costs one small partition and not
+Two tables of exact totals and one of route sketches are divided like the trips, by month and load. A refresh scans
+only the partitions that the journal shows as written since the last one, so a late trip costs its own load and not
 its month. Every summary is then built from the totals, so neither the all-time summaries nor a renamed zone make
 it read any other trips.
 """
@@ -41,7 +41,9 @@ ROUTE_TOTALS = Table(
     dict(zip(ROUTE_GRAIN, ("date", "bigint", "bigint"), strict=True)) | TOTAL_COLUMNS | {"day_bits": "bigint"},
     partitioned_by=(MONTH, LOAD),
 )
+ROUTE_SKETCHES = Table("route_sketches", {"trip_date": "date", "trips": "bigint", "sketch": "binary"}, (MONTH, LOAD))
 _GRAINS = {HOURLY_TOTALS: HOURLY_GRAIN, ROUTE_TOTALS: ROUTE_GRAIN}
+_BY_LOAD = (*_GRAINS, ROUTE_SKETCHES)
 
 # One row: the journal entry, the partitions and the versions of the lookups that the summaries were last built from.
 LAST_REFRESH = Table(
@@ -50,8 +52,6 @@ LAST_REFRESH = Table(
     partitioned_by=(PERIOD,),
 )
 
-ROUTE_SKETCHES = Table("route_sketches", {"trip_date": "date", "trips": "bigint", "sketch": "binary"}, (MONTH,))
-
 
 def refresh_summaries(store: Store, rebuild: bool = False) -> list[str]:
     """Bring all six summaries up to date, and return the pickup months whose trips had changed.
@@ -67,7 +67,7 @@ def refresh_summaries(store: Store, rebuild: bool = False) -> list[str]:
         was_written = journal.written_since(last.entry_no)
         current = summarised & {place_of(partition) for partition in partitions if not was_written(partition)}
     # A failed refresh may have left the totals of a partition that has gone since.
-    totalled = {place_of(partition) for table in _GRAINS for partition in store.partitions(table)}
+    totalled = {place_of(partition) for table in _BY_LOAD for partition in store.partitions(table)}
     changed = _months((stored | summarised | totalled) - current)
     versions = {lookup.name: _version(store, lookup) for lookup in (ZONES, PAYMENT_TYPES)}
     renamed = {name for name, version in versions.items() if current and last[name] != version}
@@ -76,7 +76,7 @@ def refresh_summaries(store: Store, rebuild: bool = False) -> list[str]:
 
     trips = store.read(TRIPS).where(place().isin(stored - current))
     if changed:
-        run_together(store.spark, [partial(write_totals, store, table, trips, current) for table in _GRAINS])
+        run_together(store.spark, [partial(write_totals, store, table, trips, current) for table in _BY_LOAD])
     now, writes = datetime.now(), []
     for summary in SUMMARIES.values():
         has_new_names = any(lookup.name in renamed for lookup in summary.lookups)
@@ -97,18 +97,15 @@ def rebuild_summary(store: Store, table: Table, trips: DataFrame, *lookups: Data
 
 
 def write_totals(store: Store, table: Table, trips: DataFrame, kept: Collection[str] = ()) -> None:
-    """Replace the hourly or route totals by those of ``trips``, except in the partitions to be ``kept``."""
-    grain = _GRAINS[table]
+    """Replace the hourly totals, route totals or route sketches by those of ``trips``, but for the places ``kept``."""
     by_load = trips if LOAD in trips.columns else trips.withColumn(LOAD, F.lit("unloaded"))
-    totals = summary_totals(by_load, (*grain, LOAD)).withColumn(MONTH, month_label(grain[0]))
+    if table is ROUTE_SKETCHES:
+        totals = daily_route_sketches(by_load, LOAD)
+    else:
+        totals = summary_totals(by_load, (*_GRAINS[table], LOAD)).withColumn(MONTH, month_label(_GRAINS[table][0]))
     store.replace(table, _in_few_files(table, totals), lambda partition: place_of(partition) not in kept)
 
 
-def store_route_sketches(store: Store, trips: DataFrame) -> int:
-    """Store a route sketch for each day of ``trips``, which must be whole months, and return how many."""
-    return store.replace(ROUTE_SKETCHES, daily_route_sketches(trips), nothing_else)["rows"]
-
-
 def _write_summary(store: Store, summary: Summary, months: set[str], all_months: set[str], now: datetime) -> None:
     if MONTH in summary.table.partitioned_by:
         totals, scope = store.read(HOURLY_TOTALS).where(F.col(MONTH).isin(months)), outside_months(all_months - months)

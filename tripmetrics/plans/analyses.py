@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmetrics.jobs.refresh import ROUTE_SKETCHES, store_route_sketches
+from tripmetrics.jobs.refresh import ROUTE_SKETCHES, write_totals
 from tripmetrics.operators import estimates, fleet, network, outliers, routes, zone_trends
 from tripmetrics.plans.inputs import trips_or_totals
 from tripmetrics.plans.sql_parts import DAY, DAY_NAME, HOUR, REVENUE, code, count_where, ratio
@@ -147,10 +147,12 @@ def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.fare_percentiles(read_table(spark, data_dir, TRIPS))
 
 
-def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_routes(spark: SparkSession, data_dir: str, from_totals: bool = False) -> DataFrame:
     """The estimated number of routes per day, per month and overall, from stored daily sketches."""
+    if from_totals:
+        return estimates.distinct_routes(read_table(spark, data_dir, ROUTE_SKETCHES))
     store = Store.scratch(spark, "sketches")
-    store_route_sketches(store, read_table(spark, data_dir, TRIPS))
+    write_totals(store, ROUTE_SKETCHES, read_table(spark, data_dir, TRIPS))
     return estimates.distinct_routes(store.read(ROUTE_SKETCHES))
 
 
