@@ -20,12 +20,13 @@ def model(spark, sample_dir) -> quality.QualityModel:
 
 
 def test_expectation_maximisation_recovers_known_accuracies(spark):
-    dice, accuracies = np.random.default_rng(1), np.array([0.95, 0.8, 0.7, 0.6, 0.5])
+    dice, accuracies = np.random.default_rng(1), np.array([[0.95, 0.99, 0.7, 0.9, 0.5], [0.9, 0.4, 0.8, 0.7, 0.5]])
     truth = np.where(dice.random((20_000, 1)) < 0.7, 1, -1)
-    votes = truth * np.where(dice.random((20_000, 5)) < accuracies, 1, -1) * (dice.random((20_000, 5)) < 0.8)
+    is_right = dice.random((20_000, 5)) < np.where(truth > 0, *accuracies)
+    votes = truth * np.where(is_right, 1, -1) * (dice.random((20_000, 5)) < 0.8)
     fitted = quality.fit_label_model(spark.createDataFrame(zip(votes.tolist()), "votes array<int>"), list("abcde"))
     assert fitted.prior == pytest.approx(0.7, abs=0.02)
-    assert list(fitted.accuracies.values()) == pytest.approx(accuracies, abs=0.02)
+    assert np.array(list(fitted.accuracies.values())) == pytest.approx(accuracies.T, abs=0.02)
 
 
 def test_held_out_documents_are_judged_like_their_hand_labels(spark, sample_dir, model):

@@ -29,36 +29,41 @@ MOST_LABELLERS = 12
 
 _SYMBOL = r"""[^\p{L}\p{M}\p{N}\s.,;:'"()?¿«»„“”‘’–—-]"""
 _SENTENCE_END = r"[.?!](?=\s++\p{Lu}\p{Ll}|\s*+$)"
+_ASSUMED_ON_GOOD, _ASSUMED_ON_BAD, _ASSUMED_DOCUMENTS = 0.95, 0.5, 4
 _DESCENT_STEPS = 400
 
+# Every text is judged as if it had this many average features besides its own, so a few words prove little.
+_AVERAGE_FEATURES = 20
 
-def _vote(good: Column | bool = False, bad: Column | bool = False) -> Column:
-    return F.when(F.lit(bad), BAD).when(F.lit(good), GOOD).otherwise(ABSTAIN)
+
+def _vote(is_bad: Column, can_tell: Column | bool = True) -> Column:
+    return F.when(~F.lit(can_tell), ABSTAIN).when(is_bad, BAD).otherwise(GOOD)
 
 
 LABELLERS: Mapping[str, Labeller] = {
-    "symbols": lambda s: _vote(bad=s.symbols > 0.5 * s.words + 1),
-    "shouting": lambda s: _vote(bad=s.capitalised > 0.5 * s.words + 1),
-    "stutter": lambda s: _vote(bad=s.echoes > 0.3 * s.words + 1),
-    "variety": lambda s: _vote(bad=s.distinct_words < 0.25 * F.least(s.words, F.lit(200))),
-    "function_words": lambda s: _vote(good=s.common_words >= 10, bad=(s.words >= 60) & (s.common_words <= 2)),
-    "sentences": lambda s: _vote(good=s.sentences > s.words / 20, bad=s.sentences + 1 < s.words / 100),
-    "plain_prose": lambda s: _vote(good=s.symbols + s.capitalised + s.echoes < 0.15 * s.words),
+    "symbols": lambda s: _vote(s.symbols > 0.5 * s.words + 1),
+    "shouting": lambda s: _vote(s.capitalised > 0.5 * s.words + 1),
+    "stutter": lambda s: _vote(s.echoes > 0.3 * s.words + 1),
+    "clutter": lambda s: _vote(s.symbols + s.capitalised + s.echoes > 0.3 * s.words + 2),
+    "variety": lambda s: _vote(s.distinct_words < 0.25 * F.least(s.words, F.lit(200)), can_tell=s.words >= 20),
+    "function_words": lambda s: _vote(s.common_words <= 3, can_tell=s.words >= 60),
+    "sentences": lambda s: _vote(s.sentences < s.words / 60, can_tell=s.words >= 60),
 }
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each labeller the share of its votes that are right."""
+    """The share of good documents, and how often each labeller's vote is right on good ones and on bad ones."""
 
     prior: float
-    accuracies: dict[str, float]
+    accuracies: dict[str, tuple[float, float]]
 
-    def posterior(self, votes: Column) -> Column:
-        """The probability that a document with this array of votes is good."""
-        weights = _logit(np.array(list(self.accuracies.values()))).tolist()
-        evidence = sum(votes[place] * weight for place, weight in enumerate(weights))
-        return 1 / (1 + F.exp(-evidence - float(_logit(self.prior))))
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """For each row of votes, the probability that its document is good. An abstention says nothing."""
+        on_good, on_bad = np.array(list(self.accuracies.values())).T
+        in_favour = (votes == GOOD) @ np.log(on_good / (1 - on_bad))
+        against = (votes == BAD) @ np.log(on_bad / (1 - on_good))
+        return _sigmoid(np.log(self.prior / (1 - self.prior)) + in_favour - against)
 
 
 @dataclass(frozen=True)
@@ -86,7 +91,8 @@ class QualityModel:
         """The probability that a text is good."""
 
         def mean(weights: Column, features: Column) -> Column:
-            return F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature]) / F.size(features)
+            summed = F.aggregate(features, F.lit(0.0), lambda total, feature: total + weights[feature])
+            return summed / (F.size(features) + _AVERAGE_FEATURES)
 
         hashed = _features(text, len(self.weights))
         evidence = let(array_literal(self.weights, "double"), lambda weights: let(hashed, partial(mean, weights)))
@@ -113,36 +119,43 @@ def fit_quality_model(
     voted = written(texts.select("digest", votes.alias("votes")), "votes")
     labels = fit_label_model(voted, list(labellers))
 
-    lowest = voted.distinct().orderBy("digest").limit(max_training_texts)
-    posteriors = dict(lowest.select("digest", labels.posterior(F.col("votes"))).collect())
-    sample = texts.where(F.col("digest") <= F.lit(max(posteriors, default=None))).distinct()
+    lowest = voted.distinct().orderBy("digest").take(max_training_texts)
+    if not lowest:
+        return QualityModel(labels, 0.0, [0.0] * n_features)
+    sampled = [row.digest for row in lowest]
+    sample = texts.where(F.col("digest") <= sampled[-1]).distinct()
     counted = sample.select("digest", F.explode(_features(text, n_features)).alias("feature"))
     digests, features, counts = (column.to_numpy() for column in counted.groupBy("digest", "feature").count().toArrow())
 
-    order = sorted(posteriors)
-    shares = np.zeros((len(order), n_features), np.float32)
-    shares[np.searchsorted(order, digests), features] = counts
-    shares /= shares.sum(axis=1, keepdims=True)
-    return QualityModel(labels, *_fit_scorer(shares, np.array([posteriors[digest] for digest in order], np.float32)))
+    examples = np.zeros((len(sampled), n_features), np.float32)
+    examples[np.searchsorted(sampled, digests), features] = counts
+    posteriors = labels.posterior(np.array([row.votes for row in lowest]))
+    return QualityModel(labels, *_fit_scorer(examples, posteriors.astype(np.float32)))
 
 
 def fit_label_model(voted: DataFrame, names: list[str], iterations: int = 200) -> LabelModel:
     """Estimate the labellers' accuracies from the array ``votes`` of all rows, by expectation-maximisation.
 
     Votes are taken to be independent given the truth. All that matters is then how often each pattern of votes
-    occurs. Every estimate starts from four made-up cases of which three are right, which settles that the
-    labellers beat chance and keeps a rarely heard one modest.
+    occurs. A heuristic is first assumed to pass most good documents and to catch half of the bad ones, which
+    settles which class is which. That assumption keeps the weight of a few documents, so no estimate reaches 0 or 1.
     """
+
+    def share(part: np.ndarray, whole: np.ndarray, assumed: float) -> np.ndarray:
+        return (part + _ASSUMED_DOCUMENTS * assumed) / (whole + _ASSUMED_DOCUMENTS)
+
     counted = sorted(voted.groupBy("votes").count().collect())
-    patterns = np.array([votes for votes, _ in counted], float).reshape(-1, len(names))
+    votes = np.reshape([pattern for pattern, _ in counted], (-1, len(names)))
     counts = np.array([count for _, count in counted], float)
-    prior, accuracies = 0.5, np.full(len(names), 0.75)
+    model = LabelModel(0.5, dict.fromkeys(names, (_ASSUMED_ON_GOOD, _ASSUMED_ON_BAD)))
     for _ in range(iterations):
-        good = counts / (1 + np.exp(-_logit(prior) - patterns @ _logit(accuracies)))
-        right = good @ (patterns == GOOD) + (counts - good) @ (patterns == BAD)
-        accuracies = (right + 3) / (counts @ (patterns != ABSTAIN) + 4)
-        prior = (good.sum() + 3) / (counts.sum() + 4)
-    return LabelModel(float(prior), dict(zip(names, accuracies.tolist())))
+        good = counts * model.posterior(votes)
+        bad = counts - good
+        on_good = share(good @ (votes == GOOD), good @ (votes != ABSTAIN), _ASSUMED_ON_GOOD)
+        on_bad = share(bad @ (votes == BAD), bad @ (votes != ABSTAIN), _ASSUMED_ON_BAD)
+        accuracies = dict(zip(names, zip(on_good.tolist(), on_bad.tolist())))
+        model = LabelModel(float(share(good.sum(), counts.sum(), 0.5)), accuracies)
+    return model
 
 
 def text_signals(text: Column) -> Column:
@@ -162,15 +175,23 @@ def text_signals(text: Column) -> Column:
     return let(_words(text), counts)
 
 
-def _fit_scorer(shares: np.ndarray, posteriors: np.ndarray) -> tuple[float, list[float]]:
-    """Logistic regression on soft labels, by Nesterov's gradient descent. Stopping early keeps rare features small."""
+def _fit_scorer(counts: np.ndarray, posteriors: np.ndarray) -> tuple[float, list[float]]:
+    """Logistic regression on soft labels, by Nesterov's gradient descent. Stopping early keeps rare features small.
+
+    The weights are shifted at the end so that an average feature has none.
+    """
+    sizes = counts.sum(axis=1)
+    average = (1 / sizes) @ counts / len(counts)
+    shares = counts + _AVERAGE_FEATURES * average
+    shares /= sizes[:, None] + _AVERAGE_FEATURES
     settled = ahead = np.zeros(shares.shape[1] + 1, np.float32)
     for step in range(_DESCENT_STEPS):
-        errors = (1 + np.tanh((ahead[0] + shares @ ahead[1:]) / 2)) / 2 - posteriors
+        errors = _sigmoid(ahead[0] + shares @ ahead[1:]) - posteriors
         # Shares add up to one and no single feature has more than half, which bounds the loss's curvature.
-        moved = ahead - np.append(2 * errors.sum(), 4 * errors @ shares) / max(len(errors), 1)
+        moved = ahead - np.append(2 * errors.sum(), 4 * errors @ shares) / len(errors)
         settled, ahead = moved, moved + (moved - settled) * (step / (step + 3))
-    return float(settled[0]), settled[1:].astype(float).round(4).tolist()
+    shift = settled[1:] @ average
+    return float(settled[0] + shift), (settled[1:] - shift).astype(float).round(4).tolist()
 
 
 def _features(text: Column, n_features: int) -> Column:
@@ -199,5 +220,5 @@ def _echoes(words: Column) -> Column:
     return F.filter(words, lambda word, place: word == F.get(words, place - 1))
 
 
-def _logit(probability: float | np.ndarray) -> np.ndarray:
-    return np.log(probability) - np.log1p(-probability)
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
