@@ -17,10 +17,10 @@ from tripmetrics.llm.vocabulary import tokenizer_path
 def test_junk_copies_and_personal_data_go_and_the_rest_is_packed(spark):
     dice = random.Random(1)
     clean = [prose(dice, 20_000), *(prose(dice, dice.randint(60, 200)) for _ in range(79))]
-    letter = f"{prose(dice, 100)} Write to {{}} today."
+    letter = f"{prose(dice, 100)} It was that of the {{}} and it is as it was at {{}}."
     junk = [None, "", *(f"offer{n} " * 150 for n in range(8))]
     junk += [prose(dice, 100).replace(" ", "$$$ ") for _ in range(8)]
-    texts = [*clean, letter.format("kim@example.org"), clean[5], with_typos(dice, clean[0], 1), *junk]
+    texts = [*clean, letter.format("Quixby", "kim@example.org"), clean[5], with_typos(dice, clean[0], 1), *junk]
     table = documents(spark, texts).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text")})
     table = with_clashing(table, "keep", "fingerprint", "spans", "sanitised", "others", "row", "length")
 
@@ -33,7 +33,7 @@ def test_junk_copies_and_personal_data_go_and_the_rest_is_packed(spark):
     assert rows_of(good) == rows_of(results[0].where("doc_id < 83"))
     assert rows_of(distinct) == rows_of(good.where("doc_id < 81"))
     assert rows_of(masked.where("doc_id < 80")) == rows_of(good.where("doc_id < 80"))
-    safe = letter.format("[EMAIL]")
+    safe = letter.format("[TERM]", "[EMAIL]")
     assert rows_of(masked.where("doc_id = 80"), "text", "n_chars", "spans") == [(safe, len(safe), "spans")]
 
     ids = Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER)).encode(safe).ids

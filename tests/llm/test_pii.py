@@ -43,7 +43,7 @@ def letters() -> list[str]:
     """Two rare words always stand beside one address, and many texts share the other words."""
     personal = [f"Write to Marlowe Quixby at mq@example.org about the {topic}." for topic in ("roof", "rent", "keys")]
     copied = ["Ask Zorvath on +1 555 010 9999 about the rent."] * 5
-    public = [f"Write to the market at once about the roof, rent or keys, says number {n}." for n in range(200)]
+    public = [f"Write to the market at once on day {n}, and ask about the roof, rent or keys." for n in range(200)]
     return [*personal, "Quixby is also a village.", *copied, *public]
 
 
@@ -68,7 +68,7 @@ def test_odd_overlapping_and_very_long_texts_are_masked_whole(spark):
         " ".join(f"to u{n}@b.cd" for n in range(5000)): " ".join(["to [EMAIL]"] * 5000),
     }
     table = with_clashing(documents(spark, cases, [None, *range(1, len(cases))]), "spans", "entities", "digest", "row")
-    masked = sanitise(table)
+    masked = sanitise(table, Policy(min_texts=2))
     assert masked.columns == [*table.drop("spans").columns, "spans", "sanitised"]
     assert dict(masked.select("text", "sanitised").collect()) == cases
     assert set(rows_of(masked, "entities", "digest", "row")) == {("entities", "digest", "row")}
@@ -77,16 +77,23 @@ def test_odd_overlapping_and_very_long_texts_are_masked_whole(spark):
 def test_revealing_terms_are_generalised_or_removed_and_other_documents_left_alone(spark, letters):
     masked = [text for _, text in rows_of(sanitise(documents(spark, letters)), "doc_id", "sanitised")]
     assert masked[:3] == [f"Write to mar* [TERM] at [EMAIL] about the {topic}." for topic in ("roof", "rent", "keys")]
-    assert masked[4:9] == ["Ask Zorvath on [PHONE] about the rent."] * 5
+    assert masked[4:9] == ["Ask [TERM] on [PHONE] about the rent."] * 5
     assert masked[3:4] + masked[9:] == letters[3:4] + letters[9:]
 
 
-def test_the_threshold_and_the_taxonomy_are_the_callers(spark, letters, no_broadcasts):
+def test_the_thresholds_and_the_taxonomy_are_the_callers(spark, letters, no_broadcasts):
     # The village makes "quixby" disclose log(3/4 * 209/3) / log(209/3) = 0.93 of the address.
     taxonomy = F.create_map(F.lit("marlowe"), F.lit("the"))
-    policy = Policy(max_disclosure=0.94, generalise=lambda term: F.try_element_at(taxonomy, term))
+    policy = Policy(max_disclosure=0.94, min_texts=2, generalise=lambda term: F.try_element_at(taxonomy, term))
     masked = dict(rows_of(sanitise(documents(spark, letters), policy), "doc_id", "sanitised"))
     assert masked[0] == "Write to the Quixby at [EMAIL] about the roof."
+    assert masked[4] == "Ask Zorvath on [PHONE] about the rent."
+
+
+def test_every_name_goes_from_a_long_list_of_addresses(spark, letters):
+    listing = " ".join(f"to market{n} u{n}@b.cd" for n in range(10_000))
+    masked = sanitise(documents(spark, [listing, *letters])).where("doc_id = 0").first()
+    assert masked.sanitised == " ".join(["to mar* [EMAIL]"] * 10_000)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -40,3 +40,13 @@ def array_literal(numbers: Iterable[float], kind: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would repeat it for each element inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def count_below(sorted_values: Column, value: Column) -> Column:
+    """How many of the sorted values lie below ``value``, by binary search. Both should be cheap to evaluate."""
+
+    def advance(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(sorted_values, further - 1) < value, further).otherwise(found)
+
+    return F.aggregate(F.sequence(F.log2(F.size(sorted_values) + 1).cast("int"), F.lit(0)), F.lit(0), advance)

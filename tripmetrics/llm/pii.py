@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.frames import carried, let, with_results, written
+from tripmetrics.llm.frames import carried, count_below, let, with_results, written
 from tripmetrics.llm.spans import find_spans, replace_spans
 from tripmetrics.llm.text import text_or_empty
 from tripmetrics.operators.joins import join_lookup
@@ -47,14 +47,15 @@ class Policy:
     """When a term reveals an entity, and what takes its place.
 
     A term co-occurs with an entity in a document if it stands within ``window`` words of it. It reveals the entity
-    if it discloses more than ``max_disclosure`` and co-occurs in at least ``min_texts`` different texts; less is
-    no evidence, as any rare word would seem to reveal its neighbour. ``generalise`` maps a lower-case term to a
-    broader one, and may look it up in a taxonomy; where it gives null, the term is removed.
+    if it discloses more than ``max_disclosure`` and co-occurs in at least ``min_texts`` different texts. By default
+    one text is enough, so a rare name beside its owner's address goes, but so does any word that is as rare.
+    ``generalise`` maps a lower-case term to a broader one, and may look it up in a taxonomy; where it gives null,
+    the term is removed.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
-    window: int = 50
+    min_texts: int = 1
+    window: int = 10
     generalise: Callable[[Column], Column] = leading_part
 
 
@@ -159,15 +160,18 @@ def _term_spans(blanked: Column, revealing: Column, policy: Policy) -> Column:
     """The spans of the ``revealing`` terms, which are given one per line along with revealing general forms."""
 
     def spans(terms: Column) -> Column:
+        def reveals(term: Column) -> Column:
+            return F.coalesce(F.get(terms, count_below(terms, term)), F.lit("")) == term
+
         def span(word: Column) -> Column:
             general = policy.generalise(F.lower(word["value"]))
             kind = F.lit(TERM_KIND)
-            return _span(word, kind, F.when(~F.array_contains(terms, general), general).otherwise(_tag(kind)))
+            return _span(word, kind, F.when(~let(general, reveals), general).otherwise(_tag(kind)))
 
         words = find_spans(blanked, _TERM)
-        return F.transform(F.filter(words, lambda word: F.array_contains(terms, F.lower(word["value"]))), span)
+        return F.transform(F.filter(words, lambda word: let(F.lower(word["value"]), reveals)), span)
 
-    return F.when(revealing.isNotNull(), let(F.split(revealing, "\n"), spans)).otherwise(F.array())
+    return F.when(revealing.isNotNull(), let(F.sort_array(F.split(revealing, "\n")), spans)).otherwise(F.array())
 
 
 def _forms(words: Column, policy: Policy) -> Column:

@@ -62,7 +62,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, bucket_limit: i
     """Add ``component_id``: the least ``doc_id`` that a chain of fingerprints within ``max_distance`` bits reaches.
 
     Copies are merged before any join, so their number does not matter. All texts without words are copies of each
-    other. ``bucket_limit`` bounds a task's memory and does not change the result. No rows give no rows.
+    other, and a null id names no group. ``bucket_limit`` bounds a task's memory and does not change the result.
+    No rows give no rows.
     """
     if bucket_limit < max(1 << max_distance, _SMALL_BUCKET):
         raise ValueError(f"buckets of {bucket_limit} are too small to be split for a distance of {max_distance}")
