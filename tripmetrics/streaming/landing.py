@@ -19,7 +19,7 @@ from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.operators.runs import FAILED, SUCCESS
 from tripmetrics.schemas import LOAD, TIME, Table
 from tripmetrics.session import checkpoint
-from tripmetrics.sources.monthly_files import UnusableFile, list_files, read_files, watch_files
+from tripmetrics.sources.monthly_files import list_files, read_files, watch_files
 from tripmetrics.sources.store import Store
 from tripmetrics.streaming.batches import process_available
 
@@ -33,9 +33,9 @@ LANDED_FILES = Table(
 def load_landed_files(store: Store, landing: str) -> None:
     """Clean and store the monthly files that have landed since the last call, and refresh the summaries.
 
-    A file that is not Parquet or lacks a needed field is logged as failed and blocks nothing. It is tried again on
-    every call, so its correction may take the same name. A file that is reissued after it was loaded needs a load
-    in mode ``replace``.
+    A file that is not Parquet, lacks a needed field or names no real month is logged as failed and blocks nothing.
+    It is tried again on every call, so its correction may take the same name. A file that is reissued after it was
+    loaded needs a load in mode ``replace``.
     """
     latest = store.read(LANDED_FILES).groupBy("file_month").agg(F.max_by("status", "created_at").alias("status"))
     for month in distinct_periods(latest.where(F.col("status") == FAILED), "file_month"):
@@ -52,7 +52,7 @@ def _load_new(store: Store, landing: str, files: DataFrame) -> None:
         entries = new.where(F.col("file_month") == month).withColumn("created_at", wall_clock(datetime.now()))
         try:
             raw = read_files(store.spark, month, *(f"{landing}/{name}" for name in names))
-        except UnusableFile as error:
+        except ValueError as error:
             _refuse(store, entries, RunReport.of_error(error))
         else:
             _load(store, entries, raw, month)
