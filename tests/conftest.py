@@ -15,8 +15,16 @@ from tripmetrics.session import build_session
 from tripmetrics.sources.dataset import read_table
 from tripmetrics.sources.store import Store
 
-# Queries on a few rows are over before the optimising compiler could pay off.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_QUICK_JVM = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
+# With a few rows per query, the time goes into compiling code, opening files and allocating pages.
+_FOR_SMALL_DATA = {
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+}
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[*,2]",
         {
+            **_FOR_SMALL_DATA,
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Duser.timezone=Asia/Kolkata -Dderby.system.home={scratch}",
             "spark.sql.session.timeZone": "America/New_York",

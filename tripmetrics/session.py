@@ -16,6 +16,10 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than Spark keeps by default, so every batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream has a session of its own. With a class loader each, they could not share generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes each plan for its web page after every stage, even when that is off.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
