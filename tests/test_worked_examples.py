@@ -98,6 +98,12 @@ def test_a_gauge_is_met_by_its_rounded_value(trips):
     ]
 
 
+def test_filter_totals_tell_a_null_borough_from_a_subtotal(trips, zones):
+    cube = dashboards.dashboard_filter_totals(trips, zones).where("rolled_up IN (5, 7)")
+    shown = figures(cube, "rolled_up", "borough", "trips", "active_zones", "avg_fare")
+    assert shown == [(5, None, 1, 0, -0.5), (5, "East", 1, 1, 20), (5, "West", 2, 1, 10.01), (7, None, 4, 2, 9.88)]
+
+
 def test_reconciliation_counts_each_copy_of_a_ride(spark):
     source = [raw(pulocationid=None)] * 3 + [raw("2024-01-10 09:00"), raw(fare_amount=0)]
     stored = [trip(pickup_location_id=None), trip("2024-01-10 09:00"), trip("2024-01-10 09:00"), trip("2023-01-01")]
