@@ -20,9 +20,9 @@ from tripmetrics.llm.text import text_or_empty
 from tripmetrics.llm.trie import encode_words
 from tripmetrics.llm.vocabulary import WORD_END, Vocabulary, bytes_of
 
-# These bound a task's memory: the text behind one trie, and the ids that are passed on or decoded at a time.
+# These bound a task's memory: the text behind one trie, and the text whose ids are gathered at a time.
 _BYTES_PER_TRIE = 20 * 1024 * 1024
-_IDS_PER_BATCH = 500_000
+_BYTES_PER_BATCH = 1024 * 1024
 
 # Leads a special token's string among the words. UTF-8 never uses this byte.
 _SPECIAL = b"\xfe"
@@ -78,11 +78,9 @@ def map_encoded(
     encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(tokenizer_file))
 
     def encode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), _BYTES_PER_TRIE):
-            ids = encoder.value.encode(batch["text"][rows])
-            encoded = pa.record_batch({"doc_id": batch["doc_id"][rows], "token_ids": ids})
-            for part in even_slices(ids.value_lengths().to_numpy(), _IDS_PER_BATCH):
-                yield finish(encoded[part])
+        for stretch in even_slices(batch["text"], _BYTES_PER_TRIE):
+            for rows, ids in encoder.value.encode(batch["text"][stretch]):
+                yield finish(pa.record_batch({"doc_id": batch["doc_id"][stretch][rows], "token_ids": ids}))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     return map_batches(texts, encode_batch, schema)
@@ -102,12 +100,18 @@ class _Encoder:
         if not (self._drops_spaces or self._vocabulary.splits_bytewise):
             raise ValueError(f"{tokenizer_file} splits texts into words in an unknown way")
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+        numbered, distinct = _numbered(self._runs(texts))
+        # Arrow would keep the freed runs' memory for itself, where the trie's Python objects cannot use it.
+        pa.default_memory_pool().release_unused()
+        ids = self._encode_runs(distinct)
+        for rows in even_slices(texts, _BYTES_PER_BATCH):
+            yield rows, _gathered(numbered[rows], ids)
+
+    def _runs(self, texts: pa.Array) -> pa.ListArray:
         if self._drops_spaces:
-            runs = pc.ascii_split_whitespace(texts)
-        else:
-            runs = pa.array(map(_SPACE_BEFORE_WORD.split, texts.to_pylist()), pa.list_(pa.string()))
-        return _through_distinct(runs, self._encode_runs)
+            return pc.ascii_split_whitespace(texts)
+        return pa.array(map(_SPACE_BEFORE_WORD.split, texts.to_pylist()), pa.list_(pa.string()))
 
     def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
         spaced = pc.replace_substring_regex(pc.utf8_lower(runs), _WORD_PATTERN, r"\0 ")
@@ -119,7 +123,8 @@ class _Encoder:
         others = pa.array(map(self._split, runs.filter(pc.invert(plain)).to_pylist()), pa.binary())
         words = pc.split_pattern(pc.replace_with_mask(words, pc.invert(plain), others), WORD_END)
         literal = {b"": []} | {_SPECIAL + name.encode(): [token] for name, token in self._vocabulary.specials.items()}
-        return _through_distinct(words, lambda distinct: encode_words(distinct, self._vocabulary, literal))
+        numbered, distinct = _numbered(words)
+        return _gathered(numbered, encode_words(distinct, self._vocabulary, literal))
 
     def _split(self, run: str) -> bytes:
         """The words of any run, by the tokenizer's own Unicode tables."""
@@ -133,11 +138,16 @@ class _Encoder:
         return WORD_END.join(words)
 
 
-def _through_distinct(groups: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The joined ids of each group's members. ``ids_of`` sees every distinct member once."""
+def _numbered(groups: pa.ListArray) -> tuple[pa.ListArray, pa.Array]:
+    """The groups with each member replaced by its place among the distinct members, and those."""
     members = groups.flatten().dictionary_encode()
-    in_order = ids_of(members.dictionary).take(members.indices)
-    return pa.ListArray.from_arrays(in_order.offsets.take(groups.offsets), in_order.values)
+    return pa.ListArray.from_arrays(groups.offsets, members.indices), members.dictionary
+
+
+def _gathered(numbered: pa.ListArray, ids: pa.ListArray) -> pa.ListArray:
+    """For each group, the ``ids`` at its members' places, joined."""
+    in_order, bounds = ids.take(numbered.flatten()), numbered.offsets.to_numpy()
+    return pa.ListArray.from_arrays(in_order.offsets.take(bounds - bounds[0]), in_order.values)
 
 
 class _Decoder:

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +31,9 @@ def map_batches(
     return rows.mapInArrow(lambda batches: (result for batch in batches for result in function(batch)), schema)
 
 
-def even_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Divide rows into equal stretches whose ``sizes``, without that of the last row, add up to ``limit`` at most."""
+def even_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """Divide texts into equal stretches that, without their last text, have ``limit`` bytes at most."""
+    sizes = pc.binary_length(texts).to_numpy()
     total = int(sizes.sum()) + 1
     stretch = (np.cumsum(sizes, dtype=np.int64) - sizes) * math.ceil(total / limit) // total
     starts = np.unique(stretch, return_index=True)[1].tolist()
