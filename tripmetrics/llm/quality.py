@@ -178,11 +178,11 @@ def text_signals(text: Column) -> Column:
 def _fit_scorer(counts: np.ndarray, posteriors: np.ndarray) -> tuple[float, list[float]]:
     """Logistic regression on soft labels, by Nesterov's gradient descent. Stopping early keeps rare features small.
 
-    The weights are shifted at the end so that an average feature has none.
+    The weights are shifted at the end so that an average feature has none. ``counts`` is overwritten.
     """
     sizes = counts.sum(axis=1)
     average = (1 / sizes) @ counts / len(counts)
-    shares = counts + _AVERAGE_FEATURES * average
+    shares = np.add(counts, _AVERAGE_FEATURES * average, out=counts)
     shares /= sizes[:, None] + _AVERAGE_FEATURES
     settled = ahead = np.zeros(shares.shape[1] + 1, np.float32)
     for step in range(_DESCENT_STEPS):
