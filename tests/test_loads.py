@@ -127,7 +127,9 @@ def test_a_growing_file_adds_only_its_new_rows_and_further_copies(filled, landin
     added = []
     for rows in (JANUARY[:2], JANUARY[::-1] + [raw("2024-01-10")], JANUARY + [raw("2024-01-10")]):
         land(landing, "2024-01", rows + REFUSED)
-        added.append(load_month(filled, landing, loads.GROWING).counts["loaded_rows"])
+        counts = load_month(filled, landing, loads.GROWING).counts
+        assert counts["source_rows"] == len(rows + REFUSED)
+        added.append(counts["loaded_rows"])
     assert added == [2, 2, 0]
     assert len(set(trip_ids(filled))) == 6
     assert filled.read(loads.REJECTED_TRIPS).count() == 2

@@ -205,3 +205,10 @@ def test_a_stream_from_a_new_checkpoint_does_not_overwrite_the_batches_of_the_ol
     later.mkdir()
     Arrivals(restored, str(later), RAW_TRIPS, feed.drop_repeats).deliver([raw(extra=2.0)])
     assert rows_of(restored.read(feed.DISTINCT_RECORDS), "extra") == [(1,), (2,)]
+
+
+def test_a_file_that_names_no_real_month_is_logged_as_failed(store, landing):
+    land(landing, "2024-13", [raw()])
+    load_landed_files(store, landing)
+    assert rows_of(store.read(LANDED_FILES), "file_month", "status") == [("2024-13", "FAILED")]
+    assert "not a calendar month" in store.read(RUN_LOGS).first().error_message

@@ -1,6 +1,8 @@
 """Loading trips from monthly files, the warehouse and CSV files, into the store or a database.
 
-A load is a scan, a filter and a write, with no shuffle. What it refuses goes to a quarantine table.
+A load is a scan, a filter and a write, with no shuffle unless a growing file must be compared with its earlier
+loads. What it refuses goes to a quarantine table.
+
 Each job returns a report and does not raise. To restart a run that failed, call it again as it was. Give it
 a ``load_id``, such as the scheduler's run id, to make repeating a run that succeeded harmless too.
 """
@@ -147,6 +149,9 @@ def store_rows(load: Load, raw: DataFrame, mode: str, month: str) -> Counts:
         trips = _not_yet_loaded(load, trips, (F.col(MONTH) == month) & (F.col("file_name") == file_name))
     trips = trips.withColumns({MONTH: F.lit(month), "file_name": F.lit(file_name)})
     counts = _store_and_count(load, trips, REJECTED_TRIPS, with_source_names(rejected(rows, in_month(month))))
+    if mode == GROWING:
+        loaded_before = raw.count() - counts["source_rows"]
+        counts |= {name: counts[name] + loaded_before for name in ("source_rows", "extracted_rows")}
     if mode != INCREMENTAL:
         load.store.clear(REJECTED_TRIPS, lambda part: part["file_month"] == month and part[LOAD] != load.id)
     if mode in (FULL, REPLACE):
