@@ -3,10 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Characters that are neither printable ASCII, nor accents, nor plain letters with a case. The collation would take
+# many of them for others or for nothing: full-width letters, ligatures, foreign digits and invisible marks.
+_UNUSUAL = r"(?![\x20-\x7E]|[\p{LC}\p{Mn}&&[\x00-\u1FFF]])(?s:.)"
+
 
 def name_key(name: Column | str) -> Column:
-    """A name that compares and groups without regard to case, accents or trailing spaces."""
-    return F.collate(name, "UNICODE_CI_AI_RTRIM")
+    """A name that compares and groups without regard to case, accents or trailing spaces, and to nothing else."""
+
+    def escape(character: Column) -> Column:
+        code = F.format_string("\ufffd%d;", F.ascii(F.lower(character)))
+        return F.when(character.rlike(_UNUSUAL), code).otherwise(character)
+
+    escaped = F.array_join(F.transform(F.regexp_extract_all(name, F.lit("(?s)."), 0), escape), "")
+    plain = F.col(name) if isinstance(name, str) else name
+    return F.collate(F.when(plain.rlike(_UNUSUAL), escaped).otherwise(plain), "UNICODE_CI_AI_RTRIM")
 
 
 def is_named(name: Column | str, wanted: str) -> Column:
