@@ -1,6 +1,7 @@
 """The store's tables and the shared folder."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.rows import reopened
-from tripmetrics.schemas import MONTH, Table
+from tripmetrics.schemas import LOAD, MONTH, Table
 from tripmetrics.session import new_folder, shared_folder
-from tripmetrics.sources.store import Store, everything, nothing_else, outside_months
+from tripmetrics.sources.store import Partition, Store, everything, nothing_else, outside_months
 
 NUMBERS = Table("numbers", {"number": "bigint"}, partitioned_by=(MONTH,))
+BY_LOAD = Table("by_load", NUMBERS.columns, partitioned_by=(MONTH, LOAD))
 
 
 def numbers(spark: SparkSession, **by_month: int) -> DataFrame:
@@ -31,6 +33,38 @@ def test_a_write_replaces_its_own_partitions_and_those_in_its_scope(spark, store
     assert rows_of(reopened(store).read(NUMBERS), "number") == [(number,) for number in left]
 
 
+@pytest.fixture
+def many_loads(spark, store) -> Store:
+    """Three months of ten loads each, which hold the numbers 0 to 29."""
+    store.append(BY_LOAD, spark.range(30).selectExpr("id AS number", f"id div 10 AS {MONTH}", f"id AS {LOAD}"))
+    return store
+
+
+def all_but_the_last_eight(partition: Partition) -> bool:
+    return int(partition[LOAD]) < 22
+
+
+def test_readers_lose_old_partitions_at_once_and_a_month_takes_one_write(spark, many_loads):
+    sql, seen = spark.sql, []
+
+    def look_first(statement: str) -> DataFrame:
+        if statement.startswith("INSERT OVERWRITE"):
+            seen.append(many_loads.read(BY_LOAD).count())
+        return sql(statement)
+
+    with patch.object(spark, "sql", look_first):
+        many_loads.clear(BY_LOAD, all_but_the_last_eight)
+    assert seen == [8] * 4
+    assert rows_of(reopened(many_loads).read(BY_LOAD), "number") == [(number,) for number in range(22, 30)]
+
+
+def test_clearing_that_was_stopped_can_be_repeated(many_loads):
+    with patch.object(Store, "_overwrite_with_nothing", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        many_loads.clear(BY_LOAD, all_but_the_last_eight)
+    many_loads.clear(BY_LOAD, all_but_the_last_eight)
+    assert reopened(many_loads).read(BY_LOAD).count() == 8
+
+
 def test_a_failed_write_changes_nothing(spark, store):
     store.append(NUMBERS, numbers(spark, jan=1, feb=2))
     doomed = spark.range(4, numPartitions=4).selectExpr("1 div (3 - id) AS number", f"'jan' AS {MONTH}")

@@ -3,6 +3,8 @@
 import hashlib
 import threading
 from collections.abc import Callable, Collection, Mapping
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -125,15 +127,17 @@ class Store:
             self._empty(table, partitions)
 
     def _register(self, table: Table, name: str) -> None:
-        location = table_path(self.root, table)
-        is_new = folders.make_folder(self.spark, location)
+        is_new = folders.make_folder(self.spark, table_path(self.root, table))
+        self._declare(table, name, overwrite_mode="dynamic")
+        if not is_new:
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partitioned_by else f"REFRESH TABLE {name}")
+
+    def _declare(self, table: Table, name: str, overwrite_mode: str) -> None:
         layout = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_columns)}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION {_quoted(location)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_columns)}) USING parquet {layout}"
+            f" OPTIONS (partitionOverwriteMode '{overwrite_mode}') LOCATION {_quoted(table_path(self.root, table))}"
         )
-        if not is_new:
-            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if table.partitioned_by else f"REFRESH TABLE {name}")
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool, metrics: dict[str, Column]) -> dict:
         name = self.create(table)
@@ -151,17 +155,42 @@ class Store:
         return observation.get
 
     def _empty(self, table: Table, partitions: list[Partition]) -> None:
-        """Overwrite partitions with no rows. Dropping them alone would leave their rows for a later session."""
-        name, specs = self.create(table), [_partition_spec(partition) for partition in partitions]
-        no_rows = f"SELECT {', '.join('NULL' for _ in table.columns)} WHERE false"
-        for spec in specs:
-            self.spark.sql(f"INSERT OVERWRITE {name} {spec} {no_rows}")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
-
-
-def _partition_spec(partition: Partition) -> str:
-    values = ", ".join(f"{column} = {_quoted(value)}" for column, value in partition.items())
-    return f"PARTITION ({values})"
+        """Take partitions from readers in one step, then overwrite them so that no later session finds their rows."""
+        name = self.create(table)
+        stretches = self._widened(table, partitions)
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition_spec, partitions))}")
+        try:
+            self._overwrite_with_nothing(table, stretches)
+        except BaseException:
+            # The next use adopts what is left, as another session would, so that a retry finds it.
+            self._created.discard(table.name)
+            raise
+
+    def _widened(self, table: Table, partitions: list[Partition]) -> list[Partition]:
+        """Name partitions by their first level alone, such as the month, where they are all that it holds."""
+        level, stretches = table.partitioned_by[0], []
+        for value, group in groupby(sorted(partitions, key=itemgetter(level)), itemgetter(level)):
+            members, whole = list(group), {level: value}
+            is_whole = len(members) > 1 and len(members) == len(self.partitions(table, whole))
+            stretches += [whole] if is_whole else members
+        return stretches
+
+    def _overwrite_with_nothing(self, table: Table, stretches: list[Partition]) -> None:
+        """Only a static overwrite reaches partitions that it has no rows for, so the table gets a second name."""
+        alias = f"`{self.database}`.`{table.name}_retiring`"
+        self._declare(table, alias, overwrite_mode="static")
+        try:
+            for stretch in stretches:
+                spec = _partition_spec(stretch, *(level for level in table.partitioned_by if level not in stretch))
+                nulls = ", ".join("NULL" for column in table.stored_columns if column not in stretch)
+                self.spark.sql(f"INSERT OVERWRITE {alias} {spec} SELECT {nulls} WHERE false")
+        finally:
+            self.spark.sql(f"DROP TABLE {alias}")
+
+
+def _partition_spec(partition: Partition, *open_levels: str) -> str:
+    values = [f"{column} = {_quoted(value)}" for column, value in partition.items()]
+    return f"PARTITION ({', '.join([*values, *open_levels])})"
 
 
 def _quoted(text: str) -> str:
