@@ -62,7 +62,13 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, nulls_match)
+    return join_spread(rows, lookup, keys, how, spread_by, nulls_match)
 
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str, nulls_match: bool = False
+) -> DataFrame:
+    """As :func:`join_lookup`, for a lookup that is never broadcast and may therefore hold arrays of any size."""
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     crowded = F.broadcast(_crowded_slots(rows, slot))
     pieces = F.coalesce("_pieces", F.lit(1))
