@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tripmetrics.llm.components import connected_components, with_component
 from tripmetrics.llm.frames import let, written
 from tripmetrics.llm.text import COMMON_WORDS, text_or_empty
-from tripmetrics.operators.joins import join_lookup
+from tripmetrics.llm.tiles import join_tiled
+from tripmetrics.operators.joins import join_lookup, join_spread
 from tripmetrics.session import checkpoint
 
 # The articles and the forms of "to be" among the common words.
@@ -36,6 +37,9 @@ _WORDS_PER_SPOT = 50
 # Keeps rounding errors from pruning a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+# The index lists sets by one of their signatures and by their partition of sizes.
+_ENTRY = ("signature", "partition")
+
 
 def signatures(text: Column, chain: int = 2, spacing: int = 1) -> Column:
     """The sorted set of a whole text's signature hashes. It is never empty, and equal for equal texts.
@@ -79,13 +83,17 @@ def is_match(first: Column, second: Column, threshold: float = 0.8) -> Column:
     return F.when(adjoining, likeness(first, second) >= threshold).otherwise(False)
 
 
-def similarity_classes(documents: DataFrame, threshold: float = 0.8, chain: int = 2, spacing: int = 1) -> DataFrame:
+def similarity_classes(
+    documents: DataFrame, threshold: float = 0.8, chain: int = 2, spacing: int = 1, tile_side: int = 2048
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_signatures`` and ``class_id``: the least id that a chain of matches reaches.
 
-    No match is lost, yet a group of near copies is not compared pair by pair. Each set is first held against one
-    leader per index entry, and after that only against sets that are still in another class. Equal sets, such as
-    those of null and empty texts, are merged at the start. Repeated rows are repeated in the result, other columns
-    are ignored, and an empty table gives an empty result.
+    No match is lost, yet a group of near copies is not compared pair by pair. Each set is first held against two
+    leaders per index entry, and after that only against sets that are still in another class. ``tile_side`` bounds
+    how many of those meet in one task, and does not change the result.
+
+    Texts are read whole. Equal sets, such as those of null and empty texts, are merged at the start. Repeated rows
+    are repeated in the result, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -93,24 +101,9 @@ def similarity_classes(documents: DataFrame, threshold: float = 0.8, chain: int
     signed = written(signed.withColumns({"set": F.xxhash64("signatures"), "size": F.size("signatures")}), "signatures")
     sets = written(signed.select("set", "size", "signatures").distinct(), "signature-sets")
     probes, index = _postings(sets, threshold - _SLACK)
-    entry = ["signature", "partition"]
-
-    leaders = checkpoint(index.groupBy(*entry).agg(F.min_by("set", F.struct("rank", "size", "set")).alias("leader")))
-    probes = checkpoint(join_lookup(probes, leaders, entry, "inner", spread_by="set"))
-    index = join_lookup(index, leaders, entry, "inner", spread_by="set")
-    early = connected_components(_verified(probes.select("set", "leader"), sets, threshold))
-
-    def classified(postings: DataFrame) -> DataFrame:
-        own = with_component(postings, "set", early, "class", spread_by="signature")
-        led = with_component(own, "leader", early, "leading_class", spread_by="set")
-        is_led = (F.col("class") == F.col("leading_class")).alias("is_led")
-        return checkpoint(led.select(*entry, is_led, F.struct("set", "size", "rank", "class").alias("of")))
-
-    probes, index = classified(probes), classified(index).withColumnRenamed("of", "other")
-    meetings = probes.where("NOT is_led").join(index.drop("is_led"), entry)
-    meetings = meetings.union(probes.where("is_led").join(index.where("NOT is_led").drop("is_led"), entry))
-    hopeful = meetings.where(_may_link(F.col("of"), F.col("other"), threshold - _SLACK)).select("of.set", "other.set")
-    linked = connected_components(early.union(_verified(hopeful, sets, threshold)))
+    early = connected_components(_verified(_with_leaders(probes, index), sets, threshold))
+    remaining = _across_classes(probes, index, early, threshold - _SLACK, tile_side)
+    linked = connected_components(early.union(_verified(remaining, sets, threshold)))
 
     members = checkpoint(with_component(signed.drop("signatures"), "set", linked, "class", spread_by="doc_id"))
     names = checkpoint(members.groupBy("class").agg(F.min("doc_id").alias("class_id")))
@@ -140,6 +133,37 @@ def _postings(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     return probes, ranked.where(rank <= (1 - threshold) / (1 + threshold) * size).withColumn("partition", own)
 
 
+def _with_leaders(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Pair each set with the leaders of the entries that it looks under.
+
+    The set with the fewest rarer signatures is likely the original of its edited copies. It may also be an outsider,
+    so a second leader is drawn by hash. A group that fills an entry almost surely holds that one.
+    """
+    plainest = F.min_by("set", F.struct("rank", "size", "set")).alias("plainest")
+    leaders = checkpoint(index.groupBy(*_ENTRY).agg(plainest, F.min("set").alias("drawn")))
+    led = join_lookup(probes, leaders, _ENTRY, "inner", spread_by="set")
+    return led.select("set", F.explode(F.array("plainest", "drawn")))
+
+
+def _across_classes(probes: DataFrame, index: DataFrame, classes: DataFrame, threshold: float, side: int) -> DataFrame:
+    """The pairs of sets that share an entry, are in different ``classes`` so far, and may still match.
+
+    The members of an entry's largest class never meet each other, so at most half of all meetings are within a class.
+    """
+    probes, index = (with_component(rows, "set", classes, "class", spread_by="signature") for rows in (probes, index))
+    counts = index.groupBy(*_ENTRY, "class").count()
+    largest = checkpoint(counts.groupBy(*_ENTRY).agg(F.max_by("class", F.struct("count", "class")).alias("largest")))
+
+    def sided(postings: DataFrame, name: str, in_largest: Column) -> DataFrame:
+        known = join_lookup(postings, largest, _ENTRY, "inner", spread_by="set").withColumn("in_largest", in_largest)
+        return written(known.select(*_ENTRY, "in_largest", F.struct("set", "size", "rank", "class").alias(name)), name)
+
+    is_member = F.col("class") == F.col("largest")
+    sought = F.explode(F.when(is_member, F.lit([False])).otherwise(F.lit([False, True])))
+    meetings = join_tiled(sided(probes, "one", sought), sided(index, "other", is_member), [*_ENTRY, "in_largest"], side)
+    return meetings.where(_may_link(F.col("one"), F.col("other"), threshold)).select("one.set", "other.set")
+
+
 def _may_link(probe: Column, indexed: Column, threshold: float) -> Column:
     """Whether two sets of different classes have enough signatures left, from the one that they meet at."""
     left = F.least(probe["size"] - probe["rank"], indexed["size"] - indexed["rank"])
@@ -148,8 +172,9 @@ def _may_link(probe: Column, indexed: Column, threshold: float) -> Column:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of different sets among ``candidates`` that match."""
+    """The pairs of different sets among ``candidates`` that match. A leader's many partners are dealt over tasks."""
     pairs = checkpoint(candidates.toDF("one", "other").where("one != other").distinct())
     contents = sets.select("set", "signatures")
-    both = pairs.join(contents.toDF("one", "first"), "one").join(contents.toDF("other", "second"), "other")
+    half = join_spread(pairs, contents.toDF("one", "first"), ["one"], "inner", spread_by="other")
+    both = join_spread(half, contents.toDF("other", "second"), ["other"], "inner", spread_by="one")
     return both.where(is_match(F.col("first"), F.col("second"), threshold)).select("one", "other")
