@@ -24,6 +24,7 @@ from tripmetrics.schemas import MONTH, RAW_TRIPS, RUN_LOGS, TRIPS, ZONES, Table
 from tripmetrics.sources.monthly_files import month_file
 from tripmetrics.sources.store import Store
 from tripmetrics.streaming import feed, live_tables
+from tripmetrics.streaming.batch_tables import BATCHES_PER_MERGE
 from tripmetrics.streaming.batches import STATE_PARTITIONS, watch_folder
 from tripmetrics.streaming.landing import LANDED_FILES, load_landed_files
 
@@ -154,6 +155,15 @@ def test_a_record_is_stored_once_however_late_it_is_repeated(store, landing):
     assert stored == [("2024-01", flag) for flag in (None, None, None, "Y", "y")]
 
 
+def test_records_are_remembered_after_their_batches_are_merged(store, landing, configure):
+    configure(BATCHES_PER_MERGE, 2)
+    arrivals = Arrivals(store, landing, RAW_TRIPS, feed.drop_repeats)
+    arrivals.deliver(*([raw(extra=extra)] for extra in (1.0, 2.0, 3.0)))
+    assert len(store.partitions(feed.DISTINCT_RECORDS)) == 2
+    arrivals.deliver([raw(extra=extra) for extra in (1.0, 2.0, 3.0, 4.0)])
+    assert rows_of(store.read(feed.DISTINCT_RECORDS), "extra") == [(1,), (2,), (3,), (4,)]
+
+
 def test_each_landed_file_is_loaded_once_for_the_month_in_its_name(store, landing):
     load_landed_files(store, landing)
     land(landing, "2023-12", [raw("2023-12-31"), raw("2023-12-31"), raw("2024-01-01")])

@@ -12,11 +12,10 @@ from tripmetrics.operators.outliers import unusual_totals, zone_baselines
 from tripmetrics.operators.periods import distinct_periods
 from tripmetrics.schemas import AMOUNT, MONTH, RAW_TRIPS, RECORD_COLUMNS, TIME, Table
 from tripmetrics.session import checkpoint
-from tripmetrics.sources.store import Store, nothing_else
+from tripmetrics.sources.store import Store
+from tripmetrics.streaming.batch_tables import BATCH, write_batch
 from tripmetrics.streaming.batches import process_available
 
-_BATCH = "batch_id"
-
 FARE_ALERTS = Table(
     "fare_alerts",
     {
@@ -26,13 +25,13 @@ FARE_ALERTS = Table(
         "total_amount": AMOUNT,
         "z_score": "double",
     },
-    partitioned_by=(_BATCH,),
+    partitioned_by=(BATCH,),
 )
 
 DISTINCT_RECORDS = Table(
     "distinct_records",
     {**RAW_TRIPS.columns, "pickup_day": "string", "fingerprint": "bigint"},
-    partitioned_by=(MONTH, _BATCH),
+    partitioned_by=(MONTH, BATCH),
     sorted_by=("pickup_day",),
 )
 
@@ -45,7 +44,7 @@ def raise_fare_alerts(raw: DataFrame, baselines: DataFrame, store: Store) -> Non
 
     def handle(trips: DataFrame, name: str) -> None:
         alerts = unusual_totals(trips, baselines).withColumnRenamed("pickup_location_id", "zone_id")
-        store.replace(FARE_ALERTS, alerts.withColumn(_BATCH, F.lit(name)), nothing_else)
+        write_batch(store, FARE_ALERTS, alerts, name)
 
     trips = clean_raw(raw).select("vendor_id", "pickup_datetime", "pickup_location_id", "total_amount")
     process_available(trips, store, FARE_ALERTS.name, handle)
@@ -75,9 +74,9 @@ def drop_repeats(raw: DataFrame, store: Store) -> None:
     def handle(batch: DataFrame, name: str) -> None:
         distinct = batch.groupBy(*fields).agg(F.min("file_month").alias("file_month")).withColumns(keys)
         records = checkpoint(distinct.repartitionByRange("pickup_day", "fingerprint"))
-        earlier = store.read(DISTINCT_RECORDS).where(F.col(_BATCH) != name)
+        earlier = store.read(DISTINCT_RECORDS).where(F.col(BATCH) != name)
         hits = checkpoint(alike(earlier.select(*keys), records))
         new = join_on(records, alike(earlier, hits).select(*fields), fields, "left_anti", nulls_match=True)
-        store.replace(DISTINCT_RECORDS, new.withColumn(_BATCH, F.lit(name)), nothing_else)
+        write_batch(store, DISTINCT_RECORDS, new, name)
 
     process_available(raw, store, DISTINCT_RECORDS.name, handle)
