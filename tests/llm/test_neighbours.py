@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.llm.texts import with_clashing
 from tripmetrics.llm import queries
-from tripmetrics.llm.neighbours import build_index, recall
+from tripmetrics.llm.neighbours import VectorIndex, build_index, recall
 from tripmetrics.llm.vantage_tree import Search, VantageTree
 
 
@@ -42,6 +42,14 @@ def test_factor_one_is_exact_with_ties_and_a_crowd_of_equal_vectors(spark):
     assert_same_rows(rows_of(found), by_brute_force(rows, set(range(0, 1200, 20))))
 
 
+def test_a_saved_index_of_wide_vectors_answers_more_queries_than_descend_at_once(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(150, 2048)).tolist()))
+    table, path = embeddings(spark, rows), str(tmp_path / "index")
+    build_index(table, shard_size=60).save(path)
+    found = VectorIndex.load(spark, path).search(table, k=2)
+    assert_same_rows(rows_of(found), by_brute_force(rows, set(range(150)), k=2))
+
+
 def test_unusable_vectors_take_no_part_and_an_id_counts_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [1.0, 1.0]), (2, [4.0, 5.0])]

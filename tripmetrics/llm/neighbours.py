@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.frames import written
@@ -18,6 +18,9 @@ from tripmetrics.llm.vantage_tree import Search, VantageTree
 _INDEX = "dimensions int, shard int, position long, vec_id long, embedding array<double>, radius double"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# Queries with this many components in all go down a tree together. Against a leaf, their differences take 32 MB.
+_COMPONENTS_AT_ONCE = 1 << 17
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -26,16 +29,32 @@ class VectorIndex:
     rows: DataFrame
     shards: int
 
-    def search(self, queries: DataFrame, k: int = 10, relaxation: float = 1.0, block_size: int = 2048) -> DataFrame:
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """The index that ``save`` has written."""
+        rows = spark.read.schema(_INDEX).parquet(path)
+        return cls(rows, (rows.agg(F.max("shard")).first()[0] or 0) + 1)
+
+    def save(self, path: str) -> None:
+        """Write the trees to a new Parquet table, so that later jobs can search them."""
+        self.rows.write.parquet(path)
+
+    def search(self, queries: DataFrame, k: int = 10, relaxation: float = 1.0, block_size: int = 8192) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``.
 
         A ``relaxation`` of 1 is an exact search. A larger one prunes more, and no row that it misses is more than
         that many times nearer than the last one returned. Scores are exact either way. Ties go to the smaller id,
         and a query never finds its own id. It has fewer rows if fewer vectors of its length exist. Queries are
-        read like the rows of ``build_index``.
+        read like the rows of ``build_index``. The trees are shuffled once for every ``block_size`` queries, which
+        does not change the result.
         """
-        if relaxation < 1:
-            raise ValueError(f"the relaxation must be at least 1, not {relaxation}")
+        if min(k, relaxation) < 1:
+            raise ValueError(f"k and the relaxation must be at least 1, not {k} and {relaxation}")
+
+        def nearest(tree: VantageTree, query_ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
+            search = Search(tree, query_ids, vectors, k, relaxation)
+            found = np.nonzero(~np.isnan(search.distances))
+            return pa.table([query_ids[found[0]], search.ids[found], search.distances[found]], _FOUND)
 
         def search_tree(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not (len(shard) and len(block)):
@@ -43,9 +62,9 @@ class VectorIndex:
             shard = shard.sort_by("position")
             tree = VantageTree(shard["vec_id"].to_numpy(), _matrix(shard), shard["radius"].to_numpy())
             query_ids, vectors = _one_per_id(block)
-            search = Search(tree, query_ids, vectors, k, relaxation)
-            found = np.nonzero(~np.isnan(search.distances))
-            return pa.table([query_ids[found[0]], search.ids[found], search.distances[found]], _FOUND)
+            step = max(_COMPONENTS_AT_ONCE // vectors.shape[1], 1)
+            parts = (slice(start, start + step) for start in range(0, len(vectors), step))
+            return pa.concat_tables([nearest(tree, query_ids[part], vectors[part]) for part in parts])
 
         ship_library(queries.sparkSession)
         usable = _usable(queries)
