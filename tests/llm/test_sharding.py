@@ -58,6 +58,16 @@ def test_the_query_needs_no_shuffle_or_python_and_its_shards_can_be_written(spar
     assert rows_of(spark.read.parquet(str(tmp_path / "shards"))) == rows_of(assigned)
 
 
+def test_a_shard_with_a_crowded_key_is_written_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    rows = spark.range(9000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "sha(string(id)) AS text")
+    assigned = assign_shards(rows, range(16), slots=101)
+    write_shards(assigned, str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(stored) == rows_of(assigned)
+    assert max(file["count"] for file in stored.groupBy("_metadata.file_path").count().collect()) < 1500
+
+
 def test_the_command_line_writes_the_result(spark, sample_dir, tmp_path):
     main(["document_shards", sample_dir, str(tmp_path / "result")])
     assert rows_of(spark.read.parquet(str(tmp_path / "result"))) == rows_of(queries.document_shards(spark, sample_dir))

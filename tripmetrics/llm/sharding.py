@@ -49,10 +49,13 @@ def assign_shards(rows: DataFrame, shards: Iterable[int], key: str = "doc_id", s
     return with_results(placed, "slot", "shard")
 
 
-def write_shards(assigned: DataFrame, path: str, files_per_shard: int = 1) -> None:
-    """Write assigned rows to a new table with a folder per shard, whose slots are dealt over ``files_per_shard``."""
-    dealt = assigned.repartition("shard", F.pmod("slot", F.lit(files_per_shard)))
-    dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write assigned rows to a new table with a folder per shard.
+
+    A shard beyond ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` is written by several tasks, as several files.
+    That holds even if all its rows have one key.
+    """
+    assigned.hint("rebalance", "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _preferences(shard: int, slots: int) -> Iterator[int]:
