@@ -49,6 +49,13 @@ def test_odd_long_and_repeated_texts_get_a_score(spark, model):
     assert rows_of(model.filter(table)) == [row for row, score in zip(rows_of(table), scores) if score >= 0.5]
 
 
+def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    loaded = quality.QualityModel.load(spark, str(tmp_path / "model"))
+    assert loaded == model
+    assert list(loaded.labels.accuracies) == list(quality.LABELLERS)
+
+
 def test_the_sample_does_not_depend_on_the_partitioning(spark, sample_dir):
     table = read_corpus_table(spark, sample_dir)
     first, second = (quality.fit_quality_model(rows, max_training_texts=50) for rows in (table, table.repartition(5)))

@@ -8,7 +8,7 @@ from tripmetrics.llm.tiles import join_tiled
 
 def test_no_pair_is_lost_and_no_task_gets_a_whole_key(spark, no_broadcasts, configure):
     configure("spark.sql.adaptive.enabled", False)
-    left = spark.range(600).selectExpr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key", "id AS one")
+    left = spark.range(600).selectExpr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key", "id")
     right = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id AS other")
     tiled, plain = join_tiled(left, right, ["key"], side=10), rows_of(left.join(right, "key"))
     assert rows_of(tiled) == plain

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.frames import array_literal, let, written
@@ -31,6 +31,10 @@ _SYMBOL = r"""[^\p{L}\p{M}\p{N}\s.,;:'"()?¿«»„“”‘’–—-]"""
 _SENTENCE_END = r"[.?!](?=\s++\p{Lu}\p{Ll}|\s*+$)"
 _ASSUMED_ON_GOOD, _ASSUMED_ON_BAD, _ASSUMED_DOCUMENTS = 0.95, 0.5, 4
 _DESCENT_STEPS = 400
+_SAVED = """
+    prior double, accuracies array<struct<labeller: string, on_good: double, on_bad: double>>,
+    bias double, weights array<double>
+"""
 
 # Every text is judged as if it had this many average features besides its own, so a few words prove little.
 _AVERAGE_FEATURES = 20
@@ -74,6 +78,19 @@ class QualityModel:
     bias: float
     weights: list[float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that ``save`` has written."""
+        saved = spark.read.parquet(path).first()
+        accuracies = {name: (on_good, on_bad) for name, on_good, on_bad in saved.accuracies}
+        return cls(LabelModel(saved.prior, accuracies), saved.bias, saved.weights)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet table of one row, so that later crawls are judged by the same standard."""
+        accuracies = [(name, *pair) for name, pair in self.labels.accuracies.items()]
+        row = (self.labels.prior, accuracies, self.bias, self.weights)
+        spark.createDataFrame([row], _SAVED).repartition(1).write.parquet(path)
+
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add or replace ``quality_score``, from 0 to 1, and ``keep``: whether that reaches ``threshold``.
 
