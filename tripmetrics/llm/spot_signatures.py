@@ -40,6 +40,9 @@ _SLACK = 1e-9
 # The index lists sets by one of their signatures and by their partition of sizes.
 _ENTRY = ("signature", "partition")
 
+# The 64-bit words of a set's bitmap.
+_BITMAP = ("bits0", "bits1", "bits2", "bits3")
+
 
 def signatures(text: Column, chain: int = 2, spacing: int = 1) -> Column:
     """The sorted set of a whole text's signature hashes. It is never empty, and equal for equal texts.
@@ -116,6 +119,19 @@ def _partition(size: Column, threshold: float) -> Column:
     return F.floor(F.log(size) / -math.log(threshold - _SLACK))
 
 
+def _bitmap(hashes: Column) -> list[Column]:
+    """Each signature flips one bit, so two sets differ in no fewer signatures than bits (Sandes et al., 2020)."""
+
+    def word(number: int) -> Column:
+        def flip(bits: Column, signature: Column) -> Column:
+            is_here = (F.shiftright(signature, 6).bitwiseAND(len(_BITMAP) - 1) == number).cast("long")
+            return bits.bitwiseXOR(F.call_function("shiftleft", is_here, signature.bitwiseAND(63).cast("int")))
+
+        return F.aggregate(hashes, F.lit(0).cast("long"), flip)
+
+    return [word(number).alias(name) for number, name in enumerate(_BITMAP)]
+
+
 def _postings(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """The entries under which each set looks for smaller sets, and those under which larger sets find it.
 
@@ -127,7 +143,8 @@ def _postings(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     shared = join_lookup(members, repeated, ["signature"], "inner", spread_by="set")
     size, rank = F.col("size"), F.col("rank")
     from_last = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("count"), "signature"))
-    ranked = checkpoint(shared.withColumn("rank", size - from_last).where(rank <= (1 - threshold) * size).drop("count"))
+    ranked = shared.withColumn("rank", size - from_last).where(rank <= (1 - threshold) * size).drop("count")
+    ranked = checkpoint(ranked.join(sets.select("set", *_bitmap(F.col("signatures"))), "set"))
     own = _partition(size, threshold)
     probes = ranked.withColumn("partition", F.explode(F.array(own, own - 1)))
     return probes, ranked.where(rank <= (1 - threshold) / (1 + threshold) * size).withColumn("partition", own)
@@ -156,7 +173,8 @@ def _across_classes(probes: DataFrame, index: DataFrame, classes: DataFrame, thr
 
     def sided(postings: DataFrame, name: str, in_largest: Column) -> DataFrame:
         known = join_lookup(postings, largest, _ENTRY, "inner", spread_by="set").withColumn("in_largest", in_largest)
-        return written(known.select(*_ENTRY, "in_largest", F.struct("set", "size", "rank", "class").alias(name)), name)
+        details = F.struct("set", "size", "rank", "class", *_BITMAP).alias(name)
+        return written(known.select(*_ENTRY, "in_largest", details), "postings")
 
     is_member = F.col("class") == F.col("largest")
     sought = F.explode(F.when(is_member, F.lit([False])).otherwise(F.lit([False, True])))
@@ -165,10 +183,13 @@ def _across_classes(probes: DataFrame, index: DataFrame, classes: DataFrame, thr
 
 
 def _may_link(probe: Column, indexed: Column, threshold: float) -> Column:
-    """Whether two sets of different classes have enough signatures left, from the one that they meet at."""
-    left = F.least(probe["size"] - probe["rank"], indexed["size"] - indexed["rank"])
-    needed = threshold / (1 + threshold) * (probe["size"] + indexed["size"])
-    return (probe["class"] != indexed["class"]) & (probe["size"] >= indexed["size"]) & (left >= needed)
+    """Whether two sets of different classes can share enough signatures, by where they meet and by their bitmaps."""
+    sizes = probe["size"] + indexed["size"]
+    differing = sum(F.bit_count(probe[word].bitwiseXOR(indexed[word])) for word in _BITMAP)
+    most = F.least(probe["size"] - probe["rank"], indexed["size"] - indexed["rank"], (sizes - differing) / 2)
+    # Sets of one size find each other, and once is enough.
+    is_later = F.struct(probe["size"], probe["set"]) > F.struct(indexed["size"], indexed["set"])
+    return (probe["class"] != indexed["class"]) & (most >= threshold / (1 + threshold) * sizes) & is_later
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
