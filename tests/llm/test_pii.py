@@ -1,5 +1,6 @@
 """Finding personal data, and the terms that give it away. All names, addresses and numbers here are made up."""
 
+import math
 import random
 import re
 from hashlib import sha256
@@ -96,6 +97,37 @@ def test_every_name_goes_from_a_long_list_of_addresses(spark, letters):
     assert masked.sanitised == " ".join(["to mar* [EMAIL]"] * 10_000)
 
 
+def test_a_name_goes_however_far_it_stands_from_the_address(spark, letters):
+    body = "ask about the rent " * 30
+    forms = ["{} {} " + body, *("{} " + body + f"on day {n} " + "{}" for n in range(9))]
+    texts = [form.format("Yarbeck", "yb@example.org") for form in forms] + [f"Ulvane {body} ul@example.org"]
+    masked = [text for _, text in rows_of(sanitise(documents(spark, texts + letters)), "doc_id", "sanitised")]
+    assert masked[:11] == [form.format("[TERM]", "[EMAIL]") for form in forms] + [f"[TERM] {body} [EMAIL]"]
+
+
+def test_revealing_terms_equal_those_from_all_pairs(spark, no_broadcasts):
+    dice = random.Random(2)
+    texts = [
+        [f"w{int(dice.paretovariate(0.7))}" for _ in range(40)]
+        + [f"u{int(dice.paretovariate(0.7))}@b.cd" for _ in range(dice.randint(0, 3))]
+        for _ in range(150)
+    ]
+    texts += [*texts[:10], ["u2@b.cd"]]
+    places = {word: {n for n, text in enumerate(texts) if word in text} for word in set().union(*texts)}
+
+    def disclosure(entity: str, term: str) -> float:
+        share = len(places[entity] & places[term]) / len(places[term])
+        return 1 - math.log(share) / math.log(len(places[entity]) / len(texts))
+
+    def replaced(word: str, text: list[str]) -> str:
+        reveals = any(disclosure(entity, word) > 0.7 for entity in text if "@" in entity)
+        return "[EMAIL]" if "@" in word else "[TERM]" if reveals else word
+
+    policy = Policy(max_disclosure=0.7, generalise=lambda _: F.lit(None).cast("string"))
+    masked = rows_of(sanitise(documents(spark, list(map(" ".join, texts))), policy), "doc_id", "sanitised")
+    assert [text.split() for _, text in masked] == [[replaced(word, text) for word in text] for text in texts]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).isEmpty()
 

@@ -1,8 +1,8 @@
 """Information-theoretic sanitisation of personal data (after Sánchez and Batet, 2016).
 
 Email addresses, IP addresses, card numbers and phone numbers are the protected entities. Masking them is not
-enough when a name or a postcode beside them gives them away. From co-occurrence in the whole corpus, the share of
-an entity's information that a term discloses is estimated as
+enough when a name or a postcode in the same document gives them away. From co-occurrence in the whole corpus, the
+share of an entity's information that a term discloses is estimated as
 
     PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tripmetrics.llm.frames import carried, count_below, let, with_results, written
 from tripmetrics.llm.spans import find_spans, replace_spans
 from tripmetrics.llm.text import text_or_empty
+from tripmetrics.llm.tiles import join_tiled
 from tripmetrics.operators.joins import join_lookup
 from tripmetrics.session import checkpoint
 
@@ -36,6 +37,12 @@ _NUMBER_RUN = r"[0-9][\x20().0-9-]{6}"
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
+# How many entities and terms of one text meet in one task.
+_TILE_SIDE = 2048
+
+# Keeps rounding errors from pruning a term that lies on the threshold.
+_SLACK = 1e-9
+
 
 def leading_part(term: Column) -> Column:
     """Generalise a term to its first half, three characters at most: ``1987`` to ``19*``, ``smithers`` to ``smi*``."""
@@ -46,16 +53,15 @@ def leading_part(term: Column) -> Column:
 class Policy:
     """When a term reveals an entity, and what takes its place.
 
-    A term co-occurs with an entity in a document if it stands within ``window`` words of it. It reveals the entity
+    A term co-occurs with an entity in every document that holds both, however far apart. It reveals the entity
     if it discloses more than ``max_disclosure`` and co-occurs in at least ``min_texts`` different texts. By default
-    one text is enough, so a rare name beside its owner's address goes, but so does any word that is as rare.
+    one text is enough, so a rare name in its owner's only letter goes, but so does any word there that is as rare.
     ``generalise`` maps a lower-case term to a broader one, and may look it up in a taxonomy; where it gives null,
     the term is removed.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 1
-    window: int = 10
     generalise: Callable[[Column], Column] = leading_part
 
 
@@ -80,11 +86,9 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         "suspects",
     )
 
-    neighbours = written(_neighbours(suspects, policy), "neighbours")
+    holders = written(_holders(suspects, policy), "holders")
     visible = clean.select("text").union(suspects.select("blanked"))
-    disclosed = _disclosures(neighbours, visible, documents.count(), policy)
-    revealing = checkpoint(disclosed.where(F.col("disclosure") > policy.max_disclosure).select("entity", "term"))
-    revealed = join_lookup(neighbours, revealing, ["entity", "term"], "left_semi", spread_by="digest")
+    revealed = _revealed(holders, visible, documents.count(), policy)
     per_text = revealed.groupBy("digest").agg(F.concat_ws("\n", F.collect_set("term")).alias("revealing"))
 
     masks = F.transform(entities, lambda found: _span(found, found["kind"], _tag(found["kind"])))
@@ -108,52 +112,75 @@ def find_entities(text: Column) -> Column:
     return F.concat(*map(of_kind, ENTITY_PATTERNS))
 
 
-def _neighbours(suspects: DataFrame, policy: Policy) -> DataFrame:
-    """For each different text, its ``copies`` and the terms and general forms that stand near each entity."""
-    nothing = F.lit(None).cast("string")
-
-    def item(found: Column, entity: Column, term: Column) -> Column:
-        return F.struct(found["start"].alias("start"), entity.alias("entity"), term.alias("term"))
-
-    def contexts(items: Column) -> Column:
-        def around(middle: Column, place: Column) -> Column:
-            first = F.greatest(place - policy.window, F.lit(0))
-            words = F.slice(items, first + 1, place + policy.window + 1 - first)["term"]
-            context = F.struct(middle["entity"].alias("entity"), _forms(words, policy).alias("terms"))
-            return F.when(middle["entity"].isNotNull(), context)
-
-        return F.array_compact(F.transform(items, around))
-
-    words = F.transform(find_spans(F.col("blanked"), _TERM), lambda word: item(word, nothing, word["value"]))
-    mentions = F.transform("entities", lambda found: item(found, _identity(found), nothing))
+def _holders(suspects: DataFrame, policy: Policy) -> DataFrame:
+    """For each different text with ``entities``, its ``copies`` and all its ``terms`` and their general forms."""
+    identities = F.array_distinct(F.transform("entities", lambda found: F.xxhash64(_identity(found))))
     return (
         suspects.where(F.size("entities") > 0)
+        .withColumn("entities", identities)
         .groupBy("digest", "blanked", "entities")
         .agg(F.count("*").alias("copies"))
-        .select("digest", "copies", F.inline(let(F.sort_array(F.concat(words, mentions)), contexts)))
-        .select("digest", "copies", F.xxhash64("entity").alias("entity"), F.explode("terms").alias("term"))
-        .distinct()
+        .select("digest", "copies", "entities", _forms(F.col("blanked"), policy).alias("terms"))
     )
 
 
-def _disclosures(neighbours: DataFrame, visible: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
-    """The ``disclosure`` of each entity by each term that co-occurs with it in enough texts."""
-    pairs = (
-        neighbours.groupBy("entity", "term")
+def _revealed(holders: DataFrame, visible: DataFrame, n_documents: int, policy: Policy) -> DataFrame:
+    """Each text's ``digest`` with every ``term`` of it that reveals one of its entities.
+
+    A term is with an entity in no more documents than the entity is in. That gives each entity a ``ceiling``: a term
+    in more documents than that cannot reveal it, and is never paired with it.
+    """
+    information = -F.log(F.col("with_entity") / n_documents)
+    ceiling = F.col("with_entity") * F.exp((1 - policy.max_disclosure) * information + _SLACK)
+    mentions = written(_mentions(holders, policy).withColumn("ceiling", ceiling), "mentions")
+    candidates = written(_candidates(holders, mentions, visible, policy), "candidates")
+    meetings = join_tiled(
+        mentions.select("digest", F.struct("entity", "with_entity", "ceiling", "copies").alias("mention")),
+        candidates.select("digest", F.struct("term", "with_term").alias("candidate")),
+        ["digest"],
+        _TILE_SIDE,
+    ).select("digest", "mention.*", "candidate.*")
+    meetings = written(meetings.where("with_term <= ceiling").drop("ceiling"), "meetings")
+
+    mutual = F.log(F.col("with_both") / F.col("with_term")) + information
+    revealing = (
+        meetings.groupBy("entity", "term", "with_entity", "with_term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= policy.min_texts) & (F.try_divide(mutual, information) > policy.max_disclosure))
+        .select("entity", "term")
+    )
+    return join_lookup(meetings, checkpoint(revealing), ["entity", "term"], "left_semi", spread_by="digest")
+
+
+def _mentions(holders: DataFrame, policy: Policy) -> DataFrame:
+    """Each text's entities, with the number of documents that each is in.
+
+    Entities that are in just the same texts are revealed by the same terms, so one stands for them all. A long list
+    of addresses therefore meets its terms once, and not once per address.
+    """
+    mentions = holders.select("digest", "copies", F.explode("entities").alias("entity"))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), F.bit_xor("digest").alias("digests"))
         .where(F.col("texts") >= policy.min_texts)
+        .groupBy("with_entity", "texts", "digests")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "with_entity")
     )
-    holders = neighbours.select("entity", "digest", "copies").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    forms = _forms(F.regexp_extract_all("text", F.lit(_TERM), 0), policy)
-    terms = visible.select(F.explode(forms).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-
-    counted = join_lookup(checkpoint(pairs), checkpoint(entities), ["entity"], "inner", spread_by="term")
-    wanted = checkpoint(terms.join(counted.select("term").distinct(), "term", "left_semi"))
-    counted = join_lookup(counted, wanted, ["term"], "inner", spread_by="entity")
-    information = -F.log(F.col("with_entity") / n_documents)
-    mutual = F.log(F.col("with_both") / F.col("with_term")) + information
-    return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosure"))
+    return join_lookup(mentions, checkpoint(entities), ["entity"], "inner", spread_by="digest")
+
+
+def _candidates(holders: DataFrame, mentions: DataFrame, visible: DataFrame, policy: Policy) -> DataFrame:
+    """Each text's terms that are under the ceiling of one of its entities, with the number of documents of each."""
+    ceilings = checkpoint(mentions.groupBy("digest").agg(F.max("ceiling").alias("ceiling")))
+    texts = join_lookup(holders.select("digest", "terms"), ceilings, ["digest"], "inner", spread_by="digest")
+    held = texts.select("digest", "ceiling", F.explode("terms").alias("term"))
+
+    forms = visible.select(F.explode(_forms(F.col("text"), policy)).alias("term"))
+    terms = forms.groupBy("term").agg(F.count("*").alias("with_term"))
+    wanted = checkpoint(terms.join(holders.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi"))
+    counted = join_lookup(held, wanted, ["term"], "inner", spread_by="digest")
+    return counted.where("with_term <= ceiling").drop("ceiling")
 
 
 def _term_spans(blanked: Column, revealing: Column, policy: Policy) -> Column:
@@ -174,9 +201,9 @@ def _term_spans(blanked: Column, revealing: Column, policy: Policy) -> Column:
     return F.when(revealing.isNotNull(), let(F.sort_array(F.split(revealing, "\n")), spans)).otherwise(F.array())
 
 
-def _forms(words: Column, policy: Policy) -> Column:
-    """The distinct lower-case terms among ``words``, and their general forms."""
-    terms = F.transform(F.array_distinct(words), lambda word: F.lower(word))
+def _forms(text: Column, policy: Policy) -> Column:
+    """The distinct lower-case terms of a text, and their general forms."""
+    terms = F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_TERM), 0)), lambda word: F.lower(word))
     both = let(terms, lambda own: F.array_union(own, F.transform(own, lambda term: policy.generalise(term))))
     return F.array_compact(both)
 
