@@ -58,6 +58,30 @@ def test_templates_generalise_merge_and_judge_unlabelled_pages(spark, no_broadca
     assert abs(judged.where("template = '/ads/{n}'").first().purity - (20 + 2 * host_share) / 22) < 1e-12
 
 
+def test_siblings_unlike_the_largest_merge_among_themselves(spark):
+    labelled = [(f"/news/{n}", False) for n in range(300)] + [(f"/forum/{n}", n < 20) for n in range(100)]
+    labelled += [(f"/{name}/{n}", True) for size, name in enumerate(("bets", "pills", "slots"), 3) for n in range(size)]
+    table = pages(spark, [(f"https://news.test{path}", label) for path, label in labelled])
+    assert set(rows_of(filter_urls(table, [], F.col("label")), "template", "verdict")) == {
+        ("/news/{n}", "allow"),
+        ("/forum/{n}", "allow"),
+        ("/{slots|...}/{n}", "block"),
+    }
+
+
+def test_paths_are_followed_to_their_end(spark):
+    stems, sections = ["/a/b/c/d/e", "/x" * 5000], {"casino": "block", "news": "allow"}
+    urls = [
+        (f"https://host{number}.test{stem}/{section}/{slug}", verdict == "block")
+        for number, stem in enumerate(stems)
+        for section, verdict in sections.items()
+        for slug in "ghijklmnop"
+    ]
+    judged = filter_urls(pages(spark, [*urls, ("https://lone.test" + "/y" * 5000, None)]), [], F.col("label"))
+    expected = {(f"{stem}/{section}/*", verdict) for stem in stems for section, verdict in sections.items()}
+    assert set(rows_of(judged, "template", "verdict")) == expected | {("/*" * 5000, "allow")}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert filter_urls(pages(spark, []), URL_RULES, F.col("label")).isEmpty()
 

@@ -23,7 +23,9 @@ from tripmetrics.session import checkpoint
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?<=/)(?=[a-fA-F-]*+[0-9])(?=[0-9]*+[a-fA-F-])[0-9a-fA-F-]{16,}+"
-_COUNTS = ("pages", "labelled", "unwanted")
+_NODE = ("host", "template")
+_EVIDENCE = ("labelled", "unwanted")
+_COUNTS = ("pages", *_EVIDENCE)
 
 # Words that advertise gambling, pills and adult content.
 SPAM_WORDS = ("adult", "bets", "betting", "casino", "jackpot", "pills", "poker", "porn", "spam", "viagra", "xxx")
@@ -42,14 +44,15 @@ class TreeSettings:
     """How templates are learnt and judged.
 
     A segment on fewer than ``min_pages`` pages is variable. A branch merges with its best-labelled sibling unless
-    their shares of unwanted pages lie more than ``max_z`` standard errors apart. At ``max_depth``, the rest of a
-    path counts as one segment. A template's purity is smoothed by ``prior_pages`` pages at its host's share, and
-    that likewise by the overall share. From ``block_purity`` on it is rejected.
+    their shares of unwanted pages lie more than ``max_z`` standard errors apart, and the siblings left over merge
+    among themselves in the same way. Paths are followed to their end; only if a ``max_depth`` is given does the rest
+    of a path count as one segment there. A template's purity is smoothed by ``prior_pages`` pages at its host's
+    share, and that likewise by the overall share. From ``block_purity`` on it is rejected.
     """
 
     min_pages: int = 3
     max_z: float = 2.0
-    max_depth: int = 6
+    max_depth: int | None = None
     prior_pages: float = 2.0
     block_purity: float = 0.8
 
@@ -106,39 +109,77 @@ def _shape(path: Column) -> Column:
 
 
 def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Add each shape's ``template``, one level of the tree at a time."""
-    segments = F.slice(F.split("shape", "/", settings.max_depth + 1), 2, settings.max_depth)
-    level = shapes.withColumns({"template": F.lit(""), "rest": segments})
+    """Add each shape's ``template``, one fork of the tree at a time."""
+    segments = F.split("shape", "/", -1 if settings.max_depth is None else settings.max_depth + 1)
+    level = shapes.withColumns({"template": F.lit(""), "rest": F.slice(segments, 2, F.size(segments))})
+    left = F.size("rest")
     finished = []
-    for _ in range(level.agg(F.max(F.size("rest"))).first()[0] or 0):
-        finished.append(level.where(F.size("rest") == 0))
-        deeper = level.where(F.size("rest") > 0).withColumn("segment", F.get("rest", 0))
-        named = join_lookup(deeper, _branch_names(deeper, settings), ["host", "template", "segment"], spread_by="shape")
-        extended = {"template": F.concat_ws("/", "template", "name"), "rest": F.slice("rest", 2, settings.max_depth)}
+    while level.agg(F.max(left)).first()[0]:
+        level = written(_to_next_fork(level, settings), "templates")
+        finished.append(level.where(left == 0))
+        deeper = level.where(left > 0).withColumn("segment", F.get("rest", 0))
+        named = join_lookup(deeper, _branch_names(deeper, settings), [*_NODE, "segment"], spread_by="shape")
+        extended = {"template": F.concat_ws("/", "template", "name"), "rest": F.slice("rest", 2, left)}
         level = written(named.withColumns(extended).drop("segment", "name"), "templates")
     return reduce(DataFrame.union, finished, level).drop("rest")
 
 
+def _to_next_fork(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Pass at once over the segments that have no siblings to be compared with, so a long path takes few steps.
+
+    Those are the segments that all paths below a node share, and all below a node with too few pages to fix any.
+    """
+    left = F.size("rest")
+    same = F.zip_with(F.min("rest"), F.max("rest"), lambda first, last: first.eqNullSafe(last))
+    shared = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+    is_rare = F.sum("pages") < settings.min_pages
+    nodes = checkpoint(shapes.where(left > 0).groupBy(*_NODE).agg(shared.alias("shared"), is_rare.alias("is_rare")))
+    names = F.when(F.col("is_rare"), F.array_repeat(F.lit("*"), left))
+    names = names.otherwise(F.slice("rest", 1, F.zeroifnull("shared")))
+    passed = {"template": F.concat_ws("/", "template", names), "rest": F.slice("rest", F.size(names) + 1, left)}
+    return join_lookup(shapes, nodes, _NODE, spread_by="shape").withColumns(passed).select(shapes.columns)
+
+
 def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """The ``name`` of each node's segments in the tree: ``*``, a merged branch like ``{en|...}``, or the segment."""
-    node = ["host", "template"]
-    branches = checkpoint(_totals(shapes, *node, "segment"))
+    branches = checkpoint(_totals(shapes, *_NODE, "segment"))
     is_fixed = F.col("pages") >= settings.min_pages
-    has_evidence = is_fixed & (F.col("labelled") > 0)
-    best = F.max(F.struct("labelled", "segment", "unwanted"))
-    of_best = [best[name].alias(f"main_{name}") for name in ("labelled", "segment", "unwanted")]
-    mains = checkpoint(branches.where(has_evidence).groupBy(*node).agg(*of_best))
-    compared = join_lookup(branches, mains, node, spread_by="segment")
-
-    own, main = F.col("labelled"), F.col("main_labelled")
-    pooled = (F.col("unwanted") + F.col("main_unwanted")) / (own + main)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / main))
-    is_alike = F.abs(F.col("unwanted") / own - F.col("main_unwanted") / main) <= settings.max_z * error
-    merges = F.when(has_evidence, is_alike)
-    label = F.concat(F.lit("{"), "main_segment", F.lit("|...}")).alias("merged")
-    merged = compared.where(merges & (F.col("segment") != F.col("main_segment"))).select(*node, label).distinct()
-    name = F.coalesce(F.when(~is_fixed, "*").when(merges, F.col("merged")), "segment").alias("name")
-    return join_lookup(compared, checkpoint(merged), node, spread_by="segment").select(*node, "segment", name)
+    merged = _merged(branches.where(is_fixed & (F.col("labelled") > 0)), settings)
+    name = F.coalesce(F.when(~is_fixed, "*"), "merged", "segment").alias("name")
+    named = join_lookup(branches, checkpoint(merged), [*_NODE, *_EVIDENCE], spread_by="segment")
+    return named.select(*_NODE, "segment", name)
+
+
+def _merged(branches: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The name of the ``merged`` branch for each node and evidence, where there is one.
+
+    From the best-labelled down, a branch joins the first main branch that it is like, or else becomes one. Siblings
+    with equal counts go together, so a node gathers only its different counts, however many branches it has.
+    """
+
+    def is_alike(own: Column, main: Column) -> Column:
+        pooled = (own["unwanted"] + main["unwanted"]) / (own["labelled"] + main["labelled"])
+        error = F.sqrt(pooled * (1 - pooled) * (1 / own["labelled"] + 1 / main["labelled"]))
+        return F.abs(own["unwanted"] / own["labelled"] - main["unwanted"] / main["labelled"]) <= settings.max_z * error
+
+    def with_main(mains: Column, own: Column) -> Column:
+        return F.when(F.exists(mains, lambda main: is_alike(own, main)), mains).otherwise(F.concat(mains, F.array(own)))
+
+    kind = F.struct("labelled", "segment", "unwanted", "branches")
+    first_alike = F.get(F.filter("mains", lambda main: is_alike(F.col("kind"), main)), 0)
+    return (
+        branches.groupBy(*_NODE, *_EVIDENCE)
+        .agg(F.max("segment").alias("segment"), F.count("*").alias("branches"))
+        .groupBy(*_NODE)
+        .agg(F.sort_array(F.collect_list(kind), asc=False).alias("kinds"))
+        .withColumn("mains", F.aggregate("kinds", F.slice("kinds", 1, 1), with_main))
+        .select(*_NODE, "mains", F.explode("kinds").alias("kind"))
+        .groupBy(*_NODE, F.concat(F.lit("{"), first_alike["segment"], F.lit("|...}")).alias("merged"))
+        .agg(F.sum("kind.branches").alias("members"), F.collect_list("kind").alias("kinds"))
+        .where("members > 1")
+        .select(*_NODE, "merged", F.inline("kinds"))
+        .select(*_NODE, *_EVIDENCE, "merged")
+    )
 
 
 def _with_purity(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
