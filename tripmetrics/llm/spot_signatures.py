@@ -4,6 +4,9 @@ A signature is a common anchor word with the chain of content words that follows
 are rare in menus and advertisements, so the set of signatures describes what a page says and not its frame. Sets
 are compared by their Jaccard similarity. Sets of very different sizes cannot be similar, so they are partitioned
 by size, and only those in the same or adjoining partitions are compared.
+
+A text with too few anchors is described by its shingles. These have little in common with spot signatures, so if
+either text of a pair has too few anchors, both are compared by their shingles.
 """
 
 import math
@@ -43,40 +46,71 @@ _ENTRY = ("signature", "partition")
 # The 64-bit words of a set's bitmap.
 _BITMAP = ("bits0", "bits1", "bits2", "bits3")
 
+# A set is a text's spot signatures, the shingles of a text without any, or the shingles that stand in for a text
+# with spot signatures when it meets one without.
+_SPOTS, _SHINGLES, _STAND_IN = "spots", "shingles", "stand-in"
+
 
 def signatures(text: Column, chain: int = 2, spacing: int = 1) -> Column:
     """The sorted set of a whole text's signature hashes. It is never empty, and equal for equal texts.
 
-    A chain takes every ``spacing``-th content word after its anchor, ``chain`` words or as many as remain. Case and
-    punctuation do not matter. In a text with too few anchors, every word serves as one. A text without words has a
-    single signature, its own hash, and null counts as the empty text.
+    These are its ``spot_set`` or else its ``shingle_set``. To compare two texts, take their sets from ``same_scheme``.
     """
-    whole = F.coalesce(text, F.lit(""))
+    return F.coalesce(spot_set(text, chain, spacing), shingle_set(text, chain, spacing))
+
 
-    def signature(anchor: Column, following: Column, first: Column) -> Column:
-        return F.xxhash64(anchor, *(F.get(following, first + (link + 1) * spacing - 1) for link in range(chain)))
+def spot_set(text: Column, chain: int = 2, spacing: int = 1) -> Column:
+    """The sorted set of a whole text's spot signatures, or null if it has too few anchors.
+
+    A chain takes every ``spacing``-th content word after its anchor, ``chain`` words or as many as remain. Case and
+    punctuation do not matter.
+    """
 
     def spots(kept: Column) -> Column:
         places = F.array_compact(F.transform(kept, lambda word, place: F.when(word.isin(*sorted(ANCHORS)), place)))
 
         def chains(content: Column) -> Column:
-            return F.transform(places, lambda place, earlier: signature(kept[place], content, place - earlier))
+            return F.transform(
+                places, lambda place, earlier: _signature(kept[place], content, place - earlier, chain, spacing)
+            )
 
         return let(F.filter(kept, lambda word: ~word.isin(*sorted(ANCHORS))), chains)
 
     def of_words(words: Column) -> Column:
-        def or_else(found: Column) -> Column:
-            enough = F.size(found) >= F.greatest(F.size(words) / _WORDS_PER_SPOT, F.lit(_FEWEST_SPOTS))
-            everywhere = F.transform(words, lambda word, place: signature(word, words, place + 1))
-            return F.when(enough, found).when(F.size(words) > 0, everywhere).otherwise(F.array(F.xxhash64(whole)))
+        def if_enough(found: Column) -> Column:
+            return F.when(F.size(found) >= F.greatest(F.size(words) / _WORDS_PER_SPOT, F.lit(_FEWEST_SPOTS)), found)
+
+        return let(let(F.filter(words, lambda word: ~word.isin(*sorted(COMMON_WORDS - ANCHORS))), spots), if_enough)
+
+    return F.sort_array(F.array_distinct(let(_words(text), of_words)))
+
+
+def shingle_set(text: Column, chain: int = 2, spacing: int = 1) -> Column:
+    """The sorted set of a whole text's signatures when every word serves as an anchor.
+
+    A text without words has a single signature, its own hash, and null counts as the empty text.
+    """
+
+    def of_words(words: Column) -> Column:
+        everywhere = F.transform(words, lambda word, place: _signature(word, words, place + 1, chain, spacing))
+        return F.when(F.size(words) > 0, everywhere).otherwise(F.array(F.xxhash64(F.coalesce(text, F.lit("")))))
+
+    return F.sort_array(F.array_distinct(let(_words(text), of_words)))
+
 
-        return let(let(F.filter(words, lambda word: ~word.isin(*sorted(COMMON_WORDS - ANCHORS))), spots), or_else)
+def spotted(text: Column, chain: int = 2, spacing: int = 1) -> Column:
+    """A ``text`` with its ``spots``, which are thus found once for all the pairs that it is in."""
+    return F.struct(text.alias("text"), spot_set(text, chain, spacing).alias("spots"))
 
-    return F.sort_array(F.array_distinct(let(F.regexp_extract_all(F.lower(whole), F.lit(_WORD), 0), of_words)))
+
+def same_scheme(first: Column, second: Column, chain: int = 2, spacing: int = 1) -> list[Column]:
+    """The sets by which two ``spotted`` texts compare: their spots if both have enough, and else their shingles."""
+    both = first["spots"].isNotNull() & second["spots"].isNotNull()
+    return [F.when(both, own["spots"]).otherwise(shingle_set(own["text"], chain, spacing)) for own in (first, second)]
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The Jaccard similarity of two sets of signatures, from 0 to 1."""
+    """The Jaccard similarity of two sets of signatures of the same scheme, from 0 to 1."""
     return let(F.size(F.array_intersect(first, second)), lambda both: both / (F.size(first) + F.size(second) - both))
 
 
@@ -100,20 +134,60 @@ def similarity_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    signed = documents.select("doc_id", signatures(text_or_empty("text"), chain, spacing).alias("signatures"))
-    signed = written(signed.withColumns({"set": F.xxhash64("signatures"), "size": F.size("signatures")}), "signatures")
-    sets = written(signed.select("set", "size", "signatures").distinct(), "signature-sets")
+    texts = documents.select("doc_id", text_or_empty("text").alias("text")).withColumn("digest", F.xxhash64("text"))
+    shingles = shingle_set(F.col("text"), chain, spacing)
+    signed = texts.withColumn("spots", spot_set(F.col("text"), chain, spacing)).select(
+        "doc_id",
+        "digest",
+        F.when(F.col("spots").isNull(), _SHINGLES).otherwise(_SPOTS).alias("scheme"),
+        F.coalesce("spots", shingles).alias("signatures"),
+    )
+    measures = {"set": F.xxhash64("scheme", "signatures"), "size": F.size("signatures")}
+    signed = written(signed.withColumns(measures), "signatures")
+    stand_ins = written(_stand_ins(texts, shingles, signed, threshold - _SLACK), "stand-ins")
+    columns = ["set", "size", "scheme", "signatures"]
+    sets = written(signed.select(columns).union(stand_ins.select(columns)).distinct(), "signature-sets")
     probes, index = _postings(sets, threshold - _SLACK)
-    early = connected_components(_verified(_with_leaders(probes, index), sets, threshold))
+    led = _verified(_with_leaders(probes, index), sets, threshold)
+    early = connected_components(led.union(stand_ins.select("set", "owner")))
     remaining = _across_classes(probes, index, early, threshold - _SLACK, tile_side)
     linked = connected_components(early.union(_verified(remaining, sets, threshold)))
 
-    members = checkpoint(with_component(signed.drop("signatures"), "set", linked, "class", spread_by="doc_id"))
+    rows = signed.select("doc_id", "set", "size")
+    members = checkpoint(with_component(rows, "set", linked, "class", spread_by="doc_id"))
     names = checkpoint(members.groupBy("class").agg(F.min("doc_id").alias("class_id")))
     named = join_lookup(members, names, ["class"], spread_by="doc_id")
     return named.select("doc_id", F.col("size").alias("n_signatures"), "class_id")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+
+
+def _signature(anchor: Column, following: Column, first: Column, chain: int, spacing: int) -> Column:
+    return F.xxhash64(anchor, *(F.get(following, first + (link + 1) * spacing - 1) for link in range(chain)))
+
+
+def _stand_ins(texts: DataFrame, shingles: Column, signed: DataFrame, threshold: float) -> DataFrame:
+    """The ``shingles`` of each text with spots that may match a text without, and its set of spots as their ``owner``.
+
+    For a match, a share of ``threshold`` of its shingles must occur in texts without spots. No others are stored.
+    """
+    unanchored = signed.where(F.col("scheme") == _SHINGLES)
+    sought = checkpoint(unanchored.select(F.explode("signatures").alias("signature")).distinct())
+    sized = let(shingles, lambda own: F.transform(own, lambda one: F.struct(one, F.size(own))))
+    members = texts.select("doc_id", "digest", F.inline(sized).alias("signature", "size"))
+    shared = join_lookup(members, sought, ["signature"], "left_semi", spread_by="doc_id")
+    sharing = shared.groupBy("doc_id", "digest", "size").count().where(F.col("count") >= threshold * F.col("size"))
+    anchored = signed.where(F.col("scheme") == _SPOTS).select("digest", F.col("set").alias("owner")).distinct()
+    owners = checkpoint(anchored.join(sharing.select("digest").distinct(), "digest"))
+    return (
+        join_lookup(texts, owners, ["digest"], "inner", spread_by="doc_id")
+        .select("owner", F.lit(_STAND_IN).alias("scheme"), shingles.alias("signatures"))
+        .withColumns({"set": F.xxhash64("owner", "signatures"), "size": F.size("signatures")})
+    )
+
+
 def _partition(size: Column, threshold: float) -> Column:
     """Each partition starts at ``1 / threshold`` times the size at which the one before it does."""
     return F.floor(F.log(size) / -math.log(threshold - _SLACK))
@@ -195,7 +269,9 @@ def _may_link(probe: Column, indexed: Column, threshold: float) -> Column:
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of different sets among ``candidates`` that match. A leader's many partners are dealt over tasks."""
     pairs = checkpoint(candidates.toDF("one", "other").where("one != other").distinct())
-    contents = sets.select("set", "signatures")
-    half = join_spread(pairs, contents.toDF("one", "first"), ["one"], "inner", spread_by="other")
-    both = join_spread(half, contents.toDF("other", "second"), ["other"], "inner", spread_by="one")
-    return both.where(is_match(F.col("first"), F.col("second"), threshold)).select("one", "other")
+    contents = sets.select("set", "scheme", "signatures")
+    half = join_spread(pairs, contents.toDF("one", "first_scheme", "first"), ["one"], "inner", spread_by="other")
+    both = join_spread(half, contents.toDF("other", "second_scheme", "second"), ["other"], "inner", spread_by="one")
+    first, second = F.col("first_scheme"), F.col("second_scheme")
+    is_comparable = ((first == _SPOTS) == (second == _SPOTS)) & ((first != _STAND_IN) | (second != _STAND_IN))
+    return both.where(is_comparable & is_match(F.col("first"), F.col("second"), threshold)).select("one", "other")
