@@ -18,6 +18,11 @@ _DEFAULT_ROWS_PER_KEY = 100_000
 _SLOTS = 1 << 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes of row data may be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the broadcast limit. This runs them, so they should be cheap to read."""
     if nested := [name for name, kind in rows.dtypes if "<" in kind]:
@@ -25,7 +30,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
     width = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(8 + 8 * len(rows.columns)))
     size = rows.agg(F.sum(width)).first()[0] or 0
-    return size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
