@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
-from tripmetrics.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup, join_on
+from tripmetrics.operators.joins import BROADCAST_LIMIT, fits_broadcast, join_lookup, join_on, maybe_among
 
 
 @pytest.fixture
@@ -43,3 +43,11 @@ def test_texts_count_towards_the_broadcast_limit(lookup, configure):
     configure(BROADCAST_LIMIT, 100_000)
     assert fits_broadcast(lookup)
     assert not fits_broadcast(lookup.withColumn("name", F.repeat("name", 20)))
+
+
+@pytest.mark.parametrize(("limit", "most"), [(10_000, 2500), (500, 12_000), (-1, 16_000)])
+def test_a_bloom_filter_of_any_size_keeps_every_wanted_key(spark, configure, limit, most):
+    configure(BROADCAST_LIMIT, limit)
+    kept = [key for (key,) in rows_of(maybe_among(spark.range(-10_000, 10_000), spark.range(-500, 500), "id"))]
+    assert [key for key in kept if -500 <= key < 500] == list(range(-500, 500))
+    assert len(kept) < most

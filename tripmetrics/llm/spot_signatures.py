@@ -18,7 +18,7 @@ from tripmetrics.llm.components import connected_components, with_component
 from tripmetrics.llm.frames import let, written
 from tripmetrics.llm.text import COMMON_WORDS, text_or_empty
 from tripmetrics.llm.tiles import join_tiled
-from tripmetrics.operators.joins import join_lookup, join_spread
+from tripmetrics.operators.joins import join_lookup, join_spread, maybe_among
 from tripmetrics.session import checkpoint
 
 # The articles and the forms of "to be" among the common words.
@@ -144,11 +144,11 @@ def similarity_classes(
     )
     measures = {"set": F.xxhash64("scheme", "signatures"), "size": F.size("signatures")}
     signed = written(signed.withColumns(measures), "signatures")
-    stand_ins = written(_stand_ins(texts, shingles, signed, threshold - _SLACK), "stand-ins")
+    stand_ins = _stand_ins(texts, shingles, signed, threshold - _SLACK)
     columns = ["set", "size", "scheme", "signatures"]
     sets = written(signed.select(columns).union(stand_ins.select(columns)).distinct(), "signature-sets")
     probes, index = _postings(sets, threshold - _SLACK)
-    led = _verified(_with_leaders(probes, index), sets, threshold)
+    led = _verified(_with_leaders(probes, index, threshold - _SLACK), sets, threshold)
     early = connected_components(led.union(stand_ins.select("set", "owner")))
     remaining = _across_classes(probes, index, early, threshold - _SLACK, tile_side)
     linked = connected_components(early.union(_verified(remaining, sets, threshold)))
@@ -171,21 +171,29 @@ def _signature(anchor: Column, following: Column, first: Column, chain: int, spa
 def _stand_ins(texts: DataFrame, shingles: Column, signed: DataFrame, threshold: float) -> DataFrame:
     """The ``shingles`` of each text with spots that may match a text without, and its set of spots as their ``owner``.
 
-    For a match, a share of ``threshold`` of its shingles must occur in texts without spots. No others are stored.
+    For a match, a share of ``threshold`` of its shingles must occur in texts without spots. A Bloom filter rules
+    most texts out where they lie, so only the shingles of the rest are stored and looked up exactly.
     """
+
+    def sharing(found: DataFrame) -> DataFrame:
+        counts = found.groupBy("doc_id", "digest", "size").count()
+        return counts.where(F.col("count") >= threshold * F.col("size")).select("digest").distinct()
+
     unanchored = signed.where(F.col("scheme") == _SHINGLES)
     sought = checkpoint(unanchored.select(F.explode("signatures").alias("signature")).distinct())
     sized = let(shingles, lambda own: F.transform(own, lambda one: F.struct(one, F.size(own))))
     members = texts.select("doc_id", "digest", F.inline(sized).alias("signature", "size"))
-    shared = join_lookup(members, sought, ["signature"], "left_semi", spread_by="doc_id")
-    sharing = shared.groupBy("doc_id", "digest", "size").count().where(F.col("count") >= threshold * F.col("size"))
     anchored = signed.where(F.col("scheme") == _SPOTS).select("digest", F.col("set").alias("owner")).distinct()
-    owners = checkpoint(anchored.join(sharing.select("digest").distinct(), "digest"))
-    return (
+    owners = checkpoint(anchored.join(sharing(maybe_among(members, sought, "signature")), "digest"))
+    likely = written(
         join_lookup(texts, owners, ["digest"], "inner", spread_by="doc_id")
-        .select("owner", F.lit(_STAND_IN).alias("scheme"), shingles.alias("signatures"))
-        .withColumns({"set": F.xxhash64("owner", "signatures"), "size": F.size("signatures")})
+        .select("doc_id", "digest", "owner", F.lit(_STAND_IN).alias("scheme"), shingles.alias("signatures"))
+        .withColumns({"set": F.xxhash64("owner", "signatures"), "size": F.size("signatures")}),
+        "stand-ins",
     )
+    remaining = likely.select("doc_id", "digest", "size", F.explode("signatures").alias("signature"))
+    confirmed = checkpoint(sharing(join_lookup(remaining, sought, ["signature"], "left_semi", spread_by="doc_id")))
+    return join_lookup(likely, confirmed, ["digest"], "left_semi", spread_by="doc_id")
 
 
 def _partition(size: Column, threshold: float) -> Column:
@@ -214,7 +222,7 @@ def _postings(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """
     members = sets.select("set", "size", F.explode("signatures").alias("signature"))
     repeated = checkpoint(members.groupBy("signature").count().where("count > 1"))
-    shared = join_lookup(members, repeated, ["signature"], "inner", spread_by="set")
+    shared = join_lookup(maybe_among(members, repeated, "signature"), repeated, ["signature"], "inner", spread_by="set")
     size, rank = F.col("size"), F.col("rank")
     from_last = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("count"), "signature"))
     ranked = shared.withColumn("rank", size - from_last).where(rank <= (1 - threshold) * size).drop("count")
@@ -224,16 +232,18 @@ def _postings(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     return probes, ranked.where(rank <= (1 - threshold) / (1 + threshold) * size).withColumn("partition", own)
 
 
-def _with_leaders(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Pair each set with the leaders of the entries that it looks under.
+def _with_leaders(probes: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """Pair each set with the leaders of the entries that it looks under, unless their bitmaps rule a match out.
 
     The set with the fewest rarer signatures is likely the original of its edited copies. It may also be an outsider,
     so a second leader is drawn by hash. A group that fills an entry almost surely holds that one.
     """
-    plainest = F.min_by("set", F.struct("rank", "size", "set")).alias("plainest")
-    leaders = checkpoint(index.groupBy(*_ENTRY).agg(plainest, F.min("set").alias("drawn")))
-    led = join_lookup(probes, leaders, _ENTRY, "inner", spread_by="set")
-    return led.select("set", F.explode(F.array("plainest", "drawn")))
+    details = F.struct("set", "size", *_BITMAP)
+    both = F.array(F.min_by(details, F.struct("rank", "size", "set")), F.min(details))
+    leaders = index.groupBy(*_ENTRY).agg(F.array_distinct(both).alias("leaders"))
+    led = join_spread(probes, leaders, _ENTRY, "inner", spread_by="set")
+    pairs = led.select(details.alias("one"), F.explode("leaders").alias("other"))
+    return pairs.where(_may_match(F.col("one"), F.col("other"), threshold)).select("one.set", "other.set")
 
 
 def _across_classes(probes: DataFrame, index: DataFrame, classes: DataFrame, threshold: float, side: int) -> DataFrame:
@@ -256,20 +266,26 @@ def _across_classes(probes: DataFrame, index: DataFrame, classes: DataFrame, thr
     return meetings.where(_may_link(F.col("one"), F.col("other"), threshold)).select("one.set", "other.set")
 
 
+def _may_match(one: Column, other: Column, threshold: float, *bounds: Column) -> Column:
+    """Whether two sets can share enough signatures, by their sizes, their bitmaps and any further ``bounds``."""
+    sizes = one["size"] + other["size"]
+    differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in _BITMAP)
+    return F.least(one["size"], other["size"], (sizes - differing) / 2, *bounds) >= threshold / (1 + threshold) * sizes
+
+
 def _may_link(probe: Column, indexed: Column, threshold: float) -> Column:
     """Whether two sets of different classes can share enough signatures, by where they meet and by their bitmaps."""
-    sizes = probe["size"] + indexed["size"]
-    differing = sum(F.bit_count(probe[word].bitwiseXOR(indexed[word])) for word in _BITMAP)
-    most = F.least(probe["size"] - probe["rank"], indexed["size"] - indexed["rank"], (sizes - differing) / 2)
+    may_match = _may_match(probe, indexed, threshold, *(own["size"] - own["rank"] for own in (probe, indexed)))
     # Sets of one size find each other, and once is enough.
     is_later = F.struct(probe["size"], probe["set"]) > F.struct(indexed["size"], indexed["set"])
-    return (probe["class"] != indexed["class"]) & (most >= threshold / (1 + threshold) * sizes) & is_later
+    return (probe["class"] != indexed["class"]) & may_match & is_later
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of different sets among ``candidates`` that match. A leader's many partners are dealt over tasks."""
     pairs = checkpoint(candidates.toDF("one", "other").where("one != other").distinct())
-    contents = sets.select("set", "scheme", "signatures")
+    paired = checkpoint(pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct())
+    contents = maybe_among(sets.select("set", "scheme", "signatures"), paired, "set")
     half = join_spread(pairs, contents.toDF("one", "first_scheme", "first"), ["one"], "inner", spread_by="other")
     both = join_spread(half, contents.toDF("other", "second_scheme", "second"), ["other"], "inner", spread_by="one")
     first, second = F.col("first_scheme"), F.col("second_scheme")
