@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -38,6 +39,17 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def counted(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``rows_read`` whenever it is read."""
+
+    def pass_on(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(pass_on, frame.schema)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows in any order. Only doubles may differ, and only by rounding error."""
     assert len(actual) == len(expected), _differences(actual, expected)

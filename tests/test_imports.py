@@ -1,10 +1,10 @@
-"""Screening a delivery that has more faulty ids than can be broadcast."""
+"""Screening a faulty delivery: its verdicts, and how often its rows are read and shuffled for them."""
 
 from unittest.mock import patch
 
 import pytest
 
-from tests.comparing import plan_of, rows_of
+from tests.comparing import counted, plan_of, rows_of
 from tests.rows import at, trip, trips_frame
 from tripmetrics.operators import joins
 from tripmetrics.operators.imports import screen_import
@@ -34,3 +34,35 @@ def test_rows_are_shuffled_to_their_verdicts_once_at_most(spark, configure, spac
     assert rows_of(refused, "trip_id", "reason") == [(None, "required"), *sorted(reasons)]
     assert shuffled.call_count == shuffles
     assert "SortMergeJoin" not in plan_of(accepted) + plan_of(refused)
+
+
+@pytest.mark.parametrize(
+    ("ids", "free", "reasons", "passes"),
+    [
+        ([1, 2, 2], [], [(1, "id_in_use"), (2, "id_in_use"), (2, "id_in_use")], 2),
+        ([None, 1], [], [(None, "required"), (1, "id_in_use")], 2),
+        ([None, None], [], [(None, "required")] * 2, 2),
+        ([3, 3, 3], [3], [(3, "id_repeated")] * 2, 2),
+        ([None, 3], [3], [(None, "required")], 4),
+        ([1, 3], [3], [(1, "id_in_use")], 4),
+        ([None, 1, 3, 4, 4], [3, 4], [(None, "required"), (1, "id_in_use"), (4, "id_repeated")], 5),
+    ],
+    ids=["sent again", "sent again with a gap", "no ids", "only copies", "a gap", "overlapping", "every fault"],
+)
+def test_a_delivery_is_read_only_for_the_verdicts_that_it_has(spark, ids, free, reasons, passes):
+    rows_read = spark.sparkContext.accumulator(0)
+    delivery = trips_frame(spark, [trip(trip_id=trip_id) for trip_id in ids]).coalesce(1)
+    stored = trips_frame(spark, [trip(trip_id=1), trip(trip_id=2)])
+
+    accepted, refused = screen_import(counted(delivery, rows_read), stored)
+
+    assert sorted(row.trip_id for row in accepted.collect()) == free
+    assert rows_of(refused, "trip_id", "reason") == reasons
+    assert (accepted.columns, refused.columns) == (delivery.columns, [*delivery.columns, "reason"])
+    assert rows_read.value <= passes * len(ids)
+
+
+def test_an_empty_delivery_is_faultless(spark):
+    accepted, refused = screen_import(trips_frame(spark, []), trips_frame(spark, [trip()]))
+    assert accepted.isEmpty()
+    assert refused is None

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,6 +58,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+    """A :func:`checkpoint` of ``rows``, and the ``metrics`` aggregated over them while they are written."""
+    observation = Observation()
+    written = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in metrics.items())))
+    return written, observation.get
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions at once, wait for all of them and return their results."""
     with ThreadPoolExecutor() as pool:
