@@ -1,10 +1,19 @@
 """Merging resent rides and removing repeated loads."""
 
-from tests.comparing import rows_of
+from datetime import timedelta
+from unittest.mock import patch
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.comparing import counted, plan_of, rows_of
 from tests.faults import crash_after_writing
 from tests.rows import at, files_of, raw, raw_frame, reopened, trip, trips_frame, trips_per_month
+from tripmetrics.jobs import repairs
 from tripmetrics.jobs.repairs import REMOVED_TRIPS, merge_resent_trips, remove_repeated_trips
 from tripmetrics.jobs.setup import import_trips
+from tripmetrics.operators.joins import ROWS_PER_KEY
+from tripmetrics.operators.repeats import repeated_fingerprints, running_counts, with_copies
 from tripmetrics.schemas import TRIPS
 
 
@@ -75,3 +84,46 @@ def test_repairs_without_broadcasts_keep_few_files_and_leave_other_loads_alone(s
     resent = raw_frame(spark, [raw(day, total_amount=20) for day in days])
     assert merge_resent_trips(store, resent).counts == {"updated_rows": len(days), "loaded_rows": 0}
     assert_few_files()
+
+
+def test_removing_repeats_reads_the_trips_twice(spark, store):
+    gaps = {"pickup_location_id": None, "tip_amount": None, "store_and_fwd_flag": None}
+    times = ["1969-12-31 23:59:59", "2023-03-12 02:30", "2023-11-30 23:59:59"]
+    copies = [trip(time, trip_id=number, **gaps) for number, time in enumerate(times * 2)]
+    import_trips(store, trips_frame(spark, [*copies, copies[0], trip(trip_id=None), trip("2023-12-01", trip_id=9)]))
+    rows_read, read = spark.sparkContext.accumulator(0), store.read
+
+    with patch.object(store, "read", lambda table: counted(read(table), rows_read) if table is TRIPS else read(table)):
+        assert remove_repeated_trips(store).counts == {"removed_rows": 3}
+
+    assert rows_of(store.read(REMOVED_TRIPS), "trip_id", "kept_trip_id", "copies") == [(3, 0, 2), (4, 1, 2), (5, 2, 2)]
+    assert rows_of(store.read(TRIPS), "trip_id") == [(0,), (1,), (2,), (9,)]
+    assert rows_read.value <= 2 * 7
+
+
+def test_an_empty_store_has_no_repeats(store):
+    assert remove_repeated_trips(store).counts == {"removed_rows": 0}
+
+
+def test_no_trip_is_removed_unless_kept_and_removed_ones_add_up(spark, store):
+    import_trips(store, trips_frame(spark, [trip(trip_id=1), trip(trip_id=2), trip(trip_id=3, minutes=5)]))
+    with patch.object(repairs, "with_copies", lambda *given: with_copies(*given).where("trip_id != 3")):
+        assert "1 kept and 1 removed trips are not 3" in remove_repeated_trips(store).error
+    assert trips_per_month(store) == {"2024-01": 3}
+
+
+@pytest.mark.parametrize("fares", [1, 400], ids=["one trip many times", "many trips at one time"])
+def test_trips_are_dealt_evenly_in_pickup_order_by_one_shuffle(spark, configure, fares):
+    configure(ROWS_PER_KEY, 20)
+    spread = [trip(at("2024-01-01") + timedelta(minutes=9 * number)) for number in range(400)]
+    trips = trips_frame(spark, spread + [trip(fare_amount=number % fares) for number in range(400)])
+
+    repeated, hours = repeated_fingerprints(trips)
+    marked = with_copies(trips, repeated, *running_counts(hours))
+
+    assert "Exchange hashpartitioning" not in plan_of(marked)
+    figures = F.min("pickup_datetime"), F.max("pickup_datetime"), F.count("*"), F.max("copies")
+    _, firsts, lasts, sizes, copies = zip(*rows_of(marked.groupBy(F.spark_partition_id()).agg(*figures)))
+    assert all(last <= first for last, first in zip(lasts, firsts[1:]))
+    assert max(sizes) < 150
+    assert max(copies) == 400 // fares

@@ -11,10 +11,10 @@ from tripmetrics.jobs.journal import Journal, Load, new_id, place, place_of, run
 from tripmetrics.jobs.logs import Counts, RunReport, logged_run
 from tripmetrics.operators.cleaning import clean_raw
 from tripmetrics.operators.periods import distinct_periods
-from tripmetrics.operators.repeats import repeated_fingerprints, with_copies
+from tripmetrics.operators.repeats import repeated_fingerprints, running_counts, with_copies
 from tripmetrics.operators.rides import apply_corrections, known_trips, unknown_rides, winning_versions
 from tripmetrics.schemas import MONTH, REMOVED_TRIPS, TRIPS
-from tripmetrics.session import checkpoint
+from tripmetrics.session import checkpoint, measured_checkpoint
 from tripmetrics.sources.store import Store, nothing_else
 
 
@@ -49,19 +49,21 @@ def remove_repeated_trips(store: Store, months: Collection[str] | None = None) -
     def work() -> Counts:
         journal = Journal(store)
         trips = store.read(TRIPS) if months is None else store.read(TRIPS).where(F.col(MONTH).isin(*months))
-        repeated = repeated_fingerprints(trips)
+        repeated, hours = repeated_fingerprints(trips)
         if not (suspect_months := distinct_periods(repeated, MONTH)):
             return {"removed_rows": 0}
-        marked = checkpoint(with_copies(trips.where(F.col(MONTH).isin(suspect_months)), repeated))
-        is_surplus = F.col("trip_id") != F.col("kept_trip_id")
+        is_suspect, is_surplus = F.col(MONTH).isin(suspect_months), F.col("trip_id") != F.col("kept_trip_id")
+        hours, before = running_counts(hours.where(is_suspect))
+        marked, after = measured_checkpoint(
+            with_copies(trips.where(is_suspect), repeated, hours, before), kept=F.count_if(~is_surplus)
+        )
         surplus = marked.where(is_surplus).withColumn("repair_id", F.lit(new_id("repair")))
         removed = store.replace(REMOVED_TRIPS, surplus, nothing_else, places=F.collect_set(place()))
         if places := set(removed["places"]):
-            kept = marked.where(place().isin(places) & ~is_surplus)
-            before, after = trips.where(place().isin(places)).count(), kept.count()
-            if after + removed["rows"] != before:
-                raise RuntimeError(f"{after} kept and {removed['rows']} removed trips are not {before}")
+            if after["kept"] + removed["rows"] != before:
+                raise RuntimeError(f"{after['kept']} kept and {removed['rows']} removed trips are not {before}")
             journal.record_repairs(places)
+            kept = marked.where(place().isin(places) & ~is_surplus)
             store.replace(TRIPS, kept, lambda partition: place_of(partition) in places)
         return {"removed_rows": removed["rows"]}
 

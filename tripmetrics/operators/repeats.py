@@ -1,27 +1,51 @@
 """Finding trips that were stored more than once under different ids."""
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.times import hour_number, month_label, start_of_hour_number
 from tripmetrics.operators.joins import join_lookup, rows_per_key
 from tripmetrics.schemas import CLEAN_COLUMNS, METER_COLUMNS, MONTH
-from tripmetrics.session import checkpoint
+from tripmetrics.session import checkpoint, measured_checkpoint
 
 # All that describes the trip itself, as opposed to how and when it was stored.
 CONTENT = (*CLEAN_COLUMNS, *METER_COLUMNS)
 
+# A range of pickup times may exceed its share of the trips by this part in order to end on a whole hour.
+_RANGE_SLACK = 0.1
+
+
+def repeated_fingerprints(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The eight-byte ``fingerprint`` of any content that several stored trips share, and every pickup ``hour``.
+
+    One pass gives both, each with its month and its ``count`` of trips.
+    """
+    keys = trips.select(hour_number("pickup_datetime").alias("hour"), F.xxhash64(*CONTENT).alias("fingerprint"))
+    counts = checkpoint(
+        keys.groupingSets([["hour", "fingerprint"], ["hour"]], "hour", "fingerprint")
+        .count()
+        .where("count > 1 OR fingerprint IS NULL")
+        .withColumn(MONTH, month_label(start_of_hour_number("hour")))
+    )
+    return counts.where("fingerprint IS NOT NULL").drop("hour"), counts.where("fingerprint IS NULL").drop("fingerprint")
+
 
-def repeated_fingerprints(trips: DataFrame) -> DataFrame:
-    """Each month's eight-byte ``fingerprint`` of any content that several stored trips share, with their ``count``."""
-    return checkpoint(trips.groupBy(MONTH, F.xxhash64(*CONTENT).alias("fingerprint")).count().where("count > 1"))
+def running_counts(hours: DataFrame) -> tuple[DataFrame, int]:
+    """The counted ``hours``, each with the number of trips in ``earlier`` ones, and the number of trips in all."""
+    earlier = F.sum("count").over(Window.orderBy("hour")) - F.col("count")
+    hours, measures = measured_checkpoint(hours.select("hour", "count", earlier.alias("earlier")), total=F.sum("count"))
+    return hours, measures["total"]
 
 
-def with_copies(trips: DataFrame, repeated: DataFrame) -> DataFrame:
+def with_copies(trips: DataFrame, repeated: DataFrame, hours: DataFrame, total: int) -> DataFrame:
     """Add the lowest id among each trip's copies as ``kept_trip_id``, and the number of those ``copies``.
 
     Copies agree in all of their content; null equals null. They share their pickup time, so one shuffle by ranges
     of it brings them together and leaves the trips in the order in which they are stored. A set that ``repeated``
     shows to be too large for one task is aggregated beforehand instead, and dealt out by id.
+    ``hours`` and ``total`` are the :func:`running_counts` of these ``trips``.
     """
     figures = {"kept_trip_id": F.min("trip_id"), "copies": F.count("*")}
     rows = trips.withColumn("fingerprint", F.xxhash64(*CONTENT))
@@ -33,8 +57,30 @@ def with_copies(trips: DataFrame, repeated: DataFrame) -> DataFrame:
         known = checkpoint(sets.agg(*(figure.alias(name) for name, figure in figures.items())))
         rows = join_lookup(rows, known, CONTENT, nulls_match=True)
 
-    dealt = rows.withColumn("piece", F.nvl2("copies", "trip_id", "fingerprint"))
-    alike = Window.partitionBy("piece", *CONTENT)
-    return dealt.repartitionByRange("pickup_datetime", "piece").select(
+    rows = rows.withColumn("piece", F.when(F.isnotnull("copies"), F.col("trip_id")))
+    dealt = _in_pickup_ranges(rows, F.xxhash64("fingerprint", "piece"), hours, total)
+    # The window sorts by its keys, so with the pickup first the trips come out as they will be written.
+    alike = Window.partitionBy(*dict.fromkeys(("pickup_datetime", "task", "piece", *CONTENT)))
+    return dealt.select(
         *trips.columns, *(F.coalesce(name, figure.over(alike)).alias(name) for name, figure in figures.items())
     )
+
+
+def _in_pickup_ranges(trips: DataFrame, digest: Column, hours: DataFrame, total: int) -> DataFrame:
+    """Shuffle ``trips`` into ranges of pickup time of about equal size, and add the number of each as ``task``.
+
+    ``repartitionByRange`` would read all trips once more for its bounds. Here they follow from the counts of the
+    ``hours``, which the calendar limits. Ranges overlap only in a crowded hour, which is dealt out by ``digest``.
+    There is a range for each core, and more as the trips grow, up to the session's shuffle partitions.
+    """
+    spark = trips.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, ceil(total / rows_per_key(spark)))
+    tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    is_crowded = F.col("count") > _RANGE_SLACK * total / tasks
+    position = F.col("earlier") + F.when(is_crowded, F.pmod(digest, "count")).otherwise(0)
+    return (
+        trips.withColumn("hour", hour_number("pickup_datetime"))
+        .join(F.broadcast(hours), "hour", "left")
+        .select(*trips.columns, (position * tasks / total).cast("int").alias("task"))
+        .repartitionById(tasks, "task")
+    )
