@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import counted, plan_of, rows_of
-from tests.faults import crash_after_writing
+from tests.faults import crash_after_writing, lost_on_first_attempt
 from tests.rows import at, files_of, raw, raw_frame, reopened, trip, trips_frame, trips_per_month
 from tripmetrics.jobs import repairs
 from tripmetrics.jobs.repairs import REMOVED_TRIPS, merge_resent_trips, remove_repeated_trips
 from tripmetrics.jobs.setup import import_trips
+from tripmetrics.operators import rides
 from tripmetrics.operators.joins import ROWS_PER_KEY
 from tripmetrics.operators.repeats import repeated_fingerprints, running_counts, with_copies
 from tripmetrics.schemas import TRIPS
@@ -48,6 +49,34 @@ def test_a_restarted_merge_keeps_the_rides_that_it_had_inserted(spark, store):
     assert trips_per_month(store) == {"2024-02": 1}
 
 
+def test_a_merge_runs_no_join_again_for_range_bounds(spark, store, no_broadcasts):
+    import_trips(store, trips_frame(spark, [trip(trip_id=trip_id, pickup_location_id=None) for trip_id in (1, 1, 2)]))
+    resent = raw_frame(spark, [raw(pulocationid=None, total_amount=20), raw(dolocationid=None), raw(vendorid=None)] * 2)
+
+    with patch.object(rides, "checkpoint", wraps=rides.checkpoint) as computed:
+        assert merge_resent_trips(store, resent).counts == {"updated_rows": 2, "loaded_rows": 1}
+
+    merged = rows_of(store.read(TRIPS), "pickup_location_id", "dropoff_location_id", "total_amount")
+    assert merged == [(None, 2, 20), (None, 2, 20), (1, None, 12)]
+    (plan,) = (plan_of(*call.args) for call in computed.call_args_list)
+    assert "LeftAnti" in plan
+    assert "rangepartitioning" not in plan
+
+
+def test_inserted_rides_get_unused_ids_when_their_tasks_are_retried(spark, store, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    import_trips(store, trips_frame(spark, [trip()]))
+    resent = raw_frame(spark, [raw(f"2024-02-{day}") for day in range(10, 30)])
+    with patch.object(repairs, "unknown_rides", lambda *given: lost_on_first_attempt(rides.unknown_rides(*given))):
+        assert merge_resent_trips(store, resent).counts == {"updated_rows": 0, "loaded_rows": 20}
+    ids, pickups = zip(*rows_of(store.read(TRIPS), "trip_id", "pickup_datetime"))
+    assert len(ids) == len(set(ids)) == len(set(pickups)) == 21
+
+
+def test_merging_no_rows_changes_nothing(spark, store):
+    assert merge_resent_trips(store, raw_frame(spark, [])).counts == {"updated_rows": 0, "loaded_rows": 0}
+
+
 def test_the_lowest_id_of_identical_trips_stays(spark, store):
     originals = [
         trip("2023-12-10", trip_id=1),

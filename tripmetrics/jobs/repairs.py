@@ -27,14 +27,15 @@ def merge_resent_trips(store: Store, raw: DataFrame, load_id: str | None = None)
     def work(load: Load) -> Counts:
         offers = checkpoint(winning_versions(clean_raw(raw)))
         stored = load.other_trips().where(F.col(MONTH).isin(distinct_periods(offers, month_label("pickup_datetime"))))
-        known = checkpoint(known_trips(stored, offers))
-        corrections = known.where("differs")
-        updated, places = corrections.agg(F.count("*"), F.collect_set(place())).first()
-        if places:
+        differs = F.col("differs")
+        known, changes = measured_checkpoint(
+            known_trips(stored, offers), updated=F.count_if(differs), places=F.collect_set(F.when(differs, place()))
+        )
+        if places := changes["places"]:
             load.journal.record_repairs(places)
-            corrected = apply_corrections(stored.where(place().isin(places)), corrections, datetime.now())
+            corrected = apply_corrections(stored.where(place().isin(places)), known.where(differs), datetime.now())
             store.replace(TRIPS, corrected, nothing_else)
-        return {"updated_rows": updated, "loaded_rows": load.add(unknown_rides(offers, known))}
+        return {"updated_rows": changes["updated"], "loaded_rows": load.add(unknown_rides(offers, known))}
 
     return run_load(store, "merge", work, load_id)
 

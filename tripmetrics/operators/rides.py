@@ -40,9 +40,12 @@ def known_trips(stored: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def unknown_rides(offers: DataFrame, known: DataFrame) -> DataFrame:
-    """The offers that no stored trip has, laid out by pickup time so that each task holds few months."""
+    """The offers that no stored trip has, laid out by pickup time so that each task holds few months.
+
+    Spark computes rows twice to lay them out by range, the first time for the bounds, so the join is stored first.
+    """
     unknown = join_on(offers, known.select(*RIDE).distinct(), RIDE, "left_anti", nulls_match=True)
-    return checkpoint(unknown.repartitionByRange(*RIDE))
+    return checkpoint(unknown).repartitionByRange(*RIDE)
 
 
 def apply_corrections(stored: DataFrame, corrections: DataFrame, now: datetime) -> DataFrame:
